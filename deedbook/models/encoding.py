@@ -1,0 +1,27 @@
+"""Categories as model inputs, with a bound on the size of the model however many values occur."""
+
+from collections.abc import Mapping
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The most values that get a parameter of their own. Rows with rarer values are still used and scored.
+MOST_LEVELS = 1_000
+
+
+def levels(categories: Mapping[str, Column | str]) -> Column:
+    """A row's value of each category, as an array of "name=value"; null is a value too."""
+    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in categories.items()))
+
+
+def commonest(rows: DataFrame, column: str, at_least: Column | int = 1) -> list[str]:
+    """The most frequent elements of the array ``column``; ``at_least`` may depend on each ``level``."""
+    counts = rows.select(F.explode(column).alias("level")).groupBy("level").count()
+    ranked = counts.where(F.col("count") >= at_least).orderBy(F.desc("count"), "level")
+    return [row.level for row in ranked.take(MOST_LEVELS)]
+
+
+def one_hot(rows: DataFrame, column: str, known: list[str], output: str) -> DataFrame:
+    """Add the vector ``output`` with a 1 for each of the ``known`` elements that the array ``column`` has."""
+    return CountVectorizerModel.from_vocabulary(known, column, output, binary=True).transform(rows)
