@@ -20,9 +20,9 @@ def buyer_segments(sales: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
     """
     usable = F.expr(" AND ".join(f"abs({value}) < double('inf')" for value in _COORDINATES))
     moments = [F.expr(f"struct(avg({value}), stddev_pop({value}), min({value}) < max({value}))") for value in _COORDINATES]
-    count, *scales = sales.where(usable).agg(F.count("*"), *moments).first()
-    if not count:
-        return sales.withColumn("segment", F.lit(None).cast("int"))
+    scales = sales.where(usable).agg(*moments).first()
+    if not any(varies for _, _, varies in scales):
+        return sales.withColumn("segment", F.when(usable, 0))
 
     point = F.array(*(_standardised(value, *scale) for value, scale in zip(_COORDINATES, scales)))
     anywhere = F.array_repeat(F.lit(0.0), len(_COORDINATES))

@@ -25,13 +25,14 @@ _SENTENCE_END = r"[.!?;।\n]++"
 _WORD = r"\p{L}[\p{L}\p{M}]++"
 # A word takes part if at least this many different sentences use it, and a theme needs as many words.
 _RECURRING = 3
-# A word stands for its theme if it meets the theme's words this many times as often as chance would have it.
-_LOYALTY = 1.5
+# A word stands for its theme above this loyalty: 0 if it meets the theme's words no more often than chance
+# would have it, 1 if it meets no others.
+_LOYALTY = 0.5
 _WORDS_IN_NAME = 5
 
 
 def discover_themes(sales: DataFrame) -> list[list[str]]:
-    """The words of each theme, commonest first. The number of themes comes from the data."""
+    """The words of each theme, most telling first. The number of themes comes from the data."""
     sentences = _commented(sales).select(F.explode(F.split("buyer_comments", _SENTENCE_END)).alias("sentence"))
     wordings = materialize(sentences.distinct().select(_words(F.col("sentence")).alias("words")), "sentences")
     vocabulary = commonest(wordings, "words", _RECURRING)
@@ -53,7 +54,7 @@ def discover_themes(sales: DataFrame) -> list[list[str]]:
 def comment_themes(sales: DataFrame, dimensions: Sequence[str] = ("buyer_type", "builder")) -> DataFrame:
     """Per member of each dimension and ``theme``: the comments that touch on it, and their share.
 
-    A theme is named by its commonest words. A comment touches on every theme of which it uses two words,
+    A theme is named by its first words. A comment touches on every theme of which it uses two words,
     or its only word, and counts under ``NO_THEME`` if there is none. Wordless comments are left out.
     """
     needed = F.least(F.size("words"), F.lit(2))
@@ -84,7 +85,7 @@ def _words(text: Column) -> Column:
     return F.filter(words, lambda word: ~word.isin(stop_words))
 
 
-def _communities(together: np.ndarray) -> list[np.ndarray]:
+def _communities(together: np.ndarray) -> list[list[int]]:
     """Groups of words by greedy modularity (Newman, 2004), each cut down to the words loyal to it."""
     if not together.any():
         return []
@@ -98,5 +99,7 @@ def _communities(together: np.ndarray) -> list[np.ndarray]:
         gain[merged] = gain[:, merged] = -np.inf
         group_of[group_of == merged] = kept
     same_group = group_of[:, None] == group_of
-    loyal = (together * same_group).sum(axis=1) > _LOYALTY * (by_chance * same_group).sum(axis=1)
-    return [np.flatnonzero(loyal & (group_of == group)) for group in np.unique(group_of)]
+    surplus = ((together - by_chance) * same_group).sum(axis=1)
+    loyal = surplus >= _LOYALTY * (by_chance * ~same_group).sum(axis=1) - 1e-9
+    ranked = [at for at in np.argsort(-surplus, kind="stable") if loyal[at]]
+    return [[at for at in ranked if group_of[at] == group] for group in np.unique(group_of)]

@@ -31,29 +31,33 @@ def load_new_files(commit: Commit, deliveries: DataFrame, skip_resent: bool) ->
     A file's ``status`` is rejected (no records or a bad header), resent (an earlier file has the very
     same text; only with ``skip_resent``) or loaded.
     """
-    text = F.col("csv_text")
-    files = deliveries.select(
-        "file_id",
-        "file_name",
-        "delivered_at",
-        F.sha2(text, 256).alias("digest"),
-        F.when(file_refusal(text).isNull(), "loaded").otherwise("rejected").alias("status"),
-    )
+    files = _described(deliveries)
     logged = commit.store.read(LOAD_LOG) if LOAD_LOG in commit.store else files.limit(0)
     files = files.join(logged, "file_id", "left_anti")
     files = materialize(_mark_resent(files, logged) if skip_resent else files, "new-files")
 
-    to_parse = broadcast_if_small(files.where("status != 'resent'").select("file_id"))
-    parsed = parse_deliveries(deliveries.join(to_parse, "file_id", "left_semi"))
-    counts = (
-        commit.append(staging.RECORDS, staging.by_outcome(parsed))
-        .groupBy("file_id")
-        .agg(
-            F.count_if(F.isnull("reason")).alias("rows_loaded"),
-            F.count_if(F.col("reason").isin("too_many_fields", "bad_number")).alias("rows_refused"),
-        )
+    wanted = broadcast_if_small(files.where("status != 'resent'").select("file_id"))
+    texts = deliveries.join(wanted, "file_id", "left_semi")
+    # Whole texts are shuffled only if one batch repeats a delivery.
+    if not files.where("copies > 1").isEmpty():
+        texts = texts.dropDuplicates(["file_id"])
+    written = commit.append(staging.RECORDS, staging.by_outcome(parse_deliveries(texts)))
+
+    counts = written.groupBy("file_id").agg(
+        F.expr("count_if(reason IS NULL)").alias("rows_loaded"),
+        F.expr("count_if(reason IN ('too_many_fields', 'bad_number'))").alias("rows_refused"),
     )
-    return commit.append(LOAD_LOG, files.join(counts, "file_id", "left").fillna(0, ["rows_loaded", "rows_refused"]))
+    entries = files.drop("copies").join(counts, "file_id", "left")
+    return commit.append(LOAD_LOG, entries.fillna(0, ["rows_loaded", "rows_refused"]))
+
+
+def _described(deliveries: DataFrame) -> DataFrame:
+    """Each distinct delivery without its text, and the number of ``copies`` of it."""
+    text = F.col("csv_text")
+    status = F.when(file_refusal(text).isNull(), "loaded").otherwise("rejected")
+    return deliveries.groupBy(
+        "file_id", "file_name", "delivered_at", F.sha2(text, 256).alias("digest"), status.alias("status")
+    ).agg(F.count("*").alias("copies"))
 
 
 def _mark_resent(files: DataFrame, logged: DataFrame) -> DataFrame:

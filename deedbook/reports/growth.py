@@ -24,9 +24,9 @@ def a_year_earlier(amount: str, keys: Sequence[str]) -> Column:
     return F.max(amount).over(frame)
 
 
-def yoy_growth() -> Column:
+def yoy_growth(revenue: str = "revenue") -> Column:
     """Growth from ``prior_revenue`` to ``revenue`` as a fraction; null without a base other than 0."""
-    return ratio(F.expr("coalesce(revenue, 0) - prior_revenue"), F.col("prior_revenue"))
+    return ratio(F.expr(f"coalesce({revenue}, 0) - prior_revenue"), F.col("prior_revenue"))
 
 
 def growth_figures() -> list[Column]:

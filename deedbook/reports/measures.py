@@ -24,7 +24,7 @@ MEASURES = {
     "conversion_rate": conversion_rate,
     "avg_price_per_sqft": mean_price_per_sqft,
     "high_amenity_conversion": top_tier_conversion_rate,
-    "yoy_growth": yoy_growth,
+    "yoy_growth": lambda: yoy_growth("dated_revenue"),
 }
 
 _CALENDAR_COLUMNS = {"purchase_quarter", "year", "quarter_number", "quarter_label"}
@@ -39,8 +39,8 @@ def evaluate(
     """One row per ``by`` group of the sales that pass ``slicers``, with its units and ``measures``.
 
     Two measures look beyond their group. ``high_amenity_conversion`` sets the amenity tier to the top
-    one, also where the group has another. ``yoy_growth`` compares with the quarters a year before those
-    in which the group has sales: choices of time move back, and all other choices stay.
+    one, also where the group has another. ``yoy_growth`` compares the group's dated sales with the
+    quarters a year before theirs: choices of time move back, and all other choices stay.
     """
     if unknown := [name for name in measures if name not in MEASURES]:
         raise ValueError(f"Unknown measures {unknown}; choose from {list(MEASURES)}")
@@ -76,4 +76,5 @@ def _totals_with_prior_revenue(sales: DataFrame, by: Sequence[str], slicers: Sli
         *lasting, f"period + {QUARTERS_PER_YEAR} AS period", "revenue AS prior_revenue"
     )
     compared = join_null_safe(current, prior, [*lasting, "period"], "left")
-    return totals(compared, *by, also=[F.sum("prior_revenue").alias("prior_revenue")])
+    both_years = ["sum(revenue) FILTER (WHERE period IS NOT NULL) AS dated_revenue", "sum(prior_revenue) AS prior_revenue"]
+    return totals(compared, *by, also=list(map(F.expr, both_years)))

@@ -296,10 +296,11 @@ earlier AS (
 now AS (
     SELECT builder, year, count(*) AS units, sum(ticket_price_cr)::DOUBLE AS total_revenue_cr,
         avg((booking_flag = 1)::INT) AS conversion_rate, avg(price_per_sqft_l) AS avg_price_per_sqft,
-        avg((booking_flag = 1)::INT) FILTER (amenity_tier = 'Premium') AS high_amenity_conversion
+        avg((booking_flag = 1)::INT) FILTER (amenity_tier = 'Premium') AS high_amenity_conversion,
+        sum(ticket_price_cr) FILTER (purchase_quarter IS NOT NULL) AS dated_revenue
     FROM property_ledger GROUP BY ALL
 )
-SELECT now.*, (coalesce(total_revenue_cr, 0) - revenue) / nullif(revenue, 0) AS yoy_growth
+SELECT now.* EXCLUDE dated_revenue, (coalesce(dated_revenue, 0) - revenue) / nullif(revenue, 0) AS yoy_growth
 FROM now LEFT JOIN earlier ON now.builder = earlier.builder AND now.year IS NOT DISTINCT FROM earlier.year
 """
 

@@ -1,10 +1,13 @@
 """Building small tables, and comparing results."""
 
+import itertools
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -140,6 +143,38 @@ def assert_same_rows(actual, expected):
         assert all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(owner, method, at_call=1, afterwards=False):
+    """Make a call of ``owner.method`` raise ``Stop``, before it has done its work or ``afterwards``."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stop_there(*arguments, **options):
+        if next(calls) != at_call:
+            return original(*arguments, **options)
+        if afterwards:
+            original(*arguments, **options)
+        raise Stop
+
+    with mock.patch.object(owner, method, stop_there):
+        yield
+
+
+@contextmanager
+def spark_settings(spark, settings):
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
