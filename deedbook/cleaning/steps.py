@@ -1,6 +1,7 @@
 """The cleaning steps. Each maps a DataFrame to a DataFrame with the same number of rows."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,16 +40,12 @@ def standard_spelling(column: str, text: Column) -> Column:
 
 def parse_values(raw: DataFrame) -> DataFrame:
     """Turn typed prices and dates into numbers and dates; whatever is unreadable or NaN becomes null."""
-    parsed = {name: nan_to_null(F.col(name)) for name in names_of_type(RAW_SCHEMA, DoubleType())}
-    parsed["ticket_price_cr"] = parse_price(F.col("ticket_price_cr"))
-    parsed["purchase_quarter"] = parse_date(F.col("purchase_quarter"))
-    return raw.withColumns(parsed)
+    return raw.withColumns(_parsed_columns())
 
 
 def respell(raw: DataFrame) -> DataFrame:
     """Put names and categories in standard spelling; the market as typed stays in ``market_spelling``."""
-    spellings = {name: standard_spelling(name, F.col(name)) for name in SPELLED_COLUMNS}
-    return raw.withColumns({"market_spelling": F.col("micro_market"), **spellings})
+    return raw.withColumns(_respelled_columns())
 
 
 def standardize(raw: DataFrame) -> DataFrame:
@@ -90,3 +87,18 @@ def clean_sales(raw: DataFrame, fills: Sequence[Fill] = EXPORT_FILLS, approximat
         .transform(add_derived_columns)
         .selectExpr(*SALES_SCHEMA.names)
     )
+
+
+@cache
+def _parsed_columns() -> dict[str, Column]:
+    return {
+        **{name: nan_to_null(F.col(name)) for name in names_of_type(RAW_SCHEMA, DoubleType())},
+        "ticket_price_cr": parse_price(F.col("ticket_price_cr")),
+        "purchase_quarter": parse_date(F.col("purchase_quarter")),
+    }
+
+
+@cache
+def _respelled_columns() -> dict[str, Column]:
+    spellings = {name: standard_spelling(name, F.col(name)) for name in SPELLED_COLUMNS}
+    return {"market_spelling": F.col("micro_market"), **spellings}

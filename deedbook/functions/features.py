@@ -1,6 +1,7 @@
 """The eight columns that are derived from a sale's own values."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ def bracket(number: Column, floors: Mapping[float, str], lowest: str) -> Column:
     return F.coalesce(*reached, F.lit(lowest))
 
 
-def derived_columns() -> dict[str, Column]:
+@cache
+def derived_columns() -> Mapping[str, Column]:
     """Each derived column of the warehouse table as an expression over the stated columns."""
     price, day = F.col("ticket_price_cr"), F.col("purchase_quarter")
     score = F.col("amenity_score")

@@ -56,6 +56,14 @@ def round_half_even(number: Column, digits: int) -> Column:
     return F.rint(number * scale) / scale
 
 
+def ten_thousandths(amount: str) -> str:
+    """SQL for a stored amount, decimal or double, as the whole number of ten-thousandths it stands for.
+
+    A value near 10^15 or beyond is no amount but a slip of the keyboard, and counts as missing.
+    """
+    return f"try_cast(rint(double({amount}) * 1e4) AS BIGINT)"
+
+
 def rounded(amount: Column | str, digits: int) -> Column:
     """Round an exact amount for a report, half away from zero, and show it as a double."""
     return F.round(amount, digits).cast("double")

@@ -13,7 +13,8 @@ WHITE_SPACE = "".join(map(chr, (*_SPACES, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _WORD = f"[{_CASED}]++[^{_CASED}]*+|[^{_CASED}]++"
-_ALREADY_STANDARD = r"\A[A-Z][a-z]*+(?:[ -@]++[A-Z][a-z]*+)*+\z"
+_ALREADY_STANDARD = r"\A[A-Z][a-z]*+(?:[ -@]++[A-Z][a-z]*+)*+[!-@]*+\z"
+_PLAIN_WORDS = r"\A[ A-Za-z]*+\z"
 
 
 def strip(text: Column) -> Column:
@@ -38,7 +39,11 @@ def standard_name(text: Column, usual: Sequence[str] = ()) -> Column:
     """
     rewritten = title_case(strip(text))
     if not usual:
-        return F.when(text.rlike(_ALREADY_STANDARD), text).otherwise(rewritten)
+        return (
+            F.when(text.rlike(_ALREADY_STANDARD), text)
+            .when(text.rlike(_PLAIN_WORDS), F.initcap(F.trim(text)))
+            .otherwise(rewritten)
+        )
     by_lower_case = F.create_map(*(F.lit(part) for name in usual for part in (name.lower(), name)))
     return F.coalesce(F.try_element_at(by_lower_case, F.lower(F.trim(text))), rewritten)
 

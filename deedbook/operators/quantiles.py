@@ -1,15 +1,13 @@
 """Exact quantiles per group, without bringing a group together in one task.
 
-Spark's ``percentile`` keeps every distinct value of a group in one aggregation buffer. Here the values
-are first counted in narrow bands, which shuffles only a histogram. The running total of the histogram
-tells in which bands the wanted ranks fall, and only the values of those bands are sorted. A band that
-is still crowded is cut into finer ones before that.
+Spark's ``percentile`` keeps every distinct value of a group in one aggregation buffer. Here a first scan
+counts the values in narrow bands, which shuffles only a histogram. Its running total tells in which bands
+the wanted ranks fall, and a second scan keeps the values of those bands alone. If they are still too many
+to sort, they are written down and narrowed again, so the input is never scanned more than twice.
 """
 
-import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +20,8 @@ from deedbook.sources.scratch import materialize
 SORTABLE_BYTES = 16 << 20
 # A band with more rows than this is cut finer.
 SORTABLE_ROWS = 1_000_000
-# Bands per doubling of the value at each level. The finest holds a few thousand distinct doubles at most.
-_RESOLUTIONS = (2.0**8, 2.0**24, 2.0**40)
+# Bands per doubling of the value at each level. The finest holds some ten thousand distinct doubles at most.
+_RESOLUTIONS = (2.0**6, 2.0**22, 2.0**38)
 # Further from zero than the binary logarithm of any positive finite double.
 _LOG_RANGE = 1100.0
 
@@ -36,29 +34,30 @@ def exact_quantiles(
     Quantile p lies at position p*(n-1) among the n sorted values, counted from 0, and is interpolated
     linearly. Null keys form a group. Decimal values give exact decimal quantiles.
     """
-    values = rows.select(*keys, F.col(value).alias("value")).dropna(subset="value")
-    positions = {name: F.lit(Decimal(str(p))) * F.expr("total - 1") for name, p in fractions.items()}
-
-    candidates = values.selectExpr("*", "0L AS below", "CAST(NULL AS BIGINT) AS total")
+    exact = {name: Decimal(str(fraction)) for name, fraction in fractions.items()}
+    candidates = rows.dropna(subset=value).selectExpr(
+        *keys, f"{value} AS value", "1L AS copies", "0L AS below", "CAST(NULL AS BIGINT) AS total"
+    )
     if input_bytes(rows) > SORTABLE_BYTES:
-        candidates = _narrowed(candidates, keys, list(positions.values()))
-
-    quantiles = [_interpolated(position).alias(name) for name, position in positions.items()]
-    ranked = _ranked(candidates, keys, F.col("value"))
-    return ranked.groupBy(*keys).agg(F.max("total").alias("value_count"), *quantiles)
+        candidates = _narrowed(candidates, keys, exact.values())
+    quantiles = [_interpolated(fraction).alias(name) for name, fraction in exact.items()]
+    return (
+        _wanted_steps(candidates, keys, F.col("value"), exact.values())
+        .groupBy(*keys)
+        .agg(F.max("total").alias("value_count"), *quantiles)
+    )
 
 
-def _narrowed(candidates: DataFrame, keys: Sequence[str], positions: Sequence[Column]) -> DataFrame:
-    """The values near ``positions``, with their group's ``total`` and the count ``below`` their band."""
-    values = candidates.drop("below", "total")
-    ranks = [to_rank(position) for position in positions for to_rank in (F.floor, F.ceil)]
-    wanted = reduce(operator.or_, map(_holds, ranks))
+def _narrowed(candidates: DataFrame, keys: Sequence[str], fractions: Iterable[Decimal]) -> DataFrame:
+    """The values near the quantiles, with their group's ``total`` and the rows ``below`` their band."""
     for resolution in _RESOLUTIONS:
-        band = _band(F.col("value"), resolution)
-        bands = materialize(_ranked(candidates, keys, band).where(wanted), "quantile-bands")
-        candidates = join_null_safe(values.withColumn("step", band), broadcast_if_small(bands), [*keys, "step"])
-        if bands.where(F.col("count") > SORTABLE_ROWS).isEmpty():
+        band = _band(F.col("value").cast("double"), resolution)
+        bands = materialize(_wanted_steps(candidates, keys, band, fractions), "quantile-bands")
+        banded = candidates.select(*keys, "value", "copies", band.alias("step"))
+        candidates = join_null_safe(banded, broadcast_if_small(bands.drop("copies")), [*keys, "step"])
+        if bands.where(F.col("copies") > SORTABLE_ROWS).isEmpty():
             break
+        candidates = materialize(_counted(candidates, keys, F.col("value")), "quantile-candidates")
     return candidates
 
 
@@ -68,26 +67,33 @@ def _band(value: Column, resolution: float) -> Column:
     return F.floor(F.signum(value) * magnitude * resolution)
 
 
-def _ranked(candidates: DataFrame, keys: Sequence[str], step: Column) -> DataFrame:
-    """Per group and ``step``, a band or a value: its ``count`` of rows, and how many lie ``below`` it."""
-    counts = candidates.groupBy(*keys, "below", "total", step.alias("step")).count()
+def _counted(candidates: DataFrame, keys: Sequence[str], step: Column) -> DataFrame:
+    return candidates.groupBy(*keys, "below", "total", step).agg(F.sum("copies").alias("copies"))
+
+
+def _wanted_steps(
+    candidates: DataFrame, keys: Sequence[str], step: Column, fractions: Iterable[Decimal]
+) -> DataFrame:
+    """Each ``step``, a band or a value, that holds a wanted rank: its ``copies`` and the rows ``below``."""
     band = Window.partitionBy(*keys, "below").orderBy("step")
     up_to_here = band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_band = band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.repartition(*keys).withColumns(
-        {
-            "below": F.sum("count").over(up_to_here) + F.expr("below - count"),
-            "total": F.coalesce("total", F.sum("count").over(whole_band)),
-        }
-    )
+    ranks = {
+        "below": F.sum("copies").over(up_to_here) + F.expr("below - copies"),
+        "total": F.coalesce("total", F.sum("copies").over(whole_band)),
+    }
+    wanted = " OR ".join(holds for fraction in fractions for holds in _holds_neighbours(fraction))
+    return _counted(candidates, keys, step.alias("step")).repartition(*keys).withColumns(ranks).where(wanted)
 
 
-def _holds(rank: Column) -> Column:
-    return rank.between(F.col("below"), F.expr("below + count - 1"))
+def _holds_neighbours(fraction: Decimal) -> list[str]:
+    """Whether a step holds the rank at or just below the quantile, and the one at or just above it."""
+    times, over = fraction.as_integer_ratio()
+    ranks = (f"({times} * (total - 1) + {rounding}) div {over}" for rounding in (0, over - 1))
+    return [f"({rank} >= below AND {rank} < below + copies)" for rank in ranks]
 
 
-def _interpolated(position: Column) -> Column:
-    lower = F.max(F.when(_holds(F.floor(position)), F.col("step")))
-    upper = F.max(F.when(_holds(F.ceil(position)), F.col("step")))
-    weight = F.max(position % 1)
-    return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
+def _interpolated(fraction: Decimal) -> Column:
+    lower, upper = (f"max(step) FILTER (WHERE {holds})" for holds in _holds_neighbours(fraction))
+    weight = f"({fraction:f} * (max(total) - 1) % 1)"
+    return F.expr(f"IF({lower} = {upper}, {lower}, {lower} * (1 - {weight}) + {upper} * {weight})")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deedbook.functions.dates import QUARTERS_PER_YEAR, quarter_index
 from deedbook.operators.shaping import join_null_safe
 from deedbook.reports.growth import dated, yoy_growth
-from deedbook.reports.slicers import SLICED_COLUMNS, Slicers, slicer_cube
+from deedbook.reports.slicers import SLICED_COLUMNS, Slicers
 from deedbook.reports.totals import (
     conversion_rate,
     mean_price_per_sqft,
@@ -60,10 +60,19 @@ def evaluate(
 
 
 def measure_cube(sales: DataFrame) -> DataFrame:
-    """The measures that need no other period, with each slicer set to one value or to all."""
+    """The measures that need no other period, with each slicer set to one value or to all.
+
+    ``grain`` adds 8, 4, 2 and 1 for builder, market, quarter and configuration where they are set to all.
+    The sales are totalled first, so that it is the totals that the cube copies 16 times.
+    """
     columns = SLICED_COLUMNS.values()
     measures = (measure().alias(name) for name, measure in MEASURES.items() if name != "yoy_growth")
-    return slicer_cube(totals(sales, *columns), merged_totals()).select("grain", *columns, "units", *measures)
+    return (
+        totals(sales, *columns)
+        .cube(*columns)
+        .agg(F.grouping_id().cast("int").alias("grain"), *merged_totals())
+        .select("grain", *columns, "units", *measures)
+    )
 
 
 def _totals_with_prior_revenue(sales: DataFrame, by: Sequence[str], slicers: Slicers) -> DataFrame:
@@ -76,5 +85,5 @@ def _totals_with_prior_revenue(sales: DataFrame, by: Sequence[str], slicers: Sli
         *lasting, f"period + {QUARTERS_PER_YEAR} AS period", "revenue AS prior_revenue"
     )
     compared = join_null_safe(current, prior, [*lasting, "period"], "left")
-    both_years = ["sum(revenue) FILTER (WHERE period IS NOT NULL) AS dated_revenue", "sum(prior_revenue) AS prior_revenue"]
-    return totals(compared, *by, also=list(map(F.expr, both_years)))
+    dated_revenue = F.expr("sum(revenue) FILTER (WHERE period IS NOT NULL)").alias("dated_revenue")
+    return totals(compared, *by, also=[dated_revenue, F.sum("prior_revenue").alias("prior_revenue")])

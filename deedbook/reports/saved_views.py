@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from deedbook.operators.shaping import top_per_group
 from deedbook.reports.growth import a_year_earlier, dated, growth_figures
-from deedbook.reports.slicers import SLICED_COLUMNS, for_every_view, per_view
+from deedbook.reports.slicers import SLICED_COLUMNS, for_every_view, match_views, passes
 from deedbook.reports.standard import TOP_BUILDERS, builder_figures, builder_ranking
 from deedbook.reports.totals import (
     conversion_rate,
     mean_price,
     mean_price_per_sqft,
-    merged_totals,
     top_tier_conversion_rate,
     totals,
 )
@@ -19,8 +18,8 @@ from deedbook.reports.totals import (
 
 def sliced_kpis(sales: DataFrame, views: DataFrame) -> DataFrame:
     """The headline figures and measures under each view, also under one that matches nothing."""
-    matched = per_view(totals(sales, *SLICED_COLUMNS.values()), views, merged_totals())
-    return for_every_view(views, matched).select(
+    matched = match_views(totals(sales, *SLICED_COLUMNS.values()), views)
+    return for_every_view(views, totals(matched, "view_id")).select(
         "view_id",
         "units",
         F.col("revenue").cast("double").alias("total_revenue_cr"),
@@ -33,28 +32,27 @@ def sliced_kpis(sales: DataFrame, views: DataFrame) -> DataFrame:
 
 def sliced_top_builders(sales: DataFrame, views: DataFrame, count: int = TOP_BUILDERS) -> DataFrame:
     """The builders with the highest revenue under each view."""
-    cells = totals(sales, *SLICED_COLUMNS.values()).withColumn("ranked_builder", F.col("builder"))
-    builders = per_view(cells, views, merged_totals(), kept=["ranked_builder"])
-    leaders = top_per_group(
-        builders.withColumnRenamed("ranked_builder", "builder"), ["view_id"], builder_ranking(), count
-    )
+    matched = match_views(totals(sales, *SLICED_COLUMNS.values()), views)
+    leaders = top_per_group(totals(matched, "view_id", "builder"), ["view_id"], builder_ranking(), count)
     return leaders.select("view_id", "position", "builder", *builder_figures())
 
 
 def sliced_yoy_growth(sales: DataFrame, views: DataFrame) -> DataFrame:
     """Revenue under each view against the quarters a year before those in which it has sales.
 
-    The year before lies outside a view's choice of quarters, so each view is also asked without it.
+    The year before lies outside a view's choice of quarters, so that choice is applied last.
     """
-    both_ways = views.withColumn("as_saved", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
-        "quarters", F.when(F.col("as_saved"), F.col("quarters"))
-    )
     cells = totals(dated(sales), *SLICED_COLUMNS.values(), "period")
     compared = (
-        per_view(cells, both_ways, merged_totals(), kept=["period"], view_keys=["view_id", "as_saved"])
-        .withColumn("any_quarter_revenue", F.when(~F.col("as_saved"), F.col("revenue")))
+        match_views(cells, views, [slicer for slicer in SLICED_COLUMNS if slicer != "quarters"])
+        .groupBy("view_id", "period")
+        .agg(
+            F.expr(f"sum(units) FILTER (WHERE {passes('quarters')})").alias("units"),
+            F.expr(f"sum(revenue) FILTER (WHERE {passes('quarters')})").alias("revenue"),
+            F.sum("revenue").alias("any_quarter_revenue"),
+        )
         .withColumn("prior_revenue", a_year_earlier("any_quarter_revenue", ["view_id"]))
-        .where("as_saved")
+        .where("units > 0")
         .groupBy("view_id")
         .agg(*(F.sum(name).alias(name) for name in ("units", "revenue", "prior_revenue")))
     )

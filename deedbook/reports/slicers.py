@@ -7,9 +7,10 @@ everything, and a null in a list matches nothing.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedbook.operators.shaping import stacked
 from deedbook.reports.totals import by_dimension
 
 # Each slicer's list, as named in a saved view, with the column that it filters.
@@ -48,46 +49,28 @@ def slicer_options(sales: DataFrame) -> DataFrame:
     )
 
 
-def slicer_cube(cells: DataFrame, merges: Sequence[Column], kept: Sequence[str] = ()) -> DataFrame:
-    """Roll ``cells`` up to all 16 subsets of the sliced columns; the ``kept`` columns stay in each.
+def passes(slicer: str) -> str:
+    """SQL for whether a cell passes one slicer of the saved view that stands beside it."""
+    return f"({_has_no_choice(slicer)} OR array_contains({slicer}, {SLICED_COLUMNS[slicer]}))"
 
-    ``cells`` is already grouped by the sliced columns, so cells and not sales are copied 16 times.
-    ``grain`` adds 8, 4, 2 and 1 for builder, market, quarter and configuration where they are rolled up.
-    """
-    columns = list(SLICED_COLUMNS.values())
-    in_grain = {name: F.expr(f"IF(grain & {bit} = 0, {name}, NULL)") for name, bit in _grain_bits(columns)}
-    return (
-        cells.withColumn("grain", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(columns) - 1))))
-        .withColumns(in_grain)
-        .groupBy("grain", *columns, *kept)
-        .agg(*merges)
-    )
 
+def match_views(cells: DataFrame, views: DataFrame, slicers: Sequence[str] = tuple(SLICED_COLUMNS)) -> DataFrame:
+    """Each saved view beside each of the ``cells`` that pass its ``slicers``.
 
-def per_view(
-    cells: DataFrame,
-    views: DataFrame,
-    merges: Sequence[Column],
-    kept: Sequence[str] = (),
-    view_keys: Sequence[str] = ("view_id",),
-) -> DataFrame:
-    """Merge the ``cells`` that pass each saved view, per ``view_keys`` and ``kept`` columns of the cells.
-
-    No view is tried against every cell. A view looks into the cube at the grain of the slicers it uses,
-    by an equi-join on the values of the first of them; one without choices meets only the grand total.
-    Views that match nothing have no rows.
+    ``cells`` are sales already grouped by the sliced columns. No view is tried against all of them: it
+    finds its cells by an equi-join on the values of its first slicer with a choice.
     """
-    unused = {slicer: f"coalesce(array_size({slicer}), 0) = 0" for slicer in SLICED_COLUMNS}
-    grain = " + ".join(f"IF({unused[slicer]}, {bit}, 0)" for slicer, bit in _grain_bits(list(SLICED_COLUMNS)))
-    first_list = ", ".join(f"IF({unused[slicer]}, NULL, {slicer})" for slicer in SLICED_COLUMNS)
-    lookups = views.selectExpr(
-        "*", f"{grain} AS grain", f"explode(array_distinct(coalesce({first_list}, array('')))) AS anchor"
+    choices = [f"IF({_has_no_choice(name)}, NULL, struct('{name}' AS slicer, {name} AS list))" for name in slicers]
+    first_choice = f"coalesce({', '.join(choices)}, struct('' AS slicer, array('') AS list))"
+    asked = views.selectExpr(
+        "*", f"{first_choice}.slicer AS slicer", f"explode(array_distinct({first_choice}.list)) AS choice"
     )
-    cube = slicer_cube(cells, merges, kept).withColumn("anchor", F.coalesce(*SLICED_COLUMNS.values(), F.lit("")))
-    passes = " AND ".join(
-        f"({unused[slicer]} OR array_contains({slicer}, {column}))" for slicer, column in SLICED_COLUMNS.items()
+    answers = {name: [SLICED_COLUMNS[name]] for name in slicers} | {"": [F.lit("")]}
+    return (
+        cells.select("*", stacked(answers, "slicer", "choice"))
+        .join(asked, ["slicer", "choice"])
+        .where(" AND ".join(map(passes, slicers)))
     )
-    return cube.join(lookups, ["grain", "anchor"]).where(passes).groupBy(*view_keys, *kept).agg(*merges)
 
 
 def for_every_view(views: DataFrame, answers: DataFrame) -> DataFrame:
@@ -95,5 +78,5 @@ def for_every_view(views: DataFrame, answers: DataFrame) -> DataFrame:
     return views.select("view_id").join(answers, "view_id", "left").fillna({"units": 0})
 
 
-def _grain_bits(names: Sequence[str]) -> list[tuple[str, int]]:
-    return [(name, 1 << (len(names) - 1 - at)) for at, name in enumerate(names)]
+def _has_no_choice(slicer: str) -> str:
+    return f"coalesce(array_size({slicer}), 0) = 0"

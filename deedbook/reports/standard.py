@@ -3,14 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedbook.functions.numbers import rounded
-from deedbook.reports.totals import (
-    conversion_pct,
-    mean_price,
-    mean_price_per_sqft,
-    totals,
-    with_exact_amounts,
-)
+from deedbook.functions.numbers import rounded, ten_thousandths
+from deedbook.reports.totals import conversion_pct, mean_price, mean_price_per_sqft, totals
 
 TOP_BUILDERS = 5
 
@@ -59,10 +53,9 @@ def builder_performance(sales: DataFrame) -> DataFrame:
 
 def amenity_conversion(sales: DataFrame) -> DataFrame:
     """Conversion per tenth of an amenity point, with the distinct projects that size each plotted point."""
-    bucket = F.round("amenity_score", 1).cast("decimal(4,1)")
-    bucketed = with_exact_amounts(sales).withColumn("amenity_score_bucket", bucket)
+    bucket = F.expr(f"{ten_thousandths('amenity_score')} * 0.0001").try_cast("decimal(4,1)")
     return (
-        _with_project_count(bucketed, "amenity_score_bucket")
+        _with_project_count(sales, bucket.alias("amenity_score_bucket"))
         .select(
             "amenity_score_bucket",
             *_conversion("total_units", "primary_bookings", "conversion_rate_pct"),
@@ -178,5 +171,5 @@ def _conversion(units_name: str, bookings_name: str, rate_name: str) -> list[Col
     ]
 
 
-def _with_project_count(sales: DataFrame, key: str) -> DataFrame:
+def _with_project_count(sales: DataFrame, key: Column | str) -> DataFrame:
     return totals(sales, key, also=[F.count_distinct("project_name").alias("project_count")])

@@ -6,11 +6,12 @@ does not use, and with them the columns they would have read.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedbook.functions.numbers import ratio, rounded_ratio
+from deedbook.functions.numbers import ratio, rounded_ratio, ten_thousandths
 from deedbook.operators.shaping import stacked, union_all
 from deedbook.vocabulary import TOP_AMENITY_TIER
 
@@ -25,41 +26,42 @@ _COUNTS = {
     "top_tier_units": f"amenity_tier = '{TOP_AMENITY_TIER}'",
     "top_tier_bookings": f"amenity_tier = '{TOP_AMENITY_TIER}' AND booking_flag = 1",
 }
-# Each amount with its aggregate function and the column it is taken from.
-_AMOUNTS = {
-    "revenue": ("sum", "ticket_price_cr"),
-    "lowest_price": ("min", "ticket_price_cr"),
-    "highest_price": ("max", "ticket_price_cr"),
-    "sqft_price_sum": ("sum", "price_per_sqft_l"),
-    "amenity_sum": ("sum", "amenity_score"),
-}
+# Each sum with the stored amount that it adds up.
+_SUMS = {"revenue": "ticket_price_cr", "sqft_price_sum": "price_per_sqft_l", "amenity_sum": "amenity_score"}
+# Each extreme price with its aggregate function.
+_EXTREMES = {"lowest_price": "min", "highest_price": "max"}
 
 
-def with_exact_amounts(sales: DataFrame) -> DataFrame:
-    """Read amounts that are stored as doubles as the four-decimal numbers they were rounded to.
+def as_totals(rows: DataFrame) -> DataFrame:
+    """Give each sale the columns of a total of one; rows that already are totals stay as they are.
 
-    Sums of decimals are exact and the same in any order. A value of 10^14 or more is no amount but a
-    slip of the keyboard, and is left out of sums like a missing one.
+    An amount is summed as two whole numbers, its part before the point and its ten-thousandths. That is
+    as exact as a sum of decimals and as safe from overflow, at less than half the cost.
     """
-    types = dict(sales.dtypes)
-    doubles = {column for _, column in _AMOUNTS.values() if types.get(column) == "double"}
-    return sales.withColumns({name: F.col(name).try_cast("decimal(18,4)") for name in doubles})
-
-
-def as_totals(rows: DataFrame) -> DataFrame:
-    """Give each sale the columns of a total of one; rows that already are totals stay as they are."""
     if _COUNTS.keys() <= set(rows.columns):
         return rows
-    counts = (f"IF({condition}, 1L, 0L) AS {name}" for name, condition in _COUNTS.items())
-    amounts = (f"{column} AS {name}" for name, (_, column) in _AMOUNTS.items())
-    return with_exact_amounts(rows).selectExpr("*", *counts, *amounts)
-
-
-def merged_totals() -> list[Column]:
-    """The aggregates that combine several totals into one."""
-    counts = [f"coalesce(sum({name}), 0) AS {name}" for name in _COUNTS]
-    amounts = [f"{function}({name}) AS {name}" for name, (function, _) in _AMOUNTS.items()]
-    return [F.expr(aggregate) for aggregate in counts + amounts]
+    columns = [f"IF({condition}, 1L, 0L) AS {name}" for name, condition in _COUNTS.items()]
+    columns += [f"{ten_thousandths('ticket_price_cr')} AS {name}_parts" for name in _EXTREMES]
+    for name, amount in _SUMS.items():
+        columns += [
+            f"{ten_thousandths(amount)} div 10000 AS {name}_whole",
+            f"{ten_thousandths(amount)} % 10000 AS {name}_parts",
+        ]
+    return rows.selectExpr("*", *columns)
+
+
+@cache
+def merged_totals() -> tuple[Column, ...]:
+    """The aggregates that combine several totals into one, with sums and extremes as exact decimals."""
+    aggregates = [f"coalesce(sum({name}), 0L) AS {name}" for name in _COUNTS]
+    for name in _SUMS:
+        whole, parts = f"sum({name}_whole)", f"sum({name}_parts)"
+        aggregates += [f"{whole} AS {name}_whole", f"{parts} AS {name}_parts"]
+        aggregates += [f"{whole} + {parts} * 0.0001 AS {name}"]
+    for name, function in _EXTREMES.items():
+        parts = f"{function}({name}_parts)"
+        aggregates += [f"{parts} AS {name}_parts", f"{parts} * 0.0001 AS {name}"]
+    return tuple(map(F.expr, aggregates))
 
 
 def totals(rows: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -> DataFrame:
