@@ -1,5 +1,8 @@
 """What makes a sale a primary booking: the weight of single factors, and a forecast per sale."""
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +15,7 @@ from deedbook.models.encoding import commonest, levels, one_hot
 from deedbook.operators.shaping import small_table
 from deedbook.operators.sizing import spread_if_small
 from deedbook.reports.growth import dated
+from deedbook.sources.scratch import materialize
 
 # The inputs of the explanatory model, unscaled, so that an odds ratio is per point, minute or stage.
 FACTORS = {
@@ -24,13 +28,11 @@ FACTORS = {
     "under_construction": "possession_status = 'Under Construction'",
 }
 
-# The numeric inputs of the forecast with their usual ranges.
-_USUAL_RANGES = {
-    "amenity_score": (4, 10),
-    "connectivity_score": (2, 10),
-    "locality_infra_score": (3, 10),
-    "avg_traffic_time_min": (0, 120),
-}
+# The inputs of the forecast: categories, and numbers with their usual ranges.
+_CATEGORIES = ("possession_status", "sales_channel", "micro_market")
+_USUAL_RANGES = {"amenity_score": (4, 10), "avg_traffic_time_min": (0, 120)}
+# A number is rounded to one of this many steps on either side of the middle of its range.
+_STEPS = 4
 # A market with fewer earlier sales than this would add more noise to a forecast than knowledge.
 _MARKET_EVIDENCE = 500
 # The ridge penalty, counted in rows of evidence, so that it fades as the data grows.
@@ -42,15 +44,15 @@ def booking_drivers(sales: DataFrame) -> DataFrame:
 
     Sales count if they have a price above 0 and all other factors are known and finite.
     """
-    rows = sales.selectExpr("booking_flag", *(f"double({value}) AS {name}" for name, value in FACTORS.items()))
-    for name in FACTORS:
-        rows = rows.where(is_finite(F.col(name)))
-    rows_used, rate = rows.agg(F.count("*"), F.avg(_booked())).first()
+    factors = (F.expr(value).cast("double").alias(name) for name, value in FACTORS.items())
+    all_known = reduce(and_, (is_finite(F.col(name)) for name in FACTORS))
+    rows = sales.select(_booked().alias("label"), *factors).where(all_known)
+    rows_used, rate = rows.agg(F.count("*"), F.avg("label")).first()
 
     terms = ["intercept", *FACTORS]
     odds = [None] * len(terms)
     if rows_used > len(terms) and 0 < rate < 1:
-        inputs = spread_if_small(rows).select(_booked(), array_to_vector(F.array(*FACTORS)).alias("features"))
+        inputs = spread_if_small(rows).select("label", array_to_vector(F.array(*FACTORS)).alias("features"))
         model = GeneralizedLinearRegression(family="binomial", tol=1e-6, maxIter=50).fit(inputs)
         odds = np.exp([model.intercept, *model.coefficients]).tolist()
     table = [(term, ratio, rows_used) for term, ratio in zip(terms, odds)]
@@ -60,39 +62,57 @@ def booking_drivers(sales: DataFrame) -> DataFrame:
 def booking_propensity(sales: DataFrame) -> DataFrame:
     """The sales of the latest quarter, each with the ``probability`` that it is a primary booking.
 
-    A ridge logistic regression learns from all earlier quarters. Without any, the chances are even.
+    A ridge logistic regression learns from all earlier quarters. Sales with the same inputs are totalled
+    first, so its iterations do not read the sales again. Without earlier sales, the chances are even.
     """
     sales = dated(sales)
-    quarters = sorted(sales.groupBy("period").agg(F.count("*"), F.sum(_booked())).collect())
-    latest = quarters.pop().period if quarters else None
-    units, bookings = (sum(quarter[at] for quarter in quarters) for at in (1, 2))
+    quarters = sales.groupBy("period").agg(F.count("*").alias("units"), F.sum(_booked()).alias("bookings"))
+    earlier = sorted(quarters.collect())
+    latest = earlier.pop().period if earlier else None
+    units, bookings = sum(row.units for row in earlier), sum(row.bookings for row in earlier)
     scored = sales.where(F.col("period") == latest).drop("period")
     if not 0 < bookings < units:
         return scored.withColumn("probability", F.lit(bookings / units if units else 0.5))
 
-    categories = levels({name: name for name in ("possession_status", "sales_channel", "micro_market")})
-    history = spread_if_small(sales.where(F.col("period") < latest)).withColumn("levels", categories)
+    history = (
+        sales.where(F.col("period") < latest)
+        .groupBy(*_CATEGORIES, *(step.alias(name) for name, step in _steps().items()))
+        .agg(F.avg(_booked()).alias("label"), F.count("*").alias("units"))
+        .transform(materialize, "booking-history")
+        .withColumn("levels", _levels())
+    )
     evidence = F.when(F.col("level").startswith("micro_market"), _MARKET_EVIDENCE).otherwise(1)
-    known = commonest(history, "levels", evidence)
+    known = commonest(history, "levels", evidence, weight=F.col("units"))
     model = GeneralizedLinearRegression(
-        family="binomial", regParam=_PRIOR_ROWS / units, tol=1e-2, predictionCol="probability"
-    ).fit(_with_features(history, known).select(_booked(), "features"))
-    forecast = model.transform(_with_features(scored.withColumn("levels", categories), known))
-    return forecast.select(*scored.columns, "probability")
+        family="binomial",
+        regParam=_PRIOR_ROWS / units,
+        tol=1e-2,
+        weightCol="units",
+        predictionCol="probability",
+    ).fit(_with_features(history, known))
+    inputs = _with_features(scored.withColumns({"levels": _levels(), **_steps()}), known)
+    return model.transform(inputs).select(*scored.columns, "probability")
 
 
 def _booked() -> Column:
-    return F.col("booking_flag").eqNullSafe(1).cast("double").alias("label")
+    return F.col("booking_flag").eqNullSafe(1).cast("double")
+
 
+def _levels() -> Column:
+    return levels({name: name for name in _CATEGORIES})
 
-def _with_features(sales: DataFrame, known_levels: list[str]) -> DataFrame:
-    numbers = F.array(*(_scaled(name, *bounds) for name, bounds in _USUAL_RANGES.items()))
-    parts = one_hot(sales, "levels", known_levels, "categories").withColumn("numbers", array_to_vector(numbers))
-    sized = parts.withMetadata("numbers", {"ml_attr": {"num_attrs": len(_USUAL_RANGES)}})
-    return VectorAssembler(inputCols=["categories", "numbers"], outputCol="features").transform(sized)
 
+def _steps() -> dict[str, Column]:
+    return {f"{name}_step": _step(name, *bounds) for name, bounds in _USUAL_RANGES.items()}
 
-def _scaled(name: str, lowest: float, highest: float) -> Column:
+
+def _step(name: str, lowest: float, highest: float) -> Column:
     """The usual range as -1 to 1; values beyond it stop at its ends, and missing ones take its middle."""
     offset = (nan_to_null(F.col(name).cast("double")) - (lowest + highest) / 2) / ((highest - lowest) / 2)
-    return F.least(F.greatest(F.zeroifnull(offset), F.lit(-1.0)), F.lit(1.0))
+    return F.rint(F.least(F.greatest(F.zeroifnull(offset), F.lit(-1.0)), F.lit(1.0)) * _STEPS) / _STEPS
+
+
+def _with_features(rows: DataFrame, known_levels: list[str]) -> DataFrame:
+    inputs = ["categories", *(f"{name}_step" for name in _USUAL_RANGES)]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    return assembler.transform(one_hot(rows, "levels", known_levels, "categories"))

@@ -15,10 +15,17 @@ def levels(categories: Mapping[str, Column | str]) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in categories.items()))
 
 
-def commonest(rows: DataFrame, column: str, at_least: Column | int = 1) -> list[str]:
+def commonest(
+    rows: DataFrame, column: str, at_least: Column | int = 1, weight: Column | int = 1
+) -> list[str]:
     """The most frequent elements of the array ``column``; ``at_least`` may depend on each ``level``."""
-    counts = rows.select(F.explode(column).alias("level")).groupBy("level").count()
-    ranked = counts.where(F.col("count") >= at_least).orderBy(F.desc("count"), "level")
+    ranked = (
+        rows.withColumn("level", F.explode(column))
+        .groupBy("level")
+        .agg(F.sum(F.lit(weight)).alias("uses"))
+        .where(F.col("uses") >= at_least)
+        .orderBy(F.desc("uses"), "level")
+    )
     return [row.level for row in ranked.take(MOST_LEVELS)]
 
 

@@ -26,7 +26,7 @@ def project_name_clusters(sales: DataFrame) -> DataFrame:
         F.expr("min_by(project_name, struct(-units, project_name))").alias("canonical_name"),
         F.count("*").alias("cluster_size"),
     )
-    return members.join(clusters, "component").select(*_OWNER, "project_name", "units", "canonical_name", "cluster_size")
+    return members.join(clusters, "component").drop("component", "node")
 
 
 def _links(names: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def mix_adjusted_price_index(sales: DataFrame) -> DataFrame:
     if len(units) > _MOST_QUARTERS:
         raise ValueError(f"Sales in {len(units)} different quarters cannot be right; check the purchase dates")
     indexes = _solve(*_normal_equations(counted, list(units))) if units else []
-    table = small_table(sales.sparkSession, zip(units, units.values(), indexes), "period INT, units BIGINT, price_index DOUBLE")
+    quarters = zip(units, units.values(), indexes)
+    table = small_table(sales.sparkSession, quarters, "period INT, units BIGINT, price_index DOUBLE")
     return table.select(quarter_start(F.col("period")).alias("quarter_start"), "units", "price_index")
 
 
@@ -49,7 +50,8 @@ def _normal_equations(counted: DataFrame, periods: list[int]) -> tuple[np.ndarra
         )
         .withColumn("units_in", F.map_from_arrays("quarters.period", "quarters.units"))
     )
-    shares = F.transform(F.lit(periods), lambda period: F.zeroifnull(F.col("units_in")[period]) / F.col("project_units"))
+    units_in, project_units = F.col("units_in"), F.col("project_units")
+    shares = F.transform(F.lit(periods), lambda period: F.zeroifnull(units_in[period]) / project_units)
     equations = (
         projects.select(array_to_vector(shares).alias("shares"), "project_mean", "quarters")
         .select("shares", "project_mean", F.inline("quarters"))

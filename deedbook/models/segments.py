@@ -1,13 +1,21 @@
-"""Kinds of purchase, found in the numbers instead of taken from the stated buyer type."""
+"""Kinds of purchase, found in the numbers instead of taken from the stated buyer type.
+
+K-means passes over its input some twenty times. So the sales are first gathered into the cells of a
+grid, each standing at the mean of its sales and weighing as much as they do. All sales take part, but
+the passes run over cells, whose number levels off as the data grows.
+"""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.operators.sizing import spread_if_small
+from deedbook.sources.scratch import materialize
 
 _COORDINATES = ("ln(ticket_price_cr)", "ln(unit_size_sqft)", "double(amenity_score)", "connectivity_score")
+# Cells per standard deviation. The next finer grid is taken if the sales huddle in too few cells.
+_GRIDS = (3, 3e3, 3e12)
+_CELLS_PER_SEGMENT = 50
 # Clustering stops when no centre moves by more than this many standard deviations.
 _SETTLED = 0.02
 
@@ -19,18 +27,39 @@ def buyer_segments(sales: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
     whose price or size is not above 0, has no segment.
     """
     usable = F.expr(" AND ".join(f"abs({value}) < double('inf')" for value in _COORDINATES))
-    moments = [F.expr(f"struct(avg({value}), stddev_pop({value}), min({value}) < max({value}))") for value in _COORDINATES]
-    scales = sales.where(usable).agg(*moments).first()
-    if not any(varies for _, _, varies in scales):
+    point = _standardised(sales.where(usable))
+    if not point:
         return sales.withColumn("segment", F.when(usable, 0))
 
-    point = F.array(*(_standardised(value, *scale) for value, scale in zip(_COORDINATES, scales)))
-    anywhere = F.array_repeat(F.lit(0.0), len(_COORDINATES))
-    points = sales.withColumn("features", array_to_vector(F.when(usable, point).otherwise(anywhere)))
-    learner = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=100)
-    model = learner.fit(spread_if_small(points.where(usable).select("features")))
-    return model.transform(points).select(*sales.columns, F.when(usable, F.col("prediction")).alias("segment"))
+    cells = _cells(sales.where(usable), point, at_least=segments * _CELLS_PER_SEGMENT)
+    model = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=100, weightCol="units").fit(cells)
+    distances = [
+        F.struct(F.expr(_squared_distance(point, centre)).alias("distance"), F.lit(number).alias("segment"))
+        for number, centre in enumerate(sorted(centre.tolist() for centre in model.clusterCenters()))
+    ]
+    return sales.withColumn("segment", F.when(usable, F.array_min(F.array(*distances))["segment"]))
+
+
+def _standardised(sales: DataFrame) -> list[str]:
+    """SQL for each coordinate that is not the same in all ``sales``, at mean 0 and variance 1."""
+    moments = (f"struct(avg({x}), stddev_pop({x}), min({x}) < max({x}))" for x in _COORDINATES)
+    return [
+        f"(({value} - {mean}D) / {deviation}D)"
+        for value, (mean, deviation, varies) in zip(_COORDINATES, sales.selectExpr(*moments).first())
+        if varies
+    ]
+
+
+def _cells(sales: DataFrame, point: list[str], at_least: int) -> DataFrame:
+    centre = array_to_vector(F.array(*(F.avg(F.expr(value)) for value in point)))
+    for grid in _GRIDS:
+        cell = (F.expr(f"rint({value} * {grid}D)") for value in point)
+        cells = sales.groupBy(*cell).agg(centre.alias("features"), F.count("*").alias("units"))
+        cells = materialize(cells.select("features", "units"), "purchase-cells")
+        if cells.count() >= at_least:
+            break
+    return cells
 
 
-def _standardised(value: str, mean: float, deviation: float, varies: bool) -> Column:
-    return (F.expr(value) - mean) / deviation if varies else F.lit(0.0)
+def _squared_distance(point: list[str], centre: list[float]) -> str:
+    return " + ".join(f"pow({value} - {coordinate}D, 2)" for value, coordinate in zip(point, centre))

@@ -34,7 +34,8 @@ _WORDS_IN_NAME = 5
 def discover_themes(sales: DataFrame) -> list[list[str]]:
     """The words of each theme, most telling first. The number of themes comes from the data."""
     sentences = _commented(sales).select(F.explode(F.split("buyer_comments", _SENTENCE_END)).alias("sentence"))
-    wordings = materialize(sentences.distinct().select(_words(F.col("sentence")).alias("words")), "sentences")
+    different = sentences.select(F.lower(F.trim("sentence")).alias("sentence")).distinct()
+    wordings = materialize(different.select(_words(F.col("sentence")).alias("words")), "sentences")
     vocabulary = commonest(wordings, "words", _RECURRING)
     if not vocabulary:
         return []
@@ -101,5 +102,5 @@ def _communities(together: np.ndarray) -> list[list[int]]:
     same_group = group_of[:, None] == group_of
     surplus = ((together - by_chance) * same_group).sum(axis=1)
     loyal = surplus >= _LOYALTY * (by_chance * ~same_group).sum(axis=1) - 1e-9
-    ranked = [at for at in np.argsort(-surplus, kind="stable") if loyal[at]]
+    ranked = [at for at in np.argsort(-surplus.round(9), kind="stable") if loyal[at]]
     return [[at for at in ranked if group_of[at] == group] for group in np.unique(group_of)]
