@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.cleaning.steps import clean_sales
 from deedbook.operators.concurrency import side_by_side
 from deedbook.plans.publishing import publish_run_report
+from deedbook.quality.profile import remaining_nulls
 from deedbook.quality.validation import post_load_validation
 from deedbook.sources import csv_records
 from deedbook.sources.backup import write_backup
@@ -17,6 +18,7 @@ from deedbook.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 QUARANTINE = "csv_quarantine"
+REMAINING_NULLS = "remaining_nulls"
 VALIDATION = "validation"
 
 
@@ -28,8 +30,8 @@ def load_csv_folder(spark: SparkSession, input_folder: str, backup_folder: str,
 def load_records(parsed: DataFrame, backup_folder: str, table: str) -> Warehouse:
     """Quarantine the refused records; clean the others together, back them up, load and validate them.
 
-    The backup comes first, so it exists even if the load fails. ``QUARANTINE``, the run report and
-    ``VALIDATION`` are tables beside the warehouse table, in the same store.
+    The backup comes first, so it exists even if the load fails. ``QUARANTINE``, ``REMAINING_NULLS``, the
+    run report and ``VALIDATION`` are tables beside the warehouse table, in the same store.
     """
     spark = parsed.sparkSession
     warehouse = Warehouse(spark, table)
@@ -43,6 +45,7 @@ def load_records(parsed: DataFrame, backup_folder: str, table: str) -> Warehouse
             spark,
             accepted.count,
             lambda: commit.replace(QUARANTINE, csv_records.refused(parsed)),
+            lambda: commit.replace(REMAINING_NULLS, remaining_nulls(cleaned)),
             lambda: publish_run_report(commit, cleaned),
         )
     warehouse.replace(cleaned, clustered=True, expected_rows=rows_read)

@@ -33,8 +33,9 @@ def load_new_files(commit: Commit, deliveries: DataFrame, skip_resent: bool) ->
     """
     files = _described(deliveries)
     logged = commit.store.read(LOAD_LOG) if LOAD_LOG in commit.store else files.limit(0)
-    files = files.join(logged, "file_id", "left_anti")
-    files = materialize(_mark_resent(files, logged) if skip_resent else files, "new-files")
+    files = materialize(files.join(logged, "file_id", "left_anti"), "new-files")
+    if skip_resent:
+        files = materialize(_mark_resent(files, logged), "new-files")
 
     wanted = broadcast_if_small(files.where("status != 'resent'").select("file_id"))
     texts = deliveries.join(wanted, "file_id", "left_semi")

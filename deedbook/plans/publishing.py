@@ -63,7 +63,8 @@ def publish_report_pack(spark: SparkSession, table: str, output_folder: str) ->
 
     def save(name: str, report: PackedReport) -> DataFrame:
         written = commit.replace(name, report.build(inputs[report.rollup]))
-        return written.selectExpr(f"'{name}' AS report", "1L AS report_rows", f"{report.units_column or 'NULL'} AS units")
+        units = report.units_column or "NULL"
+        return written.selectExpr(f"'{name}' AS report", "1L AS report_rows", f"{units} AS units")
 
     with Store(spark, output_folder).commit() as commit:
         lines = side_by_side(spark, *(partial(save, name, report) for name, report in REPORT_PACK.items()))
@@ -73,15 +74,10 @@ def publish_report_pack(spark: SparkSession, table: str, output_folder: str) ->
 
 
 def publish_run_report(commit: Commit, cleaned: DataFrame) -> DataFrame:
-    """Save the summary, remaining nulls and dimension values of a cleaning run; returns the summary."""
+    """Save the dimension values and the summary of a cleaning run, from one pass; returns the summary."""
     counted = materialize(profile.run_profile(cleaned), "run-profile")
-    summary, *_ = side_by_side(
-        cleaned.sparkSession,
-        lambda: commit.replace("run_summary", profile.run_summary(counted)),
-        lambda: commit.replace("remaining_nulls", profile.remaining_nulls(counted)),
-        lambda: commit.replace("dimension_values", profile.dimension_values(counted)),
-    )
-    return summary
+    commit.replace("dimension_values", profile.dimension_values(counted))
+    return commit.replace("run_summary", profile.run_summary(counted, len(cleaned.columns)))
 
 
 def publish_dashboard_extract(sales: DataFrame, folder: str) -> DataFrame:

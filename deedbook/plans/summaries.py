@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from deedbook.cleaning.steps import as_stated
 from deedbook.operators.months import split_by_month
-from deedbook.operators.shaping import union_all
 from deedbook.operators.versions import latest_versions, version
 from deedbook.sources.merging import KeyedTable, accumulate
 from deedbook.sources.scratch import materialize
@@ -30,25 +29,23 @@ _OUTSIZED_PRICE = 1e7
 
 def versions_of(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The events of a feed, batch or stream, cut down to the ``sale`` that each is for a summary."""
-    return as_stated(feed).selectExpr(KEY, "recorded_at", "event_id", _sale(keys))
+    return as_stated(feed).selectExpr(KEY, "recorded_at", "event_id", "received_at", _sale(keys))
 
 
-def apply_versions(commit: Commit, events: DataFrame, keys: Sequence[str], opening: DataFrame | None = None) -> None:
+def apply_versions(
+    commit: Commit, events: DataFrame, keys: Sequence[str], opening: DataFrame | None = None
+) -> None:
     """Bring the summary up to date with one batch of ``versions_of``.
 
-    ``opening`` holds rows that the summary started with; a property's first event takes them all back.
+    ``opening`` holds each ``sale`` that the summary started with and its ``copies``; a property's first
+    event takes them all back.
     """
-    newer = VERSIONS.combine(events)
-    held = VERSIONS.look_up(commit.store, newer) if VERSIONS.name in commit.store else newer.limit(0)
-    held = held.select(KEY, version().alias("held_version"), F.col("sale").alias("replaced"))
-    newer = newer.join(held, KEY, "left").where(F.isnull("held_version") | (version() > F.col("held_version")))
-    newer = VERSIONS.upsert(commit, newer.drop("held_version"))
-
-    changes = [_counted(newer, "sale", keys, 1), _counted(newer.dropna(subset="replaced"), "replaced", keys, -1)]
+    newer = VERSIONS.upsert(commit, _newer_than_held(VERSIONS.combine(events), commit.store))
+    changes = newer.selectExpr("stack(2, sale, 1L, replaced, -1L) AS (sale, copies)").dropna(subset="sale")
     if opening is not None:
         corrected = opening.join(newer.where("replaced IS NULL"), KEY, "left_semi")
-        changes.append(_counted(corrected, "sale", keys, -1))
-    accumulate(commit, SUMMARY, union_all(changes), keys, keep="units != 0")
+        changes = changes.union(corrected.selectExpr("sale", "-copies"))
+    accumulate(commit, SUMMARY, _figures(changes, keys), keys, keep="units != 0")
 
 
 def read_summary(store: Store, keys: Sequence[str]) -> DataFrame:
@@ -64,30 +61,44 @@ def catch_up(sales: DataFrame, feed: DataFrame, store: Store, keys: Sequence[str
 
     ``sales`` is never counted again. It is searched once per call, for the rows that the feed corrects.
     """
-    opening = sales.selectExpr(KEY, _sale(keys))
+    opening = sales.selectExpr(KEY, _sale(keys), "1L AS copies")
     if SUMMARY not in store:
         with store.commit() as commit:
-            accumulate(commit, SUMMARY, _counted(opening, "sale", keys, 1), keys)
-    corrected = materialize(opening.join(feed.selectExpr(f"property_id AS {KEY}"), KEY, "left_semi"), "corrected-sales")
-    for month in split_by_month(feed, "received_at"):
+            accumulate(commit, SUMMARY, _figures(opening, keys), keys)
+    versions = versions_of(feed, keys)
+    corrected = (
+        opening.groupBy(KEY, "sale")
+        .agg(F.sum("copies").alias("copies"))
+        .join(versions.select(KEY).distinct(), KEY, "left_semi")
+        .transform(materialize, "corrected-sales")
+    )
+    for month in split_by_month(versions, "received_at"):
         with store.commit() as commit:
-            apply_versions(commit, versions_of(month, keys), keys, corrected)
+            apply_versions(commit, month, keys, corrected)
     return read_summary(store, keys)
 
 
 def _sale(keys: Sequence[str]) -> str:
-    return f"struct({', '.join(keys)}, booking_flag, ticket_price_cr AS price) AS sale"
-
-
-def _counted(rows: DataFrame, sale: str, keys: Sequence[str], sign: int) -> DataFrame:
-    """What each row's ``sale`` adds to the summary, or with ``sign`` -1 takes out of it."""
-    outsized = f"abs(price) >= {_OUTSIZED_PRICE}"
-    return rows.select(f"{sale}.*").selectExpr(
-        *keys,
-        f"{sign}L AS units",
-        f"IF(booking_flag = 1, {sign}L, 0) AS bookings",
-        f"IF(price IS NULL, 0, {sign}L) AS priced_units",
-        f"CAST(IF(NOT {outsized}, {sign} * price, 0) AS DECIMAL(38, 18)) AS revenue",
-        f"IF({outsized}, {sign}L, 0) AS outsized_units",
-        f"IF({outsized}, {sign} * double(price), 0) AS outsized_revenue",
+    return f"struct({', '.join(keys)}, booking_flag, double(ticket_price_cr) AS price) AS sale"
+
+
+def _newer_than_held(latest: DataFrame, store: Store) -> DataFrame:
+    """The versions that are newer than the store's, each with the sale that it has ``replaced``, if any."""
+    held = VERSIONS.look_up(store, latest) if VERSIONS.name in store else latest.limit(0)
+    held = held.select(KEY, version().alias("held_version"), F.col("sale").alias("replaced"))
+    is_newer = F.isnull("held_version") | (version() > F.col("held_version"))
+    return latest.join(held, KEY, "left").where(is_newer).drop("held_version")
+
+
+def _figures(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What the ``copies`` of each ``sale`` add to the summary, or take out of it if they are negative."""
+    outsized = f"abs(sale.price) >= {_OUTSIZED_PRICE}"
+    return changes.selectExpr(
+        *(f"sale.{key}" for key in keys),
+        "copies AS units",
+        "IF(sale.booking_flag = 1, copies, 0) AS bookings",
+        "IF(sale.price IS NULL, 0, copies) AS priced_units",
+        f"CAST(IF(NOT {outsized}, sale.price, 0) AS DECIMAL(23, 16)) * CAST(copies AS DECIMAL(14)) AS revenue",
+        f"IF({outsized}, copies, 0) AS outsized_units",
+        f"IF({outsized}, copies * sale.price, 0) AS outsized_revenue",
     )

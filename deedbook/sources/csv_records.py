@@ -4,6 +4,8 @@ Spark's CSV source cannot refuse one file for its header while reading others, n
 from one with a field too many. So files are split with regular expressions, still inside the JVM.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
@@ -11,7 +13,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 from deedbook.functions.numbers import parse_decimal, parse_integer
 from deedbook.operators.shaping import computed_once
 from deedbook.operators.sizing import spread_if_small
-from deedbook.schema import RAW_SCHEMA
+from deedbook.schema import RAW_SCHEMA, names_of_type
 
 # The words that stand for a missing value when they are a whole field.
 MISSING_WORDS = (
@@ -45,7 +47,12 @@ _PREAMBLE = r"\A\x{FEFF}?+(?:\r?\n)*+"
 _NAMES = ",".join(f'(?:{name}|"{name}")' for name in RAW_SCHEMA.names)
 _HEADER = rf"{_PREAMBLE}(?i:{_NAMES})(?:\r?\n|\z)"
 
-_NUMBER_PARSERS = {DoubleType(): parse_decimal, IntegerType(): parse_integer}
+# Each column's text among a record's fields, and the reader of each column that holds numbers.
+_TEXTS = {name: f"get(fields, {at})" for at, name in enumerate(RAW_SCHEMA.names)}
+_NUMBERS = {
+    **dict.fromkeys(names_of_type(RAW_SCHEMA, DoubleType()), parse_decimal),
+    **dict.fromkeys(names_of_type(RAW_SCHEMA, IntegerType()), parse_integer),
+}
 
 
 def file_refusal(text: Column) -> Column:
@@ -70,26 +77,20 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     A short record is padded with nulls. Text is never trimmed, and prices and dates are left to cleaning.
     """
-    texts = {field.name: f"get(fields, {at})" for at, field in enumerate(RAW_SCHEMA)}
-    numbers = {
-        field.name: _NUMBER_PARSERS[field.dataType](F.expr(texts[field.name]))
-        for field in RAW_SCHEMA
-        if field.dataType in _NUMBER_PARSERS
-    }
-    unreadable = " OR ".join(f"({texts[name]} IS NOT NULL AND {name} IS NULL)" for name in numbers)
+    unreadable = " OR ".join(f"({_TEXTS[name]} IS NOT NULL AND {name} IS NULL)" for name in _NUMBERS)
     reason = F.coalesce(
         "file_reason",
         F.when(F.array_size("fields") > len(RAW_SCHEMA), "too_many_fields"),
         F.when(F.expr(unreadable), "bad_number"),
     )
     return (
-        records.select("*", computed_once(fields=F.when(F.isnull("file_reason"), _fields(F.col("record")))))
-        .select("*", computed_once(**numbers))
+        records.select("*", _fields())
+        .select("*", _numbers())
         .withColumn("reason", reason)
         .selectExpr(
             "file_id",
             "file_name",
-            *(name if name in numbers else f"{text} AS {name}" for name, text in texts.items()),
+            *(name if name in _NUMBERS else f"{text} AS {name}" for name, text in _TEXTS.items()),
             "reason",
             "IF(reason IS NULL, NULL, record) AS content",
         )
@@ -111,10 +112,19 @@ def refused(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("file_id", "file_name", "property_id", "reason", "content")
 
 
-def _fields(record: Column) -> Column:
+@cache
+def _fields() -> Column:
+    """The ``fields`` of a record, unquoted and null where missing; a refused file has none."""
+    record = F.col("record")
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), 1)
     fields = F.when(record.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(record, ","))
-    return F.transform(fields, lambda field: F.when(~field.isin(*MISSING_WORDS), field))
+    present = F.transform(fields, lambda field: F.when(~field.isin(*MISSING_WORDS), field))
+    return computed_once(fields=F.when(F.isnull("file_reason"), present))
+
+
+@cache
+def _numbers() -> Column:
+    return computed_once(**{name: parse(F.expr(_TEXTS[name])) for name, parse in _NUMBERS.items()})
 
 
 def _unquoted(field: Column) -> Column:

@@ -200,7 +200,12 @@ def _deliveries(dice):
     ]
     instants = [utc(1, 31, 23, 59, 59), utc(2, 1), utc(3, 5)]
     return [
-        {"file_id": number, "file_name": f"office{number % 4}.csv", "delivered_at": dice.choice(instants), "csv_text": text}
+        {
+            "file_id": number,
+            "file_name": f"office{number % 4}.csv",
+            "delivered_at": dice.choice(instants),
+            "csv_text": text,
+        }
         for number, text in enumerate(texts)
     ]
 

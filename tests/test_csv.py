@@ -85,7 +85,8 @@ def test_a_stopped_file_load_neither_loses_nor_doubles_records(spark, odd_dir, t
 
 def test_a_quote_that_never_closes_spoils_only_its_own_record(spark):
     text = f'{HEADER}\nA,"north\nB,south\n'
-    files = frame(spark, DELIVERY_SCHEMA, [{"file_id": 1, "file_name": "a", "delivered_at": utc(1, 1), "csv_text": text}])
+    delivery = {"file_id": 1, "file_name": "a", "delivered_at": utc(1, 1), "csv_text": text}
+    files = frame(spark, DELIVERY_SCHEMA, [delivery])
 
     read = csv_records.accepted(csv_records.parse_deliveries(files)).select("property_id", "micro_market")
 

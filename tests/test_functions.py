@@ -95,7 +95,8 @@ def test_tiers_include_their_floor(spark):
     def tier(score):
         return features.bracket(score, vocabulary.AMENITY_TIERS, vocabulary.LOWEST_AMENITY_TIER)
 
-    assert_maps(spark, tier, {8.0: "Premium", 7.99: "Standard", 5.0: "Standard", 4.99: "Basic", None: "Basic"}, "double")
+    tiers = {8.0: "Premium", 7.99: "Standard", 5.0: "Standard", 4.99: "Basic", None: "Basic"}
+    assert_maps(spark, tier, tiers, "double")
 
 
 def test_stored_values_round_like_numpy(spark):

@@ -17,7 +17,17 @@ from deedbook.operators.shaping import small_table, top_per_group
 from deedbook.operators.versions import latest_versions
 from deedbook.sources.scratch import materialize
 from deedbook.sources.tables import RAW
-from tests.support import assert_same_rows, assert_same_table, event, feed, plan_of, rows_of, run_sql, spark_settings, utc
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    event,
+    feed,
+    plan_of,
+    rows_of,
+    run_sql,
+    spark_settings,
+    utc,
+)
 
 FRACTIONS = {"least": 0, "p10": 0.1, "median": 0.5, "p90": 0.9, "greatest": 1}
 

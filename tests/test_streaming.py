@@ -38,7 +38,11 @@ FEED_JOBS = {
         lambda store: read_summary(store, feed.MARKET_QUARTER).withColumnRenamed("bookings", "primary_bookings"),
         f"SELECT * EXCLUDE conversion_pct FROM ({sql.STREAM_MARKET_CONVERSION})",
     ),
-    "daily_activity": (feed.count_daily_activity, lambda store: store.read(feed.DAILY_ACTIVITY), sql.STREAM_DAILY_ACTIVITY),
+    "daily_activity": (
+        feed.count_daily_activity,
+        lambda store: store.read(feed.DAILY_ACTIVITY),
+        sql.STREAM_DAILY_ACTIVITY,
+    ),
     "quality": (feed.monitor_quality, lambda store: store.read(feed.DAILY_QUALITY), sql.STREAM_QUALITY_MONITOR),
 }
 
