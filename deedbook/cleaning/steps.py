@@ -1,6 +1,6 @@
 """The cleaning steps. Each maps a DataFrame to a DataFrame with the same number of rows."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType
 
 from deedbook import vocabulary
 from deedbook.cleaning.medians import EXPORT_FILLS, Fill, fill_from_own_medians
-from deedbook.functions.dates import parse_date
+from deedbook.functions.dates import ISO_FORMAT, parse_date
 from deedbook.functions.features import derived_columns
 from deedbook.functions.numbers import nan_to_null, parse_price, round_half_even
 from deedbook.functions.text import standard_configuration, standard_name
@@ -29,28 +29,46 @@ SPELLED_COLUMNS = ("micro_market", "configuration", *_CATEGORIES)
 STORED_DIGITS = {"ticket_price_cr": 4, "unit_size_sqft": 0, "amenity_score": 4}
 
 
-def standard_spelling(column: str, text: Column) -> Column:
+@dataclass(frozen=True)
+class Rules:
+    """The choices that cleaning leaves open.
+
+    ``date_format`` is the Spark pattern in which purchase dates are typed, and ``missing_category`` is
+    stored for a missing builder, status, buyer type, stage or channel. ``fills`` says which sales count
+    as comparable when a gap is filled. ``approximate_medians`` trades exact medians for one scan less.
+    """
+
+    date_format: str = ISO_FORMAT
+    missing_category: str = vocabulary.MISSING_CATEGORY
+    fills: tuple[Fill, ...] = EXPORT_FILLS
+    approximate_medians: bool = False
+
+
+USUAL_RULES = Rules()
+
+
+def standard_spelling(column: str, text: Column, rules: Rules = USUAL_RULES) -> Column:
     """The standard form of ``text`` as a value of the export column ``column``."""
     if column == "configuration":
         return standard_configuration(text)
     if column == "micro_market":
         return standard_name(text)
-    return F.coalesce(standard_name(text, _CATEGORIES[column]), F.lit(vocabulary.MISSING_CATEGORY))
+    return F.coalesce(standard_name(text, _CATEGORIES[column]), F.lit(rules.missing_category))
 
 
-def parse_values(raw: DataFrame) -> DataFrame:
+def parse_values(raw: DataFrame, rules: Rules = USUAL_RULES) -> DataFrame:
     """Turn typed prices and dates into numbers and dates; whatever is unreadable or NaN becomes null."""
-    return raw.withColumns(_parsed_columns())
+    return raw.withColumns(_parsed_columns(rules))
 
 
-def respell(raw: DataFrame) -> DataFrame:
+def respell(raw: DataFrame, rules: Rules = USUAL_RULES) -> DataFrame:
     """Put names and categories in standard spelling; the market as typed stays in ``market_spelling``."""
-    return raw.withColumns(_respelled_columns())
+    return raw.withColumns(_respelled_columns(rules))
 
 
-def standardize(raw: DataFrame) -> DataFrame:
+def standardize(raw: DataFrame, rules: Rules = USUAL_RULES) -> DataFrame:
     """Parse and respell records and give their columns the warehouse's names; other columns pass through."""
-    return raw.transform(parse_values).transform(respell).withColumnsRenamed(WAREHOUSE_NAMES)
+    return raw.transform(parse_values, rules).transform(respell, rules).withColumnsRenamed(WAREHOUSE_NAMES)
 
 
 def fill_comments(sales: DataFrame) -> DataFrame:
@@ -73,15 +91,14 @@ def as_stated(raw: DataFrame) -> DataFrame:
     return raw.transform(standardize).transform(add_derived_columns)
 
 
-def clean_sales(raw: DataFrame, fills: Sequence[Fill] = EXPORT_FILLS, approximate: bool = False) -> DataFrame:
+def clean_sales(raw: DataFrame, rules: Rules = USUAL_RULES) -> DataFrame:
     """A raw export as warehouse rows, one for each record, with gaps filled from the export itself.
 
-    ``fills`` says which sales count as comparable. ``approximate`` trades exact medians for one pass less.
     The medians are computed by this call; the rows are neither shuffled nor computed until they are used.
     """
     return (
-        raw.transform(standardize)
-        .transform(fill_from_own_medians, fills, approximate)
+        raw.transform(standardize, rules)
+        .transform(fill_from_own_medians, rules.fills, rules.approximate_medians)
         .transform(fill_comments)
         .transform(round_for_storage)
         .transform(add_derived_columns)
@@ -90,15 +107,15 @@ def clean_sales(raw: DataFrame, fills: Sequence[Fill] = EXPORT_FILLS, approximat
 
 
 @cache
-def _parsed_columns() -> dict[str, Column]:
+def _parsed_columns(rules: Rules) -> dict[str, Column]:
     return {
         **{name: nan_to_null(F.col(name)) for name in names_of_type(RAW_SCHEMA, DoubleType())},
         "ticket_price_cr": parse_price(F.col("ticket_price_cr")),
-        "purchase_quarter": parse_date(F.col("purchase_quarter")),
+        "purchase_quarter": parse_date(F.col("purchase_quarter"), rules.date_format),
     }
 
 
 @cache
-def _respelled_columns() -> dict[str, Column]:
-    spellings = {name: standard_spelling(name, F.col(name)) for name in SPELLED_COLUMNS}
+def _respelled_columns(rules: Rules) -> dict[str, Column]:
+    spellings = {name: standard_spelling(name, F.col(name), rules) for name in SPELLED_COLUMNS}
     return {"market_spelling": F.col("micro_market"), **spellings}

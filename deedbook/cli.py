@@ -1,170 +1,118 @@
 """Clean, load and report on property sales."""
 
 import argparse
-import inspect
 import logging
-import os
-from collections.abc import Callable, Sequence
-from importlib import import_module
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from deedbook.plans import csv_load, loads, publishing
-from deedbook.quality.validation import post_load_validation
-from deedbook.reports.measures import MEASURES, evaluate
-from deedbook.reports.slicers import Slicers
-from deedbook.schema import FEED_SCHEMA, RAW_SCHEMA
+from deedbook import commands
+from deedbook.catalog import FEED_JOBS, REPORTS, named_queries
+from deedbook.cleaning.steps import USUAL_RULES
+from deedbook.reports.measures import MEASURES
+from deedbook.reports.slicers import SLICED_COLUMNS
 from deedbook.session import start_session
-from deedbook.sources.csv_folder import watch_folder
-from deedbook.sources.database import DatabaseTable
-from deedbook.sources.store import Store
-from deedbook.sources.warehouse import Warehouse, read_sales
-from deedbook.streaming.deliveries import ingest_files
-
-Result = DataFrame | None
-Names = Sequence[str]
-
-_QUERY_PACKAGES = ("cleaning", "quality", "reports", "plans", "streaming", "models")
-# The environment variables that hold the database login, which does not belong on a command line.
-_LOGIN = {"user": "DEEDBOOK_DB_USER", "password": "DEEDBOOK_DB_PASSWORD"}
-
-
-def load(spark: SparkSession, csv_folder: str, backup_folder: str, table: str) -> Result:
-    """Clean a folder of CSV files, back it up, replace the warehouse table with it and validate that."""
-    return csv_load.load_csv_folder(spark, csv_folder, backup_folder, table).store.read(csv_load.VALIDATION)
-
-
-def refresh(spark: SparkSession, export: str, table: str) -> Result:
-    """Replace the warehouse table with a cleaned Parquet export."""
-    loads.full_refresh(spark.read.schema(RAW_SCHEMA).parquet(export), Warehouse(spark, table))
-
-
-def append(spark: SparkSession, export: str, table: str, load_id: str) -> Result:
-    """Add a cleaned Parquet export to the warehouse table, once per load id."""
-    loads.append_export(spark.read.schema(RAW_SCHEMA).parquet(export), Warehouse(spark, table), load_id)
-
-
-def reload(spark: SparkSession, export: str, table: str, quarter: str) -> Result:
-    """Restate one quarter, such as Q1-2025, from a Parquet export."""
-    return loads.reload_quarter(spark.read.schema(RAW_SCHEMA).parquet(export), Warehouse(spark, table), quarter)
-
-
-def upsert(spark: SparkSession, feed: str, table: str) -> Result:
-    """Merge a Parquet feed of new sales and corrections into the warehouse table."""
-    events = spark.read.schema(FEED_SCHEMA).parquet(feed)
-    return loads.upsert_corrections(events, Warehouse(spark, table)).groupBy("origin").count()
-
-
-def watch(spark: SparkSession, csv_folder: str, store: str, every: str | None = None) -> Result:
-    """Stage the new CSV files of a folder; with an interval such as "1 minute", keep doing so."""
-    ingest_files(watch_folder(spark, csv_folder), Store(spark, store), every).awaitTermination()
-
-
-def validate(spark: SparkSession, table: str) -> Result:
-    """Run the five checks that follow a load."""
-    return post_load_validation(read_sales(spark, table))
-
-
-def pack(spark: SparkSession, table: str, folder: str) -> Result:
-    """Save the fifteen standard reports."""
-    return publishing.publish_report_pack(spark, table, folder)
-
-
-def dashboard(spark: SparkSession, table: str, folder: str) -> Result:
-    """Publish the dashboard's datasets and the cube of measures."""
-    sales = read_sales(spark, table)
-    publishing.publish_measure_cube(sales, folder)
-    return publishing.publish_dashboard_extract(sales, folder)
-
-
-def database(spark: SparkSession, table: str, url: str, schema: str = "public", name: str = "sales") -> Result:
-    """Copy the table to a JDBC database, logging in with DEEDBOOK_DB_USER and DEEDBOOK_DB_PASSWORD."""
-    login = {option: os.environ[variable] for option, variable in _LOGIN.items() if variable in os.environ}
-    return publishing.publish_to_database(read_sales(spark, table), DatabaseTable(spark, url, schema, name, login))
-
-
-def measure(
-    spark: SparkSession,
-    table: str,
-    measures: Names = tuple(MEASURES),
-    by: Names = (),
-    builders: Names = (),
-    markets: Names = (),
-    quarters: Names = (),
-    configurations: Names = (),
-) -> Result:
-    """Evaluate measures at any grouping and under any slicer setting."""
-    return evaluate(read_sales(spark, table), measures, by, Slicers(builders, markets, quarters, configurations))
-
-
-def sql(spark: SparkSession, table: str, statement: str, view: str = "sales") -> Result:
-    """Run a SQL statement in which the table goes by the name of the view."""
-    read_sales(spark, table).createOrReplaceTempView(view)
-    return spark.sql(statement)
-
-
-def run(spark: SparkSession, query: str, data_folder: str) -> Result:
-    """Run one of the named queries on the tables of a data folder."""
-    return named_queries()[query](spark, data_folder)
-
-
-def folders(spark: SparkSession, store: str, table: str) -> Result:
-    """Print the folders whose files are now a table of a store, for other tools to read."""
-    print(*Store(spark, store).folders(table), sep="\n")
-
-
-def superseded(spark: SparkSession, store: str) -> Result:
-    """Print the folders of a store that are no longer in use."""
-    print(*Store(spark, store).superseded(), sep="\n")
-
-
-COMMANDS = (
-    *(load, refresh, append, reload, upsert, watch, validate),
-    *(pack, dashboard, database, measure, sql, run, folders, superseded),
-)
-
-
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of all ``queries`` modules, each taking a session and a data folder."""
-    modules = [import_module(f"deedbook.{package}.queries") for package in _QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+from deedbook.sources.scratch import scratch_scope
+
+_URL = {"help": f"JDBC address of a database; the login is read from {' and '.join(commands.LOGIN_VARIABLES.values())}"}
+_RULES = {
+    "--date-format": {"default": USUAL_RULES.date_format, "help": "Spark pattern of the purchase dates"},
+    "--missing-category": {"default": USUAL_RULES.missing_category, "help": "what to store for a missing category"},
+    "--standard-markets": {"action": "store_true", "help": "fill prices by standard market, not by its spelling"},
+    "--approximate-medians": {"action": "store_true", "help": "save one scan by estimating the medians"},
+}
+_DATABASE = {
+    "--db-schema": {"default": "public", "help": "schema of the database table"},
+    "--db-table": {"default": "sales", "help": "name of the database table"},
+    "--db-connections": {"type": int, "default": 8, "help": "most tasks that talk to the database at a time"},
+}
+_SLICERS = {
+    f"--{slicer}": {"nargs": "+", "help": f"keep only these values of {column}"}
+    for slicer, column in SLICED_COLUMNS.items()
+}
+_RESULT = {
+    "--rows": {"type": int, "default": 100, "help": "how many rows of the result to show"},
+    "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
+}
+_ARGUMENTS = {
+    "csv_folder": {"help": "CSV file, or folder of CSV files, with the 18 export columns"},
+    "backup_folder": {"help": "folder for the cleaned CSV backup"},
+    "export": {"help": "Parquet file or folder with the 18 export columns"},
+    "feed": {"help": "Parquet file or folder with the events of a feed"},
+    "warehouse": {"help": "folder of the warehouse table"},
+    "sales": {"help": "loaded sales: a warehouse, Parquet files, table:NAME in Spark's catalog, or a jdbc: address"},
+    "store": {"help": "folder in which a job keeps its tables"},
+    "table": {"help": "name of a table in the store"},
+    "data_folder": {"help": "folder with the five input tables"},
+    "load_id": {"help": "name of this load; a second load of the same name adds nothing"},
+    "quarter": {"help": "label of the quarter, such as Q1-2025"},
+    "statement": {"help": "the SQL text"},
+    "report": {"choices": REPORTS, "metavar": "report", "help": "one of %(choices)s"},
+    "job": {"choices": FEED_JOBS, "metavar": "job", "help": "one of %(choices)s"},
+    "query": {"choices": named_queries(), "metavar": "query", "help": "one of %(choices)s"},
+    "url": _URL,
+    "--url": _URL,
+    "--append": {"action": "store_true", "help": "add to the database table instead of replacing it"},
+    "--append-as": {"metavar": "LOAD_ID", "help": "add to the warehouse table, once, instead of replacing it"},
+    "--every": {"metavar": "INTERVAL", "help": 'keep running, with a batch every "15 minutes", for example'},
+    "--measures": {"nargs": "+", "choices": MEASURES, "default": tuple(MEASURES), "help": "all by default"},
+    "--by": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "the columns to group by"},
+    "--view": {"default": "sales", "help": "the name that the sales go by in SQL"},
+    **_RULES,
+    **_DATABASE,
+    **_SLICERS,
+    **_RESULT,
+}
+
+_SALES = ("sales", *_DATABASE)
+# Each command with the names of its arguments.
+_COMMANDS = {
+    commands.load: ("csv_folder", "backup_folder", "warehouse", "--append-as", "--url", *_DATABASE, *_RULES, *_RESULT),
+    commands.refresh: ("export", "warehouse", *_RULES),
+    commands.append: ("export", "warehouse", "load_id", *_RULES),
+    commands.reload: ("export", "warehouse", "quarter", *_RULES, *_RESULT),
+    commands.upsert: ("feed", "warehouse", *_RULES, *_RESULT),
+    commands.enforce: (*_SALES, "warehouse", *_RESULT),
+    commands.cluster: (*_SALES, "warehouse"),
+    commands.watch: ("csv_folder", "store", "--every"),
+    commands.follow: ("job", "feed", "store", "--every", *_RESULT),
+    commands.archive: ("feed", *_SALES, "store", "--every"),
+    commands.report: ("report", *_SALES, *_SLICERS, *_RESULT),
+    commands.measure: (*_SALES, "--measures", "--by", *_SLICERS, *_RESULT),
+    commands.sql: (*_SALES, "statement", "--view", *_RESULT),
+    commands.pack: ("warehouse", "store", *_RESULT),
+    commands.dashboard: (*_SALES, "store", *_RESULT),
+    commands.database: (*_SALES, "url", "--append", *_RESULT),
+    commands.register: ("warehouse", "--view"),
+    commands.show: ("store", "table", *_RESULT),
+    commands.folders: ("store", "table"),
+    commands.superseded: ("store",),
+    commands.run: ("query", "data_folder", *_RESULT),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    command, rows, output = options.pop("command"), options.pop("rows"), options.pop("output")
+    """Run one command, and leave no intermediate tables behind."""
+    given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("deedbook").setLevel(logging.INFO)
-    result = command(SparkSession.getActiveSession() or start_session(), **options)
-    if result is not None and output:
-        result.write.parquet(output)
-    elif result is not None:
-        result.show(rows, truncate=60)
+    spark = SparkSession.getActiveSession() or start_session()
+    with scratch_scope(spark):
+        result = given.command(spark, given)
+        if result is None:
+            return
+        if given.output:
+            result.write.parquet(given.output)
+        else:
+            result.show(given.rows, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deedbook", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command, names in _COMMANDS.items():
         subparser = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for parameter in list(inspect.signature(command).parameters.values())[1:]:
-            _add_argument(subparser, parameter)
-        subparser.add_argument("--rows", type=int, default=100, help="how many rows of the result to show")
-        subparser.add_argument("--output", help="write the whole result to this new Parquet folder instead")
+        for name in names:
+            subparser.add_argument(name, **_ARGUMENTS[name])
     return parser
-
-
-def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.name == "query":
-        parser.add_argument("query", choices=named_queries(), metavar="query", help="one of %(choices)s")
-    elif parameter.default is parameter.empty:
-        parser.add_argument(parameter.name)
-    else:
-        many = "+" if parameter.annotation == Names else None
-        parser.add_argument(f"--{parameter.name}", nargs=many, default=parameter.default)

@@ -7,12 +7,16 @@ from deedbook.vocabulary import UNDATED_QUARTER
 
 QUARTERS_PER_YEAR = 4
 SECONDS_PER_DAY = 86_400
+ISO_FORMAT = "yyyy-MM-dd"
 
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def parse_date(text: Column) -> Column:
-    """The day that ``text`` names if all of it is a real yyyy-MM-dd date; otherwise null."""
+def parse_date(text: Column, date_format: str = ISO_FORMAT) -> Column:
+    """The day that ``text`` names if all of it is a real date in Spark's ``date_format``; otherwise null."""
+    if date_format != ISO_FORMAT:
+        return F.try_to_date(text, date_format)
+    # A cast is faster than a formatter, but alone it would also take "2024-1-5" and a time of day.
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 

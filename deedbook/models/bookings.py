@@ -79,7 +79,7 @@ def booking_propensity(sales: DataFrame) -> DataFrame:
         .groupBy(*_CATEGORIES, *(step.alias(name) for name, step in _steps().items()))
         .agg(F.avg(_booked()).alias("label"), F.count("*").alias("units"))
         .transform(materialize, "booking-history")
-        .withColumn("levels", _levels())
+        .withColumn("levels", levels(_CATEGORIES))
     )
     evidence = F.when(F.col("level").startswith("micro_market"), _MARKET_EVIDENCE).otherwise(1)
     known = commonest(history, "levels", evidence, weight=F.col("units"))
@@ -90,7 +90,7 @@ def booking_propensity(sales: DataFrame) -> DataFrame:
         weightCol="units",
         predictionCol="probability",
     ).fit(_with_features(history, known))
-    inputs = _with_features(scored.withColumns({"levels": _levels(), **_steps()}), known)
+    inputs = _with_features(scored.withColumns({"levels": levels(_CATEGORIES), **_steps()}), known)
     return model.transform(inputs).select(*scored.columns, "probability")
 
 
@@ -98,10 +98,6 @@ def _booked() -> Column:
     return F.col("booking_flag").eqNullSafe(1).cast("double")
 
 
-def _levels() -> Column:
-    return levels({name: name for name in _CATEGORIES})
-
-
 def _steps() -> dict[str, Column]:
     return {f"{name}_step": _step(name, *bounds) for name, bounds in _USUAL_RANGES.items()}
 

@@ -1,6 +1,6 @@
 """Categories as model inputs, with a bound on the size of the model however many values occur."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 MOST_LEVELS = 1_000
 
 
-def levels(categories: Mapping[str, Column | str]) -> Column:
-    """A row's value of each category, as an array of "name=value"; null is a value too."""
-    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in categories.items()))
+def level(category: str) -> Column:
+    """A row's value in the column ``category`` as "name=value"; null is a value too, the bare name."""
+    return F.concat_ws("=", F.lit(category), category)
 
 
-def commonest(
-    rows: DataFrame, column: str, at_least: Column | int = 1, weight: Column | int = 1
-) -> list[str]:
+def levels(categories: Sequence[str]) -> Column:
+    """An array with the row's ``level`` of each category."""
+    return F.array(*map(level, categories))
+
+
+def commonest(rows: DataFrame, column: str, at_least: Column | int = 1, weight: Column | int = 1) -> list[str]:
     """The most frequent elements of the array ``column``; ``at_least`` may depend on each ``level``."""
     ranked = (
         rows.withColumn("level", F.explode(column))

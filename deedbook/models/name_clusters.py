@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.hashing import fingerprint
 from deedbook.operators.components import connected_components
+from deedbook.operators.sizing import as_lookup
 from deedbook.sources.scratch import materialize
 
 _OWNER = ("micro_market", "builder")
@@ -16,30 +17,45 @@ def project_name_clusters(sales: DataFrame) -> DataFrame:
     Two names are linked if, apart from case and outer spaces, they differ by at most one inserted,
     deleted or replaced character. A cluster is all names that chains of links connect.
     """
-    counted = sales.dropna(subset="project_name").groupBy(*_OWNER, "project_name").agg(F.count("*").alias("units"))
-    names = materialize(counted.withColumn("node", F.monotonically_increasing_id()), "project-names")
-    members = names.join(connected_components(_links(names)), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
+    names = (
+        sales.dropna(subset="project_name")
+        .groupBy(*_OWNER, "project_name")
+        .agg(F.count("*").alias("units"))
+        .withColumn("plain", F.lower(F.trim("project_name")))
+        .transform(materialize, "project-names")
+    )
+    node = F.struct(*fingerprint(*_OWNER, "plain"))
+    links = _links(names.select(*_OWNER, "plain").distinct().withColumn("node", node))
+    members = (
+        names.withColumn("node", node)
+        .join(as_lookup(connected_components(links), "linked-names"), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
     )
-    members = materialize(members, "name-clusters")
     clusters = members.groupBy("component").agg(
-        F.expr("min_by(project_name, struct(-units, project_name))").alias("canonical_name"),
-        F.count("*").alias("cluster_size"),
+        F.expr("min_by(project_name, struct(-units, project_name))").alias("most_used"),
+        F.count("*").alias("size"),
+    )
+    return members.join(as_lookup(clusters.where("size > 1"), "name-clusters"), "component", "left").selectExpr(
+        *_OWNER,
+        "project_name",
+        "units",
+        "coalesce(most_used, project_name) AS canonical_name",
+        "coalesce(size, 1) AS cluster_size",
     )
-    return members.join(clusters, "component").drop("component", "node")
 
 
 def _links(names: DataFrame) -> DataFrame:
     """Enough links to connect each cluster, found without comparing one name with another.
 
-    A name is cut in two at every position, with and without losing the character there. Names that share
-    a cut differ at most in what stands in the gap, so they are all linked, and tying each to the first
-    of them connects the same names as all their pairs would.
+    Each name is listed whole, at ``gap`` 0, and once without each of its characters. Among the entries
+    that read the same, a whole name is one insertion away from all the others, and those with the same
+    gap differ by one replacement. Chaining these connects the same names as all their pairs would.
     """
-    cuts = (
-        names.withColumn("name", F.lower(F.trim("project_name")))
-        .withColumn("cut", F.expr("explode(sequence(0, 2 * length(name)))"))
-        .selectExpr("node", *_OWNER, "left(name, int(cut div 2)) AS head", "substr(name, int((cut + 3) div 2)) AS tail")
-    )
-    hashed = cuts.select("node", F.struct(*fingerprint(*_OWNER, "head", "tail")).alias("cut"))
-    return hashed.select("node", F.min("node").over(Window.partitionBy("cut")).alias("neighbour"))
+    rest = F.expr("IF(gap = 0, plain, overlay(plain, '', gap, 1))")
+    entries = names.withColumn("gap", F.explode(F.expr("sequence(0, length(plain))"))).withColumn("rest", rest)
+    entries = entries.select("node", "gap", *fingerprint(*_OWNER, "rest"))
+    alike = Window.partitionBy("fingerprint_0", "fingerprint_1").orderBy("gap")
+    so_far = alike.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_name = F.when(F.first("gap").over(so_far) == 0, F.first("node").over(so_far))
+    same_gap = F.when(F.lag("gap").over(alike) == F.col("gap"), F.lag("node").over(alike))
+    return entries.select("node", F.coalesce(whole_name, same_gap).alias("neighbour"))

@@ -3,15 +3,18 @@
 import math
 from functools import partial
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.cleaning.steps import as_stated
-from deedbook.models.encoding import commonest, levels, one_hot
+from deedbook.models.encoding import commonest, level, levels, one_hot
 from deedbook.operators.concurrency import side_by_side
+from deedbook.operators.shaping import small_table
 from deedbook.sources.scratch import materialize
 
+_FACTORS = ("micro_market", "builder", "size_band", "amenity_points", "quarter_label")
+_INTERCEPT = "intercept"
 # Sizes are compared in bands about 8% wide, so a size typed in the wrong unit forms a band of its own.
 _SIZE_BANDS_PER_E = 12
 # Prices in crore beyond these are held at the limit, in learning and in estimates.
@@ -24,48 +27,58 @@ def price_estimates(raw: DataFrame, folds: int = 2) -> DataFrame:
 
     The logarithm of the price is fitted as a sum of effects. Properties are dealt into ``folds``, and
     each fold is estimated by a model of the other folds, so no estimate has seen its own property's
-    price. With no price at all to learn from, the estimate is 1.
+    price. Records with the same inputs are totalled first, so fitting does not read them again. With no
+    price at all to learn from, the estimate is 1.
     """
-    records = as_stated(raw).select(
-        F.col("project_id").alias("property_id"),
-        "micro_market",
-        F.col("ticket_price_cr").alias("stated_price_cr"),
-        F.pmod(F.xxhash64("project_id"), folds).alias("fold"),
-        _price_factors().alias("levels"),
+    records = materialize(_with_factors(raw, folds), "price-factors")
+    cells = (
+        records.where("stated_price_cr > 0")
+        .groupBy("fold", *_FACTORS)
+        .agg(F.avg(_limited(F.ln("stated_price_cr"))).alias("label"), F.count("*").alias("units"))
+        .transform(materialize, "price-cells")
+        .withColumn("levels", levels(_FACTORS))
     )
-    records = materialize(records, "price-factors")
-    estimates = []
-    if known := commonest(records, "levels"):
-        records = one_hot(records, "levels", known, "features")
-        priced = records.where("stated_price_cr > 0").withColumn("label", _limited(F.log("stated_price_cr")))
-        models = side_by_side(raw.sparkSession, *(partial(_fit_without, fold, priced) for fold in range(folds)))
-        for fold, model in enumerate(models):
-            if model:
-                records = model.transform(records)
-                estimates.append(F.when(F.col("fold") == fold, F.col(model.getPredictionCol())))
-    estimate = F.exp(_limited(F.coalesce(*estimates, F.lit(0.0))))
-    return records.select("property_id", "micro_market", "stated_price_cr", estimate.alias("estimate_cr"))
+    fitted = side_by_side(raw.sparkSession, *(partial(_fit_without, fold, cells) for fold in range(folds)))
+    effects = [effect for of_fold in fitted for effect in of_fold]
+    # At most MOST_LEVELS effects per fold, whatever the data.
+    table = F.broadcast(small_table(raw.sparkSession, effects, "fold BIGINT, level STRING, effect DOUBLE"))
+
+    scored = records.withColumn("log_price", F.lit(0.0))
+    for own_level in (F.lit(_INTERCEPT), *map(level, _FACTORS)):
+        scored = (
+            scored.withColumn("level", own_level)
+            .join(table, ["fold", "level"], "left")
+            .withColumn("log_price", F.expr("log_price + zeroifnull(effect)"))
+            .drop("effect")
+        )
+    estimate = F.exp(_limited(F.col("log_price")))
+    return scored.select("property_id", "micro_market", "stated_price_cr", estimate.alias("estimate_cr"))
 
 
-def _price_factors() -> Column:
-    size_band = F.rint(F.log("unit_size_sqft") * _SIZE_BANDS_PER_E).try_cast("int").cast("string")
-    return levels(
-        {
-            "market": "micro_market",
-            "builder": "builder",
-            "size": F.coalesce(size_band, "configuration"),
-            "amenities": F.rint("amenity_score").try_cast("int"),
-            "quarter": "quarter_label",
-        }
+def _with_factors(raw: DataFrame, folds: int) -> DataFrame:
+    size_band = F.rint(F.ln("unit_size_sqft") * _SIZE_BANDS_PER_E).try_cast("int").cast("string")
+    return as_stated(raw).select(
+        F.col("project_id").alias("property_id"),
+        F.col("ticket_price_cr").alias("stated_price_cr"),
+        F.pmod(F.xxhash64("project_id"), folds).alias("fold"),
+        "micro_market",
+        "builder",
+        F.coalesce(size_band, "configuration").alias("size_band"),
+        F.rint("amenity_score").try_cast("int").alias("amenity_points"),
+        "quarter_label",
     )
 
 
-def _fit_without(fold: int, priced: DataFrame) -> LinearRegressionModel | None:
-    others = priced.where(F.col("fold") != fold)
-    if others.isEmpty():
-        return None
-    learner = LinearRegression(solver="normal", regParam=_RIDGE, standardization=False, predictionCol=f"fold_{fold}")
-    return learner.fit(others)
+def _fit_without(fold: int, cells: DataFrame) -> list[tuple[int, str, float]]:
+    """The effect of each level on the log price of ``fold``, learned from the cells of the other folds."""
+    others = cells.where(F.col("fold") != fold)
+    known = commonest(others, "levels", weight=F.col("units"))
+    if not known:
+        return []
+    learner = LinearRegression(solver="normal", regParam=_RIDGE, standardization=False, weightCol="units")
+    model = learner.fit(one_hot(others, "levels", known, "features"))
+    effects = zip([_INTERCEPT, *known], [model.intercept, *model.coefficients])
+    return [(fold, name, float(effect)) for name, effect in effects]
 
 
 def _limited(log_price: Column) -> Column:

@@ -5,7 +5,7 @@ changes from pass to pass, so the graph shrinks by a constant factor on average
 a chain of n nodes needs about log n passes where spreading the least label would need n.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.sources.scratch import materialize
@@ -35,10 +35,14 @@ def _stored(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    rank = f"xxhash64({seed}, {{}})".format
-    leader = f"IF({rank('node')} < {rank('neighbour')}, node, neighbour) AS leader"
-    ends = edges.selectExpr("explode(array(node, neighbour)) AS member", leader)
-    return ends.groupBy("member").agg(F.min_by("leader", F.expr(rank("leader")))).toDF("node", "component")
+    """Each ``node`` with the one among itself and its neighbours that hashes lowest, as its ``component``."""
+
+    def rank(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column)
+
+    leader = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
+    ends = edges.select(F.explode(F.array("node", "neighbour")).alias("member"), leader.alias("leader"))
+    return ends.groupBy("member").agg(F.min_by("leader", rank("leader"))).toDF("node", "component")
 
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:

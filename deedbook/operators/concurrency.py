@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,7 +12,10 @@ _MOST_AT_ONCE = 8
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """The results of ``actions`` in order. They keep the caller's job group; an error in any is raised."""
+    """The results of ``actions`` in order; an error in any of them is raised.
+
+    They run in the caller's job group and scratch scope.
+    """
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

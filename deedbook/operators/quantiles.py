@@ -20,10 +20,10 @@ from deedbook.sources.scratch import materialize
 SORTABLE_BYTES = 16 << 20
 # A band with more rows than this is cut finer.
 SORTABLE_ROWS = 1_000_000
-# Bands per doubling of the value at each level. The finest holds some ten thousand distinct doubles at most.
-_RESOLUTIONS = (2.0**6, 2.0**22, 2.0**38)
-# Further from zero than the binary logarithm of any positive finite double.
-_LOG_RANGE = 1100.0
+# Bands per unit of the logarithm at each level. The finest holds some ten thousand distinct doubles at most.
+_RESOLUTIONS = (2.0**6, 2.0**23, 2.0**39)
+# Further from zero than the logarithm of any positive finite double.
+_LOG_RANGE = 750.0
 
 
 def exact_quantiles(
@@ -63,7 +63,7 @@ def _narrowed(candidates: DataFrame, keys: Sequence[str], fractions: Iterable[De
 
 def _band(value: Column, resolution: float) -> Column:
     """Number the bands of a logarithmic scale, so that greater values never get smaller numbers."""
-    magnitude = F.least(F.log2(F.abs(value)), F.lit(_LOG_RANGE)) + _LOG_RANGE
+    magnitude = F.least(F.ln(F.abs(value)), F.lit(_LOG_RANGE)) + _LOG_RANGE
     return F.floor(F.signum(value) * magnitude * resolution)
 
 

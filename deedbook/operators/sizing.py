@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedbook.sources.scratch import materialize
+
 # The most bytes of files that are sent to every executor.
 BROADCAST_BYTES = 10 << 20
 
@@ -17,12 +19,26 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(at).computeStats().sizeInBytes())) for at in range(leaves.size()))
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the written tables that ``lookup`` reads measure small enough for every executor."""
+    return input_bytes(lookup) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup that reads a written table for broadcast, if its files measure small enough.
+    """Mark a lookup that reads a written table for broadcast, if it fits.
 
     A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    return F.broadcast(lookup) if input_bytes(lookup) <= BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
+def as_lookup(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write down an aggregate that is to be joined back to its rows, and broadcast it if it fits.
+
+    Joined directly, the aggregate would lend its partitioning to the join, and adaptive execution could
+    then no longer split the partition of a hot key.
+    """
+    return broadcast_if_small(materialize(rows, purpose))
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.cleaning.steps import clean_sales
+from deedbook.cleaning.steps import USUAL_RULES, Rules, clean_sales
 from deedbook.operators.concurrency import side_by_side
 from deedbook.plans.publishing import publish_run_report
 from deedbook.quality.profile import remaining_nulls
@@ -12,7 +12,7 @@ from deedbook.quality.validation import post_load_validation
 from deedbook.sources import csv_records
 from deedbook.sources.backup import write_backup
 from deedbook.sources.csv_folder import parse_folder
-from deedbook.sources.scratch import materialize
+from deedbook.sources.scratch import materialize, scratch_scope
 from deedbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,33 +22,47 @@ REMAINING_NULLS = "remaining_nulls"
 VALIDATION = "validation"
 
 
-def load_csv_folder(spark: SparkSession, input_folder: str, backup_folder: str, table: str) -> Warehouse:
-    """Replace the warehouse at ``table`` with the cleaned records of all CSV files in ``input_folder``."""
-    return load_records(parse_folder(spark, input_folder), backup_folder, table)
+def load_csv_folder(
+    spark: SparkSession,
+    input_folder: str,
+    backup_folder: str,
+    table: str,
+    rules: Rules = USUAL_RULES,
+    append_as: str | None = None,
+) -> Warehouse:
+    """Load all CSV files under ``input_folder`` into the warehouse at ``table``, as ``load_records`` does."""
+    with scratch_scope(spark):
+        return load_records(parse_folder(spark, input_folder), backup_folder, table, rules, append_as)
 
 
-def load_records(parsed: DataFrame, backup_folder: str, table: str) -> Warehouse:
+def load_records(
+    parsed: DataFrame, backup_folder: str, table: str, rules: Rules = USUAL_RULES, append_as: str | None = None
+) -> Warehouse:
     """Quarantine the refused records; clean the others together, back them up, load and validate them.
 
-    The backup comes first, so it exists even if the load fails. ``QUARANTINE``, ``REMAINING_NULLS``, the
-    run report and ``VALIDATION`` are tables beside the warehouse table, in the same store.
+    They replace the table, or are added to it once under the load id ``append_as``. The backup comes
+    first, so it exists even if the load fails. ``QUARANTINE``, ``REMAINING_NULLS``, the run report and
+    ``VALIDATION`` describe the latest load, and are tables in the warehouse's store.
     """
     spark = parsed.sparkSession
     warehouse = Warehouse(spark, table)
     parsed = materialize(parsed, "parsed-records")
     accepted = csv_records.accepted(parsed)
-    cleaned = materialize(clean_sales(accepted), "cleaned-sales")
-    write_backup(cleaned, backup_folder)
+    cleaned = materialize(clean_sales(accepted, rules), "cleaned-sales")
 
     with warehouse.store.commit() as commit:
         rows_read, *_ = side_by_side(
             spark,
             accepted.count,
+            lambda: write_backup(cleaned, backup_folder),
             lambda: commit.replace(QUARANTINE, csv_records.refused(parsed)),
             lambda: commit.replace(REMAINING_NULLS, remaining_nulls(cleaned)),
             lambda: publish_run_report(commit, cleaned),
         )
-    warehouse.replace(cleaned, clustered=True, expected_rows=rows_read)
+    if append_as is None:
+        warehouse.replace(cleaned, clustered=True, expected_rows=rows_read)
+    else:
+        warehouse.append(cleaned, append_as)
     with warehouse.store.commit() as commit:
         commit.replace(VALIDATION, post_load_validation(warehouse.read()))
     log.info("Loaded %s rows into %s", rows_read, table)

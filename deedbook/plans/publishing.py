@@ -14,9 +14,10 @@ from deedbook.reports import dashboard, measures, sketches, standard
 from deedbook.reports.totals import totals
 from deedbook.sources.database import DatabaseTable
 from deedbook.sources.filesystem import Location
+from deedbook.sources.sales import read_sales
 from deedbook.sources.scratch import materialize
 from deedbook.sources.store import JSON_LINES, PARQUET, Commit, Store
-from deedbook.sources.warehouse import FILTER_COLUMNS, Warehouse, read_sales
+from deedbook.sources.warehouse import FILTER_COLUMNS, Warehouse
 
 
 class PackedReport(NamedTuple):
@@ -95,14 +96,17 @@ def publish_project_sketches(sales: DataFrame, folder: str) -> DataFrame:
     return _publish(sketches.project_sketches(sales), folder, "project_sketches")
 
 
-def publish_to_database(sales: DataFrame, target: DatabaseTable) -> DataFrame:
-    """Replace and index the database table, and return control totals read back from it.
+def publish_to_database(sales: DataFrame, target: DatabaseTable, append: bool = False) -> DataFrame:
+    """Replace the database table, or ``append`` to it; index it, and return control totals read back from it.
 
     The totals are grouped in Spark, because some databases ignore case or padding when they compare text.
     """
     target.check_connection()
-    target.replace(sales)
-    target.create_indexes(FILTER_COLUMNS)
+    if append and target.exists():
+        target.append(sales)
+    else:
+        target.replace(sales)
+        target.create_indexes(FILTER_COLUMNS)
     return (
         target.read(split_by="purchase_quarter")
         .groupBy("micro_market", "builder")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from deedbook.cleaning.steps import as_stated
 from deedbook.operators.months import split_by_month
 from deedbook.operators.versions import latest_versions, version
+from deedbook.reports.totals import totals
 from deedbook.sources.merging import KeyedTable, accumulate
 from deedbook.sources.scratch import materialize
 from deedbook.sources.store import Commit, Store
@@ -25,27 +26,26 @@ VERSIONS = KeyedTable("current_versions", KEY, partial(latest_versions, key=KEY)
 # Prices are summed as decimals, so that taking one back leaves no trace. The odd price from this size up
 # would overflow them, and is summed apart as a double.
 _OUTSIZED_PRICE = 1e7
+_AMOUNT = "DECIMAL(38, 16)"
 
 
 def versions_of(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The events of a feed, batch or stream, cut down to the ``sale`` that each is for a summary."""
-    return as_stated(feed).selectExpr(KEY, "recorded_at", "event_id", "received_at", _sale(keys))
+    sale = F.struct(*keys, "booking_flag", F.col("ticket_price_cr").alias("price"))
+    return as_stated(feed).select(KEY, "recorded_at", "event_id", "received_at", sale.alias("sale"))
 
 
-def apply_versions(
-    commit: Commit, events: DataFrame, keys: Sequence[str], opening: DataFrame | None = None
-) -> None:
+def apply_versions(commit: Commit, events: DataFrame, keys: Sequence[str], reversals: DataFrame | None = None) -> None:
     """Bring the summary up to date with one batch of ``versions_of``.
 
-    ``opening`` holds each ``sale`` that the summary started with and its ``copies``; a property's first
-    event takes them all back.
+    ``reversals`` holds, per property, the negative of what the summary started with. They are booked
+    with the property's first event.
     """
     newer = VERSIONS.upsert(commit, _newer_than_held(VERSIONS.combine(events), commit.store))
-    changes = newer.selectExpr("stack(2, sale, 1L, replaced, -1L) AS (sale, copies)").dropna(subset="sale")
-    if opening is not None:
-        corrected = opening.join(newer.where("replaced IS NULL"), KEY, "left_semi")
-        changes = changes.union(corrected.selectExpr("sale", "-copies"))
-    accumulate(commit, SUMMARY, _figures(changes, keys), keys, keep="units != 0")
+    changes = _event_figures(newer, keys)
+    if reversals is not None:
+        changes = changes.unionByName(reversals.join(newer.where("replaced IS NULL"), KEY, "left_semi").drop(KEY))
+    accumulate(commit, SUMMARY, changes, keys, keep="units != 0")
 
 
 def read_summary(store: Store, keys: Sequence[str]) -> DataFrame:
@@ -61,27 +61,19 @@ def catch_up(sales: DataFrame, feed: DataFrame, store: Store, keys: Sequence[str
 
     ``sales`` is never counted again. It is searched once per call, for the rows that the feed corrects.
     """
-    opening = sales.selectExpr(KEY, _sale(keys), "1L AS copies")
     if SUMMARY not in store:
         with store.commit() as commit:
-            accumulate(commit, SUMMARY, _figures(opening, keys), keys)
+            accumulate(commit, SUMMARY, _stored_figures(sales, keys, sign=1), keys)
     versions = versions_of(feed, keys)
-    corrected = (
-        opening.groupBy(KEY, "sale")
-        .agg(F.sum("copies").alias("copies"))
-        .join(versions.select(KEY).distinct(), KEY, "left_semi")
-        .transform(materialize, "corrected-sales")
-    )
+    # Totalled before the join, so that an id with very many rows reaches it as a few.
+    reversals = _stored_figures(sales, [KEY, *keys], sign=-1).join(versions.select(KEY).distinct(), KEY, "left_semi")
+    reversals = materialize(reversals, "reversals")
     for month in split_by_month(versions, "received_at"):
         with store.commit() as commit:
-            apply_versions(commit, month, keys, corrected)
+            apply_versions(commit, month, keys, reversals)
     return read_summary(store, keys)
 
 
-def _sale(keys: Sequence[str]) -> str:
-    return f"struct({', '.join(keys)}, booking_flag, double(ticket_price_cr) AS price) AS sale"
-
-
 def _newer_than_held(latest: DataFrame, store: Store) -> DataFrame:
     """The versions that are newer than the store's, each with the sale that it has ``replaced``, if any."""
     held = VERSIONS.look_up(store, latest) if VERSIONS.name in store else latest.limit(0)
@@ -90,15 +82,27 @@ def _newer_than_held(latest: DataFrame, store: Store) -> DataFrame:
     return latest.join(held, KEY, "left").where(is_newer).drop("held_version")
 
 
-def _figures(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What the ``copies`` of each ``sale`` add to the summary, or take out of it if they are negative."""
+def _event_figures(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What each version's ``sale`` adds to the summary, and what the one it has ``replaced`` takes out."""
+    signed = versions.selectExpr("stack(2, sale, 1L, replaced, -1L) AS (sale, sign)").dropna(subset="sale")
     outsized = f"abs(sale.price) >= {_OUTSIZED_PRICE}"
-    return changes.selectExpr(
+    return signed.selectExpr(
         *(f"sale.{key}" for key in keys),
-        "copies AS units",
-        "IF(sale.booking_flag = 1, copies, 0) AS bookings",
-        "IF(sale.price IS NULL, 0, copies) AS priced_units",
-        f"CAST(IF(NOT {outsized}, sale.price, 0) AS DECIMAL(23, 16)) * CAST(copies AS DECIMAL(14)) AS revenue",
-        f"IF({outsized}, copies, 0) AS outsized_units",
-        f"IF({outsized}, copies * sale.price, 0) AS outsized_revenue",
+        "sign AS units",
+        "sign * sale.booking_flag AS bookings",
+        "IF(sale.price IS NULL, 0, sign) AS priced_units",
+        f"CAST(IF(NOT {outsized}, sign * sale.price, 0) AS {_AMOUNT}) AS revenue",
+        f"IF({outsized}, sign, 0) AS outsized_units",
+        f"IF({outsized}, sign * sale.price, 0) AS outsized_revenue",
+    )
+
+
+def _stored_figures(sales: DataFrame, keys: Sequence[str], sign: int) -> DataFrame:
+    """What warehouse rows add to the summary per ``keys``, or take out of it if ``sign`` is -1."""
+    return totals(sales, *keys).selectExpr(
+        *keys,
+        *(f"{sign} * {name} AS {name}" for name in ("units", "bookings", "priced_units")),
+        f"CAST({sign} * zeroifnull(revenue) AS {_AMOUNT}) AS revenue",
+        "0L AS outsized_units",
+        "0D AS outsized_revenue",
     )

@@ -9,7 +9,7 @@ from deedbook.functions.features import derived_columns, lakh_per_sqft
 from deedbook.functions.numbers import is_finite
 from deedbook.operators.quantiles import exact_quantiles
 from deedbook.operators.shaping import stacked
-from deedbook.operators.sizing import broadcast_if_small
+from deedbook.operators.sizing import as_lookup, broadcast_if_small
 from deedbook.sources.scratch import materialize
 
 # A stored price per square foot may be this far from the exact quotient.
@@ -70,7 +70,7 @@ def price_outliers(sales: DataFrame, spreads: int = OUTLIER_SPREADS) -> DataFram
         f"q3 + {spreads} * (q3 - q1) AS high_limit",
     )
     return (
-        rated.join(broadcast_if_small(materialize(limits, "outlier-limits")), "micro_market")
+        rated.join(as_lookup(limits, "outlier-limits"), "micro_market")
         .where("price_per_sqft_l NOT BETWEEN low_limit AND high_limit")
         .selectExpr(
             "project_id",
@@ -93,17 +93,16 @@ def imputation_impact(raw: DataFrame) -> DataFrame:
     """
     market = standard_spelling("micro_market", F.col("spelling"))
     prices = parse_values(raw).selectExpr("micro_market AS spelling", "ticket_price_cr AS price")
-    groupings = stacked({"spelling": ["spelling"], "micro_market": [market]}, "grouping", "name")
-    medians = materialize(
-        exact_quantiles(prices.select(groupings, "price"), ["grouping", "name"], "price", {"median": 0.5}),
-        "price-medians",
-    )
+    keys = ("spelling", "micro_market")
+    groupings = stacked({key: [key] for key in keys}, "grouping", "name")
+    grouped = prices.withColumn("micro_market", market).select(groupings, "price")
+    medians = materialize(exact_quantiles(grouped, ["grouping", "name"], "price", {"median": 0.5}), "price-medians")
     spellings = (
         prices.groupBy("spelling")
         .agg(F.count("*").alias("units"), F.count("price").alias("priced"), F.sum("price").alias("stated"))
         .withColumns({"micro_market": market, "missing": F.expr("units - priced")})
     )
-    for key in ("spelling", "micro_market"):
+    for key in keys:
         lookup = medians.where(F.col("grouping") == key).selectExpr(f"name AS {key}", f"median AS by_{key}")
         spellings = spellings.join(broadcast_if_small(lookup), key, "left")
     return spellings.groupBy("micro_market").agg(

@@ -1,10 +1,10 @@
 """The warehouse table's declared key, required columns and text lengths."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.hashing import fingerprint
-from deedbook.operators.sizing import broadcast_if_small
+from deedbook.operators.sizing import as_lookup, fits_broadcast
 from deedbook.quality.profile import null_counts
 from deedbook.sources.scratch import materialize
 
@@ -31,11 +31,11 @@ def required_nulls(sales: DataFrame) -> DataFrame:
 def duplicate_ids(raw: DataFrame, sales: DataFrame) -> DataFrame:
     """The ids of an export that would break the key: repeated within it, or already among ``sales``.
 
-    ``distinct_rows`` is 1 where all rows of an id are mere copies of each other.
+    ``distinct_rows`` is 1 where all rows of an id are mere copies of each other. Only fingerprints of
+    the rows are shuffled.
     """
-    exported = _versions(raw, "property_id").selectExpr(
-        "property_id", "count AS raw_rows", "1L AS distinct_rows", "0L AS ledger_rows"
-    )
+    versions = raw.groupBy("property_id", *fingerprint(*raw.columns)).count()
+    exported = versions.selectExpr("property_id", "count AS raw_rows", "1L AS distinct_rows", "0L AS ledger_rows")
     loaded = sales.selectExpr(KEY, "0L", "0L", "1L")
     return (
         exported.union(loaded)
@@ -49,26 +49,32 @@ def check_constraints(sales: DataFrame) -> DataFrame:
     """The distinct rows of ``sales``, each with its number of ``copies`` and its ``outcome``.
 
     The outcome is the first that applies of duplicate_key (another, different row has its id; all of
-    them fail, since nothing says which is right), missing_required, too_long and loaded.
+    them fail, since nothing says which is right), missing_required, too_long and loaded. Rows are
+    compared with each other only if their id repeats.
     """
-    contested = _versions(sales, KEY).groupBy(KEY).agg((F.count("*") > 1).alias("contested")).where("contested")
+    repeated_ids = _repeated_ids(sales, "repeats")
+    marked = sales.join(repeated_ids, KEY, "left")
+    if not fits_broadcast(repeated_ids):
+        marked = materialize(marked, "marked-rows")
+
+    singles = marked.where("repeats IS NULL").selectExpr(*sales.columns, "1L AS copies", "false AS contested")
+    versions = marked.where("repeats").groupBy(*sales.columns).agg(F.count("*").alias("copies"))
+    versions = materialize(versions, "repeated-rows")
+    compared = versions.join(_repeated_ids(versions, "contested"), KEY, "left")
+    return singles.unionByName(compared).select(*sales.columns, "copies", _outcome().alias("outcome"))
+
+
+def _repeated_ids(rows: DataFrame, mark: str) -> DataFrame:
+    """A lookup of the ids that several of the ``rows`` have, with true in the column ``mark``."""
+    return as_lookup(rows.groupBy(KEY).agg((F.count("*") > 1).alias(mark)).where(mark), "repeated-ids")
+
+
+def _outcome() -> Column:
     missing = " OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS)
     too_long = " OR ".join(f"length({name}) > {limit}" for name, limit in TEXT_LIMITS.items())
-    outcome = (
+    return (
         F.when(F.col("contested"), "duplicate_key")
         .when(F.expr(missing), "missing_required")
         .when(F.expr(too_long), "too_long")
         .otherwise(LOADED)
     )
-    return (
-        sales.groupBy(*sales.columns)
-        .agg(F.count("*").alias("copies"))
-        .join(broadcast_if_small(materialize(contested, "contested-ids")), KEY, "left")
-        .withColumn("outcome", outcome)
-        .drop("contested")
-    )
-
-
-def _versions(rows: DataFrame, key: str) -> DataFrame:
-    """One row per distinct row, with its key and ``count``; only fingerprints of the rows are shuffled."""
-    return rows.groupBy(key, *fingerprint(*rows.columns)).count()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.cleaning.medians import PRICE_BY_SPELLING
-from deedbook.cleaning.steps import clean_sales
+from deedbook.cleaning.steps import Rules, clean_sales
 from deedbook.operators.sizing import spread_if_small
 from deedbook.reports import dashboard, growth, insights, pricing, saved_views, sketches, slicers, standard
 from deedbook.reports.measures import MEASURES, evaluate
@@ -247,4 +247,4 @@ def measures_on_request(
 def raw_to_top_builders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five builders straight from the raw export, cleaning only what the ranking needs."""
     raw = spread_if_small(RAW.read(spark, data_dir))
-    return standard.top_builders(clean_sales(raw, fills=[PRICE_BY_SPELLING]))
+    return standard.top_builders(clean_sales(raw, Rules(fills=(PRICE_BY_SPELLING,))))

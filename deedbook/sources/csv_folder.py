@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedbook.operators.sizing import broadcast_if_small
+from deedbook.operators.sizing import as_lookup
 from deedbook.sources.csv_records import QUOTED, file_refusal, parse_deliveries, parse_records
 from deedbook.sources.filesystem import require_input
 from deedbook.sources.scratch import materialize
@@ -65,7 +65,7 @@ def _split_lines(texts: DataFrame) -> DataFrame:
         F.min("start").alias("header_start"), file_refusal(F.min_by("record", "start")).alias("file_reason")
     )
     return (
-        records.join(broadcast_if_small(materialize(headers, "csv-headers")), "file_id")
+        records.join(as_lookup(headers, "csv-headers"), "file_id")
         .where("IF(file_reason IS NULL, start > header_start, start = header_start)")
         .select("file_id", "file_name", "file_reason", "record")
     )

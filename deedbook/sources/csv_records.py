@@ -40,8 +40,8 @@ MISSING_WORDS = (
 
 # A quote opens a field only at its start. Possessive quantifiers keep long texts off the matcher's stack.
 QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_AT_FIELD_START = r"(?<![^,\n])"
+_RECORD = rf'(?:[^"\r\n]++|{_AT_FIELD_START}{QUOTED}|"|\r(?!\n))++'
 _NEXT_FIELD = rf",((?:{QUOTED})?+[^,]*+)"
 _PREAMBLE = r"\A\x{FEFF}?+(?:\r?\n)*+"
 _NAMES = ",".join(f'(?:{name}|"{name}")' for name in RAW_SCHEMA.names)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -27,22 +31,26 @@ class Location:
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path))
 
     def read_text(self) -> str:
-        stream = self._system.open(self._hadoop_path)
-        try:
+        with closing(self._system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, text: str, draft: Location) -> None:
         """Create this file whole or not at all, by writing ``draft`` and renaming it."""
-        stream = self._system.create(draft._hadoop_path, False)
-        try:
+        with closing(self._system.create(draft._hadoop_path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists() or not self._system.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(self.path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[Location]:
+        """Make a new folder inside this one, and remove that folder again at the end of the block."""
+        folder = self / f"temporary-{uuid.uuid4().hex}"
+        self._system.mkdirs(folder._hadoop_path)
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._hadoop_path, True)
+
 
 def require_input(spark: SparkSession, path: str) -> None:
     """Stop with a plain message if there is nothing at ``path``."""

@@ -28,13 +28,22 @@ class Table:
         return self.path(data_dir)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.require(spark, data_dir))
+        return self.read_at(spark, self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table's files as a stream, those that are there and those that are added later."""
-        self.require(spark, data_dir)
+        return self.stream_at(spark, self.path(data_dir))
+
+    def read_at(self, spark: SparkSession, path: str) -> DataFrame:
+        """A table of this shape from any Parquet file or folder."""
+        require_input(spark, path)
+        return spark.read.schema(self.schema).parquet(path)
+
+    def stream_at(self, spark: SparkSession, path: str) -> DataFrame:
+        """The same as a stream, of the files that are there and of those that are added later."""
+        require_input(spark, path)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        pattern = f"{data_dir}/{{{self.name}.parquet}}"
+        folder, slash, name = path.rstrip("/").rpartition("/")
+        pattern = f"{folder}{slash}{{{name}}}"
         return spark.readStream.schema(self.schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(pattern)
 
 

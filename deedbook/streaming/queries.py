@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from deedbook.plans.summaries import read_summary
 from deedbook.sources.scratch import scratch_path
 from deedbook.sources.store import Store
 from deedbook.sources.tables import DELIVERIES, FEED, LEDGER
@@ -44,14 +43,7 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_market_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, conversion and revenue of the feed's current versions per market and quarter."""
-    store = _caught_up(feed.keep_market_conversion, FEED.stream(spark, data_dir))
-    return read_summary(store, feed.MARKET_QUARTER).selectExpr(
-        *feed.MARKET_QUARTER,
-        "units",
-        "bookings AS primary_bookings",
-        "100 * bookings / units AS conversion_pct",
-        "revenue_cr",
-    )
+    return feed.read_market_conversion(_caught_up(feed.keep_market_conversion, FEED.stream(spark, data_dir)))
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,10 +131,10 @@ def test_prices_can_be_filled_by_typed_or_by_standard_market(spark):
     prices = [("north", "2"), ("north", None), ("NORTH", "8"), ("North", "9")]
     export = raw(spark, *(record(property_id=str(p), micro_market=m, ticket_price_cr=p) for m, p in prices))
 
-    def filled(**options):
-        return steps.clean_sales(export, **options).where("project_id = 'None'").first().ticket_price_cr
+    def filled(**rules):
+        return steps.clean_sales(export, steps.Rules(**rules)).where("project_id = 'None'").first().ticket_price_cr
 
-    assert (filled(), filled(fills=medians.STANDARD_MARKET_FILLS), filled(approximate=True)) == (2.0, 8.0, 2.0)
+    assert (filled(), filled(fills=medians.STANDARD_MARKET_FILLS), filled(approximate_medians=True)) == (2.0, 8.0, 2.0)
 
 
 def test_approximate_medians_split_each_group_nearly_in_half(spark, any_dir):

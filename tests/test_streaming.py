@@ -33,11 +33,7 @@ from tests.support import (
 FEED_JOBS = {
     "clean_append": (feed.clean_and_append, lambda store: store.read(EVENTS), sql.STREAM_CLEAN_APPEND),
     "latest_state": (feed.keep_latest_state, feed.LATEST_STATE.read, sql.STREAM_LATEST_STATE),
-    "market_conversion": (
-        feed.keep_market_conversion,
-        lambda store: read_summary(store, feed.MARKET_QUARTER).withColumnRenamed("bookings", "primary_bookings"),
-        f"SELECT * EXCLUDE conversion_pct FROM ({sql.STREAM_MARKET_CONVERSION})",
-    ),
+    "market_conversion": (feed.keep_market_conversion, feed.read_market_conversion, sql.STREAM_MARKET_CONVERSION),
     "daily_activity": (
         feed.count_daily_activity,
         lambda store: store.read(feed.DAILY_ACTIVITY),
