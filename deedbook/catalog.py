@@ -48,10 +48,12 @@ _OTHER_REPORTS = (
     insights.amenity_correlation,
     insights.conversion_significance,
     pricing.price_benchmarks,
+    pricing.configuration_value,
     pricing.price_segment_mix,
     pricing.builder_price_premium,
     sketches.approx_project_counts,
     name_clusters.project_name_clusters,
+    name_clusters.market_name_clusters,
     price_index.mix_adjusted_price_index,
     bookings.booking_drivers,
     bookings.booking_propensity,

@@ -11,7 +11,8 @@ from deedbook.functions.text import strip
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 
-# "7.413062" and "₹8.15 Cr": the forms of nearly all numbers and prices, which a single match can read.
+# "45", "7.413062" and "₹8.15 Cr": the forms of nearly all numbers and prices, which a single match can read.
+_USUAL_INTEGER = r"\A[0-9]{1,9}+\z"
 _USUAL_NUMBER = r"[0-9]{1,15}+(?:\.[0-9]++)?+"
 _USUAL_PRICE = rf"\A[ ₹]*+({_USUAL_NUMBER})(?: ?[cC][rR])?+ *+\z"
 
@@ -37,7 +38,8 @@ def parse_decimal(text: Column) -> Column:
 def parse_integer(text: Column) -> Column:
     """The 32-bit integer that ``text`` spells, padding aside; otherwise null."""
     bare = strip(text)
-    return F.when(bare.rlike(_INTEGER), bare.try_cast("int"))
+    usual = F.when(text.rlike(_USUAL_INTEGER), text.cast("int"))
+    return usual.when(bare.rlike(_INTEGER), bare.try_cast("int"))
 
 
 def parse_price(text: Column) -> Column:

@@ -1,4 +1,6 @@
-"""Misspellings of project names, which cleaning leaves alone and which inflate the project counts."""
+"""Misspelt names, which cleaning leaves alone and which reports then count as projects or markets."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,43 +10,51 @@ from deedbook.operators.components import connected_components
 from deedbook.operators.sizing import as_lookup
 from deedbook.sources.scratch import materialize
 
-_OWNER = ("micro_market", "builder")
-
 
 def project_name_clusters(sales: DataFrame) -> DataFrame:
-    """Each project name of a market and builder, with the size and most used name of its cluster.
+    """The ``name_clusters`` of the projects of each market and builder."""
+    return name_clusters(sales, "project_name", within=("micro_market", "builder"))
+
+
+def market_name_clusters(sales: DataFrame) -> DataFrame:
+    """The ``name_clusters`` of the markets."""
+    return name_clusters(sales, "micro_market")
+
+
+def name_clusters(sales: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
+    """Each name in ``column`` with its units, and the size and most used name of its cluster.
 
-    Two names are linked if, apart from case and outer spaces, they differ by at most one inserted,
-    deleted or replaced character. A cluster is all names that chains of links connect.
+    Two names of the same ``within`` group are linked if, apart from case and outer spaces, they differ
+    by at most one inserted, deleted or replaced character. A cluster is all names that chains of links
+    connect.
     """
     names = (
-        sales.dropna(subset="project_name")
-        .groupBy(*_OWNER, "project_name")
+        sales.dropna(subset=column)
+        .groupBy(*within, column)
         .agg(F.count("*").alias("units"))
-        .withColumn("plain", F.lower(F.trim("project_name")))
-        .transform(materialize, "project-names")
+        .withColumn("plain", F.lower(F.trim(column)))
+        .transform(materialize, "names")
     )
-    node = F.struct(*fingerprint(*_OWNER, "plain"))
-    links = _links(names.select(*_OWNER, "plain").distinct().withColumn("node", node))
+    node = F.struct(*fingerprint(*within, "plain"))
+    links = _links(names.select(*within, "plain").distinct().withColumn("node", node), within)
     members = (
         names.withColumn("node", node)
         .join(as_lookup(connected_components(links), "linked-names"), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     clusters = members.groupBy("component").agg(
-        F.expr("min_by(project_name, struct(-units, project_name))").alias("most_used"),
-        F.count("*").alias("size"),
+        F.min_by(column, F.struct(-F.col("units"), column)).alias("most_used"), F.count("*").alias("size")
     )
-    return members.join(as_lookup(clusters.where("size > 1"), "name-clusters"), "component", "left").selectExpr(
-        *_OWNER,
-        "project_name",
+    return members.join(as_lookup(clusters.where("size > 1"), "name-clusters"), "component", "left").select(
+        *within,
+        column,
         "units",
-        "coalesce(most_used, project_name) AS canonical_name",
-        "coalesce(size, 1) AS cluster_size",
+        F.coalesce("most_used", column).alias("canonical_name"),
+        F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
 
 
-def _links(names: DataFrame) -> DataFrame:
+def _links(names: DataFrame, within: Sequence[str]) -> DataFrame:
     """Enough links to connect each cluster, found without comparing one name with another.
 
     Each name is listed whole, at ``gap`` 0, and once without each of its characters. Among the entries
@@ -53,7 +63,7 @@ def _links(names: DataFrame) -> DataFrame:
     """
     rest = F.expr("IF(gap = 0, plain, overlay(plain, '', gap, 1))")
     entries = names.withColumn("gap", F.explode(F.expr("sequence(0, length(plain))"))).withColumn("rest", rest)
-    entries = entries.select("node", "gap", *fingerprint(*_OWNER, "rest"))
+    entries = entries.select("node", "gap", *fingerprint(*within, "rest"))
     alike = Window.partitionBy("fingerprint_0", "fingerprint_1").orderBy("gap")
     so_far = alike.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_name = F.when(F.first("gap").over(so_far) == 0, F.first("node").over(so_far))

@@ -12,6 +12,11 @@ def project_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_clusters.project_name_clusters(LEDGER.read(spark, data_dir))
 
 
+def market_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's markets, each with the market that it is probably a misspelling of."""
+    return name_clusters.market_name_clusters(LEDGER.read(spark, data_dir))
+
+
 def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the price of a square foot in the same projects moved from quarter to quarter."""
     return price_index.mix_adjusted_price_index(LEDGER.read(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.operators.shaping import join_null_safe
-from deedbook.operators.sizing import broadcast_if_small, input_bytes
+from deedbook.operators.sizing import broadcast_if_small, fits_broadcast, input_bytes
 from deedbook.sources.scratch import materialize
 
 # An input of at most this many bytes cannot hold more distinct values than one task can sort.
@@ -53,6 +53,9 @@ def _narrowed(candidates: DataFrame, keys: Sequence[str], fractions: Iterable[De
     for resolution in _RESOLUTIONS:
         band = _band(F.col("value").cast("double"), resolution)
         bands = materialize(_wanted_steps(candidates, keys, band, fractions), "quantile-bands")
+        if not fits_broadcast(bands):
+            # Copies of one value compress too well for adaptive execution to notice them in the join.
+            candidates = _counted(candidates, keys, F.col("value"))
         banded = candidates.select(*keys, "value", "copies", band.alias("step"))
         candidates = join_null_safe(banded, broadcast_if_small(bands.drop("copies")), [*keys, "step"])
         if bands.where(F.col("copies") > SORTABLE_ROWS).isEmpty():

@@ -9,7 +9,7 @@ from deedbook.sources.scratch import materialize
 BROADCAST_BYTES = 10 << 20
 
 # Spark cuts no file into pieces smaller than this, by its default ``spark.sql.files.openCostInBytes``.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+SMALLEST_SPLIT_BYTES = 4 << 20
 _SPREAD_BYTES_PER_TASK = 256 << 10
 
 
@@ -49,4 +49,4 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
     tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from deedbook.operators.months import split_by_month
 from deedbook.operators.sizing import broadcast_if_small
 from deedbook.sources import staging
-from deedbook.sources.csv_records import file_refusal, parse_deliveries
+from deedbook.sources.csv_records import parse_deliveries
+from deedbook.sources.csv_syntax import file_refusal
 from deedbook.sources.scratch import materialize
 from deedbook.sources.store import Commit, Store
 

@@ -68,6 +68,11 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.upsert_corrections(FEED.read(spark, data_dir), _copy_of_ledger(spark, data_dir))
 
 
+def correction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the feed would do to each column of the ledger rows that it replaces."""
+    return loads.preview_corrections(FEED.read(spark, data_dir), LEDGER.read(spark, data_dir))
+
+
 def constrained_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each distinct ledger row in a load under the table's declared constraints."""
     return loads.constrained_load(LEDGER.read(spark, data_dir), _new_warehouse(spark)).select(

@@ -3,6 +3,7 @@
 from deedbook.cleaning.sql import cleaned, label, standardized
 from deedbook.reports import sql as reports
 from deedbook.reports.sql import BOOKINGS, conversion, count_where, mean, revenue, union_all
+from deedbook.schema import SALES_SCHEMA
 
 LATEST_EVENTS = """(
     SELECT * FROM property_feed
@@ -60,6 +61,19 @@ SELECT *, if(project_id IN (SELECT project_id FROM property_ledger), 'updated',
 FROM ({cleaned(LATEST_EVENTS)})
 """
 
+_COLUMN_CHANGES = union_all(
+    f"""
+    SELECT '{column}' AS column_name, {count_where(f"stored.{column} <> corrected.{column}")} AS changed_values,
+        count(corrected.{column}) FILTER (stored.{column} IS NULL) AS filled_values,
+        count(stored.{column}) FILTER (corrected.{column} IS NULL) AS wiped_values, count(*) AS replaced_rows
+    FROM stored JOIN corrected USING (project_id)"""
+    for column in SALES_SCHEMA.names[1:]
+)
+CORRECTION_PREVIEW = f"""
+WITH stored AS ({_LEDGER_IN_DOUBLES}), corrected AS MATERIALIZED ({cleaned(LATEST_EVENTS)})
+{_COLUMN_CHANGES}
+"""
+
 RELOAD_QUARTER = f"""
 SELECT quarter_label, {count_where("was_there")} AS units_before, {count_where("is_there")} AS units_after,
     sum(ticket_price_cr) FILTER (was_there) AS revenue_before_cr,

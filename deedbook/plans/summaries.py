@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from deedbook.cleaning.steps import as_stated
 from deedbook.operators.months import split_by_month
+from deedbook.operators.sizing import as_lookup
 from deedbook.operators.versions import latest_versions, version
 from deedbook.reports.totals import totals
 from deedbook.sources.merging import KeyedTable, accumulate
@@ -65,9 +66,10 @@ def catch_up(sales: DataFrame, feed: DataFrame, store: Store, keys: Sequence[str
         with store.commit() as commit:
             accumulate(commit, SUMMARY, _stored_figures(sales, keys, sign=1), keys)
     versions = versions_of(feed, keys)
+    corrected_ids = as_lookup(versions.select(KEY).distinct(), "corrected-ids")
     # Totalled before the join, so that an id with very many rows reaches it as a few.
-    reversals = _stored_figures(sales, [KEY, *keys], sign=-1).join(versions.select(KEY).distinct(), KEY, "left_semi")
-    reversals = materialize(reversals, "reversals")
+    per_id = _stored_figures(sales, [KEY, *keys], sign=-1)
+    reversals = materialize(per_id.join(corrected_ids, KEY, "left_semi"), "reversals")
     for month in split_by_month(versions, "received_at"):
         with store.commit() as commit:
             apply_versions(commit, month, keys, reversals)

@@ -7,7 +7,7 @@ from deedbook.functions.numbers import ratio
 from deedbook.operators.quantiles import exact_quantiles
 from deedbook.operators.shaping import stacked
 from deedbook.reports.growth import dated
-from deedbook.reports.totals import share_pct, totals
+from deedbook.reports.totals import mean_price, mean_price_per_sqft, share_pct, totals
 
 
 def price_benchmarks(sales: DataFrame) -> DataFrame:
@@ -25,6 +25,17 @@ def price_benchmarks(sales: DataFrame) -> DataFrame:
     )
 
 
+def configuration_value(sales: DataFrame) -> DataFrame:
+    """Each configuration's share of the units, its mean price, and what a square foot of it costs."""
+    return totals(sales, "configuration").select(
+        "configuration",
+        "units",
+        share_pct("units").alias("unit_share_pct"),
+        mean_price(2).alias("avg_price_cr"),
+        mean_price_per_sqft(4).alias("avg_price_per_sqft_l"),
+    )
+
+
 def price_segment_mix(sales: DataFrame) -> DataFrame:
     """How each builder's units of each configuration spread over the stored price segments."""
     keys = ("builder", "configuration", "price_segment")

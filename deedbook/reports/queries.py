@@ -212,6 +212,11 @@ def price_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.price_benchmarks(LEDGER.read(spark, data_dir))
 
 
+def configuration_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether larger unit types give more floor for the money."""
+    return pricing.configuration_value(LEDGER.read(spark, data_dir))
+
+
 def price_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which price segments each builder aims at."""
     return pricing.price_segment_mix(LEDGER.read(spark, data_dir))

@@ -379,6 +379,12 @@ SELECT micro_market, configuration, count(*) AS priced_units,
 FROM property_ledger WHERE ticket_price_cr IS NOT NULL GROUP BY ALL
 """
 
+CONFIGURATION_VALUE = f"""
+SELECT configuration, count(*) AS units, 100 * count(*) / sum(count(*)) OVER () AS unit_share_pct,
+    {mean("ticket_price_cr", 2)} AS avg_price_cr, {mean("price_per_sqft_l", 4)} AS avg_price_per_sqft_l
+FROM property_ledger GROUP BY configuration
+"""
+
 PRICE_SEGMENT_MIX = f"""
 SELECT builder, configuration, price_segment, count(*) AS units,
     {count_where("ticket_price_cr IS NULL")} AS unpriced_units, sum(ticket_price_cr)::DOUBLE AS revenue_cr,

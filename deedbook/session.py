@@ -2,16 +2,21 @@
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of hot join keys even where that costs a shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept for hundreds of groups; beyond this many per task Spark sorts the rows instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Instalments and stream batches repeat the same stages, so their generated code is kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(name: str = "deedbook") -> SparkSession:
     """Master, memory, shuffle partitions and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=_SETTINGS).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()

@@ -1,28 +1,17 @@
-"""A folder of CSV files as records, whatever the size of the files.
+"""A folder of CSV files as records, whatever the size of the files."""
 
-Files of ordinary size are read whole. A larger one is read line by line in blocks, by as many tasks as
-it has blocks. Since a quoted field may hold line breaks, a task cannot tell alone where records start;
-that follows from running totals over the lines before, which are carried from block to block.
-"""
-
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.operators.sizing import as_lookup
-from deedbook.sources.csv_records import QUOTED, file_refusal, parse_deliveries, parse_records
+from deedbook.sources.csv_chunks import split_lines
+from deedbook.sources.csv_records import parse_deliveries, parse_records, split_deliveries
 from deedbook.sources.filesystem import require_input
-from deedbook.sources.scratch import materialize
 from deedbook.sources.tables import BATCH_BYTES
 
-# The largest file that one task reads in one piece.
+# The largest file that one task reads in one piece. A larger one is read by a task per block.
 WHOLE_FILE_BYTES = 32 << 20
 
 _CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
-_CLOSED_FIELD = rf'(?:{QUOTED}|(?!"))[^,]*+'
-_ENDS_OUTSIDE_QUOTES = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
-_BLOCK = ["file_id", "block"]
 
 
 def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,10 +22,11 @@ def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder, lineSep="\n", **_CSV_FILES)
     if lines.isEmpty():
         raise FileNotFoundError(f"There are no CSV files in {folder}")
-    parsed = parse_deliveries(_as_deliveries(files.where(~is_large)))
-    if lines.where(is_large).isEmpty():
-        return parsed
-    return parsed.union(parse_records(_split_lines(lines.where(is_large))))
+    small_files = _as_deliveries(files.where(~is_large))
+    large_lines = _as_deliveries(lines.where(is_large), "_metadata.file_block_start AS block")
+    if large_lines.isEmpty():
+        return parse_deliveries(small_files)
+    return parse_records(split_deliveries(small_files).unionByName(split_lines(large_lines)))
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,69 +44,3 @@ def _as_deliveries(texts: DataFrame, *also: str) -> DataFrame:
         "value AS csv_text",
         *also,
     )
-
-
-def _split_lines(texts: DataFrame) -> DataFrame:
-    """What ``split_deliveries`` gives, from lines. Of a refused file only the first record is kept."""
-    numbered = _as_deliveries(texts, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS line")
-    records = _joined_records(_with_quote_state(numbered.drop("delivered_at"))).where("record != ''")
-    records = materialize(records, "csv-records")
-    headers = records.groupBy("file_id").agg(
-        F.min("start").alias("header_start"), file_refusal(F.min_by("record", "start")).alias("file_reason")
-    )
-    return (
-        records.join(as_lookup(headers, "csv-headers"), "file_id")
-        .where("IF(file_reason IS NULL, start > header_start, start = header_start)")
-        .select("file_id", "file_name", "file_reason", "record")
-    )
-
-
-def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """Tell for each line whether it starts, and whether it ends, inside a quoted field.
-
-    A line either keeps the state it finds, flips it, or ends in the same state however it starts. So the
-    state before a line is that of the last line of the third kind, flipped by the flips since.
-    """
-    text = F.col("csv_text")
-    lines = lines.withColumns(
-        {
-            "opens": ~text.rlike(_ENDS_OUTSIDE_QUOTES),
-            "stays_open": ~F.concat(F.lit('"'), text).rlike(_ENDS_OUTSIDE_QUOTES),
-        }
-    )
-    lines = _running(materialize(lines, "csv-lines"), "flips", F.expr("int(opens AND NOT stays_open)"), F.sum)
-    settled = F.expr("IF(opens = stays_open, struct(block, line, int(opens) - zeroifnull(flips) AS state), NULL)")
-    return (
-        _running(lines, "settled", settled, F.max)
-        .withColumn("starts_inside", F.expr("(zeroifnull(settled.state) + zeroifnull(flips)) % 2 = 1"))
-        .withColumn("ends_inside", F.expr("IF(starts_inside, stays_open, opens)"))
-    )
-
-
-def _joined_records(lines: DataFrame) -> DataFrame:
-    """Each ``record`` with the place where it starts; only records of several lines are shuffled."""
-    lines = lines.withColumn("place", F.struct("block", "line"))
-    pieces = materialize(lines.where("starts_inside OR ends_inside"), "csv-pieces")
-    joined = (
-        _running(pieces, "opened_at", F.expr("IF(starts_inside, NULL, place)"), F.max)
-        .groupBy("file_id", "file_name", F.expr("IF(starts_inside, opened_at, place)").alias("start"))
-        .agg(F.array_join(F.expr("sort_array(collect_list(struct(place, csv_text))).csv_text"), "\n").alias("record"))
-    )
-    whole = lines.where("NOT (starts_inside OR ends_inside)").select("file_id", "file_name", "place", "csv_text")
-    return joined.union(whole).withColumn("record", F.regexp_replace("record", r"\r\z", ""))
-
-
-def _running(lines: DataFrame, name: str, value: Column, aggregate: Callable[[Column], Column]) -> DataFrame:
-    """Add the sum or maximum of ``value`` over the earlier lines of the file, sorting block by block."""
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy("file_id").orderBy("block").rowsBetween(*earlier)
-    earlier_lines = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(*earlier)
-    lines = lines.withColumn("own", value)
-    # What earlier blocks add up to enters each block as a line of its own, ahead of the first.
-    carried = lines.groupBy(*_BLOCK).agg(aggregate(aggregate(F.col("own"))).over(earlier_blocks).alias("own"))
-    return (
-        lines.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, aggregate(F.col("own")).over(earlier_lines))
-        .dropna(subset="line")
-        .drop("own")
-    )

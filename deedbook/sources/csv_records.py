@@ -1,8 +1,4 @@
-"""From the text of delivered CSV files to typed records, and to the reasons for refusing the rest.
-
-Spark's CSV source cannot refuse one file for its header while reading others, nor tell a short record
-from one with a field too many. So files are split with regular expressions, still inside the JVM.
-"""
+"""From the text of delivered CSV files to typed records, and to the reasons for refusing the rest."""
 
 from functools import cache
 
@@ -14,6 +10,7 @@ from deedbook.functions.numbers import parse_decimal, parse_integer
 from deedbook.operators.shaping import computed_once
 from deedbook.operators.sizing import spread_if_small
 from deedbook.schema import RAW_SCHEMA, names_of_type
+from deedbook.sources import csv_syntax
 
 # The words that stand for a missing value when they are a whole field.
 MISSING_WORDS = (
@@ -38,15 +35,6 @@ MISSING_WORDS = (
     "null",
 )
 
-# A quote opens a field only at its start. Possessive quantifiers keep long texts off the matcher's stack.
-QUOTED = r'"(?:[^"]++|"")*+"'
-_AT_FIELD_START = r"(?<![^,\n])"
-_RECORD = rf'(?:[^"\r\n]++|{_AT_FIELD_START}{QUOTED}|"|\r(?!\n))++'
-_NEXT_FIELD = rf",((?:{QUOTED})?+[^,]*+)"
-_PREAMBLE = r"\A\x{FEFF}?+(?:\r?\n)*+"
-_NAMES = ",".join(f'(?:{name}|"{name}")' for name in RAW_SCHEMA.names)
-_HEADER = rf"{_PREAMBLE}(?i:{_NAMES})(?:\r?\n|\z)"
-
 # Each column's text among a record's fields, and the reader of each column that holds numbers.
 _TEXTS = {name: f"get(fields, {at})" for at, name in enumerate(RAW_SCHEMA.names)}
 _NUMBERS = {
@@ -55,19 +43,12 @@ _NUMBERS = {
 }
 
 
-def file_refusal(text: Column) -> Column:
-    """Why a file that starts with ``text`` is refused, empty_file or bad_header; null if it is not."""
-    return F.when(text.isNull() | text.rlike(rf"{_PREAMBLE}\z"), "empty_file").when(
-        ~text.rlike(_HEADER), "bad_header"
-    )
-
-
 def split_deliveries(deliveries: DataFrame) -> DataFrame:
     """One ``record`` of text per record after a file's header; a refused file is one record, whole."""
     text = F.col("csv_text")
-    body = F.regexp_extract_all(F.regexp_replace(text, _HEADER, ""), F.lit(_RECORD), 0)
+    body = csv_syntax.records(csv_syntax.without_header(text))
     records = F.when(F.isnull("file_reason"), body).otherwise(F.array(text))
-    return deliveries.withColumn("file_reason", file_refusal(text)).select(
+    return deliveries.withColumn("file_reason", csv_syntax.file_refusal(text)).select(
         "file_id", "file_name", "file_reason", F.explode(records).alias("record")
     )
 
@@ -115,9 +96,7 @@ def refused(parsed: DataFrame) -> DataFrame:
 @cache
 def _fields() -> Column:
     """The ``fields`` of a record, unquoted and null where missing; a refused file has none."""
-    record = F.col("record")
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), 1)
-    fields = F.when(record.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(record, ","))
+    fields = csv_syntax.fields(F.col("record"))
     present = F.transform(fields, lambda field: F.when(~field.isin(*MISSING_WORDS), field))
     return computed_once(fields=F.when(F.isnull("file_reason"), present))
 
@@ -125,8 +104,3 @@ def _fields() -> Column:
 @cache
 def _numbers() -> Column:
     return computed_once(**{name: parse(F.expr(_TEXTS[name])) for name, parse in _NUMBERS.items()})
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inside).otherwise(field)

@@ -6,11 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.event_log import event_log_settings
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def event_log_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, event_log_dir):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -18,6 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config(map=event_log_settings(event_log_dir))
         # Far from UTC, so that any result that depends on the session's time zone shows it.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()

@@ -1,8 +1,10 @@
 """Reading CSV deliveries and folders, and the loads that start from them."""
 
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from deedbook.cleaning.sql import cleaned
 from deedbook.plans import csv_load, file_loads, queries
@@ -107,6 +109,26 @@ def test_folder_reads_the_same_whole_or_in_blocks(spark, odd_dir, tmp_path, monk
     assert_same_rows(refused, [row for text in texts for row in read_file(text)[1]])
 
 
+@pytest.mark.parametrize("chunk_lines", [1, 2, 5])
+def test_any_text_splits_the_same_whole_or_in_chunks(spark, tmp_path, monkeypatch, chunk_lines):
+    # Made-up noise, so that chunks are cut in every state that quoting can be in, broken quoting too.
+    dice = random.Random(chunk_lines)
+    noise = ['"', '"', ',"', '",', '""', ",", "\n", "\n", "\n", "\r\n", "a", "é"]
+    starts = [HEADER, HEADER, HEADER, "\n" * 7 + HEADER, "no header", ""]
+    texts = [dice.choice(starts) + "\n" + "".join(dice.choices(noise, k=80)) + '\nx"\nlast\n' for _ in range(60)]
+    texts += [f'{HEADER}\nA,"north\n' + "B,south\n" * 9, "\n" * 9, f"{HEADER}\n" * 7]
+    folder = write_files(tmp_path, texts)
+
+    def parsed():
+        of_file = F.col("reason").isin(*FILE_REASONS)
+        return rows_of(csv_folder.parse_folder(spark, folder).withColumn("content", F.when(~of_file, F.col("content"))))
+
+    whole = parsed()
+    monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", 0)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": chunk_lines}):
+        assert_same_rows(parsed(), whole)
+
+
 def test_absent_input_stops_the_load_before_anything_is_written(spark, tmp_path):
     (tmp_path / "nothing").mkdir()
     for folder in ("absent", "nothing"):

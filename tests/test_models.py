@@ -43,6 +43,13 @@ def test_name_clusters_equal_comparing_all_pairs(spark, any_dir):
     assert_same_rows(rows_of(queries.project_name_clusters(spark, any_dir)), expected)
 
 
+def test_market_clusters_equal_comparing_all_pairs(spark, any_dir):
+    as_projects = [sale(project_name=row["micro_market"]) for row in read_parquet(LEDGER.path(any_dir))]
+    expected = [row[2:] for row in clusters_by_all_pairs(as_projects)]
+
+    assert_same_rows(rows_of(queries.market_name_clusters(spark, any_dir)), expected)
+
+
 def test_name_clusters_follow_long_chains_but_not_swapped_letters(spark):
     dice = random.Random(0)
     names = ["x" * length for length in range(10, 110)] + ["north", "norht", "\tnorth ", "  NORTH"]
