@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from deedbook.sources.scratch import materialize
 
 _COORDINATES = ("ln(ticket_price_cr)", "ln(unit_size_sqft)", "double(amenity_score)", "connectivity_score")
-# Cells per standard deviation. The next finer grid is taken if the sales huddle in too few cells.
+# Cells per standard deviation near the mean; further out they widen, so that mistyped values fill few of
+# them. The next finer grid is taken if the sales huddle in too few cells.
 _GRIDS = (3, 3e3, 3e12)
 _CELLS_PER_SEGMENT = 50
 # Clustering stops when no centre moves by more than this many standard deviations.
 _SETTLED = 0.02
+# Spark draws starting centres without regard to weight, and one that starts among outliers stays there.
+# So if a centre ends this many standard deviations out, other starts are tried and the best is kept.
+_OUTLYING = 3
+_MOST_STARTS = 6
 
 
 def buyer_segments(sales: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -32,10 +37,9 @@ def buyer_segments(sales: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
         return sales.withColumn("segment", F.when(usable, 0))
 
     cells = _cells(sales.where(usable), point, at_least=segments * _CELLS_PER_SEGMENT)
-    model = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=100, weightCol="units").fit(cells)
     distances = [
         F.struct(F.expr(_squared_distance(point, centre)).alias("distance"), F.lit(number).alias("segment"))
-        for number, centre in enumerate(sorted(centre.tolist() for centre in model.clusterCenters()))
+        for number, centre in enumerate(_best_centres(cells, segments, seed))
     ]
     return sales.withColumn("segment", F.when(usable, F.array_min(F.array(*distances))["segment"]))
 
@@ -53,7 +57,7 @@ def _standardised(sales: DataFrame) -> list[str]:
 def _cells(sales: DataFrame, point: list[str], at_least: int) -> DataFrame:
     centre = array_to_vector(F.array(*(F.avg(F.expr(value)) for value in point)))
     for grid in _GRIDS:
-        cell = (F.expr(f"rint({value} * {grid}D)") for value in point)
+        cell = (F.expr(f"rint(asinh({value}) * {grid}D)") for value in point)
         cells = sales.groupBy(*cell).agg(centre.alias("features"), F.count("*").alias("units"))
         cells = materialize(cells.select("features", "units"), "purchase-cells")
         if cells.count() >= at_least:
@@ -61,5 +65,16 @@ def _cells(sales: DataFrame, point: list[str], at_least: int) -> DataFrame:
     return cells
 
 
+def _best_centres(cells: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    learner = KMeans(k=segments, initMode="random", tol=_SETTLED, maxIter=100, weightCol="units")
+    models = []
+    for start in range(_MOST_STARTS):
+        models.append(learner.setSeed(seed + start).fit(cells))
+        if all(abs(centre).max() < _OUTLYING for centre in models[-1].clusterCenters()):
+            break
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
 def _squared_distance(point: list[str], centre: list[float]) -> str:
     return " + ".join(f"pow({value} - {coordinate}D, 2)" for value, coordinate in zip(point, centre))

@@ -11,11 +11,11 @@ from deedbook.sources.tables import BATCH_BYTES
 # The largest file that one task reads in one piece. A larger one is read by a task per block.
 WHOLE_FILE_BYTES = 32 << 20
 
-_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
+_CSV_FILES = {"pathGlobFilter": "*.{[cC][sS][vV],[cC][sS][vV].gz}", "recursiveFileLookup": "true"}
 
 
 def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``parse_records`` for all CSV files under ``folder``. Spark does not list files of zero bytes."""
+    """``parse_records`` for all .csv and .csv.gz files under ``folder``; Spark skips files of zero bytes."""
     require_input(spark, folder)
     is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
     files = spark.read.text(folder, wholetext=True, **_CSV_FILES)

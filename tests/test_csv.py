@@ -1,5 +1,6 @@
 """Reading CSV deliveries and folders, and the loads that start from them."""
 
+import gzip
 import random
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from deedbook.sources import backup, csv_folder, csv_records, staging
 from deedbook.sources.store import Commit, Store
 from deedbook.sources.tables import DELIVERIES, RAW
 from deedbook.sources.warehouse import Warehouse
+from tests.event_log import tasks_of
 from tests.odd_tables import HEADER, csv_text
 from tests.plain_csv import FILE_REASONS, read_file
 from tests.support import (
@@ -129,6 +131,31 @@ def test_any_text_splits_the_same_whole_or_in_chunks(spark, tmp_path, monkeypatc
         assert_same_rows(parsed(), whole)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, csv_folder.WHOLE_FILE_BYTES])
+def test_compressed_files_are_read_and_other_files_are_not(spark, tmp_path, monkeypatch, whole_file_bytes):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(csv_text([record(property_id="A")]).encode()))
+    (tmp_path / "B.CSV").write_text(csv_text([record(property_id="B")]))
+    (tmp_path / "c.txt").write_text(csv_text([record(property_id="C")]))
+    monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", whole_file_bytes)
+
+    assert sorted(rows_of(csv_folder.parse_folder(spark, str(tmp_path)).select("property_id"))) == [("A",), ("B",)]
+
+
+def test_a_large_file_is_shared_among_tasks_and_not_shuffled(spark, tmp_path, event_log_dir, monkeypatch):
+    folder = write_files(tmp_path, [csv_text([record(buyer_comments="one\ntwo\nthree")] * 20_000)])
+    monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", 0)
+
+    def read():
+        comments = csv_folder.parse_folder(spark, folder).groupBy("buyer_comments").count()
+        assert rows_of(comments) == [("one\ntwo\nthree", 20_000)]
+
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 200_000}):
+        tasks = tasks_of(spark, event_log_dir, read)
+
+    assert max(task["Input Metrics"]["Records Read"] for task in tasks) < 10_000
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 100
+
+
 def test_absent_input_stops_the_load_before_anything_is_written(spark, tmp_path):
     (tmp_path / "nothing").mkdir()
     for folder in ("absent", "nothing"):

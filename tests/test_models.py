@@ -171,6 +171,23 @@ def test_segments_are_settled_and_explain_much_of_the_variance(spark, data_dir):
     assert distances[np.arange(len(points)), segment].sum() <= 0.6 * points.size
 
 
+def test_a_few_mistyped_prices_get_no_segment_of_their_own(spark):
+    dice = random.Random(0)
+
+    def purchase(price_factor):
+        size, score, links = dice.uniform(1500, 5000), dice.uniform(4, 10), dice.uniform(0, 10)
+        price = price_factor * dice.uniform(4, 12)
+        return sale(ticket_price_cr=price, unit_size_sqft=size, amenity_score=score, connectivity_score=links)
+
+    usual = ledger(spark, *(purchase(1) for _ in range(900)))
+    usual = usual.withColumn("copy", F.expr("explode(sequence(1, 200))")).drop("copy")
+    mistyped = ledger(spark, *(purchase(100) for _ in range(100)))
+
+    sizes = dict(rows_of(segments.buyer_segments(usual.union(mistyped)).groupBy("segment").count()))
+
+    assert len(sizes) == 5 and min(sizes.values()) > 10_000
+
+
 def test_fewer_points_than_segments_get_one_each(spark):
     sales = ledger(spark, sale(), sale(), sale(ticket_price_cr=9), sale(connectivity_score=math.inf))
 
