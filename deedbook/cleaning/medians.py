@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deedbook.functions.numbers import nan_to_null
 from deedbook.operators.quantiles import exact_quantiles
 from deedbook.operators.shaping import stacked
-from deedbook.operators.sizing import broadcast_if_small
+from deedbook.operators.sizing import as_lookup, fits_broadcast
 from deedbook.sources.scratch import materialize
 
 # An approximate median is off by at most one part in this many of its group's ranks.
@@ -55,8 +55,10 @@ def fill_gaps(sales: DataFrame, medians: DataFrame, fills: Sequence[Fill]) -> Da
     """Put the medians of a written table where ``sales`` has nulls; a group without one keeps its nulls."""
     for column, key in fills:
         lookup = medians.where(F.col("column_name") == column).select("group_key", "median_value")
+        # Where one key has very many spellings, the medians of the others may still fit on their own.
+        lookup = F.broadcast(lookup) if fits_broadcast(medians) else as_lookup(lookup, "medians")
         sales = (
-            sales.join(broadcast_if_small(lookup), F.col(key) == F.col("group_key"), "left")
+            sales.join(lookup, F.col(key) == F.col("group_key"), "left")
             .withColumn(column, F.coalesce(column, "median_value"))
             .drop("group_key", "median_value")
         )

@@ -8,6 +8,7 @@ a chain of n nodes needs about log n passes where spreading the least label woul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedbook.operators.sizing import broadcast_if_small
 from deedbook.sources.scratch import materialize
 
 
@@ -19,8 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     edges = _stored(edges)
     while not edges.isEmpty():
-        renamings.append(_leaders(edges, seed=len(renamings)))
-        edges = _stored(_renamed(_renamed(edges, "node", renamings[-1]), "neighbour", renamings[-1]))
+        renamings.append(materialize(_leaders(edges, seed=len(renamings)), "leaders"))
+        leaders = broadcast_if_small(renamings[-1])
+        edges = _stored(_renamed(_renamed(edges, "node", leaders), "neighbour", leaders))
 
     # From the last pass back to the first, so that each join is only as large as its own pass.
     components = edges.toDF("node", "component")

@@ -46,6 +46,9 @@ def load_records(
     """
     spark = parsed.sparkSession
     warehouse = Warehouse(spark, table)
+    if append_as is not None and warehouse.has_appended(append_as):
+        log.info("Load %s is in the table already", append_as)
+        return _validated(warehouse)
     parsed = materialize(parsed, "parsed-records")
     accepted = csv_records.accepted(parsed)
     cleaned = materialize(clean_sales(accepted, rules), "cleaned-sales")
@@ -63,7 +66,11 @@ def load_records(
         warehouse.replace(cleaned, clustered=True, expected_rows=rows_read)
     else:
         warehouse.append(cleaned, append_as)
+    log.info("Loaded %s rows into %s", rows_read, table)
+    return _validated(warehouse)
+
+
+def _validated(warehouse: Warehouse) -> Warehouse:
     with warehouse.store.commit() as commit:
         commit.replace(VALIDATION, post_load_validation(warehouse.read()))
-    log.info("Loaded %s rows into %s", rows_read, table)
     return warehouse

@@ -99,6 +99,7 @@ def conversion_pct(digits: int | None = None) -> Column:
 
 
 def mean_price(digits: int | None = None) -> Column:
+    """The mean ticket price of the units that have one."""
     return _quotient("revenue", "priced_units", digits)
 
 
@@ -108,18 +109,22 @@ def mean_price_per_sqft(digits: int | None = None) -> Column:
 
 
 def mean_amenity(digits: int | None = None) -> Column:
+    """The mean amenity score of the units that have one."""
     return _quotient("amenity_sum", "scored_units", digits)
 
 
 def conversion_rate() -> Column:
+    """The fraction of units that are primary bookings."""
     return F.try_divide("bookings", "units")
 
 
 def top_tier_conversion_rate() -> Column:
+    """The same fraction among the units of the top amenity tier; null without any."""
     return F.try_divide("top_tier_bookings", "top_tier_units")
 
 
 def nri_pct() -> Column:
+    """The percentage of units whose buyer lives abroad."""
     return _quotient("100 * nri_units", "units", None)
 
 

@@ -21,6 +21,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same in any session."""
+        return self._system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 

@@ -31,6 +31,7 @@ class KeyedTable:
     most_batches: int = 32
 
     def read(self, store: Store) -> DataFrame:
+        """The whole table, one row per key."""
         rows = store.read(self.name)
         return self.combine(rows) if len(store.folders(self.name)) > 1 else rows
 

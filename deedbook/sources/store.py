@@ -54,6 +54,7 @@ class Store:
         return StructType.fromJson(self._entry(table)["schema"])
 
     def partitions(self, table: str) -> set[str]:
+        """The names of the partitions that ``table`` has files in."""
         return set(self._entry(table)["folders"])
 
     def folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
@@ -66,6 +67,7 @@ class Store:
         ]
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of ``table``, or of the given partitions; later commits do not change them."""
         folders = self.folders(table, partitions)
         return _read(self.spark, folders, self.schema(table), self._entry(table)["file_format"])
 
@@ -110,10 +112,12 @@ class Commit:
         self._manifest["tables"][table] = entry
 
     def replace(self, table: str, rows: DataFrame, file_format: Mapping[str, str] = PARQUET) -> DataFrame:
+        """Make ``rows`` all that ``table`` holds."""
         self.create(table, rows.drop(PARTITION).schema, file_format)
         return self.append(table, rows)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to ``table``, which is created if it is absent."""
         schema = rows.drop(PARTITION).schema
         if table not in self._manifest["tables"]:
             self.create(table, schema)
@@ -141,6 +145,11 @@ class Commit:
         """Record with the data that this batch of ``source`` is done, so that a replay can skip it."""
         self._manifest["applied"][source] = batch
 
+    def forget_applied(self, prefix: str) -> None:
+        """Let the sources whose names start with ``prefix`` be applied again."""
+        applied = self._manifest["applied"]
+        self._manifest["applied"] = {name: batch for name, batch in applied.items() if not name.startswith(prefix)}
+
 
 def partitioned(rows: DataFrame, key: Column) -> DataFrame:
     """Assign each row to the partition ``key``, which must be fit for a folder name and never null."""

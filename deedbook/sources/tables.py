@@ -28,9 +28,11 @@ class Table:
         return self.path(data_dir)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table of a data folder."""
         return self.read_at(spark, self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table of a data folder as a stream."""
         return self.stream_at(spark, self.path(data_dir))
 
     def read_at(self, spark: SparkSession, path: str) -> DataFrame:

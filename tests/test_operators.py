@@ -89,13 +89,13 @@ def test_components_of_a_long_chain_take_few_passes(spark, monkeypatch):
     chain = [(node, node + 1) for node in range(2000)]
     star = [(5000, leaf) for leaf in range(5001, 5500)]
     edges = small_table(spark, [*chain, *star, (7000, 7001), (7001, 7000), (9000, 9000)], "node LONG, neighbour LONG")
-    passes = []
-    monkeypatch.setattr(components, "materialize", lambda *given: passes.append(1) or materialize(*given))
+    written = []
+    monkeypatch.setattr(components, "materialize", lambda rows, name: written.append(name) or materialize(rows, name))
 
     found = components.connected_components(edges).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
 
     assert sorted(row[1:] for row in rows_of(found)) == [(0, 2000, 2001), (5000, 5499, 500), (7000, 7001, 2)]
-    assert len(passes) < 20
+    assert 0 < written.count("edges") < 20
 
 
 def test_latest_version_wins_by_time_then_id_and_null_time_is_oldest(spark):

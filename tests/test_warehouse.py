@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from deedbook.operators.concurrency import side_by_side
 from deedbook.operators.shaping import small_table
 from deedbook.plans import loads, publishing, summaries
 from deedbook.plans import sql as plans_sql
@@ -91,6 +92,23 @@ def test_other_quarters_are_not_written_again(spark, table, name):
     assert Store(spark, table).folders(TABLE, ["Q1-2023"]) == before
 
 
+def test_a_load_can_be_appended_again_after_the_table_was_replaced(spark, table):
+    loads.append_export(export(spark), Warehouse(spark, table), "march")
+    loads.full_refresh(export(spark), Warehouse(spark, table))
+
+    loads.append_export(export(spark), Warehouse(spark, table), "march")
+
+    assert content(spark, table) == [NEW, NEW]
+
+
+def test_a_merge_that_only_inserts_rewrites_nothing(spark, table):
+    before = Store(spark, table).folders(TABLE)
+
+    loads.upsert_corrections(feed(spark, event(1, utc(1, 1), property_id="N")), Warehouse(spark, table))
+
+    assert set(before) < set(Store(spark, table).folders(TABLE))
+
+
 def test_refresh_reports_the_nulls_that_remain(spark, table):
     assert loads.full_refresh(export(spark), Warehouse(spark, table)) == {"nri_buyer": 1}
 
@@ -213,6 +231,20 @@ def test_each_saved_report_equals_the_report_run_alone(spark, odd_dir, tmp_path)
         assert_same_table(Store(spark, str(tmp_path)).read(name), alone)
 
 
+def test_a_scope_removes_only_the_tables_written_inside_it(spark):
+    def written_folder():
+        [file, *_] = scratch.materialize(spark.range(1), "numbers").inputFiles()
+        return Location(spark, file.rpartition("/")[0])
+
+    outside = written_folder()
+    with pytest.raises(Stop), scratch.scratch_scope(spark):
+        inside = [written_folder(), *side_by_side(spark, written_folder)]
+        assert all(folder.exists() for folder in inside)
+        raise Stop
+
+    assert outside.exists() and not any(folder.exists() for folder in inside)
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
     assert scratch.scratch_path(spark, "numbers").startswith(str(tmp_path))
