@@ -11,12 +11,7 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def event_log_dir(tmp_path_factory):
-    return tmp_path_factory.mktemp("events")
-
-
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory, event_log_dir):
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -24,7 +19,7 @@ def spark(tmp_path_factory, event_log_dir):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config(map=event_log_settings(event_log_dir))
+        .config(map=event_log_settings(tmp_path_factory.mktemp("events")))
         # Far from UTC, so that any result that depends on the session's time zone shows it.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()

@@ -3,6 +3,7 @@
 import json
 import time
 import uuid
+from pathlib import Path
 
 _PLAN_EVENTS = ("SparkListenerSQLExecutionStart", "SparkListenerSQLAdaptiveExecutionUpdate")
 _PATIENCE_SECONDS = 60
@@ -19,9 +20,9 @@ def event_log_settings(folder):
     }
 
 
-def tasks_of(spark, folder, action):
+def tasks_of(spark, action):
     """The metrics of every task that ``action`` runs."""
-    [log] = folder.glob("*.inprogress")
+    [log] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("*.inprogress")
     with log.open("rb") as stream:
         stream.seek(log.stat().st_size)
         _read_up_to_now(spark, stream)

@@ -141,7 +141,7 @@ def test_compressed_files_are_read_and_other_files_are_not(spark, tmp_path, monk
     assert sorted(rows_of(csv_folder.parse_folder(spark, str(tmp_path)).select("property_id"))) == [("A",), ("B",)]
 
 
-def test_a_large_file_is_shared_among_tasks_and_not_shuffled(spark, tmp_path, event_log_dir, monkeypatch):
+def test_a_large_file_is_shared_among_tasks_and_not_shuffled(spark, tmp_path, monkeypatch):
     folder = write_files(tmp_path, [csv_text([record(buyer_comments="one\ntwo\nthree")] * 20_000)])
     monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", 0)
 
@@ -150,7 +150,7 @@ def test_a_large_file_is_shared_among_tasks_and_not_shuffled(spark, tmp_path, ev
         assert rows_of(comments) == [("one\ntwo\nthree", 20_000)]
 
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 200_000}):
-        tasks = tasks_of(spark, event_log_dir, read)
+        tasks = tasks_of(spark, read)
 
     assert max(task["Input Metrics"]["Records Read"] for task in tasks) < 10_000
     assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 100

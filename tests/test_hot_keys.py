@@ -58,7 +58,7 @@ def hot_dir(spark, tmp_path_factory):
         "mix_adjusted_price_index",
     ],
 )
-def test_no_task_receives_the_hot_key_whole(spark, hot_dir, event_log_dir, monkeypatch, name):
+def test_no_task_receives_the_hot_key_whole(spark, hot_dir, monkeypatch, name):
     monkeypatch.setattr(quantiles, "SORTABLE_BYTES", 0)
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(sizing, "SMALLEST_SPLIT_BYTES", 0)
@@ -67,6 +67,6 @@ def test_no_task_receives_the_hot_key_whole(spark, hot_dir, event_log_dir, monke
         named_queries()[name](spark, hot_dir).write.format("noop").mode("overwrite").save()
 
     with spark_settings(spark, _CLUSTER_IN_MINIATURE):
-        tasks = tasks_of(spark, event_log_dir, run)
+        tasks = tasks_of(spark, run)
 
     assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < ROWS / 6
