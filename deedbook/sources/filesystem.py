@@ -38,10 +38,14 @@ class Location:
         with closing(self._system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def create_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist."""
+        with closing(self._system.create(self._hadoop_path, False)) as stream:
+            stream.write(content)
+
     def create_text(self, text: str, draft: Location) -> None:
         """Create this file whole or not at all, by writing ``draft`` and renaming it."""
-        with closing(self._system.create(draft._hadoop_path, False)) as stream:
-            stream.write(text.encode())
+        draft.create_bytes(text.encode())
         if self.exists() or not self._system.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(self.path)
 
