@@ -24,6 +24,7 @@ from deedbook.llm.support.tasks import in_tasks
 
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 MOST_TOKENS = 1 << 20
 
 _REMEMBERED_PIECES = 400_000
@@ -45,7 +46,7 @@ class Vocabulary:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
 
     @classmethod
-    def read(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def read(cls, name: str = DEFAULT_FILE, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
         """A file with a base64 token and its rank on each line, in ``folder`` or else in ``$TOKENIZER_DIR``."""
         fields = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().split()
         by_rank = {int(rank): base64.b64decode(token) for token, rank in zip(fields[::2], fields[1::2])}

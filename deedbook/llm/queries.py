@@ -1,19 +1,44 @@
 """Each corpus operator, with its production parameters, on the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.llm import bpe, quality
+from deedbook.llm import bpe, decontamination, jaccard, language, pii, quality, sharding
+from deedbook.llm.pii.candidates import BASE_KINDS
 from deedbook.llm.quality.rules import BASE_RULES, mask_of
-from deedbook.llm.tables import DOCUMENTS
+from deedbook.llm.support.columns import span_list
+from deedbook.llm.tables import BENCHMARK, DOCUMENTS
 from deedbook.operators.sizing import spread_if_small
+from deedbook.sources.scratch import materialize
 
-VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds or paraphrases an item of the benchmark, and which."""
+    return decontamination.contamination_report(_documents(spark, data_dir), BENCHMARK.read(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the counts and a digest of the personal data found by rule, and all spans to redact."""
+    found = pii.find_personal_data(_documents(spark, data_dir), pii.default_model(spark))
+    return _span_summary(found, "pii_spans", BASE_KINDS)
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class under links of 90 percent Jaccard similarity on three-word shingles."""
+    return jaccard.similarity_classes(_documents(spark, data_dir), jaccard.Similarity(width=3, percent=90))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its predicted language, from a model that never saw the fifth that is ``held_out``."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    docs = _documents(spark, data_dir).withColumn("held_out", held_out)
+    model = language.fit_language_model(docs.where("NOT held_out"))
+    return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of the ids and of what they decode to."""
-    vocabulary = bpe.Vocabulary.read(VOCABULARY_FILE)
+    vocabulary = bpe.Vocabulary.read()
     encoded = bpe.encode_documents(_documents(spark, data_dir), vocabulary)
     return bpe.audit_round_trip(encoded, vocabulary).select("doc_id", "round_trip.*")
 
@@ -28,5 +53,29 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its place in eight shards of equal row counts, clustered by language, source and size."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    size = F.length(content).cast("long") + 1
+    metadata = DOCUMENTS.read(spark, data_dir).select(
+        "doc_id", "lang", "source", size.alias("size"), F.crc32(content).alias("text_crc32")
+    )
+    placed = sharding.assign_shards(materialize(metadata, "metadata"), ["lang", "source", "size"], shards=8)
+    return placed.select(
+        *("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot"),
+        *(F.lit(None).cast("int").alias("grown_shard"), "curve_index"),
+    )
+
+
+def _span_summary(found: DataFrame, spans: str, base_kinds: tuple[str, ...]) -> DataFrame:
+    base = F.filter(spans, lambda span: span.base)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    listed = F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col(spans)).alias("spans")
+    return found.select("doc_id", *map(count, base_kinds), *listed)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(DOCUMENTS.read(spark, data_dir))

@@ -1,0 +1,34 @@
+"""Ranks and running totals in a global order, without a window over one partition."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from deedbook.operators.sizing import as_lookup
+from deedbook.sources.scratch import materialize
+
+
+def with_running_totals(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``rows_before`` and ``weight_before`` in ``order``, and ``all_rows`` and ``all_weight``, by ``weight``.
+
+    The rows are dealt into ranges and stored, so that the sampled borders cannot shift. Each range is counted
+    through on its own, and only one total per range meets in one task. Rows that tie in ``order`` share a range,
+    so hot ties need a column that splits them.
+    """
+    stored = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranges")
+
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = stored.groupBy("range").agg(F.count("*").alias("rows"), F.sum("weight").alias("weight"))
+    totals = totals.select(
+        "range",
+        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in ("rows", "weight")),
+        *(F.sum(name).over(Window.partitionBy()).alias(f"all_{name}") for name in ("rows", "weight")),
+    )
+
+    so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = {
+        "rows_before": F.col("rows_before") + F.row_number().over(so_far) - 1,
+        "weight_before": F.col("weight_before") + F.sum("weight").over(so_far) - F.col("weight"),
+    }
+    return stored.join(as_lookup(totals, "range-totals"), "range").withColumns(within).drop("range")

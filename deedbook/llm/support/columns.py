@@ -1,6 +1,7 @@
 """Column expressions for texts and arrays."""
 
 from collections.abc import Callable
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,12 +22,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_sums(numbers: Column) -> Column:
-    """The inclusive prefix sums of an array, by doubling steps: appending one by one would be quadratic."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
+    """The running sums, or maxima, of numbers from 0 up, by doubling steps: appending would be quadratic."""
 
-    def step(sums: Column, power: Column) -> Column:
+    def step(totals: Column, power: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - distance), F.lit(0)))
+        return F.transform(totals, lambda own, at: combine(own, F.coalesce(F.get(totals, at - distance), F.lit(0))))
 
     return let(numbers, lambda xs: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(xs) + 1).cast("int")), xs, step))
 
@@ -51,7 +52,7 @@ def redacted(text: Column, spans: Column) -> Column:
 
     def outermost(ordered: Column) -> Column:
         return let(
-            running_sums(ordered.change),
+            running(ordered.change),
             lambda depths: F.filter(ordered, lambda event, at: depths[at] == F.greatest(event.change, F.lit(0))),
         )
 
