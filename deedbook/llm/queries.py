@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.llm import bpe, decontamination, jaccard, language, pii, quality, sharding
-from deedbook.llm.pii.candidates import BASE_KINDS
+from deedbook.llm import bpe, decontamination, extraction, jaccard, language, licenses, pii, quality, secrets, sharding
 from deedbook.llm.quality.rules import BASE_RULES, mask_of
 from deedbook.llm.support.columns import span_list
-from deedbook.llm.tables import BENCHMARK, DOCUMENTS
+from deedbook.llm.tables import BENCHMARK, DOCUMENTS, PAGES
 from deedbook.operators.sizing import spread_if_small
 from deedbook.sources.scratch import materialize
 
@@ -17,10 +16,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination_report(_documents(spark, data_dir), BENCHMARK.read(spark, data_dir))
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: the text of its article and the length of that in code points."""
+    pages = spread_if_small(PAGES.read(spark, data_dir))
+    extracted = extraction.extract_main_text(pages, extraction.induce_wrappers(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the counts and a digest of the personal data found by rule, and all spans to redact."""
     found = pii.find_personal_data(_documents(spark, data_dir), pii.default_model(spark))
-    return _span_summary(found, "pii_spans", BASE_KINDS)
+    return _span_summary(found, "pii_spans", pii.BASE_KINDS)
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +34,20 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.similarity_classes(_documents(spark, data_dir), jaccard.Similarity(width=3, percent=90))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the licenses it states, the strictest category, and the spans with their coverage."""
+    spans = F.col("license_spans")
+    return licenses.scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.size(spans).cast("long").alias("n_matches"),
+        F.array_join(F.sort_array(F.array_distinct(spans.kind)), ",").alias("licenses"),
+        F.col("license_category").alias("category"),
+        F.coalesce(F.array_max(spans.coverage), F.lit(0.0)).alias("best_coverage"),
+        span_list(spans).alias("spans"),
+        F.array_join(spans.coverage.cast("array<string>"), ",").alias("coverages"),
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its predicted language, from a model that never saw the fifth that is ``held_out``."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
@@ -36,6 +56,12 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the counts and a digest of the secrets found by rule, and all spans to redact."""
+    found = secrets.find_secrets(_documents(spark, data_dir), secrets.default_model())
+    return _span_summary(found, "secret_spans", secrets.BASE_KINDS)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of the ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.read()
