@@ -62,8 +62,9 @@ def main_text(html: str, wrapper: str | None) -> str:
 @lru_cache(1024)
 def _parsed(wrapper: str) -> tuple[str, dict[int, Slot]]:
     fields = json.loads(wrapper)
-    slots = {one["slot"]: Slot(one["varying"], one["link_share"], frozenset(one["constants"])) for one in fields["slots"]}
-    return fields["reference"], slots
+    return fields["reference"], {
+        one["slot"]: Slot(one["varying"], one["link_share"], frozenset(one["constants"])) for one in fields["slots"]
+    }
 
 
 def _own_slots(blocks: list[Block]) -> dict[int, Slot]:
@@ -78,7 +79,7 @@ def _region(page: Page, slots: dict[int, Slot]) -> int:
     """Walk down from the root for as long as one part of the layout holds the bulk of the varying text."""
     nodes = range(len(page.tags))
     varying = [slots[node].varying if node in slots else 0 for node in nodes]
-    mass = page.totals(varying)
+    mass = page.totals([0 if page.tags[node] == "h1" else varying[node] for node in nodes])
     headlines = page.totals([page.tags[node] == "h1" and varying[node] > 0 for node in nodes])
     titled = page.totals([page.tags[node] == "h1" and node in slots for node in nodes])
     articles = page.totals([page.tags[node] in ARTICLE_TAGS and titled[node] > 0 for node in nodes])

@@ -8,7 +8,7 @@ from deedbook.llm.secrets.candidates import Finding
 
 _HEX, _ALPHANUMERIC = digits + "abcdef", ascii_letters + digits
 _WORDS = "user data main config load read server client test value item path build cache index view form list".split()
-_SYLLABLES = "the and in er on an re ou es st en que la de ich ung tion é ñ ü".split()
+_SYLLABLES = "the and in er on an re ou es st en que la de ich ung tion keit ber sch ble ment ly ci eau é ñ ü".split()
 # How the tokens of well-known services begin.
 _TOKEN_PREFIXES = ("ghp_", "gho_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "npm_", "hf_", "SG.")
 
@@ -24,7 +24,7 @@ _ASSIGNMENTS = ('{} = "|"', "{}=|\n", "{}: |\n", '"{}": "|",', "{} => '|',", "ex
 _SECRET_PLACES = ("Authorization: Bearer |\n", "Authorization: Basic |\n", "X-Api-Key: |\n", "PRIVATE KEY-----\n|\n-----")
 _OTHER_PLACES = ("commit |\n", "sha256:| ", "https://example.org/|/", "data:image/png;base64,|\"", "order | ", "(|)")
 _BARE_PLACES = (" | ", "\n|\n", ' "|" ', " |. ")
-_LOGIN_PLACES = ("postgres://app:|@db.example.org", "https://admin:|@example.org/")
+_SCHEMES = ("postgres", "mysql", "mongodb", "redis", "amqp", "ftp", "https")
 _PLACEHOLDERS = (
     *("<your-{}>", "YOUR_{}_HERE", "${{{}}}", "{{{{{}}}}}", "os.environ[", "config.get(", "self.{}", "get_{}()"),
     *("x" * 8, "X" * 24, "*" * 8, "changeme", "example", "required", "string", "undefined", "REDACTED", "invalid"),
@@ -41,10 +41,12 @@ def labelled_findings(count: int, seed: int = 0) -> list[tuple[Finding, bool]]:
         (True, maker.secret_assignment, maker.branded),
         (True, maker.one_of(_BARE_PLACES + _SECRET_PLACES), maker.branded),
         (True, maker.one_of(_SECRET_PLACES), maker.opaque),
-        (True, maker.one_of(_LOGIN_PLACES), maker.password),
+        (True, maker.login, maker.password),
         (False, maker.secret_assignment, maker.placeholder),
         (False, maker.secret_assignment, maker.word),
-        (False, maker.one_of(_LOGIN_PLACES + _SECRET_PLACES), maker.placeholder),
+        (False, maker.login, maker.placeholder),
+        (False, maker.one_of(_SECRET_PLACES), maker.placeholder),
+        (False, maker.one_of(_BARE_PLACES), maker.long_word),
         (False, maker.other_assignment, maker.digest),
         (False, maker.other_assignment, maker.identifier),
         (False, maker.one_of(_OTHER_PLACES), maker.opaque),
@@ -82,6 +84,14 @@ class _Maker(Random):
     def other_assignment(self) -> str:
         return self.assignment(_OTHER_NAMES)
 
+    def login(self) -> str:
+        return f"{self.choice(_SCHEMES)}://{self.run(ascii_lowercase, 2, 4, 5, 8)}:|@{self.choice(_WORDS)}.example.org/"
+
+    def long_word(self) -> str:
+        """A compound with a stray capital, or a long number."""
+        syllables = [self.choice([one] * 9 + [one.upper()]) for one in self.choices(_SYLLABLES, k=self.randint(7, 14))]
+        return self.choice(["".join(filter(str.isascii, syllables)), self.run(digits, 16, 16, 18, 20)])
+
     def opaque(self) -> str:
         alphabet = self.choice([_ALPHANUMERIC, _ALPHANUMERIC + "+/", _ALPHANUMERIC + "-_", ascii_lowercase + digits])
         return self.run(alphabet, 16, 20, 24, 32, 40, 43, 64, 86) + self.choice(["", "", "", "="])
@@ -98,7 +108,8 @@ class _Maker(Random):
 
     def password(self) -> str:
         chosen = self.word().capitalize() + self.run(digits, 1, 2, 3, 4) + self.run("!#$%&*?", 0, 1)
-        return self.choice([chosen, chosen.lower(), self.run(_ALPHANUMERIC + "!#$%&*", 8, 10, 12, 16)])
+        drawn = self.run(_ALPHANUMERIC + self.choice([digits, "!#$%&*"]), *range(8, 17))
+        return self.choice([chosen, chosen.lower(), drawn, drawn])
 
     def placeholder(self) -> str:
         name = self.choice(_SECRET_NAMES)
@@ -107,4 +118,4 @@ class _Maker(Random):
     def identifier(self) -> str:
         words = [*self.choices(_WORDS, k=self.randint(3, 6)), self.run(digits, 1, 2, 4, 8)]
         joined = self.choice("_-/").join(words)
-        return self.choice([joined, joined.upper(), "".join(map(str.capitalize, words)), self.run(digits, 16, 16, 20)])
+        return self.choice([joined, joined.upper(), "".join(map(str.capitalize, words))])

@@ -15,10 +15,10 @@ from deedbook.llm.secrets.network import Network, framed
 from deedbook.llm.support.calibration import Calibration, recall_threshold
 from deedbook.llm.support.columns import whole_text
 
-DEFAULT_EXAMPLES = 16_000
+DEFAULT_EXAMPLES = 24_000
 
 _FOLDS = 5
-_STEPS, _BATCH, _RATE = 700, 64, 0.01
+_STEPS, _BATCH, _RATE = 1000, 64, 0.01
 _MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.99
 
 
@@ -62,7 +62,8 @@ def _fitted(examples: list[tuple[Finding, bool]], recall: float) -> SecretModel:
     frames, owners = framed(findings)
     network = _trained(frames, np.array(labels, np.float32)[owners])
 
-    findings, labels = zip(*held_out)
+    # A value that is found very often says no more about unseen values than one that is found once.
+    findings, labels = zip(*{(finding.value, label): (finding, label) for finding, label in held_out}.values())
     margins, labels = network.margins(findings), np.array(labels)
     calibration = Calibration.fit(margins, labels)
     return SecretModel(network, calibration, recall_threshold(calibration.probabilities(margins[labels]), recall))
