@@ -53,7 +53,8 @@ SCENES = (
     Scene("birthdate", _DATES, "born |born on |date of birth: |DOB |geboren am |née le |nacido el "),
     Scene("address", "?# & Street|?## & & Road|? & Ave|?### & Lane", "|at |lives at |address: |ship to "),
     Scene(None, f"{_CARDS}|#########|?##-###-####|###-##-####|^^############|?#########", _REFERENCES),
-    Scene(None, "978-#-###-#####-#|978##########|1############|######################|?###########", f"|{_REFERENCES}"),
+    Scene(None, "978-#-###-#####-#|978##########|1############|?###########", f"|{_REFERENCES}"),
+    Scene(None, "|".join("#" * length for length in (20, 24, 32, 70)), "|is "),
     Scene(None, "?#####|?######|?########|?#########|?# ###|?## ### ###|?#.###.###|?###.##|#.##########", "|about |$"),
     Scene(None, "?## ### ####|?###############|?## ###", "|some |total ", " bytes | km. | people | € | views, "),
     Scene(None, "! ! ! !|!-!|! ! !|?# ?# ?# ?# ?# ?# ?#|? ? ? ? ? ? ? ? ? ? ? ? ?|?##-?##|#.################", "|in "),

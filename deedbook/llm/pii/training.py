@@ -31,14 +31,13 @@ class SpanModel(NamedTuple):
 def fit_span_model(labelled: DataFrame, recall: float = 0.98, sample_size: int = 50_000) -> SpanModel:
     """Learn from rows of ``text`` and ``spans`` (``kind``, ``start``, ``end``), which list all that is personal.
 
-    At most ``sample_size`` candidates are used, chosen by their hashes. A candidate is right if more than half
-    of it lies in a span of its kind. Each kind's threshold keeps ``recall`` of its held-out right candidates.
+    At most ``sample_size`` candidates are used, chosen by their hashes. A candidate is right if it lies within
+    a span of its kind. Each kind's threshold keeps ``recall`` of its held-out right candidates.
     """
     candidate = F.col("candidate")
 
     def is_found(span: Column) -> Column:
-        shared = F.least(span.end, candidate.end) - F.greatest(span.start, candidate.start)
-        return (span.kind == candidate.kind) & (2 * shared > candidate.end - candidate.start)
+        return (span.kind == candidate.kind) & (span.start <= candidate.start) & (candidate.end <= span.end)
 
     proposed = labelled.select(F.xxhash64("text"), "spans", F.explode(candidates(whole_text())))
     proposed = proposed.toDF("lot", "spans", "candidate")
