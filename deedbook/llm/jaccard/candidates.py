@@ -6,6 +6,8 @@ Every other text is a family and a cell of its own. A family is *settled* if it
 nothing inside it needs comparing. A *slot* puts a text on one side of the comparison of two cells.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def key_of(text_id: str = "text_id") -> Column:
 
 
 def shared_postings(profiles: DataFrame, heavy_token: int, similarity: Similarity) -> DataFrame:
-    """The distinct postings, without those of light tokens that only one text has.
+    """The distinct postings, without those of light tokens that no other text of a fitting size has.
 
     ``reach`` is the largest set that the text could link with if this were the first token the two share; it
     stands for both the length filter and the position filter. Tokens that may be hot skip the test and are
@@ -34,8 +36,9 @@ def shared_postings(profiles: DataFrame, heavy_token: int, similarity: Similarit
     same_token = Window.partitionBy("token")
     light = postings.where(F.col("token") < heavy_token)
     light = light.withColumn("shared", F.min("key").over(same_token) != F.max("key").over(same_token))
+    light = light.where("shared").distinct().withColumn("shared", _fits_one_before(F.asc) | _fits_one_before(F.desc))
     heavy = postings.where(F.col("token") >= heavy_token)
-    return materialize(light.where("shared").drop("shared").distinct().unionByName(heavy.distinct()), "postings")
+    return materialize(light.where("shared").drop("shared").unionByName(heavy.distinct()), "postings")
 
 
 def followers(postings: DataFrame, similarity: Similarity) -> DataFrame:
@@ -84,3 +87,10 @@ def open_slots(postings: DataFrame, cells: DataFrame) -> DataFrame:
     )
     sides = pairs.select("*", F.posexplode(F.array("left", "right")).alias("side", "cell"))
     return sides.join(cells, "cell", "left").select("left", "right", "side", F.coalesce("key", "cell").alias("key"))
+
+
+def _fits_one_before(direction: Callable[[str], Column]) -> Column:
+    """False only if no posting of the same token, before this one in order of size, is within mutual reach."""
+    ordered = Window.partitionBy("token").orderBy(direction("size"), direction("key"))
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    return (F.max("reach").over(before) >= F.col("size")) & (F.min("size").over(before) <= F.col("reach"))

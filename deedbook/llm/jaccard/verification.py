@@ -63,9 +63,10 @@ def _gathered(slots: DataFrame, rows: DataFrame) -> DataFrame:
     """Per comparison, the ``rows`` of its two sides as ``lefts`` and ``rights``, each distinct text once."""
     slots = materialize(slots, "slots")
     wanted = as_lookup(slots.select("key").distinct(), "wanted")
-    rows = rows.withColumn("key", key_of()).join(wanted, "key", "left_semi").distinct()
-    member = F.struct(*rows.columns)
-    sides = [F.collect_list(F.when(F.col("side") == side, member)) for side in (0, 1)]
+    rows = rows.withColumn("key", key_of()).join(wanted, "key", "left_semi")
+    # Merging copies by key leaves the texts where the join needs them.
+    rows = rows.groupBy("key").agg(F.collect_set(F.struct(*rows.columns)).alias("members"))
+    sides = [F.flatten(F.collect_list(F.when(F.col("side") == side, F.col("members")))) for side in (0, 1)]
     return slots.join(rows, "key").groupBy("left", "right").agg(*sides).toDF("left", "right", "lefts", "rights")
 
 
