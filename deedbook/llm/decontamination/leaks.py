@@ -92,7 +92,7 @@ def _leaks_of_block(corpus: DataFrame, counts: np.ndarray, items: list[Item], se
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[list[Item]]:
-    """The distinct items that have words, a block at a time."""
+    """The parts of the distinct items that have words, a block at a time."""
     text = whole_text()
     if "answer" in benchmark.columns:
         question, answer = text, whole_text("answer")
@@ -108,7 +108,7 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[Item]]:
         if block and words + len(item) > BLOCK_WORDS:
             yield block
             block, words = [], 0
-        block.append(item)
+        block += item.parts()
         words += len(item)
     if block:
         yield block

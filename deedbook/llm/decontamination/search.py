@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -11,6 +11,9 @@ import numpy as np
 from deedbook.llm.decontamination.latent_space import TermMatrix
 from deedbook.llm.decontamination.passages import PASSAGE_WORDS, Passages, cut_passages
 
+# A longer item is searched for in overlapping parts of this many words, since a text may quote only one of them.
+PART_WORDS = 96
+
 _SCORES_AT_ONCE = 1 << 20
 
 
@@ -21,7 +24,7 @@ class Search:
     A passage is a candidate if its cosine with a passage of an item reaches ``min_cosine``. It is a leak if a
     stretch of the text, half as long again as the item, has ``min_share`` of the item's words in their order,
     or ``min_share_with_answer`` of them and the item's answer nearby. Fewer than ``min_words`` words in order
-    cannot be told from chance, so shorter items are never found.
+    cannot be told from chance, so shorter items are never found. Each part of a long item counts as an item.
     """
 
     min_cosine: float = 0.3
@@ -53,6 +56,12 @@ class Item:
     def __len__(self) -> int:
         return len(self.codes) // 4
 
+    def parts(self) -> list["Item"]:
+        """Parts of at most ``PART_WORDS`` that overlap by half; the answer goes with the last."""
+        last = max(len(self) - PART_WORDS, 0)
+        earlier = (self.codes[4 * start : 4 * (start + PART_WORDS)] for start in range(0, last, PART_WORDS // 2))
+        return [*(Item(self.item_id, codes, b"") for codes in earlier), replace(self, codes=self.codes[4 * last :])]
+
     def common_subsequence(self, words: Sequence[int]) -> int:
         """The length of the longest subsequence shared with ``words``, bit-parallel (Hyyrö, 2004)."""
         everywhere = (1 << len(self)) - 1
@@ -82,10 +91,10 @@ class BenchmarkIndex:
 
     def leaks(self, encoded: list[bytes]) -> list[list[Leak]]:
         """For each text, the best match of every item that it leaks."""
-        best: list[dict[int, Leak]] = [{} for _ in encoded]
+        best: list[dict[int | None, Leak]] = [{} for _ in encoded]
         for text, number, start, cosine in self.candidates(encoded):
             if leak := self._confirmed(encoded[text], self._items[number], start, cosine):
-                best[text][number] = max(leak, best[text].get(number, leak))
+                best[text][leak.item_id] = max(leak, best[text].get(leak.item_id, leak))
         return [list(found.values()) for found in best]
 
     def candidates(self, encoded: list[bytes]) -> Iterator[tuple[int, int, int, float]]:
