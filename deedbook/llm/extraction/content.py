@@ -14,6 +14,8 @@ from deedbook.llm.extraction.pages import Block, Page
 _REGION_SHARE = 0.6
 _PROSE_SHARE = 0.2
 _HEADLINE_BONUS = 3
+# Text in a series of like boxes, such as comments or teasers, counts for less than running text.
+_SERIES_WEIGHT = 0.25
 _MENU_LINK_SHARE = 0.7
 
 
@@ -79,7 +81,7 @@ def _region(page: Page, slots: dict[int, Slot]) -> int:
     """Walk down from the root for as long as one part of the layout holds the bulk of the varying text."""
     nodes = range(len(page.tags))
     varying = [slots[node].varying if node in slots else 0 for node in nodes]
-    mass = page.totals([0 if page.tags[node] == "h1" else varying[node] for node in nodes])
+    mass = page.totals([weight * chars for weight, chars in zip(_text_weights(page), varying)])
     headlines = page.totals([page.tags[node] == "h1" and varying[node] > 0 for node in nodes])
     titled = page.totals([page.tags[node] == "h1" and node in slots for node in nodes])
     articles = page.totals([page.tags[node] in ARTICLE_TAGS and titled[node] > 0 for node in nodes])
@@ -102,3 +104,11 @@ def _region(page: Page, slots: dict[int, Slot]) -> int:
             break
         region = best
     return region
+
+
+def _text_weights(page: Page) -> list[float]:
+    weights = [1.0] * len(page.tags)
+    for node, parent in enumerate(page.parents):
+        is_boxed = page.repeats[parent] > 1 and page.tags[parent] in ("article", "div", "li")
+        weights[node] = _SERIES_WEIGHT if is_boxed else weights[parent]
+    return [0 if tag == "h1" else weight for tag, weight in zip(page.tags, weights)]

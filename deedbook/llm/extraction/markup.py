@@ -45,6 +45,8 @@ _HEADER_NAMES = _words("head header")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED_NAME = re.compile(r"(?<![^\s_-])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*+")
+# Such a class tells what an element has or is about, not what it is.
+_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -57,7 +59,7 @@ def describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading or paragraph is made from its text and says nothing about its role.
     naming = " ".join(values.get(name, "") for name in ("class", "role", *(["id"] if tag in LAYOUT_TAGS else [])))
-    names = {name.lower() for name in _NAME.findall(_GENERATED_NAME.sub("", naming))}
+    names = {name.lower() for name in _NAME.findall(_GENERATED_NAME.sub("", _STATE_CLASS.sub("", naming)))}
     is_furniture = (
         tag in _FURNITURE_TAGS
         or not names.isdisjoint(_FURNITURE_NAMES)

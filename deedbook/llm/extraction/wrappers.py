@@ -88,9 +88,8 @@ def _slot(constant_share: float) -> Column:
     )
     link_share = F.col("link_chars") / chars
     varying = (chars - chars_of(constants)) * (1 - link_share) / F.col("opens")
-    return F.struct(
-        "slot", varying.alias("varying"), link_share.alias("link_share"), F.sort_array(constants.text).alias("constants")
-    )
+    digests = F.sort_array(constants.text).alias("constants")
+    return F.struct("slot", varying.alias("varying"), link_share.alias("link_share"), digests)
 
 
 def _outlines(pages: pa.Array) -> pa.Array:

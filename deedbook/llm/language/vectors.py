@@ -14,6 +14,7 @@ LONGEST_GRAM = 4
 
 _ODD = np.uint32(0x9E3779B1)
 _ROWS_PER_BLOCK = 128
+_CHARACTERS_AT_ONCE = 1 << 16
 
 
 def gram_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -30,7 +31,8 @@ def gram_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
             letters[row] = np.count_nonzero(is_letter)
             is_letter[1:] |= is_letter[:-1].copy()
             is_letter[0] = True
-            counts[row] = np.bincount(_features(own[is_letter]), minlength=FEATURES)
+            for features in _features(own[is_letter]):
+                counts[row] += np.bincount(features, minlength=FEATURES)
         # The gap on its own hashes to 0 and says nothing about a language.
         counts[:, 0] = 0
         yield first, counts, letters
@@ -45,9 +47,11 @@ def normalised(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
 
 
-def _features(units: np.ndarray) -> np.ndarray:
-    grams = [units * _ODD]
-    for more in range(1, LONGEST_GRAM):
-        shorter = grams[-1][:-1]
-        grams.append(((shorter ^ (shorter >> 15)) + units[more:] + more) * _ODD)
-    return np.concatenate(grams) >> 32 - _FEATURE_BITS
+def _features(units: np.ndarray) -> Iterator[np.ndarray]:
+    for start in range(0, len(units), _CHARACTERS_AT_ONCE):
+        part = units[start : start + _CHARACTERS_AT_ONCE + LONGEST_GRAM]
+        grams = [part * _ODD]
+        for more in range(1, LONGEST_GRAM):
+            shorter = grams[-1][:-1]
+            grams.append(((shorter ^ (shorter >> 15)) + part[more:] + more) * _ODD)
+        yield np.concatenate([own[:_CHARACTERS_AT_ONCE] for own in grams]) >> 32 - _FEATURE_BITS

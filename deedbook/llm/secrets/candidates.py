@@ -70,5 +70,6 @@ def candidates(texts: pa.Array) -> Iterator[Candidate]:
             for match in pattern.finditer(text):
                 if generator.accepts(match[1]):
                     start, end = match.span(1)
-                    finding = Finding(text[max(start - BEFORE_CHARS, 0) : start], match[1], text[end : end + AFTER_CHARS])
+                    before, after = text[max(start - BEFORE_CHARS, 0) : start], text[end : end + AFTER_CHARS]
+                    finding = Finding(before, match[1], after)
                     yield Candidate(row, generator.kind, match.start() if base else start, end, base, finding)

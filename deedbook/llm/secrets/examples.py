@@ -13,15 +13,20 @@ _SYLLABLES = "the and in er on an re ou es st en que la de ich ung tion keit ber
 _TOKEN_PREFIXES = ("ghp_", "gho_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "npm_", "hf_", "SG.")
 
 _SECRET_NAMES = (
-    "password passwd pwd db_pass passphrase secret client_secret secret_key token auth_token access_token api_key apikey"
-    " access_key private_key credentials"
+    "password passwd pwd db_pass passphrase secret client_secret secret_key token auth_token access_token api_key"
+    " apikey access_key private_key credentials"
 ).split()
 _OTHER_NAMES = (
     "id request_id uuid commit sha256 md5 checksum etag digest revision trace version path image integrity filename"
     " cache_key sort_key author"
 ).split()
 _ASSIGNMENTS = ('{} = "|"', "{}=|\n", "{}: |\n", '"{}": "|",', "{} => '|',", "export {}='|'", "?{}=| ", "the {} is | ")
-_SECRET_PLACES = ("Authorization: Bearer |\n", "Authorization: Basic |\n", "X-Api-Key: |\n", "PRIVATE KEY-----\n|\n-----")
+_SECRET_PLACES = (
+    "Authorization: Bearer |\n",
+    "Authorization: Basic |\n",
+    "X-Api-Key: |\n",
+    "PRIVATE KEY-----\n|\n-----",
+)
 _OTHER_PLACES = ("commit |\n", "sha256:| ", "https://example.org/|/", "data:image/png;base64,|\"", "order | ", "(|)")
 _BARE_PLACES = (" | ", "\n|\n", ' "|" ', " |. ")
 _SCHEMES = ("postgres", "mysql", "mongodb", "redis", "amqp", "ftp", "https")

@@ -24,6 +24,7 @@ _EMBEDDING, _KERNEL, _FILTERS, _HIDDEN = 12, 5, 48, 32
 _PLACES = FRAME_CHARS - _KERNEL + 1
 _VALUE = slice(BEFORE_CHARS - _KERNEL // 2, BEFORE_CHARS + VALUE_CHARS - _KERNEL // 2)
 _ZONES = (slice(0, _VALUE.start // 2), slice(_VALUE.start // 2, _VALUE.start), _VALUE, slice(_VALUE.stop, _PLACES))
+_POOLED = (len(_ZONES) + 1) * _FILTERS
 _FRAMES_AT_ONCE = 256
 
 
@@ -52,7 +53,7 @@ class Network(NamedTuple):
     @classmethod
     def untrained(cls, random: np.random.Generator) -> Network:
         weights = [random.standard_normal((_SYMBOLS, _EMBEDDING)) / 2]
-        for inputs, outputs in ((_KERNEL * _EMBEDDING, _FILTERS), ((len(_ZONES) + 1) * _FILTERS, _HIDDEN), (_HIDDEN, 1)):
+        for inputs, outputs in ((_KERNEL * _EMBEDDING, _FILTERS), (_POOLED, _HIDDEN), (_HIDDEN, 1)):
             weights += [random.standard_normal((inputs, outputs)) / np.sqrt(inputs), np.zeros(outputs)]
         return cls(*(array.astype(np.float32) for array in weights))
 

@@ -36,7 +36,7 @@ class SecretModel(NamedTuple):
 def fit_secret_model(labelled: DataFrame, recall: float = 0.99, sample_size: int = 50_000) -> SecretModel:
     """Learn from at most ``sample_size`` distinct rows of ``before``, ``value``, ``after`` and ``is_secret``.
 
-    Their hashes choose them; rows without a label are left out. A fifth of the values is kept from the network.
+    Their hashes choose them; rows without a label are left out. A fifth of them is kept from the network.
     It calibrates the probabilities and lowers the threshold from even odds until ``recall`` of its secrets pass.
     """
     rows = labelled.where("is_secret IS NOT NULL")
@@ -53,8 +53,10 @@ def default_model(recall: float = 0.99) -> SecretModel:
 
 def _fitted(examples: list[tuple[Finding, bool]], recall: float) -> SecretModel:
     training, held_out = [], []
-    for example in examples:
-        (training if crc32(example[0].value.encode()) % _FOLDS else held_out).append(example)
+    for finding, is_secret in examples:
+        # All occurrences of a secret stay together, or the held-out recall would be too high.
+        lot = crc32((finding.value if is_secret else "".join(finding)).encode())
+        (training if lot % _FOLDS else held_out).append((finding, is_secret))
     if any(len({label for _, label in part}) < 2 for part in (training, held_out)):
         raise ValueError("There are too few labelled findings: both training and calibration need both labels")
 
@@ -62,8 +64,7 @@ def _fitted(examples: list[tuple[Finding, bool]], recall: float) -> SecretModel:
     frames, owners = framed(findings)
     network = _trained(frames, np.array(labels, np.float32)[owners])
 
-    # A value that is found very often says no more about unseen values than one that is found once.
-    findings, labels = zip(*{(finding.value, label): (finding, label) for finding, label in held_out}.values())
+    findings, labels = zip(*held_out)
     margins, labels = network.margins(findings), np.array(labels)
     calibration = Calibration.fit(margins, labels)
     return SecretModel(network, calibration, recall_threshold(calibration.probabilities(margins[labels]), recall))
