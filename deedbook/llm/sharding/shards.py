@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.llm.sharding.curve import hilbert_index
-from deedbook.llm.sharding.ranking import with_running_totals
 from deedbook.llm.support.tasks import in_tasks
 from deedbook.operators.concurrency import side_by_side
+from deedbook.operators.running import running_totals
 from deedbook.operators.sizing import as_lookup
 from deedbook.sources.scratch import materialize
 
@@ -45,9 +45,10 @@ def assign_shards(
         in_tasks(spark, index, pa.int64())(*levels).alias("curve_index"),
         "doc_id",
         F.spark_partition_id().alias("origin"),
+        F.lit(1).alias("rows"),
         (F.greatest(F.col(weight).cast("long"), F.lit(0)) if weight else F.lit(1)).alias("weight"),
     )
-    ranked = with_running_totals(keyed, ["curve_index", "doc_id", "origin"])
+    ranked = running_totals(keyed, [], ["curve_index", "doc_id", "origin"], ["rows", "weight"])
     run = F.expr(f"cast(weight_before AS decimal(28, 0)) * {shards} DIV greatest(all_weight, weight_before + 1)")
     cut = materialize(ranked.select("row", "curve_index", run.cast("int").alias("shard"), "rows_before"), "runs")
 
@@ -65,7 +66,7 @@ def _quantised(rows: DataFrame, name: str, bits: int) -> Column:
     """
     counts = rows.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("weight"))
     level = F.expr(f"(2 * weight_before + weight) * {1 << bits} DIV (2 * all_weight)").alias("level")
-    steps = with_running_totals(counts, ["value"]).where("value IS NOT NULL").groupBy(level).agg(F.min("value"))
+    steps = running_totals(counts, [], ["value"], ["weight"]).dropna(subset="value").groupBy(level).agg(F.min("value"))
     value, kind = F.col(name), counts.schema["value"].dataType
 
     def bisected(choices: list) -> Column:
