@@ -21,9 +21,9 @@ _CSV = {
 
 
 def write_backup(sales: DataFrame, folder: str) -> None:
-    """Make ``sales`` the backup in ``folder``; the earlier backup stays in force until this one is whole."""
+    """Make ``sales`` the files in ``<folder>/cleaned_sales``; the earlier backup stays until this one is whole."""
     with Store(sales.sparkSession, folder).commit() as commit:
-        commit.replace(TABLE, sales.withColumn("purchase_quarter", F.col("purchase_quarter").cast("string")), _CSV)
+        commit.publish(TABLE, sales.withColumn("purchase_quarter", F.col("purchase_quarter").cast("string")), _CSV)
 
 
 def read_backup(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,22 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path))
 
+    def empty_files(self) -> Iterator[tuple[str, int]]:
+        """The qualified path and the time of writing, in milliseconds, of each file of zero bytes at or under here."""
+        files = self._system.listFiles(self._hadoop_path, True)
+        while files.hasNext():
+            if not (file := files.next()).getLen():
+                yield file.getPath().toString(), file.getModificationTime()
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder; nothing may be at ``target`` yet."""
+        if target.exists() or not self._system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(target.path)
+
     def read_text(self) -> str:
         with closing(self._system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -46,8 +62,7 @@ class Location:
     def create_text(self, text: str, draft: Location) -> None:
         """Create this file whole or not at all, by writing ``draft`` and renaming it."""
         draft.create_bytes(text.encode())
-        if self.exists() or not self._system.rename(draft._hadoop_path, self._hadoop_path):
-            raise FileExistsError(self.path)
+        draft.move_to(self)
 
     @contextmanager
     def temporary_folder(self) -> Iterator[Location]:

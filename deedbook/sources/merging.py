@@ -6,7 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.sources.store import Commit, Store
+from deedbook.operators.membership import possibly_among
+from deedbook.sources.filesystem import Location
+from deedbook.sources.store import UNPARTITIONED, Commit, Store, partitioned
+
+MOST_FOLDERS = 32
 
 
 def accumulate(commit: Commit, table: str, changes: DataFrame, keys: Sequence[str], keep: str = "true") -> None:
@@ -17,18 +21,47 @@ def accumulate(commit: Commit, table: str, changes: DataFrame, keys: Sequence[st
     commit.replace(table, changes.groupBy(*keys).agg(*sums).where(keep))
 
 
+def take_out_files(commit: Commit, table: str, key: str, keys: DataFrame) -> DataFrame:
+    """Take the files that hold any of ``keys`` out of ``table``, and return all their rows to be written anew."""
+    if not commit.folders(table):
+        return commit.read(table)
+    depth = 3 if UNPARTITIONED in commit.store.partitions(table) else 4
+    placed = commit.read(table).select(key, F.substring_index("_metadata.file_path", "/", -depth).alias("file"))
+    files = possibly_among(placed, keys, key).distinct().join(keys, key, "left_semi").select("file").distinct()
+    return commit.take_out(table, [f"{commit.store.root.path}/{row.file}" for row in files.collect()])
+
+
+def compact(
+    commit: Commit,
+    table: str,
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    most_folders: int = MOST_FOLDERS,
+) -> None:
+    """In each partition that has reached ``most_folders``, write the latest folders as one.
+
+    An older folder joins them only once they outweigh it, so a row is rewritten a logarithmic number of times.
+    """
+    for partition in commit.store.partitions(table) if table in commit.store else ():
+        folders = commit.folders(table, [partition])
+        if len(folders) >= most_folders:
+            sizes = [Location(commit.store.spark, folder).size() for folder in folders]
+            first = next((at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+            rows = combine(commit.take_out(table, folders[first:]))
+            commit.append(table, rows if partition == UNPARTITIONED else partitioned(rows, F.lit(partition)))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A large table with one row per ``key``, where ``combine`` reduces several rows of a key to one.
 
-    An upsert writes only its own batch, and reading combines the batches. After ``most_batches`` they
-    are combined for good. A batch so costs its own size, not that of the table.
+    An upsert writes only its own batch, and reading combines the batches. At ``most_batches`` the latest
+    are combined for good. A batch so shuffles and writes its own size, not that of the table.
     """
 
     name: str
     key: str
     combine: Callable[[DataFrame], DataFrame]
-    most_batches: int = 32
+    most_batches: int = MOST_FOLDERS
 
     def read(self, store: Store) -> DataFrame:
         """The whole table, one row per key."""
@@ -37,10 +70,9 @@ class KeyedTable:
 
     def look_up(self, store: Store, keys: DataFrame) -> DataFrame:
         """The rows whose key occurs in ``keys``."""
-        return self.combine(store.read(self.name).join(keys, self.key, "left_semi"))
+        return self.combine(possibly_among(store.read(self.name), keys, self.key)).join(keys, self.key, "left_semi")
 
     def upsert(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """Take in ``rows``, which have one row per key, and return them as written."""
-        if self.name in commit.store and len(commit.store.folders(self.name)) >= self.most_batches:
-            commit.replace(self.name, self.read(commit.store))
+        compact(commit, self.name, self.combine, self.most_batches)
         return commit.append(self.name, rows)

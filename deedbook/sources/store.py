@@ -4,6 +4,9 @@ Every write is an ordinary Spark write into a new folder. When all writes of a j
 small JSON manifest is added that says which folders now make up each table. A job that stops earlier
 has changed nothing that a reader can see, so it can simply be run again, and no existing file is ever
 overwritten or removed.
+
+Tables for other tools, which know nothing of manifests, are *published*: after the commit their new folder
+is moved to the fixed path ``<store>/<table>``, and the earlier one out of sight under ``_generations``.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ PARQUET = {"format": "parquet"}
 JSON_LINES = {"format": "json", "ignoreNullFields": "false"}
 
 PARTITION = "part"
-_UNPARTITIONED = ""
+UNPARTITIONED = ""
+_GENERATIONS = "_generations"
 
 
 class Store:
@@ -50,6 +54,13 @@ class Store:
         """Whether a commit has recorded this batch of ``source``, or a later one."""
         return self._manifest["applied"].get(source, -1) >= batch
 
+    def applied_sources(self, prefix: str) -> list[str]:
+        """The recorded sources whose names start with ``prefix``, without it."""
+        return [name.removeprefix(prefix) for name in self._manifest["applied"] if name.startswith(prefix)]
+
+    def file_format(self, table: str) -> dict[str, str]:
+        return self._entry(table)["file_format"]
+
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self._entry(table)["schema"])
 
@@ -58,37 +69,60 @@ class Store:
         return set(self._entry(table)["folders"])
 
     def folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders whose files are the table, or the given partitions of it."""
-        return [
-            f"{self.root.path}/{folder}"
-            for partition, folders in self._entry(table)["folders"].items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
+        """The folders, and single files, that are the table or the given partitions of it."""
+        entry = self._entry(table)
+        if self._awaits_move(entry):
+            return [(self.root / entry["generation"]).path]
+        return _paths(self.root, entry, partitions)
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of ``table``, or of the given partitions; later commits do not change them."""
+        """The rows of ``table``, or of the given partitions; unless it is published, commits leave them be."""
         folders = self.folders(table, partitions)
-        return _read(self.spark, folders, self.schema(table), self._entry(table)["file_format"])
+        return _read(self.spark, folders, self.schema(table), self.file_format(table))
+
+    def read_with_partition(self, table: str, partitions: Collection[str]) -> DataFrame:
+        """The same, with the name of each row's ``PARTITION``; a filter on it skips whole folders."""
+        layout = {"basePath": (self.root / table).path, "ignoreInvalidPartitionPaths": "true"}
+        schema = self.schema(table).add(PARTITION, "string")
+        return _read(self.spark, self.folders(table, partitions), schema, self.file_format(table) | layout)
 
     def superseded(self) -> list[str]:
         """The folders that no table uses any more; a retention job may remove them while no job writes."""
         unused = []
         for table, entry in self._manifest["tables"].items():
-            used = {folder.split("/")[1] for folders in entry["folders"].values() for folder in folders}
-            home = self.root / table
+            if "generation" in entry:
+                home, used = self.root / _GENERATIONS / table, {entry["generation"].rpartition("/")[2]}
+            else:
+                home = self.root / table
+                used = {path.split("/")[1] for own in entry["folders"].values() for path in own}
             unused += [f"{home.path}/{name}" for name in home.children() if name not in used]
         return unused
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
-        """Publish all writes of the block at its end, or none of them if it raises."""
+        """Put all writes of the block in force at its end, or none of them if it raises."""
+        self._move_published_tables()
         manifest = copy.deepcopy(self._manifest)
         manifest["version"] += 1
         yield Commit(self, manifest)
         target = self._manifests / f"{manifest['version']:012}.json"
         target.create_text(json.dumps(manifest), draft=self._manifests / f"{uuid.uuid4().hex}.draft")
         self._manifest = manifest
+        self._move_published_tables()
+
+    def _move_published_tables(self) -> None:
+        """Also finishes what a stopped commit left undone. Files of others keep their place at the fixed path."""
+        for table, entry in self._manifest["tables"].items():
+            if self._awaits_move(entry):
+                fixed, new = self.root / table, self.root / entry["generation"]
+                for name in set(fixed.children()) - set(entry["earlier_files"]):
+                    (fixed / name).move_to(new / name)
+                if fixed.exists():
+                    fixed.move_to(self.root / f"{entry['generation']}-predecessor")
+                new.move_to(fixed)
+
+    def _awaits_move(self, entry: dict) -> bool:
+        return "generation" in entry and (self.root / entry["generation"]).exists()
 
     def _entry(self, table: str) -> dict:
         if table not in self:
@@ -97,7 +131,7 @@ class Store:
 
 
 class Commit:
-    """The writes of one job step. Each returns the rows it wrote, read back from their files.
+    """The writes of one job step. ``replace`` and ``append`` return their rows, read back from the files.
 
     Rows that went through ``partitioned`` get one folder per partition.
     """
@@ -130,12 +164,48 @@ class Commit:
             written = {name.removeprefix(f"{PARTITION}="): f"{folder}/{name}" for name in names}
         else:
             rows.write.save(target.path, **entry["file_format"])
-            written = {_UNPARTITIONED: folder}
+            written = {UNPARTITIONED: folder}
         for partition, path in written.items():
             entry["folders"].setdefault(partition, []).append(path)
         paths = [f"{self.store.root.path}/{path}" for path in written.values()]
         return _read(self.store.spark, paths, schema, entry["file_format"])
 
+    def publish(self, table: str, rows: DataFrame, file_format: Mapping[str, str] = PARQUET) -> None:
+        """Make ``rows`` all that ``table`` holds, as plain files at its fixed path once the commit is through."""
+        earlier_files = self._manifest["tables"].get(table, {}).get("files", [])
+        generation = f"{_GENERATIONS}/{table}/{self._manifest['version']:012}-{uuid.uuid4().hex}"
+        target = self.store.root / generation
+        rows.write.save(target.path, **file_format)
+        foreign = set((self.store.root / table).children()) - set(earlier_files)
+        if not foreign.isdisjoint(target.children()):
+            raise FileExistsError(f"{self.store.root.path}/{table} holds the output of another job")
+        self.create(table, rows.schema, {**file_format, "pathGlobFilter": "part-*"})
+        self._manifest["tables"][table].update(
+            folders={UNPARTITIONED: [table]},
+            generation=generation,
+            files=target.children(),
+            earlier_files=earlier_files,
+        )
+
+    def folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
+        """What ``Store.folders`` will give after the changes so far."""
+        return _paths(self.store.root, self._manifest["tables"][table], partitions)
+
+    def read(self, table: str) -> DataFrame:
+        """The rows of ``table`` after the changes so far."""
+        return self._read(table, self.folders(table))
+
+    def take_out(self, table: str, paths: Collection[str]) -> DataFrame:
+        """Take some of the table's ``folders``, or single files in them, out of it; returns their rows."""
+        root = self.store.root
+        leaving = {path.removeprefix(f"{root.path}/") for path in paths}
+        opened = {path.rpartition("/")[0] for path in leaving}
+        gone = leaving | opened
+        for own in self._manifest["tables"][table]["folders"].values():
+            files = [f"{folder}/{name}" for folder in own if folder in opened for name in (root / folder).children()]
+            own[:] = [path for path in files + own if path not in gone and not path.endswith("_SUCCESS")]
+        return self._read(table, sorted(paths))
+
     def clear(self, table: str, partitions: Collection[str]) -> None:
         """Take the given partitions out of ``table``."""
         for partition in partitions:
@@ -150,12 +220,21 @@ class Commit:
         applied = self._manifest["applied"]
         self._manifest["applied"] = {name: batch for name, batch in applied.items() if not name.startswith(prefix)}
 
+    def _read(self, table: str, paths: list[str]) -> DataFrame:
+        entry = self._manifest["tables"][table]
+        return _read(self.store.spark, paths, StructType.fromJson(entry["schema"]), entry["file_format"])
+
 
 def partitioned(rows: DataFrame, key: Column) -> DataFrame:
     """Assign each row to the partition ``key``, which must be fit for a folder name and never null."""
     return rows.withColumn(PARTITION, key.cast("string"))
 
 
+def _paths(root: Location, entry: dict, partitions: Collection[str] | None) -> list[str]:
+    chosen = (own for partition, own in entry["folders"].items() if partitions is None or partition in partitions)
+    return [f"{root.path}/{path}" for own in chosen for path in own]
+
+
 def _read(
     spark: SparkSession, folders: list[str], schema: StructType, file_format: Mapping[str, str]
 ) -> DataFrame:
