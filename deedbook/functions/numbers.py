@@ -59,32 +59,33 @@ def round_half_even(number: Column, digits: int) -> Column:
 
 
 def ten_thousandths(amount: str) -> str:
-    """SQL for a stored amount, decimal or double, as the whole number of ten-thousandths it stands for.
-
-    A value near 10^15 or beyond is no amount but a slip of the keyboard, and counts as missing.
-    """
+    """SQL for a stored amount below 9e14, decimal or double, as the whole number of ten-thousandths it stands for."""
     return f"try_cast(rint(double({amount}) * 1e4) AS BIGINT)"
 
 
 def rounded(amount: Column | str, digits: int) -> Column:
-    """Round an exact amount for a report, half away from zero, and show it as a double."""
-    return F.round(amount, digits).cast("double")
+    """Round a four-decimal amount for a report, half away from zero, and show it as a double.
+
+    It is first taken back to its four decimals, in case it has been added up as a double.
+    """
+    return F.round(F.round(amount, 4), digits).cast("double")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient of two counts or four-decimal amounts as a double; null if ``denominator`` is 0.
 
-    Both sides become whole numbers before they become doubles, so equal fractions compare equal.
+    Both sides become whole numbers first, so equal fractions compare equal.
     """
-    return F.try_divide((numerator * 10_000).cast("double"), (denominator * 10_000).cast("double"))
+    return F.try_divide(F.rint(numerator * 1e4), F.rint(denominator * 1e4))
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
-    """The exact quotient rounded half away from zero; null if ``denominator`` is 0.
+    """A count or four-decimal amount over a count, rounded half away from zero; null if ``denominator`` is 0.
 
     Integer division keeps one digit more than is shown. That digit alone decides the rounding, whereas
-    a quotient that was already rounded once can land on a tie it does not belong on.
+    a quotient that was already rounded once can land on a tie it does not belong on. An amount too large
+    for that has no fourth decimal as a double, and is divided as one.
     """
     scale = 10 ** (digits + 1)
-    truncated = F.call_function("div", numerator * scale, F.nullifzero(denominator))
-    return F.round(truncated, -1) / scale
+    truncated = F.call_function("div", numerator.try_cast("decimal(17,4)") * scale, F.nullifzero(denominator))
+    return F.coalesce(F.round(truncated, -1) / scale, F.round(F.try_divide(numerator * 1.0, denominator), digits))

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.cleaning.steps import as_stated
+from deedbook.operators.membership import possibly_among
 from deedbook.operators.months import split_by_month
 from deedbook.operators.sizing import as_lookup
 from deedbook.operators.versions import latest_versions, version
-from deedbook.reports.totals import totals
 from deedbook.sources.merging import KeyedTable, accumulate
 from deedbook.sources.scratch import materialize
 from deedbook.sources.store import Commit, Store
@@ -24,10 +24,12 @@ KEY = "project_id"
 SUMMARY = "summary"
 VERSIONS = KeyedTable("current_versions", KEY, partial(latest_versions, key=KEY))
 
-# Prices are summed as decimals, so that taking one back leaves no trace. The odd price from this size up
-# would overflow them, and is summed apart as a double.
-_OUTSIZED_PRICE = 1e7
+# Prices are summed as decimals, so that taking one back leaves no trace. No decimal spans all doubles, so the
+# summary has a row per magnitude, and a price is divided by this power of two once for each step of its own.
+_MAGNITUDE = 2**20
+_LARGEST_MAGNITUDE = 51
 _AMOUNT = "DECIMAL(38, 16)"
+_FIGURES = ("units", "bookings", "priced_units", "revenue")
 
 
 def versions_of(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,15 +48,14 @@ def apply_versions(commit: Commit, events: DataFrame, keys: Sequence[str], rever
     changes = _event_figures(newer, keys)
     if reversals is not None:
         changes = changes.unionByName(reversals.join(newer.where("replaced IS NULL"), KEY, "left_semi").drop(KEY))
-    accumulate(commit, SUMMARY, changes, keys, keep="units != 0")
+    accumulate(commit, SUMMARY, changes, [*keys, "magnitude"], keep="units != 0")
 
 
 def read_summary(store: Store, keys: Sequence[str]) -> DataFrame:
     """``units``, ``bookings`` and ``revenue_cr`` per ``keys``; revenue is null without any price."""
-    revenue = "double(revenue) + IF(outsized_units = 0, 0, outsized_revenue)"
-    return store.read(SUMMARY).selectExpr(
-        *keys, "units", "bookings", f"IF(priced_units = 0, NULL, {revenue}) AS revenue_cr"
-    )
+    revenue = f"sum(double(revenue) * pow({_MAGNITUDE}, magnitude)) FILTER (WHERE priced_units > 0) AS revenue_cr"
+    counts = (F.sum(name).alias(name) for name in ("units", "bookings"))
+    return store.read(SUMMARY).groupBy(*keys).agg(*counts, F.expr(revenue))
 
 
 def catch_up(sales: DataFrame, feed: DataFrame, store: Store, keys: Sequence[str]) -> DataFrame:
@@ -64,11 +65,11 @@ def catch_up(sales: DataFrame, feed: DataFrame, store: Store, keys: Sequence[str
     """
     if SUMMARY not in store:
         with store.commit() as commit:
-            accumulate(commit, SUMMARY, _stored_figures(sales, keys, sign=1), keys)
+            accumulate(commit, SUMMARY, _stored_figures(sales, keys, sign=1), [*keys, "magnitude"])
     versions = versions_of(feed, keys)
     corrected_ids = as_lookup(versions.select(KEY).distinct(), "corrected-ids")
     # Totalled before the join, so that an id with very many rows reaches it as a few.
-    per_id = _stored_figures(sales, [KEY, *keys], sign=-1)
+    per_id = _stored_figures(possibly_among(sales, corrected_ids, KEY), [KEY, *keys], sign=-1)
     reversals = materialize(per_id.join(corrected_ids, KEY, "left_semi"), "reversals")
     for month in split_by_month(versions, "received_at"):
         with store.commit() as commit:
@@ -87,24 +88,22 @@ def _newer_than_held(latest: DataFrame, store: Store) -> DataFrame:
 def _event_figures(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What each version's ``sale`` adds to the summary, and what the one it has ``replaced`` takes out."""
     signed = versions.selectExpr("stack(2, sale, 1L, replaced, -1L) AS (sale, sign)").dropna(subset="sale")
-    outsized = f"abs(sale.price) >= {_OUTSIZED_PRICE}"
-    return signed.selectExpr(
-        *(f"sale.{key}" for key in keys),
-        "sign AS units",
-        "sign * sale.booking_flag AS bookings",
-        "IF(sale.price IS NULL, 0, sign) AS priced_units",
-        f"CAST(IF(NOT {outsized}, sign * sale.price, 0) AS {_AMOUNT}) AS revenue",
-        f"IF({outsized}, sign, 0) AS outsized_units",
-        f"IF({outsized}, sign * sale.price, 0) AS outsized_revenue",
-    )
+    return _figures(signed.select("sale.*", "sign"), keys)
 
 
 def _stored_figures(sales: DataFrame, keys: Sequence[str], sign: int) -> DataFrame:
     """What warehouse rows add to the summary per ``keys``, or take out of it if ``sign`` is -1."""
-    return totals(sales, *keys).selectExpr(
+    signed = sales.selectExpr(*keys, "booking_flag", "double(ticket_price_cr) AS price", f"{sign}L AS sign")
+    return _figures(signed, keys).groupBy(*keys, "magnitude").agg(*(F.sum(name).alias(name) for name in _FIGURES))
+
+
+def _figures(signed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    magnitude = F.expr(f"int(least(zeroifnull(log({_MAGNITUDE}, abs(price))), {_LARGEST_MAGNITUDE}))")
+    return signed.withColumn("magnitude", magnitude).selectExpr(
         *keys,
-        *(f"{sign} * {name} AS {name}" for name in ("units", "bookings", "priced_units")),
-        f"CAST({sign} * zeroifnull(revenue) AS {_AMOUNT}) AS revenue",
-        "0L AS outsized_units",
-        "0D AS outsized_revenue",
+        "magnitude",
+        "sign AS units",
+        "IF(booking_flag = 1, sign, 0) AS bookings",
+        "IF(price IS NULL, 0, sign) AS priced_units",
+        f"try_cast(sign * price / pow({_MAGNITUDE}, magnitude) AS {_AMOUNT}) AS revenue",
     )

@@ -30,6 +30,13 @@ DATASETS = {
     "possession": ("possession_status", "buyer_type"),
     "buyers": ("buyer_type",),
 }
+# The further datasets behind the matrices and stacked charts of its pages.
+DETAIL_DATASETS = {
+    "market_quarters": ("micro_market", "quarter_label"),
+    "builder_quarters": ("builder", "quarter_label"),
+    "channel_nri": ("sales_channel", "nri_buyer_flag"),
+    "possession_booking": ("possession_status", "booking_status"),
+}
 
 # The quarters that the revenue matrix shows unless it is given others.
 MATRIX_QUARTERS = (*(f"Q{number}-{year}" for year in (2023, 2024) for number in (1, 2, 3, 4)), "Q1-2025")
@@ -39,9 +46,14 @@ _STATUS_COLUMNS = {"primary_units": "Primary", "secondary_units": "Secondary"}
 
 def datasets(sales: DataFrame) -> DataFrame:
     """All of the dashboard's datasets in one long table, from a single pass over the sales."""
+    return breakdowns(sales, DATASETS).select(*dataset_figures())
+
+
+def dataset_figures() -> list[Column]:
+    """What a dataset shows of each row of its ``breakdowns``."""
     # Amenity tiers convert almost alike, so their chart needs a second decimal.
     conversion = F.when(F.col("breakdown") == "amenity", conversion_pct(2)).otherwise(conversion_pct(1))
-    return breakdowns(sales, DATASETS).select(
+    return [
         F.col("breakdown").alias("dataset"),
         "key1",
         "key2",
@@ -51,7 +63,7 @@ def datasets(sales: DataFrame) -> DataFrame:
         F.col("bookings").alias("primary_count"),
         conversion.alias("conversion_pct"),
         mean_amenity(2).alias("avg_amenity"),
-    )
+    ]
 
 
 def kpi_cards(sales: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.dates import QUARTERS_PER_YEAR, quarter_index
 from deedbook.operators.shaping import join_null_safe
-from deedbook.reports.growth import dated, yoy_growth
+from deedbook.reports.growth import yoy_growth
 from deedbook.reports.slicers import SLICED_COLUMNS, Slicers
 from deedbook.reports.totals import (
     conversion_rate,
@@ -40,7 +40,8 @@ def evaluate(
 
     Two measures look beyond their group. ``high_amenity_conversion`` sets the amenity tier to the top
     one, also where the group has another. ``yoy_growth`` compares the group's dated sales with the
-    quarters a year before theirs: choices of time move back, and all other choices stay.
+    quarters a year before theirs, or with the day a year before if the groups are single days: choices of
+    time move back, and all other choices stay.
     """
     if unknown := [name for name in measures if name not in MEASURES]:
         raise ValueError(f"Unknown measures {unknown}; choose from {list(MEASURES)}")
@@ -76,14 +77,17 @@ def measure_cube(sales: DataFrame) -> DataFrame:
 
 
 def _totals_with_prior_revenue(sales: DataFrame, by: Sequence[str], slicers: Slicers) -> DataFrame:
-    period = quarter_index(F.col("purchase_quarter")).alias("period")
-    current = totals(slicers.apply(sales), *by, period)
+    day = F.col("purchase_quarter")
+    if "purchase_quarter" in by:
+        period, a_year_before = day, F.add_months(day, -12)
+    else:
+        period, a_year_before = quarter_index(day), quarter_index(day) - QUARTERS_PER_YEAR
+    current = totals(slicers.apply(sales), *by, a_year_before.alias("period"))
 
     lasting = [key for key in by if key not in _CALENDAR_COLUMNS]
-    any_time = dated(replace(slicers, quarters=None).apply(sales))
-    prior = totals(any_time, *lasting, "period").selectExpr(
-        *lasting, f"period + {QUARTERS_PER_YEAR} AS period", "revenue AS prior_revenue"
-    )
+    any_time = replace(slicers, quarters=None).apply(sales).where(day.isNotNull())
+    prior = totals(any_time, *lasting, period.alias("period"))
+    prior = prior.selectExpr(*lasting, "period", "revenue AS prior_revenue")
     compared = join_null_safe(current, prior, [*lasting, "period"], "left")
     dated_revenue = F.expr("sum(revenue) FILTER (WHERE period IS NOT NULL)").alias("dated_revenue")
     return totals(compared, *by, also=[dated_revenue, F.sum("prior_revenue").alias("prior_revenue")])

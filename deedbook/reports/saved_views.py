@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.operators.shaping import top_per_group
+from deedbook.operators.shaping import top_per_group, union_all
+from deedbook.reports.dashboard import DATASETS, DETAIL_DATASETS, dataset_figures
 from deedbook.reports.growth import a_year_earlier, dated, growth_figures
 from deedbook.reports.slicers import SLICED_COLUMNS, for_every_view, match_views, passes
 from deedbook.reports.standard import TOP_BUILDERS, builder_figures, builder_ranking
 from deedbook.reports.totals import (
+    breakdowns,
     conversion_rate,
     mean_price,
     mean_price_per_sqft,
@@ -30,6 +32,14 @@ def sliced_kpis(sales: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
+def sliced_dashboard(sales: DataFrame, views: DataFrame) -> DataFrame:
+    """The datasets of all dashboard pages under each view; one that matches nothing has only its ``kpis``."""
+    cells = breakdowns(sales, DATASETS | DETAIL_DATASETS, within=list(SLICED_COLUMNS.values()))
+    headlines = views.select("view_id", F.lit("kpis").alias("breakdown"))
+    grouped = totals(union_all([match_views(cells, views), headlines]), "view_id", "breakdown", "key1", "key2")
+    return grouped.select("view_id", *dataset_figures())
+
+
 def sliced_top_builders(sales: DataFrame, views: DataFrame, count: int = TOP_BUILDERS) -> DataFrame:
     """The builders with the highest revenue under each view."""
     matched = match_views(totals(sales, *SLICED_COLUMNS.values()), views)

@@ -56,7 +56,7 @@ _STATUS_UNITS = f"""
 _IN_VIEW_AT_ANY_TIME = f"""
     {_passes("builders", "builder")} AND {_passes("markets", "micro_market")}
     AND {_passes("configurations", "configuration")}"""
-_IN_VIEW = f"{_IN_VIEW_AT_ANY_TIME} AND {_passes('quarters', 'quarter_label')}"
+IN_VIEW = f"{_IN_VIEW_AT_ANY_TIME} AND {_passes('quarters', 'quarter_label')}"
 _GROWTH = "(coalesce(revenue_cr, 0) - prior_revenue_cr) / nullif(prior_revenue_cr, 0) AS yoy_growth"
 _DATED = """dated AS (
     SELECT * REPLACE (year(purchase_quarter)::INT AS year, quarter(purchase_quarter)::INT AS quarter_number),
@@ -222,18 +222,18 @@ SELECT view_id, count(project_id) AS units, sum(ticket_price_cr)::DOUBLE AS tota
     avg(ticket_price_cr) AS avg_price_cr, avg(price_per_sqft_l) AS avg_price_per_sqft,
     avg((booking_flag = 1)::INT) AS conversion_rate,
     avg((booking_flag = 1)::INT) FILTER (amenity_tier = 'Premium') AS high_amenity_conversion
-FROM slicer_views LEFT JOIN property_ledger ON {_IN_VIEW} GROUP BY view_id
+FROM slicer_views LEFT JOIN property_ledger ON {IN_VIEW} GROUP BY view_id
 """
 
 SLICED_TOP_BUILDERS = f"""
 SELECT view_id, row_number() OVER (PARTITION BY view_id {_BY_REVENUE})::INT AS position, builder,
     {_BUILDER_FIGURES}
-FROM slicer_views JOIN property_ledger ON {_IN_VIEW} GROUP BY view_id, builder QUALIFY position <= 5
+FROM slicer_views JOIN property_ledger ON {IN_VIEW} GROUP BY view_id, builder QUALIFY position <= 5
 """
 
 SLICED_YOY_GROWTH = f"""
 WITH {_DATED},
-matching AS (SELECT * FROM slicer_views JOIN dated ON {_IN_VIEW}),
+matching AS (SELECT * FROM slicer_views JOIN dated ON {IN_VIEW}),
 earlier AS (
     SELECT * FROM (SELECT * FROM slicer_views JOIN dated ON {_IN_VIEW_AT_ANY_TIME}) AS candidate
     SEMI JOIN matching ON matching.view_id = candidate.view_id
@@ -249,7 +249,7 @@ SELECT *, {_GROWTH} FROM (
 
 EXACT_PROJECTS_PER_VIEW = f"""
 SELECT view_id, count(project_id) AS units, count(DISTINCT project_name) AS projects
-FROM slicer_views LEFT JOIN property_ledger ON {_IN_VIEW} GROUP BY view_id
+FROM slicer_views LEFT JOIN property_ledger ON {IN_VIEW} GROUP BY view_id
 """
 
 YOY_GROWTH_QUARTER = f"""

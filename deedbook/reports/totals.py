@@ -30,37 +30,40 @@ _COUNTS = {
 _SUMS = {"revenue": "ticket_price_cr", "sqft_price_sum": "price_per_sqft_l", "amenity_sum": "amenity_score"}
 # Each extreme price with its aggregate function.
 _EXTREMES = {"lowest_price": "min", "highest_price": "max"}
+# Nine hundred billion smaller amounts still add up within 64 bits.
+_LARGE_AMOUNT = 10_000_000
 
 
 def as_totals(rows: DataFrame) -> DataFrame:
     """Give each sale the columns of a total of one; rows that already are totals stay as they are.
 
     An amount is summed as two whole numbers, its part before the point and its ten-thousandths. That is
-    as exact as a sum of decimals and as safe from overflow, at less than half the cost.
+    as exact as a sum of decimals, at less than half the cost. Amounts that could overflow these, or any
+    decimal, go into a third sum of doubles, so that every amount counts.
     """
     if _COUNTS.keys() <= set(rows.columns):
         return rows
     columns = [f"IF({condition}, 1L, 0L) AS {name}" for name, condition in _COUNTS.items()]
-    columns += [f"{ten_thousandths('ticket_price_cr')} AS {name}_parts" for name in _EXTREMES]
+    columns += [f"double(ticket_price_cr) AS {name}" for name in _EXTREMES]
     for name, amount in _SUMS.items():
+        is_large = f"abs({amount}) >= {_LARGE_AMOUNT}"
+        usual = ten_thousandths(f"IF({is_large}, 0, {amount})")
         columns += [
-            f"{ten_thousandths(amount)} div 10000 AS {name}_whole",
-            f"{ten_thousandths(amount)} % 10000 AS {name}_parts",
+            f"{usual} div 10000 AS {name}_whole",
+            f"{usual} % 10000 AS {name}_parts",
+            f"IF({is_large}, double({amount}), 0) AS {name}_large",
         ]
     return rows.selectExpr("*", *columns)
 
 
 @cache
 def merged_totals() -> tuple[Column, ...]:
-    """The aggregates that combine several totals into one, with sums and extremes as exact decimals."""
+    """The aggregates that combine several totals into one. Each sum becomes a double only once it is complete."""
     aggregates = [f"coalesce(sum({name}), 0L) AS {name}" for name in _COUNTS]
     for name in _SUMS:
-        whole, parts = f"sum({name}_whole)", f"sum({name}_parts)"
-        aggregates += [f"{whole} AS {name}_whole", f"{parts} AS {name}_parts"]
-        aggregates += [f"{whole} + {parts} * 0.0001 AS {name}"]
-    for name, function in _EXTREMES.items():
-        parts = f"{function}({name}_parts)"
-        aggregates += [f"{parts} AS {name}_parts", f"{parts} * 0.0001 AS {name}"]
+        aggregates += [f"sum({name}_{part}) AS {name}_{part}" for part in ("whole", "parts", "large")]
+        aggregates += [f"double(sum({name}_whole) + sum({name}_parts) * 0.0001) + sum({name}_large) AS {name}"]
+    aggregates += [f"{function}({name}) AS {name}" for name, function in _EXTREMES.items()]
     return tuple(map(F.expr, aggregates))
 
 
@@ -69,8 +72,8 @@ def totals(rows: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) ->
     return as_totals(rows).groupBy(*keys).agg(*merged_totals(), *also)
 
 
-def breakdowns(rows: DataFrame, groupings: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The totals for several named groupings from one scan and one shuffle.
+def breakdowns(rows: DataFrame, groupings: Mapping[str, Sequence[str]], within: Sequence[str] = ()) -> DataFrame:
+    """The totals for several named groupings, each ``within`` the same further keys, from one scan and one shuffle.
 
     ``breakdown`` is the grouping's name; ``key1``, ``key2`` and so on are its keys as text, null where it
     has fewer. A grouping without keys has its one row even if there are no sales.
@@ -83,8 +86,9 @@ def breakdowns(rows: DataFrame, groupings: Mapping[str, Sequence[str]]) -> DataF
     }
     parts = [as_totals(rows).select("*", stacked(variants, "breakdown", *key_names))]
     one_row = rows.sparkSession.range(1, numPartitions=1)
-    parts += [one_row.select(F.lit(name).alias("breakdown")) for name, keys in groupings.items() if not keys]
-    return totals(union_all(parts), "breakdown", *key_names)
+    keyless = [name for name, keys in groupings.items() if not keys and not within]
+    parts += [one_row.select(F.lit(name).alias("breakdown")) for name in keyless]
+    return totals(union_all(parts), *within, "breakdown", *key_names)
 
 
 def by_dimension(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
