@@ -1,17 +1,17 @@
 """What makes a sale a primary booking: the weight of single factors, and a forecast per sale."""
 
+import math
 from functools import reduce
 from operator import and_
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.numbers import is_finite, nan_to_null
-from deedbook.models.encoding import commonest, levels, one_hot
+from deedbook.models.effects import AdditiveModel, Term
 from deedbook.operators.shaping import small_table
 from deedbook.operators.sizing import spread_if_small
 from deedbook.reports.growth import dated
@@ -28,15 +28,16 @@ FACTORS = {
     "under_construction": "possession_status = 'Under Construction'",
 }
 
-# The inputs of the forecast: categories, and numbers with their usual ranges.
-_CATEGORIES = ("possession_status", "sales_channel", "micro_market")
+# Ridge penalties are counted in rows of evidence at even odds, so that they fade as the data grows.
+_ROW_WEIGHT = 0.25
+_PRIOR_ROWS = 20
+# The inputs of the forecast: categories with their penalties, and numbers with their usual ranges. Markets are
+# many and convert much alike, so one needs hundreds of sales to be believed.
+_CATEGORIES = {"possession_status": _PRIOR_ROWS, "sales_channel": _PRIOR_ROWS, "micro_market": 500}
 _USUAL_RANGES = {"amenity_score": (4, 10), "avg_traffic_time_min": (0, 120)}
 # A number is rounded to one of this many steps on either side of the middle of its range.
 _STEPS = 4
-# A market with fewer earlier sales than this would add more noise to a forecast than knowledge.
-_MARKET_EVIDENCE = 500
-# The ridge penalty, counted in rows of evidence, so that it fades as the data grows.
-_PRIOR_ROWS = 5.0
+_SWEEPS = 2
 
 
 def booking_drivers(sales: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def booking_drivers(sales: DataFrame) -> DataFrame:
     """
     factors = (F.expr(value).cast("double").alias(name) for name, value in FACTORS.items())
     all_known = reduce(and_, (is_finite(F.col(name)) for name in FACTORS))
-    rows = sales.select(_booked().alias("label"), *factors).where(all_known)
+    rows = materialize(sales.select(_booked().alias("label"), *factors).where(all_known), "booking-factors")
     rows_used, rate = rows.agg(F.count("*"), F.avg("label")).first()
 
     terms = ["intercept", *FACTORS]
@@ -74,24 +75,18 @@ def booking_propensity(sales: DataFrame) -> DataFrame:
     if not 0 < bookings < units:
         return scored.withColumn("probability", F.lit(bookings / units if units else 0.5))
 
+    usual_odds = F.lit(math.log(bookings / (units - bookings)))
     history = (
         sales.where(F.col("period") < latest)
         .groupBy(*_CATEGORIES, *(step.alias(name) for name, step in _steps().items()))
         .agg(F.avg(_booked()).alias("label"), F.count("*").alias("units"))
-        .transform(materialize, "booking-history")
-        .withColumn("levels", levels(_CATEGORIES))
+        .withColumn("offset", usual_odds)
     )
-    evidence = F.when(F.col("level").startswith("micro_market"), _MARKET_EVIDENCE).otherwise(1)
-    known = commonest(history, "levels", evidence, weight=F.col("units"))
-    model = GeneralizedLinearRegression(
-        family="binomial",
-        regParam=_PRIOR_ROWS / units,
-        tol=1e-2,
-        weightCol="units",
-        predictionCol="probability",
-    ).fit(_with_features(history, known))
-    inputs = _with_features(scored.withColumns({"levels": levels(_CATEGORIES), **_steps()}), known)
-    return model.transform(inputs).select(*scored.columns, "probability")
+    terms = [Term((name,), rows * _ROW_WEIGHT) for name, rows in _CATEGORIES.items()]
+    terms += [Term((), _PRIOR_ROWS * _ROW_WEIGHT, step) for step in _steps()]
+    model = AdditiveModel(terms, logistic=True).fit(materialize(history, "booking-history"), _SWEEPS)
+    predicted = model.predict(scored.withColumns({"offset": usual_odds, **_steps()}))
+    return predicted.select(*scored.columns, F.col("prediction").alias("probability"))
 
 
 def _booked() -> Column:
@@ -106,9 +101,3 @@ def _step(name: str, lowest: float, highest: float) -> Column:
     """The usual range as -1 to 1; values beyond it stop at its ends, and missing ones take its middle."""
     offset = (nan_to_null(F.col(name).cast("double")) - (lowest + highest) / 2) / ((highest - lowest) / 2)
     return F.rint(F.least(F.greatest(F.zeroifnull(offset), F.lit(-1.0)), F.lit(1.0)) * _STEPS) / _STEPS
-
-
-def _with_features(rows: DataFrame, known_levels: list[str]) -> DataFrame:
-    inputs = ["categories", *(f"{name}_step" for name in _USUAL_RANGES)]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    return assembler.transform(one_hot(rows, "levels", known_levels, "categories"))

@@ -1,8 +1,9 @@
 """A quarterly price index that does not move merely because other projects happen to sell."""
 
+import math
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +11,12 @@ from deedbook.functions.dates import quarter_start
 from deedbook.functions.numbers import is_finite
 from deedbook.operators.shaping import small_table
 from deedbook.reports.growth import dated
+from deedbook.sources.scratch import materialize
 
 _PROJECT = ("micro_market", "builder", "project_name")
-# The equations have one row and column per quarter; this many are a thousand years and 128 MB.
-_MOST_QUARTERS = 4_000
+_MOST_QUARTERS_PAIRED = 64
+_FIRST_PROJECT_NODE = 1 << 32
+_TOLERANCE = 1e-28
 
 
 def mix_adjusted_price_index(sales: DataFrame) -> DataFrame:
@@ -24,54 +27,59 @@ def mix_adjusted_price_index(sales: DataFrame) -> DataFrame:
     """
     price = F.col("price_per_sqft_l")
     counted = dated(sales).dropna(subset=["micro_market", "project_name"]).where((price > 0) & is_finite(price))
-    units = dict(sorted(counted.groupBy("period").count().collect()))
-    if len(units) > _MOST_QUARTERS:
-        raise ValueError(f"Sales in {len(units)} different quarters cannot be right; check the purchase dates")
-    indexes = _solve(*_normal_equations(counted, list(units))) if units else []
-    quarters = zip(units, units.values(), indexes)
-    table = small_table(sales.sparkSession, quarters, "period INT, units BIGINT, price_index DOUBLE")
+    cells = counted.groupBy(*_PROJECT, "period").agg(F.count("*").alias("units"), F.sum(F.log(price)).alias("log_sum"))
+    projects = cells.groupBy(*_PROJECT).agg(
+        F.collect_list(F.struct("period", "units", "log_sum")).alias("quarters"),
+        F.sum("units").alias("project_units"),
+        F.expr("sum(log_sum) / sum(units)").alias("project_mean"),
+    )
+    projects = materialize(projects.drop(*_PROJECT).withColumn("project", F.monotonically_increasing_id()), "projects")
+    excess = F.expr("sum(log_sum - units * project_mean)").alias("excess")
+    quarters = projects.select("project_mean", F.inline("quarters")).groupBy("period").agg(F.sum("units"), excess)
+    quarters = sorted(quarters.collect())
+
+    effects = _solve(_ties(projects, len(quarters)), {row.period: row.excess for row in quarters}) if quarters else {}
+    rows = [(at, units, 100 * math.exp(effects[at]) if at in effects else None) for at, units, _ in quarters]
+    table = small_table(sales.sparkSession, rows, "period INT, units BIGINT, price_index DOUBLE")
     return table.select(quarter_start(F.col("period")).alias("quarter_start"), "units", "price_index")
 
 
-def _normal_equations(counted: DataFrame, periods: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """How strongly projects tie each quarter to the others, and its log prices above their projects' means.
+def _ties(projects: DataFrame, quarters: int) -> pa.Table:
+    """The sparse equations, as the ``weight`` with which projects tie each ``node`` to a ``neighbour``.
 
-    A project's best effect is its mean residual, so the project effects, which grow with the data, drop
-    out, and what is left to solve has one unknown per quarter.
+    A project's best effect is its mean residual, so the project effects, which grow with the data, drop out and
+    leave ties between quarters. The few projects with very many quarters, which mistyped years bring about,
+    stay as nodes instead, as long as that takes fewer ties. Either way the calendar bounds their number.
     """
-    projects = (
-        counted.groupBy(*_PROJECT, "period")
-        .agg(F.count("*").alias("units"), F.sum(F.log("price_per_sqft_l")).alias("log_sum"))
-        .groupBy(*_PROJECT)
-        .agg(
-            F.collect_list(F.struct("period", "units", "log_sum")).alias("quarters"),
-            F.sum("units").alias("project_units"),
-            F.expr("sum(log_sum) / sum(units)").alias("project_mean"),
-        )
-        .withColumn("units_in", F.map_from_arrays("quarters.period", "quarters.units"))
-    )
-    units_in, project_units = F.col("units_in"), F.col("project_units")
-    shares = F.transform(F.lit(periods), lambda period: F.zeroifnull(units_in[period]) / project_units)
-    equations = (
-        projects.select(array_to_vector(shares).alias("shares"), "project_mean", "quarters")
-        .select("shares", "project_mean", F.inline("quarters"))
-        .groupBy("period")
-        .agg(
-            Summarizer.sum(F.col("shares"), F.col("units").cast("double")).alias("ties"),
-            F.expr("sum(log_sum - units * project_mean)").alias("excess"),
-        )
-        .collect()
-    )
-    equations.sort(key=lambda row: row.period)
-    return np.array([row.ties.toArray() for row in equations]), np.array([row.excess for row in equations])
+    is_node = F.size("quarters") > _MOST_QUARTERS_PAIRED
+    if (projects.where(is_node).agg(F.sum(F.size("quarters"))).first()[0] or 0) > quarters * quarters / 2:
+        is_node = F.lit(False)
+    cells = projects.select("*", F.inline("quarters"))
+    to_projects = cells.where(is_node).selectExpr("period", f"project + {_FIRST_PROJECT_NODE}", "double(units)")
+    paired = cells.where(~is_node).select("*", F.explode("quarters").alias("other")).where("period < other.period")
+    between = paired.groupBy("period", "other.period").agg(F.expr("sum(units / project_units * other.units)"))
+    return between.union(to_projects).toDF("node", "neighbour", "weight").toArrow()
+
 
+def _solve(ties: pa.Table, excess: dict[int, float]) -> dict[int, float]:
+    """The effects of the quarters that are linked with the earliest, by preconditioned conjugate gradients."""
+    names = np.union1d(list(excess), ties["neighbour"].to_numpy())
+    one, other = (np.searchsorted(names, ties[end].to_numpy()) for end in ("node", "neighbour"))
+    one, other, weights = np.r_[one, other], np.r_[other, one], np.tile(ties["weight"].to_numpy(), 2)
+    linked = names == names[0]
+    while (crossing := linked[one] & ~linked[other]).any():
+        linked[other[crossing]] = True
 
-def _solve(ties: np.ndarray, excess: np.ndarray) -> list[float | None]:
-    reached = np.arange(len(ties)) == 0
-    while (grown := reached | ties[reached].any(axis=0)).sum() > reached.sum():
-        reached = grown
-    free = np.flatnonzero(reached)[1:]
-    laplacian = np.diag(ties.sum(axis=1)) - ties
-    effects = np.zeros(len(ties))
-    effects[free] = np.linalg.solve(laplacian[np.ix_(free, free)], excess[free])
-    return [float(index) if linked else None for index, linked in zip(100 * np.exp(effects), reached)]
+    degrees = np.bincount(one, weights, len(names))
+    # A scale of 0 holds the earliest quarter, and those that are not linked with it, at 0.
+    scales = np.divide(1, degrees, out=np.zeros(len(names)), where=linked & (names != names[0]))
+    effects, residual = np.zeros(len(names)), np.array([excess.get(name, 0.0) for name in names.tolist()])
+    direction = scales * residual
+    error = first_error = residual @ direction
+    while error > _TOLERANCE * first_error:
+        change = degrees * direction - np.bincount(one, weights * direction[other], len(names))
+        step = error / (direction @ change)
+        effects, residual = effects + step * direction, residual - step * change
+        error, earlier_error = residual @ (scales * residual), error
+        direction = scales * residual + error / earlier_error * direction
+    return dict(zip(names[linked].tolist(), effects[linked].tolist()))

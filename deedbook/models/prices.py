@@ -1,25 +1,22 @@
 """An estimate of every sale's price, as a better filler of gaps than the median of its market."""
 
 import math
-from functools import partial
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.cleaning.steps import as_stated
-from deedbook.models.encoding import commonest, level, levels, one_hot
-from deedbook.operators.concurrency import side_by_side
-from deedbook.operators.shaping import small_table
+from deedbook.models.effects import AdditiveModel, Term
 from deedbook.sources.scratch import materialize
 
 _FACTORS = ("micro_market", "builder", "size_band", "amenity_points", "quarter_label")
-_INTERCEPT = "intercept"
 # Sizes are compared in bands about 8% wide, so a size typed in the wrong unit forms a band of its own.
 _SIZE_BANDS_PER_E = 12
 # Prices in crore beyond these are held at the limit, in learning and in estimates.
 _PRICE_LIMITS = (1e-4, 1e6)
-_RIDGE = 1e-4
+# The ridge penalty, counted in rows of evidence, so that it fades as the data grows.
+_PRIOR_ROWS = 0.2
+_SWEEPS = 2
 
 
 def price_estimates(raw: DataFrame, folds: int = 2) -> DataFrame:
@@ -31,28 +28,18 @@ def price_estimates(raw: DataFrame, folds: int = 2) -> DataFrame:
     price at all to learn from, the estimate is 1.
     """
     records = materialize(_with_factors(raw, folds), "price-factors")
+    learning_folds = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))).alias("fold")
     cells = (
         records.where("stated_price_cr > 0")
-        .groupBy("fold", *_FACTORS)
+        .select(learning_folds, *_FACTORS, "stated_price_cr")
+        .groupBy("fold", *_FACTORS, F.lit(0.0).alias("offset"))
         .agg(F.avg(_limited(F.ln("stated_price_cr"))).alias("label"), F.count("*").alias("units"))
-        .transform(materialize, "price-cells")
-        .withColumn("levels", levels(_FACTORS))
     )
-    fitted = side_by_side(raw.sparkSession, *(partial(_fit_without, fold, cells) for fold in range(folds)))
-    effects = [effect for of_fold in fitted for effect in of_fold]
-    # At most MOST_LEVELS effects per fold, whatever the data.
-    table = F.broadcast(small_table(raw.sparkSession, effects, "fold BIGINT, level STRING, effect DOUBLE"))
-
-    scored = records.withColumn("log_price", F.lit(0.0))
-    for own_level in (F.lit(_INTERCEPT), *map(level, _FACTORS)):
-        scored = (
-            scored.withColumn("level", own_level)
-            .join(table, ["fold", "level"], "left")
-            .withColumn("log_price", F.expr("log_price + zeroifnull(effect)"))
-            .drop("effect")
-        )
-    estimate = F.exp(_limited(F.col("log_price")))
-    return scored.select("property_id", "micro_market", "stated_price_cr", estimate.alias("estimate_cr"))
+    terms = [Term(("fold",), 0.0), *(Term(("fold", factor), _PRIOR_ROWS) for factor in _FACTORS)]
+    model = AdditiveModel(terms).fit(materialize(cells, "price-cells"), _SWEEPS)
+    estimate = F.exp(_limited(F.col("prediction"))).alias("estimate_cr")
+    scored = model.predict(records.withColumn("offset", F.lit(0.0)))
+    return scored.select("property_id", "micro_market", "stated_price_cr", estimate)
 
 
 def _with_factors(raw: DataFrame, folds: int) -> DataFrame:
@@ -60,7 +47,7 @@ def _with_factors(raw: DataFrame, folds: int) -> DataFrame:
     return as_stated(raw).select(
         F.col("project_id").alias("property_id"),
         F.col("ticket_price_cr").alias("stated_price_cr"),
-        F.pmod(F.xxhash64("project_id"), folds).alias("fold"),
+        F.pmod(F.xxhash64("project_id"), folds).cast("int").alias("fold"),
         "micro_market",
         "builder",
         F.coalesce(size_band, "configuration").alias("size_band"),
@@ -69,18 +56,6 @@ def _with_factors(raw: DataFrame, folds: int) -> DataFrame:
     )
 
 
-def _fit_without(fold: int, cells: DataFrame) -> list[tuple[int, str, float]]:
-    """The effect of each level on the log price of ``fold``, learned from the cells of the other folds."""
-    others = cells.where(F.col("fold") != fold)
-    known = commonest(others, "levels", weight=F.col("units"))
-    if not known:
-        return []
-    learner = LinearRegression(solver="normal", regParam=_RIDGE, standardization=False, weightCol="units")
-    model = learner.fit(one_hot(others, "levels", known, "features"))
-    effects = zip([_INTERCEPT, *known], [model.intercept, *model.coefficients])
-    return [(fold, name, float(effect)) for name, effect in effects]
-
-
 def _limited(log_price: Column) -> Column:
     lowest, highest = (F.lit(math.log(limit)) for limit in _PRICE_LIMITS)
     return F.least(F.greatest(log_price, lowest), highest)

@@ -1,13 +1,16 @@
 """Kinds of purchase, found in the numbers instead of taken from the stated buyer type.
 
 K-means passes over its input some twenty times. So the sales are first gathered into the cells of a
-grid, each standing at the mean of its sales and weighing as much as they do. All sales take part, but
-the passes run over cells, whose number levels off as the data grows.
+grid, each standing at the mean of its sales and weighing as much as they do. Most passes run over
+these cells, whose number levels off as the data grows. They give only the start for the last passes, which
+run over the sales themselves.
 """
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.sources.scratch import materialize
@@ -19,6 +22,7 @@ _GRIDS = (3, 3e3, 3e12)
 _CELLS_PER_SEGMENT = 50
 # Clustering stops when no centre moves by more than this many standard deviations.
 _SETTLED = 0.02
+_MOST_PASSES = 100
 # Spark draws starting centres without regard to weight, and one that starts among outliers stays there.
 # So if a centre ends this many standard deviations out, other starts are tried and the best is kept.
 _OUTLYING = 3
@@ -37,11 +41,8 @@ def buyer_segments(sales: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
         return sales.withColumn("segment", F.when(usable, 0))
 
     cells = _cells(sales.where(usable), point, at_least=segments * _CELLS_PER_SEGMENT)
-    distances = [
-        F.struct(F.expr(_squared_distance(point, centre)).alias("distance"), F.lit(number).alias("segment"))
-        for number, centre in enumerate(_best_centres(cells, segments, seed))
-    ]
-    return sales.withColumn("segment", F.when(usable, F.array_min(F.array(*distances))["segment"]))
+    centres = _refined(sales.where(usable), point, _best_centres(cells, segments, seed))
+    return sales.withColumn("segment", F.when(usable, _nearest(point, centres)))
 
 
 def _standardised(sales: DataFrame) -> list[str]:
@@ -66,7 +67,7 @@ def _cells(sales: DataFrame, point: list[str], at_least: int) -> DataFrame:
 
 
 def _best_centres(cells: DataFrame, segments: int, seed: int) -> list[list[float]]:
-    learner = KMeans(k=segments, initMode="random", tol=_SETTLED, maxIter=100, weightCol="units")
+    learner = KMeans(k=segments, initMode="random", tol=_SETTLED, maxIter=_MOST_PASSES, weightCol="units")
     models = []
     for start in range(_MOST_STARTS):
         models.append(learner.setSeed(seed + start).fit(cells))
@@ -76,5 +77,24 @@ def _best_centres(cells: DataFrame, segments: int, seed: int) -> list[list[float
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
+def _refined(sales: DataFrame, point: list[str], centres: list[list[float]]) -> list[list[float]]:
+    """Move each centre to the mean of its own sales until all have settled."""
+    mean = F.array(*(F.avg(F.expr(value)) for value in point))
+    for _ in range(_MOST_PASSES):
+        means = dict(sales.groupBy(_nearest(point, centres)).agg(mean).collect())
+        earlier, centres = centres, [means.get(number, centre) for number, centre in enumerate(centres)]
+        if max(map(math.dist, earlier, centres)) <= _SETTLED:
+            break
+    return centres
+
+
+def _nearest(point: list[str], centres: list[list[float]]) -> Column:
+    distances = [
+        F.struct(F.expr(_squared_distance(point, centre)).alias("distance"), F.lit(number).alias("segment"))
+        for number, centre in enumerate(centres)
+    ]
+    return F.array_min(F.array(*distances))["segment"]
+
+
 def _squared_distance(point: list[str], centre: list[float]) -> str:
     return " + ".join(f"pow({value} - {coordinate}D, 2)" for value, coordinate in zip(point, centre))

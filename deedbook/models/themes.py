@@ -6,15 +6,13 @@ once, so a stock phrase pasted into a million records does not make a theme.
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.models.encoding import commonest, one_hot
-from deedbook.operators.shaping import computed_once, stacked
-from deedbook.operators.sizing import spread_if_small
+from deedbook.operators.communities import communities
+from deedbook.operators.shaping import computed_once, stacked, top_per_group
+from deedbook.operators.sizing import as_lookup, spread_if_small
 from deedbook.reports.totals import share_pct
 from deedbook.sources.scratch import materialize
 from deedbook.vocabulary import MISSING_COMMENT
@@ -29,48 +27,58 @@ _RECURRING = 3
 # would have it, 1 if it meets no others.
 _LOYALTY = 0.5
 _WORDS_IN_NAME = 5
+# Two words of a sentence keep company if they are at most this many of its distinct words apart.
+_REACH = 15
 
 
-def discover_themes(sales: DataFrame) -> list[list[str]]:
-    """The words of each theme, most telling first. The number of themes comes from the data."""
+def discover_themes(sales: DataFrame) -> DataFrame:
+    """Each ``word`` that stands for a ``theme``, which is named by its most telling words.
+
+    The number of themes comes from the data. Words, pairs and themes stay in tables, however many there are.
+    """
     sentences = _commented(sales).select(F.explode(F.split("buyer_comments", _SENTENCE_END)).alias("sentence"))
     different = sentences.select(F.lower(F.trim("sentence")).alias("sentence")).distinct()
     wordings = materialize(different.select(_words(F.col("sentence")).alias("words")), "sentences")
-    vocabulary = commonest(wordings, "words", _RECURRING)
-    if not vocabulary:
-        return []
-    company = dict(
-        one_hot(wordings, "words", vocabulary, "present")
-        .select("present", F.explode("words").alias("word"))
-        .where(F.col("word").isin(vocabulary))
-        .groupBy("word")
-        .agg(Summarizer.sum(F.col("present")))
-        .collect()
-    )
-    together = np.array([company[word].toArray() for word in vocabulary]).round()
-    np.fill_diagonal(together, 0)
-    return [[vocabulary[at] for at in group] for group in _communities(together) if len(group) >= _RECURRING]
+    uses = wordings.select(F.explode("words").alias("node")).groupBy("node").count()
+    recurring = as_lookup(uses.where(F.col("count") >= _RECURRING).select("node"), "recurring-words")
+
+    company = f"inline(transform(words, (word, at) -> struct(word, slice(words, at + 2, {_REACH}) AS later)))"
+    pairs = wordings.selectExpr(company).selectExpr("word", "explode(later) AS other")
+    both_ways = pairs.selectExpr("stack(2, word, other, other, word) AS (node, neighbour)")
+    ties = both_ways.groupBy("node", "neighbour").count()
+    ties = ties.join(recurring, "node", "left_semi").join(recurring.toDF("neighbour"), "neighbour", "left_semi")
+    words = communities(materialize(ties.selectExpr("node", "neighbour", "count AS weight"), "word-ties"))
+    loyal = materialize(words.where(F.round("loyalty", 9) >= _LOYALTY), "theme-words")
+
+    leading = top_per_group(loyal, ["community"], [F.round("surplus", 9).desc(), F.asc("node")], _WORDS_IN_NAME)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "node")))["node"]
+    names = leading.groupBy("community").agg(in_order.alias("words")).where(F.size("words") >= _RECURRING)
+    names = as_lookup(names.select("community", F.array_join("words", ", ").alias("theme")), "theme-names")
+    return loyal.join(names, "community").selectExpr("node AS word", "theme")
 
 
 def comment_themes(sales: DataFrame, dimensions: Sequence[str] = ("buyer_type", "builder")) -> DataFrame:
     """Per member of each dimension and ``theme``: the comments that touch on it, and their share.
 
-    A theme is named by its first words. A comment touches on every theme of which it uses two words,
-    or its only word, and counts under ``NO_THEME`` if there is none. Wordless comments are left out.
+    A comment touches on every theme of which it uses two words, or its only word, and counts under
+    ``NO_THEME`` if there is none. Wordless comments are left out.
     """
-    needed = F.least(F.size("words"), F.lit(2))
-    touched = [
-        F.when(F.size(F.array_intersect("words", F.lit(words))) >= needed, ", ".join(words[:_WORDS_IN_NAME]))
-        for words in discover_themes(sales)
-    ]
+    alike = _commented(sales).groupBy(*dimensions, "buyer_comments").agg(F.count("*").alias("comments"))
+    wordings = alike.select(*dimensions, "comments", computed_once(words=_words(F.col("buyer_comments"))))
+    wordings = wordings.where("size(words) > 0").withColumn("wording", F.monotonically_increasing_id())
+    wordings = materialize(wordings, "wordings")
+    touched = (
+        wordings.selectExpr("wording", "least(size(words), 2) AS needed", "explode(words) AS word")
+        .join(as_lookup(discover_themes(sales), "themes"), "word")
+        .groupBy("wording", "needed", "theme")
+        .count()
+        .where("count >= needed")
+    )
     return (
-        _commented(sales)
-        .select(*dimensions, computed_once(words=_words(F.col("buyer_comments"))))
-        .where("size(words) > 0")
-        .select(*dimensions, F.explode_outer(F.array_compact(F.array(*touched))).alias("theme"))
-        .select(stacked({name: [name] for name in dimensions}, "dimension", "member"), "theme")
+        wordings.join(touched, "wording", "left")
+        .select(stacked({name: [name] for name in dimensions}, "dimension", "member"), "theme", "comments")
         .groupBy("dimension", "member", F.coalesce("theme", F.lit(NO_THEME)).alias("theme"))
-        .agg(F.count("*").alias("comments"))
+        .agg(F.sum("comments").alias("comments"))
         .withColumn("share_pct", share_pct("comments", "dimension", "member"))
     )
 
@@ -84,23 +92,3 @@ def _words(text: Column) -> Column:
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
     return F.filter(words, lambda word: ~word.isin(stop_words))
-
-
-def _communities(together: np.ndarray) -> list[list[int]]:
-    """Groups of words by greedy modularity (Newman, 2004), each cut down to the words loyal to it."""
-    if not together.any():
-        return []
-    by_chance = np.outer(together.sum(axis=1), together.sum(axis=0)) / together.sum()
-    gain = together - by_chance
-    np.fill_diagonal(gain, -np.inf)
-    group_of = np.arange(len(gain))
-    while gain.max() > 0:
-        kept, merged = sorted(np.unravel_index(gain.argmax(), gain.shape))
-        gain[kept] = gain[:, kept] = gain[kept] + gain[merged]
-        gain[merged] = gain[:, merged] = -np.inf
-        group_of[group_of == merged] = kept
-    same_group = group_of[:, None] == group_of
-    surplus = ((together - by_chance) * same_group).sum(axis=1)
-    loyal = surplus >= _LOYALTY * (by_chance * ~same_group).sum(axis=1) - 1e-9
-    ranked = [at for at in np.argsort(-surplus.round(9), kind="stable") if loyal[at]]
-    return [[at for at in ranked if group_of[at] == group] for group in np.unique(group_of)]

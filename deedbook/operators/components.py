@@ -22,12 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         renamings.append(materialize(_leaders(edges, seed=len(renamings)), "leaders"))
         leaders = broadcast_if_small(renamings[-1])
-        edges = _stored(_renamed(_renamed(edges, "node", leaders), "neighbour", leaders))
+        edges = _stored(renamed(renamed(edges, "node", leaders), "neighbour", leaders))
 
     # From the last pass back to the first, so that each join is only as large as its own pass.
     components = edges.toDF("node", "component")
     for renaming in reversed(renamings):
-        components = _renamed(renaming, "component", components)
+        components = renamed(renaming, "component", components)
     return components.select("node", "component")
 
 
@@ -47,6 +47,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("member").agg(F.min_by("leader", rank("leader"))).toDF("node", "component")
 
 
-def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
+def renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
+    """``rows`` with those values of ``column`` replaced for which ``renaming`` has a new one."""
     joined = rows.join(renaming.toDF(column, "new_name"), column, "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)

@@ -229,3 +229,50 @@ def test_models_answer_even_without_anything_to_learn_from(spark, copies):
     assert [row.estimate_cr > 0 for row in prices.price_estimates(export).collect()] == [True] * copies
     assert {row.theme for row in themes.comment_themes(sales).collect()} <= {themes.NO_THEME}
     assert price_index.mix_adjusted_price_index(sales).count() == min(copies, 2)
+
+
+def test_any_number_of_themes_is_found(spark):
+    dice = random.Random(0)
+    # Made-up themes of ten words each, and two words that turn up everywhere.
+    planted = [["".join(dice.choices("bcdfghklmnp", k=9)) for _ in range(10)] for _ in range(150)]
+    comments = [[*dice.sample(words, 4), dice.choice(["flat", "visit"])] for words in planted for _ in range(30)]
+    sales = ledger(spark, *(sale(buyer_comments=" ".join(words)) for words in comments))
+
+    mix = themes.comment_themes(sales, ["builder"]).collect()
+
+    assert [row.comments for row in mix] == [30] * 150 and themes.NO_THEME not in {row.theme for row in mix}
+
+
+def test_each_of_thousands_of_markets_gets_its_own_price_level(spark):
+    markets = [{"micro_market": f"M{at}", "ticket_price_cr": str(2 + at / 200)} for at in range(4000)]
+    rows = [record(property_id=str(at), **market) for at, market in enumerate(markets * 20)]
+
+    estimates = prices.price_estimates(raw(spark, *rows)).toArrow().to_pandas()
+
+    assert estimates.estimate_cr.nunique() >= 4000
+    assert (estimates.estimate_cr / estimates.stated_price_cr - 1).abs().quantile(0.99) < 0.05
+
+
+def test_small_markets_count_in_a_forecast_in_proportion_to_their_sales(spark):
+    history = [("keen", 1)] * 200 + [("slightly keen", 1)] * 20 + [("cool", 0)] * 220
+    history += [(f"other {at}", at % 2) for at in range(2000)]
+    sales = [sale(micro_market=market, booking_flag=flag, **in_quarter(2023, 1)) for market, flag in history]
+    sales += [sale(micro_market=market) for market in ("keen", "slightly keen", "unseen", "cool")]
+
+    scored = bookings.booking_propensity(ledger(spark, *sales)).orderBy("probability").collect()
+
+    assert [row.micro_market for row in scored] == ["cool", "unseen", "slightly keen", "keen"]
+    assert len({row.probability for row in scored}) == 4
+
+
+def test_thousands_of_mistyped_years_do_not_stop_the_price_index(spark):
+    def sold(project, period, scale):
+        price = scale * (1 + period % 7) / 10
+        return sale(project_name=project, price_per_sqft_l=price, **in_quarter(1600 + period // 4, period % 4 + 1))
+
+    chain = [sold(f"link {at}", at + step, 1 + at % 3) for at in range(2000) for step in (0, 1)]
+    sales = ledger(spark, *chain, *(sold("everywhere", at, 5) for at in range(2000, 5000)), sold("apart", 5000, 1))
+
+    index = [row[2] for row in sorted(rows_of(price_index.mix_adjusted_price_index(sales)))]
+
+    assert index[:-1] == pytest.approx([100 * (1 + at % 7) for at in range(5000)], rel=1e-6) and index[-1] is None
