@@ -1,4 +1,7 @@
-"""What is published from the warehouse table: saved reports, dashboard data and a database copy."""
+"""What is published from the warehouse table: saved reports, dashboard data and a database copy.
+
+Each dataset lies at the fixed path ``<folder>/<name>``, which holds only its current files.
+"""
 
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -8,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.operators.concurrency import side_by_side
-from deedbook.operators.shaping import small_table, union_all
+from deedbook.operators.shaping import join_null_safe, small_table, union_all
 from deedbook.quality import profile
-from deedbook.reports import dashboard, measures, sketches, standard
+from deedbook.reports import dashboard, measures, saved_views, sketches, standard
+from deedbook.reports.slicers import Slicers
 from deedbook.reports.totals import totals
 from deedbook.sources.database import DatabaseTable
 from deedbook.sources.filesystem import Location
@@ -28,6 +32,7 @@ class PackedReport(NamedTuple):
     units_column: str | None
 
 
+_CONTROL_KEYS = ("micro_market", "builder")
 _WHERE_AND_WHEN = ("builder", "micro_market", "quarter_label")
 _WHO_AND_HOW = ("possession_status", "buyer_type", "booking_status", "nri_buyer", "sales_channel")
 
@@ -50,25 +55,28 @@ REPORT_PACK = {
 }
 
 
-def publish_report_pack(spark: SparkSession, table: str, output_folder: str) -> DataFrame:
-    """Save all reports of ``REPORT_PACK`` together, and return each one's rows and units as written.
+def publish_report_pack(spark: SparkSession, table: str, output_folder: str, slicers: Slicers = Slicers()) -> DataFrame:
+    """Save all reports of ``REPORT_PACK`` under ``slicers``, and return each one's rows and units as written.
 
     If nothing is at ``table`` yet, an empty warehouse is created there.
     """
     if not Location(spark, table).exists():
         Warehouse(spark, table).create_if_absent()
-    sales = read_sales(spark, table)
+    sales = slicers.apply(read_sales(spark, table, slicers.quarters))
     rollups = (_WHERE_AND_WHEN, _WHO_AND_HOW)
     shared = side_by_side(spark, *(partial(materialize, totals(sales, *keys), "rollup") for keys in rollups))
     inputs = {(): sales, **dict(zip(rollups, shared))}
 
-    def save(name: str, report: PackedReport) -> DataFrame:
-        written = commit.replace(name, report.build(inputs[report.rollup]))
-        units = report.units_column or "NULL"
-        return written.selectExpr(f"'{name}' AS report", "1L AS report_rows", f"{units} AS units")
+    def save(name: str, report: PackedReport) -> None:
+        commit.publish(name, report.build(inputs[report.rollup]))
+
+    def saved(name: str, units: str) -> DataFrame:
+        return store.read(name).selectExpr(f"'{name}' AS report", "1L AS report_rows", f"{units} AS units")
 
-    with Store(spark, output_folder).commit() as commit:
-        lines = side_by_side(spark, *(partial(save, name, report) for name, report in REPORT_PACK.items()))
+    store = Store(spark, output_folder)
+    with store.commit() as commit:
+        side_by_side(spark, *(partial(save, name, report) for name, report in REPORT_PACK.items()))
+    lines = [saved(name, report.units_column or "NULL") for name, report in REPORT_PACK.items()]
     zeros = [(name, 0, 0 if report.units_column else None) for name, report in REPORT_PACK.items()]
     lines.append(small_table(spark, zeros, "report STRING, report_rows BIGINT, units BIGINT"))
     return union_all(lines).groupBy("report").agg(*(F.sum(name).alias(name) for name in ("report_rows", "units")))
@@ -86,6 +94,11 @@ def publish_dashboard_extract(sales: DataFrame, folder: str) -> DataFrame:
     return _publish(dashboard.datasets(sales), folder, "dashboard", JSON_LINES)
 
 
+def publish_sliced_dashboard(sales: DataFrame, views: DataFrame, folder: str) -> DataFrame:
+    """Replace the datasets of all dashboard pages under all saved views with JSON lines; returns what was written."""
+    return _publish(saved_views.sliced_dashboard(sales, views), folder, "sliced_dashboard", JSON_LINES)
+
+
 def publish_measure_cube(sales: DataFrame, folder: str) -> DataFrame:
     """Replace the reporting tool's table of measures per slicer combination; returns what was written."""
     return _publish(measures.measure_cube(sales), folder, "measure_cube")
@@ -96,20 +109,34 @@ def publish_project_sketches(sales: DataFrame, folder: str) -> DataFrame:
     return _publish(sketches.project_sketches(sales), folder, "project_sketches")
 
 
-def publish_to_database(sales: DataFrame, target: DatabaseTable, append: bool = False) -> DataFrame:
-    """Replace the database table, or ``append`` to it; index it, and return control totals read back from it.
-
-    The totals are grouped in Spark, because some databases ignore case or padding when they compare text.
-    """
+def publish_to_database(
+    sales: DataFrame, target: DatabaseTable, append: bool = False, load_id: str | None = None
+) -> DataFrame:
+    """Replace the database table, or ``append`` to it once per ``load_id``; index it, and return its totals."""
     target.check_connection()
-    if append and target.exists():
-        target.append(sales)
+    if append:
+        target.append(sales, load_id)
     else:
         target.replace(sales)
-        target.create_indexes(FILTER_COLUMNS)
+    target.create_indexes(FILTER_COLUMNS)
+    return control_totals(target)
+
+
+def append_to_database(sales: DataFrame, target: DatabaseTable, load_id: str) -> DataFrame:
+    """Add ``sales`` to an existing table, once, and return its totals with the units before and those added."""
+    target.check_connection()
+    before = materialize(control_totals(target).selectExpr(*_CONTROL_KEYS, "units AS units_before"), "control-totals")
+    after = publish_to_database(sales, target, append=True, load_id=load_id)
+    compared = join_null_safe(after, before, _CONTROL_KEYS, "left").fillna({"units_before": 0})
+    figures = after.drop(*_CONTROL_KEYS).columns
+    return compared.selectExpr(*_CONTROL_KEYS, "units_before", "units - units_before AS units_added", *figures)
+
+
+def control_totals(target: DatabaseTable) -> DataFrame:
+    """Totals read back from the table, and grouped in Spark because some databases ignore case or padding."""
     return (
         target.read(split_by="purchase_quarter")
-        .groupBy("micro_market", "builder")
+        .groupBy(*_CONTROL_KEYS)
         .agg(
             F.count("*").alias("units"),
             F.sum("ticket_price_cr").cast("double").alias("revenue_cr"),
@@ -121,5 +148,7 @@ def publish_to_database(sales: DataFrame, target: DatabaseTable, append: bool =
 
 
 def _publish(rows: DataFrame, folder: str, table: str, file_format: Mapping[str, str] = PARQUET) -> DataFrame:
-    with Store(rows.sparkSession, folder).commit() as commit:
-        return commit.replace(table, rows, file_format)
+    store = Store(rows.sparkSession, folder)
+    with store.commit() as commit:
+        commit.publish(table, rows, file_format)
+    return store.read(table)
