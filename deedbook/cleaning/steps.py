@@ -1,5 +1,6 @@
 """The cleaning steps. Each maps a DataFrame to a DataFrame with the same number of rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -91,10 +92,11 @@ def as_stated(raw: DataFrame) -> DataFrame:
     return raw.transform(standardize).transform(add_derived_columns)
 
 
-def clean_sales(raw: DataFrame, rules: Rules = USUAL_RULES) -> DataFrame:
+def clean_sales(raw: DataFrame, rules: Rules = USUAL_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """A raw export as warehouse rows, one for each record, with gaps filled from the export itself.
 
     The medians are computed by this call; the rows are neither shuffled nor computed until they are used.
+    The further columns ``keep`` pass through.
     """
     return (
         raw.transform(standardize, rules)
@@ -102,7 +104,7 @@ def clean_sales(raw: DataFrame, rules: Rules = USUAL_RULES) -> DataFrame:
         .transform(fill_comments)
         .transform(round_for_storage)
         .transform(add_derived_columns)
-        .selectExpr(*SALES_SCHEMA.names)
+        .selectExpr(*SALES_SCHEMA.names, *keep)
     )
 
 

@@ -12,6 +12,7 @@ from deedbook.cleaning.steps import USUAL_RULES
 from deedbook.reports.measures import MEASURES
 from deedbook.reports.slicers import SLICED_COLUMNS
 from deedbook.session import start_session
+from deedbook.sources.database import LONG_TEXTS
 from deedbook.sources.scratch import scratch_scope
 
 _URL = {"help": f"JDBC address of a database; the login is read from {' and '.join(commands.LOGIN_VARIABLES.values())}"}
@@ -25,6 +26,7 @@ _DATABASE = {
     "--db-schema": {"default": "public", "help": "schema of the database table"},
     "--db-table": {"default": "sales", "help": "name of the database table"},
     "--db-connections": {"type": int, "default": 8, "help": "most tasks that talk to the database at a time"},
+    "--db-long-texts": {"nargs": "+", "default": LONG_TEXTS, "help": "the text columns that have no length limit"},
 }
 _SLICERS = {
     f"--{slicer}": {"nargs": "+", "help": f"keep only these values of {column}"}
@@ -53,10 +55,11 @@ _ARGUMENTS = {
     "url": _URL,
     "--url": _URL,
     "--append": {"action": "store_true", "help": "add to the database table instead of replacing it"},
-    "--append-as": {"metavar": "LOAD_ID", "help": "add to the warehouse table, once, instead of replacing it"},
+    "--append-as": {"metavar": "LOAD_ID", "help": "add to the table, once, instead of replacing it"},
     "--every": {"metavar": "INTERVAL", "help": 'keep running, with a batch every "15 minutes", for example'},
     "--measures": {"nargs": "+", "choices": MEASURES, "default": tuple(MEASURES), "help": "all by default"},
     "--by": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "the columns to group by"},
+    "--views": {"help": "Parquet table of saved slicer settings; all pages are also published under each"},
     "--view": {"default": "sales", "help": "the name that the sales go by in SQL"},
     **_RULES,
     **_DATABASE,
@@ -68,10 +71,13 @@ _SALES = ("sales", *_DATABASE)
 # Each command with the names of its arguments.
 _COMMANDS = {
     commands.load: ("csv_folder", "backup_folder", "warehouse", "--append-as", "--url", *_DATABASE, *_RULES, *_RESULT),
+    commands.gather: ("csv_folder", "warehouse", *_RESULT),
     commands.refresh: ("export", "warehouse", *_RULES),
     commands.append: ("export", "warehouse", "load_id", *_RULES),
     commands.reload: ("export", "warehouse", "quarter", *_RULES, *_RESULT),
     commands.upsert: ("feed", "warehouse", *_RULES, *_RESULT),
+    commands.history: (*_SALES, "feed", "store", *_RESULT),
+    commands.drift: ("export", *_SALES, *_RULES, *_RESULT),
     commands.enforce: (*_SALES, "warehouse", *_RESULT),
     commands.cluster: (*_SALES, "warehouse"),
     commands.watch: ("csv_folder", "store", "--every"),
@@ -80,9 +86,9 @@ _COMMANDS = {
     commands.report: ("report", *_SALES, *_SLICERS, *_RESULT),
     commands.measure: (*_SALES, "--measures", "--by", *_SLICERS, *_RESULT),
     commands.sql: (*_SALES, "statement", "--view", *_RESULT),
-    commands.pack: ("warehouse", "store", *_RESULT),
-    commands.dashboard: (*_SALES, "store", *_RESULT),
-    commands.database: (*_SALES, "url", "--append", *_RESULT),
+    commands.pack: ("warehouse", "store", *_SLICERS, *_RESULT),
+    commands.dashboard: (*_SALES, "store", "--views", *_SLICERS, *_RESULT),
+    commands.database: (*_SALES, "url", "--append", "--append-as", *_RESULT),
     commands.register: ("warehouse", "--view"),
     commands.show: ("store", "table", *_RESULT),
     commands.folders: ("store", "table"),

@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.catalog import FEED_JOBS, REPORTS, named_queries
 from deedbook.cleaning.medians import EXPORT_FILLS, STANDARD_MARKET_FILLS
-from deedbook.cleaning.steps import Rules
+from deedbook.cleaning.steps import Rules, clean_sales
 from deedbook.plans import csv_load, loads, publishing
+from deedbook.plans.history import keep_history
+from deedbook.plans.mixed_layouts import load_mixed_folder
+from deedbook.quality.drift import export_drift
 from deedbook.quality.validation import post_load_validation
 from deedbook.reports.measures import evaluate
 from deedbook.reports.slicers import SLICED_COLUMNS, Slicers
-from deedbook.sources.csv_folder import watch_folder
 from deedbook.sources.database import DatabaseTable
 from deedbook.sources.sales import as_sales, read_database_sales, read_sales
 from deedbook.sources.store import Store
-from deedbook.sources.tables import FEED, RAW
+from deedbook.sources.tables import FEED, RAW, VIEWS
 from deedbook.sources.warehouse import Warehouse
-from deedbook.streaming.deliveries import ingest_files
+from deedbook.streaming.deliveries import ingest_folder
 from deedbook.streaming.feed import clean_and_append
 
 # The environment variables that hold the database login, which does not belong on a command line.
@@ -37,6 +39,11 @@ def load(spark: SparkSession, given: Namespace) -> DataFrame:
     return post_load_validation(read_database_sales(target))
 
 
+def gather(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Load CSV files whose columns stand in any order and whose dates have any usual format, and count them."""
+    return load_mixed_folder(spark, given.csv_folder, given.warehouse).groupBy("date_format").count()
+
+
 def refresh(spark: SparkSession, given: Namespace) -> None:
     """Replace the warehouse table with a cleaned export."""
     loads.full_refresh(RAW.read_at(spark, given.export), Warehouse(spark, given.warehouse), _rules(given))
@@ -60,6 +67,16 @@ def upsert(spark: SparkSession, given: Namespace) -> DataFrame:
     return merged.groupBy("origin").count()
 
 
+def history(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Add the events of a feed to the history of all versions, which starts from loaded sales."""
+    return keep_history(_sales(spark, given), FEED.read_at(spark, given.feed), Store(spark, given.store))
+
+
+def drift(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Measure how far each column of a cleaned export departs from the loaded sales, before loading it."""
+    return export_drift(clean_sales(RAW.read_at(spark, given.export), _rules(given)), _sales(spark, given))
+
+
 def enforce(spark: SparkSession, given: Namespace) -> DataFrame:
     """Load the sales that keep the declared key, required columns and lengths; quarantine the others."""
     return loads.constrained_load(_sales(spark, given), Warehouse(spark, given.warehouse)).groupBy("outcome").count()
@@ -72,7 +89,7 @@ def cluster(spark: SparkSession, given: Namespace) -> None:
 
 def watch(spark: SparkSession, given: Namespace) -> None:
     """Stage or quarantine each new CSV file of a folder, and keep an account per day."""
-    ingest_files(watch_folder(spark, given.csv_folder), Store(spark, given.store), given.every).awaitTermination()
+    ingest_folder(given.csv_folder, Store(spark, given.store), given.every).awaitTermination()
 
 
 def follow(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -90,7 +107,7 @@ def archive(spark: SparkSession, given: Namespace) -> None:
 
 def report(spark: SparkSession, given: Namespace) -> DataFrame:
     """Run one report, check or model on the sales that pass the slicers."""
-    return REPORTS[given.report](_slicers(given).apply(_sales(spark, given)))
+    return REPORTS[given.report](_sliced_sales(spark, given))
 
 
 def measure(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -105,24 +122,27 @@ def sql(spark: SparkSession, given: Namespace) -> DataFrame:
 
 
 def pack(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Save the fifteen standard reports."""
-    return publishing.publish_report_pack(spark, given.warehouse, given.store)
+    """Save the fifteen standard reports on the sales that pass the slicers."""
+    return publishing.publish_report_pack(spark, given.warehouse, given.store, _slicers(given))
 
 
 def dashboard(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Publish the dashboard's datasets and the cube of measures."""
-    sales = _sales(spark, given)
+    """Publish the dashboard's datasets and the cube of measures for the sales that pass the slicers."""
+    sales = _sliced_sales(spark, given)
+    if given.views:
+        publishing.publish_sliced_dashboard(sales, VIEWS.read_at(spark, given.views), given.store)
     publishing.publish_measure_cube(sales, given.store)
     return publishing.publish_dashboard_extract(sales, given.store)
 
 
 def database(spark: SparkSession, given: Namespace) -> DataFrame:
     """Copy the sales to an indexed database table and show its control totals."""
-    return publishing.publish_to_database(_sales(spark, given), _database_table(spark, given, given.url), given.append)
+    target, adding = _database_table(spark, given, given.url), given.append or given.append_as is not None
+    return publishing.publish_to_database(_sales(spark, given), target, adding, given.append_as)
 
 
 def register(spark: SparkSession, given: Namespace) -> None:
-    """Point a view in Spark's catalog at the warehouse table as it is now."""
+    """Make the warehouse table a view in Spark's catalog, which every later load keeps current."""
     Warehouse(spark, given.warehouse).register(given.view)
 
 
@@ -146,17 +166,21 @@ def run(spark: SparkSession, given: Namespace) -> DataFrame:
     return named_queries()[given.query](spark, given.data_folder)
 
 
-def _sales(spark: SparkSession, given: Namespace) -> DataFrame:
+def _sliced_sales(spark: SparkSession, given: Namespace) -> DataFrame:
+    return _slicers(given).apply(_sales(spark, given, given.quarters))
+
+
+def _sales(spark: SparkSession, given: Namespace, wanted_quarters: list[str] | None = None) -> DataFrame:
     if given.sales.startswith("jdbc:"):
         return read_database_sales(_database_table(spark, given, given.sales))
     if given.sales.startswith("table:"):
         return as_sales(spark.table(given.sales.removeprefix("table:")))
-    return read_sales(spark, given.sales)
+    return read_sales(spark, given.sales, wanted_quarters)
 
 
 def _database_table(spark: SparkSession, given: Namespace, url: str) -> DatabaseTable:
     login = {option: os.environ[variable] for option, variable in LOGIN_VARIABLES.items() if variable in os.environ}
-    return DatabaseTable(spark, url, given.db_schema, given.db_table, login, given.db_connections)
+    return DatabaseTable(spark, url, given.db_schema, given.db_table, login, given.db_connections, given.db_long_texts)
 
 
 def _rules(given: Namespace) -> Rules:

@@ -1,9 +1,9 @@
 """Exact quantiles per group, without bringing a group together in one task.
 
-Spark's ``percentile`` keeps every distinct value of a group in one aggregation buffer. Here a first scan
-counts the values in narrow bands, which shuffles only a histogram. Its running total tells in which bands
-the wanted ranks fall, and a second scan keeps the values of those bands alone. If they are still too many
-to sort, they are written down and narrowed again, so the input is never scanned more than twice.
+Spark's ``percentile`` keeps every distinct value of a group in one aggregation buffer. Here the input is
+scanned once, into a table of each group's distinct values with their counts. A histogram of that table in narrow
+bands tells in which bands the wanted ranks fall, and only the values of those bands are kept. If they are still
+too many to sort, they are narrowed again.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.operators.shaping import join_null_safe
-from deedbook.operators.sizing import broadcast_if_small, fits_broadcast, input_bytes
+from deedbook.operators.sizing import broadcast_if_small, input_bytes
 from deedbook.sources.scratch import materialize
 
 # An input of at most this many bytes cannot hold more distinct values than one task can sort.
@@ -51,16 +51,13 @@ def exact_quantiles(
 def _narrowed(candidates: DataFrame, keys: Sequence[str], fractions: Iterable[Decimal]) -> DataFrame:
     """The values near the quantiles, with their group's ``total`` and the rows ``below`` their band."""
     for resolution in _RESOLUTIONS:
+        candidates = materialize(_counted(candidates, keys, F.col("value")), "quantile-candidates")
         band = _band(F.col("value").cast("double"), resolution)
         bands = materialize(_wanted_steps(candidates, keys, band, fractions), "quantile-bands")
-        if not fits_broadcast(bands):
-            # Copies of one value compress too well for adaptive execution to notice them in the join.
-            candidates = _counted(candidates, keys, F.col("value"))
         banded = candidates.select(*keys, "value", "copies", band.alias("step"))
         candidates = join_null_safe(banded, broadcast_if_small(bands.drop("copies")), [*keys, "step"])
         if bands.where(F.col("copies") > SORTABLE_ROWS).isEmpty():
             break
-        candidates = materialize(_counted(candidates, keys, F.col("value")), "quantile-candidates")
     return candidates
 
 

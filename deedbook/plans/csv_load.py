@@ -2,12 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from deedbook.cleaning.steps import USUAL_RULES, Rules, clean_sales
 from deedbook.operators.concurrency import side_by_side
+from deedbook.operators.shaping import small_table
+from deedbook.plans.loads import warn_of_lost_dates
 from deedbook.plans.publishing import publish_run_report
-from deedbook.quality.profile import remaining_nulls
+from deedbook.quality.profile import null_counters
 from deedbook.quality.validation import post_load_validation
 from deedbook.sources import csv_records
 from deedbook.sources.backup import write_backup
@@ -49,17 +52,18 @@ def load_records(
     if append_as is not None and warehouse.has_appended(append_as):
         log.info("Load %s is in the table already", append_as)
         return _validated(warehouse)
-    parsed = materialize(parsed, "parsed-records")
-    accepted = csv_records.accepted(parsed)
-    cleaned = materialize(clean_sales(accepted, rules), "cleaned-sales")
+    parsed, counted = _written(parsed, "parsed-records", [F.expr("count_if(reason IS NULL) AS accepted")])
+    cleaned = clean_sales(csv_records.accepted(parsed), rules)
+    cleaned, nulls = _written(cleaned, "cleaned-sales", null_counters(cleaned))
+    rows_read, remaining = counted["accepted"], small_table(spark, nulls.items(), "column_name STRING, null_count LONG")
+    warn_of_lost_dates(nulls, rows_read, rules)
 
     with warehouse.store.commit() as commit:
-        rows_read, *_ = side_by_side(
+        side_by_side(
             spark,
-            accepted.count,
             lambda: write_backup(cleaned, backup_folder),
-            lambda: commit.replace(QUARANTINE, csv_records.refused(parsed)),
-            lambda: commit.replace(REMAINING_NULLS, remaining_nulls(cleaned)),
+            lambda: commit.replace(QUARANTINE, csv_records.refused_content(parsed)),
+            lambda: commit.replace(REMAINING_NULLS, remaining.where("null_count > 0")),
             lambda: publish_run_report(commit, cleaned),
         )
     if append_as is None:
@@ -70,6 +74,12 @@ def load_records(
     return _validated(warehouse)
 
 
+def _written(rows: DataFrame, purpose: str, counters: list[Column]) -> tuple[DataFrame, dict[str, int]]:
+    """``rows`` as a written table, and what the ``counters`` came to as it was written."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *counters), purpose), observation.get
+
+
 def _validated(warehouse: Warehouse) -> Warehouse:
     with warehouse.store.commit() as commit:
         commit.replace(VALIDATION, post_load_validation(warehouse.read()))

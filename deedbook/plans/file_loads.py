@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.operators.months import split_by_month
+from deedbook.operators.shaping import union_all
 from deedbook.operators.sizing import broadcast_if_small
 from deedbook.sources import staging
+from deedbook.sources.csv_folder import parse_files
 from deedbook.sources.csv_records import parse_deliveries
 from deedbook.sources.csv_syntax import file_refusal
+from deedbook.sources.merging import compact
 from deedbook.sources.scratch import materialize
 from deedbook.sources.store import Commit, Store
 
@@ -43,14 +46,31 @@ def load_new_files(commit: Commit, deliveries: DataFrame, skip_resent: bool) ->
     # Whole texts are shuffled only if one batch repeats a delivery.
     if not files.where("copies > 1").isEmpty():
         texts = texts.dropDuplicates(["file_id"])
-    written = commit.append(staging.RECORDS, staging.by_outcome(parse_deliveries(texts)))
+    return _stage(commit, files.drop("copies"), parse_deliveries(texts))
 
+
+def load_new_paths(commit: Commit, listed: DataFrame, empty: DataFrame) -> DataFrame:
+    """The same for files that are ``listed`` by their ``path`` or ``empty``; a large one is shared among tasks."""
+    files = union_all([listed, empty])
+    if LOAD_LOG in commit.store:
+        files = files.join(commit.store.read(LOAD_LOG), "file_id", "left_anti")
+    files = materialize(files, "new-files")
+    paths = [row.path for row in files.select("path").dropna().collect()]
+    entries = files.drop("path").withColumns({"digest": F.lit(None).cast("string"), "status": F.lit("loaded")})
+    return _stage(commit, entries, parse_files(files.sparkSession, paths, files.where("path IS NULL")))
+
+
+def _stage(commit: Commit, files: DataFrame, parsed: DataFrame) -> DataFrame:
+    for table in (staging.RECORDS, LOAD_LOG):
+        compact(commit, table)
+    written = commit.append(staging.RECORDS, staging.by_outcome(parsed))
     counts = written.groupBy("file_id").agg(
         F.expr("count_if(reason IS NULL)").alias("rows_loaded"),
         F.expr("count_if(reason IN ('too_many_fields', 'bad_number'))").alias("rows_refused"),
+        F.expr("any(reason IN ('empty_file', 'bad_header'))").alias("is_rejected"),
     )
-    entries = files.drop("copies").join(counts, "file_id", "left")
-    return commit.append(LOAD_LOG, entries.fillna(0, ["rows_loaded", "rows_refused"]))
+    entries = files.join(counts, "file_id", "left").withColumn("status", F.expr("IF(is_rejected, 'rejected', status)"))
+    return commit.append(LOAD_LOG, entries.drop("is_rejected").fillna(0, ["rows_loaded", "rows_refused"]))
 
 
 def _described(deliveries: DataFrame) -> DataFrame:

@@ -4,16 +4,19 @@ Each writes into new folders under ``spark.checkpoint.dir`` and returns what it
 is never changed. A load that needs an existing warehouse starts from a copy of the ledger.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.cleaning.steps import clean_sales
 from deedbook.operators.sizing import spread_if_small
-from deedbook.plans import csv_load, file_loads, loads, publishing, summaries
+from deedbook.plans import csv_load, file_loads, history, loads, publishing, summaries
 from deedbook.reports.sketches import projects_per_view
 from deedbook.reports.totals import by_dimension
 from deedbook.sources import csv_records
 from deedbook.sources.backup import read_backup, write_backup
 from deedbook.sources.database import DatabaseTable, embedded_database
+from deedbook.sources.sales import as_sales
 from deedbook.sources.scratch import materialize, scratch_path
 from deedbook.sources.store import Store
 from deedbook.sources.tables import DELIVERIES, FEED, LEDGER, RAW, VIEWS
@@ -27,9 +30,9 @@ def csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the refused files and records of the deliveries, and list them with their reasons."""
-    refused = csv_records.refused(csv_records.parse_deliveries(DELIVERIES.read(spark, data_dir)))
+    refused = csv_records.refused_content(csv_records.parse_deliveries(DELIVERIES.read(spark, data_dir)))
     with Store(spark, scratch_path(spark, "quarantine")).commit() as commit:
-        return commit.replace(csv_load.QUARANTINE, refused).drop("content")
+        return csv_records.refused(commit.replace(csv_load.QUARANTINE, refused))
 
 
 def csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +99,15 @@ def incremental_builder_summary(spark: SparkSession, data_dir: str) -> DataFrame
     return summaries.catch_up(sales, feed, store, ("builder", "quarter_label")).drop("bookings")
 
 
+def sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each sale of the ledger and the feed, with the period in which it held."""
+    store = Store(spark, scratch_path(spark, "history"))
+    return history.keep_history(LEDGER.read(spark, data_dir), FEED.read(spark, data_dir), store).selectExpr(
+        *("project_id", "version", "event_id", "valid_from", "valid_to", "is_current"),
+        *("ticket_price_cr AS price_cr", "booking_flag"),
+    )
+
+
 def csv_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned raw export as it reads back from its CSV backup."""
     folder = scratch_path(spark, "backup")
@@ -122,6 +134,25 @@ def database_load(
         return materialize(control_totals, "control-totals")
 
 
+def database_append(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    schema: str = "public",
+    table: str = "sales",
+    load_id: str | None = None,
+) -> DataFrame:
+    """Control totals after the cleaned raw export was added to a database table, which starts as the ledger."""
+    with nullcontext(url) if url else embedded_database(spark) as address:
+        target = DatabaseTable(spark, address, schema, table)
+        target.check_connection()
+        if not target.exists():
+            target.append(as_sales(LEDGER.read(spark, data_dir)))
+        export = materialize(clean_sales(spread_if_small(RAW.read(spark, data_dir))), "cleaned-sales")
+        control_totals = publishing.append_to_database(export, target, load_id or RAW.path(data_dir))
+        return materialize(control_totals, "control-totals")
+
+
 def report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the fifteen standard reports, saved from the ledger."""
     return publishing.publish_report_pack(spark, LEDGER.require(spark, data_dir), scratch_path(spark, "reports"))
@@ -132,6 +163,12 @@ def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_dashboard_extract(LEDGER.read(spark, data_dir), scratch_path(spark, "dashboard"))
 
 
+def sliced_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirteen datasets of all dashboard pages under each saved view, as published from the ledger."""
+    sales, views = LEDGER.read(spark, data_dir), VIEWS.read(spark, data_dir)
+    return publishing.publish_sliced_dashboard(sales, views, scratch_path(spark, "dashboard"))
+
+
 def measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures for every combination of the four slicers, as published from the ledger."""
     return publishing.publish_measure_cube(LEDGER.read(spark, data_dir), scratch_path(spark, "cube"))

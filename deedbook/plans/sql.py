@@ -120,6 +120,29 @@ SELECT micro_market, builder, count(*) AS units, sum(ticket_price_cr)::DOUBLE AS
 FROM property_ledger GROUP BY ALL
 """
 
+_JDBC_DATE = "if(purchase_quarter BETWEEN '1582-10-05' AND '1582-10-14', DATE '1582-10-15', purchase_quarter)"
+DATABASE_APPEND = f"""
+SELECT micro_market, builder, {count_where("was_there")} AS units_before, count(*) - units_before AS units_added,
+    count(*) AS units, sum(ticket_price_cr) AS revenue_cr, max({_JDBC_DATE}) AS last_purchase,
+    {count_where("ticket_price_cr IS NULL")} AS null_prices, sum(length(buyer_comments))::BIGINT AS comment_chars
+FROM (SELECT *, true AS was_there FROM ({_LEDGER_IN_DOUBLES}) UNION ALL SELECT *, false FROM ({FULL_REFRESH}))
+GROUP BY micro_market, builder
+"""
+
+SALE_HISTORY = f"""
+WITH versions AS MATERIALIZED (
+    SELECT project_id, 0 AS version, NULL::BIGINT AS event_id, NULL AS valid_from,
+        ticket_price_cr::DOUBLE AS price_cr, booking_flag
+    FROM property_ledger
+    UNION ALL
+    SELECT property_id, row_number() OVER (PARTITION BY property_id ORDER BY recorded_at NULLS FIRST, event_id)::INT,
+        event_id, recorded_at, ticket_price_cr, (transaction_type = 'Primary')::INT
+    FROM ({standardized("(SELECT DISTINCT * FROM property_feed)")}))
+SELECT own.project_id, own.version, own.event_id, own.valid_from, later.valid_from AS valid_to,
+    later.version IS NULL AS is_current, own.price_cr, own.booking_flag
+FROM versions own LEFT JOIN versions later ON later.project_id = own.project_id AND later.version = own.version + 1
+"""
+
 REPORT_PACK = union_all(
     f"""
     SELECT '{report}' AS report, count(*) AS report_rows,
@@ -144,24 +167,44 @@ REPORT_PACK = union_all(
     }.items()
 )
 
+_DATASETS = (
+    ("kpis", "NULL", "NULL"),
+    ("qtrends", "quarter_label", "NULL"),
+    ("builders", "builder", "NULL"),
+    ("markets", "micro_market", "NULL"),
+    ("config", "configuration", "NULL"),
+    ("channels", "sales_channel", "booking_status"),
+    ("amenity", "amenity_tier", "NULL"),
+    ("possession", "possession_status", "buyer_type"),
+    ("buyers", "buyer_type", "NULL"),
+)
+_DETAIL_DATASETS = (
+    ("market_quarters", "micro_market", "quarter_label"),
+    ("builder_quarters", "builder", "quarter_label"),
+    ("channel_nri", "sales_channel", "nri_buyer_flag"),
+    ("possession_booking", "possession_status", "booking_status"),
+)
+
+
+def _dataset_figures(dataset: str, key1: str, key2: str) -> str:
+    return f"""
+    '{dataset}' AS dataset, {key1}::VARCHAR AS key1, {key2}::VARCHAR AS key2, count(project_id) AS units,
+    {revenue(0)} AS revenue_cr, {mean("ticket_price_cr", 2)} AS avg_price_cr, {BOOKINGS} AS primary_count,
+    if(units = 0, NULL, {conversion(2 if dataset == "amenity" else 1)}) AS conversion_pct,
+    {mean("amenity_score", 2)} AS avg_amenity"""
+
+
 DASHBOARD_EXTRACT = union_all(
+    f"SELECT {_dataset_figures(name, *keys)} FROM property_ledger {'' if name == 'kpis' else 'GROUP BY key1, key2'}"
+    for name, *keys in _DATASETS
+)
+
+SLICED_DASHBOARD = union_all(
     f"""
-    SELECT '{dataset}' AS dataset, {key1}::VARCHAR AS key1, {key2}::VARCHAR AS key2, count(*) AS units,
-        {revenue(0)} AS revenue_cr, {mean("ticket_price_cr", 2)} AS avg_price_cr, {BOOKINGS} AS primary_count,
-        {conversion(2 if dataset == "amenity" else 1)} AS conversion_pct,
-        {mean("amenity_score", 2)} AS avg_amenity
-    FROM property_ledger {"" if dataset == "kpis" else "GROUP BY key1, key2"}"""
-    for dataset, key1, key2 in (
-        ("kpis", "NULL", "NULL"),
-        ("qtrends", "quarter_label", "NULL"),
-        ("builders", "builder", "NULL"),
-        ("markets", "micro_market", "NULL"),
-        ("config", "configuration", "NULL"),
-        ("channels", "sales_channel", "booking_status"),
-        ("amenity", "amenity_tier", "NULL"),
-        ("possession", "possession_status", "buyer_type"),
-        ("buyers", "buyer_type", "NULL"),
-    )
+    SELECT view_id, {_dataset_figures(name, *keys)}
+    FROM slicer_views {"LEFT" if name == "kpis" else "INNER"} JOIN property_ledger ON {reports.IN_VIEW}
+    GROUP BY view_id, key1, key2"""
+    for name, *keys in _DATASETS + _DETAIL_DATASETS
 )
 
 MEASURE_CUBE = """

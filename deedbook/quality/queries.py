@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.cleaning.steps import clean_sales
 from deedbook.operators.sizing import spread_if_small
-from deedbook.quality import audits, constraints, profile, validation
+from deedbook.quality import audits, constraints, drift, profile, validation
 from deedbook.sources.tables import LEDGER, RAW
 
 
@@ -15,6 +15,11 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.null_profile("raw", raw).union(profile.null_profile("clean", cleaned))
 
 
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the cleaned raw export departs from the ledger."""
+    return drift.export_drift(clean_sales(spread_if_small(RAW.read(spark, data_dir))), LEDGER.read(spark, data_dir))
+
+
 def post_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five checks that follow a load, on the ledger."""
     return validation.post_load_validation(LEDGER.read(spark, data_dir))

@@ -1,6 +1,7 @@
 """The quality checks stated a second time, in DuckDB's SQL, for tests to hold the Spark code against."""
 
 from deedbook.cleaning.sql import cleaned, derived, known, medians, standardized
+from deedbook.quality import drift
 from deedbook.reports.sql import BOOKINGS, conversion, count_where, mean, revenue, rounded_quotient, union_all
 
 
@@ -131,3 +132,25 @@ LEFT JOIN {medians("standard", "typed_market", "ticket_price_cr")} typed ON type
 LEFT JOIN {medians("standard", "micro_market", "ticket_price_cr")} respelled ON respelled.key = micro_market
 GROUP BY micro_market
 """
+
+
+def _drift(column: str, is_category: bool) -> str:
+    counted = "PARTITION BY value" if is_category else "ORDER BY value"
+    shares = (f"sum(sum({side})) OVER ({counted}) / nullif(sum(sum({side})) OVER (), 0)" for side in "el")
+    value = column if is_category else known(f"{column}::DOUBLE")
+    both = f"(SELECT {value} AS value, 1 AS e, 0 AS l FROM export UNION ALL SELECT {value}, 0, 1 FROM property_ledger)"
+    gaps = f"""(
+        SELECT abs({" - ".join(shares)}) AS gap, if(sum(l) = 0, sum(e), 0) AS unseen
+        FROM {both} WHERE value IS NOT NULL GROUP BY value)"""
+    figures = "sum(gap) / 2, coalesce(sum(unseen), 0)::BIGINT" if is_category else "max(gap), NULL::BIGINT"
+    return f"""
+    SELECT '{column}' AS column_name, * FROM (
+        SELECT avg((value IS NULL)::INT) FILTER (e = 1) AS export_null_share,
+            avg((value IS NULL)::INT) FILTER (l = 1) AS ledger_null_share FROM {both}
+    ), (SELECT {figures} FROM {gaps}) AS figures(distance, unseen_rows)"""
+
+
+EXPORT_DRIFT = f"""
+WITH export AS MATERIALIZED ({cleaned("property_raw")})
+{union_all(_drift(column, column in drift.CATEGORIES) for column in drift.CATEGORIES + drift.NUMBERS)}
+"""

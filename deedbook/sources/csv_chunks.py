@@ -6,6 +6,7 @@ described by a few flags. From the flags alone follows which chunks begin inside
 chunks are split in place, and only the two halves of a record that was cut meet in a shuffle.
 """
 
+import sys
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -22,19 +23,26 @@ _CHUNK = ["file_id", "block", "line"]
 _IS_CUT = "coalesce(head_seam, tail_seam) IS NOT NULL"
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
+def split_lines(files: DataFrame, lines: DataFrame, any_order: bool = False) -> DataFrame:
     """What ``csv_records.split_deliveries`` gives, from the ``csv_text`` of each line of each ``block``.
 
-    ``lines`` must come straight from the scan. Of a refused file, the first chunk goes to quarantine.
+    ``lines`` must come straight from the scan. Each chunk of a refused file is one ``piece`` of it.
     """
-    chunks = materialize(_with_flags(_chunks(lines)), "csv-chunks")
-    chunks = chunks.join(as_lookup(_unusual_chunks(chunks), "csv-seams"), _CHUNK, "left")
-    whole = _pieces(chunks.where("file_reason IS NULL OR is_first")).where("seam IS NULL")
+    # A compressed file may have no line at all, so each of the ``files`` ends in an empty chunk.
+    ends = files.selectExpr("file_id", "file_name", f"{sys.maxsize}L AS block", "0L AS line", "'' AS csv_text")
+    chunks = materialize(_with_flags(_chunks(lines).union(ends), any_order), "csv-chunks")
+    chunks = chunks.join(as_lookup(_unusual_chunks(chunks), "csv-seams"), _CHUNK, "left").fillna({"piece": 0})
+    of_file = ["file_id", "file_name", "file_reason", "piece"]
+    if any_order:
+        layout = csv_syntax.header_layout(F.col("csv_text")).alias("layout")
+        layouts = chunks.where("is_first").select("file_id", layout)
+        chunks, of_file = chunks.join(as_lookup(layouts, "csv-layouts"), "file_id"), [*of_file, "layout"]
+    whole = _pieces(chunks.where("csv_text != '' OR is_first")).where("seam IS NULL")
     cut = _pieces(chunks.where(_IS_CUT))
     in_order = F.sort_array(F.collect_list(F.struct("block", "line", "record")))
     mended = (
         cut.dropna(subset="seam")
-        .groupBy("file_id", "file_name", "file_reason", "seam")
+        .groupBy(*of_file, "seam")
         .agg(F.array_join(in_order["record"], "").alias("record"))
         .drop("seam")
     )
@@ -59,7 +67,7 @@ def _chunks(lines: DataFrame) -> DataFrame:
     return numbered.mapInArrow(join_lines, numbered.schema)
 
 
-def _with_flags(chunks: DataFrame) -> DataFrame:
+def _with_flags(chunks: DataFrame, any_order: bool) -> DataFrame:
     """How each chunk ends if it begins outside quotes or inside them, and how it would do as a header."""
     text = F.col("csv_text")
     from_inside = F.concat(F.lit('"'), text)
@@ -68,7 +76,7 @@ def _with_flags(chunks: DataFrame) -> DataFrame:
             "opens": csv_syntax.ends_inside_quotes(text),
             "stays_open": csv_syntax.ends_inside_quotes(from_inside),
             "ends_open_record": csv_syntax.has_whole_record(from_inside),
-            "refusal": csv_syntax.file_refusal(text),
+            "refusal": csv_syntax.file_refusal(text, any_order),
         }
     )
 
@@ -100,6 +108,7 @@ def _unusual_chunks(chunks: DataFrame) -> DataFrame:
         *_CHUNK,
         is_first.alias("is_first"),
         file_reason.alias("file_reason"),
+        F.when(file_reason.isNotNull(), F.row_number().over(in_order) - 1).alias("piece"),
         seam.alias("head_seam"),
         F.lead(seam).over(in_order).alias("tail_seam"),
     ).where(f"is_first OR file_reason IS NOT NULL OR {_IS_CUT}")

@@ -1,46 +1,84 @@
 """A folder of CSV files as records, whatever the size of the files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedbook.operators.shaping import small_table
+from deedbook.operators.sizing import spread_if_small
 from deedbook.sources.csv_chunks import split_lines
-from deedbook.sources.csv_records import parse_deliveries, parse_records, split_deliveries
-from deedbook.sources.filesystem import require_input
+from deedbook.sources.csv_records import parse_records, split_deliveries
+from deedbook.sources.filesystem import Location, require_input
 from deedbook.sources.tables import BATCH_BYTES
 
 # The largest file that one task reads in one piece. A larger one is read by a task per block.
 WHOLE_FILE_BYTES = 32 << 20
 
 _CSV_FILES = {"pathGlobFilter": "*.{[cC][sS][vV],[cC][sS][vV].gz}", "recursiveFileLookup": "true"}
+# The same choice, for paths below the folder; Spark passes over names that start with a dot or an underscore.
+_CSV_PATH = re.compile(r"(/[^._/][^/]*)+\.(?i:csv)(\.gz)?")
 
 
-def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``parse_records`` for all .csv and .csv.gz files under ``folder``; Spark skips files of zero bytes."""
+def parse_folder(spark: SparkSession, folder: str, any_order: bool = False) -> DataFrame:
+    """``parse_files`` for all .csv and .csv.gz files under ``folder``."""
     require_input(spark, folder)
-    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-    files = spark.read.text(folder, wholetext=True, **_CSV_FILES)
-    lines = spark.read.text(folder, lineSep="\n", **_CSV_FILES)
-    if lines.isEmpty():
+    empty = zero_byte_files(spark, folder)
+    if empty.isEmpty() and spark.read.load(folder, "binaryFile", **_CSV_FILES).select("path").isEmpty():
         raise FileNotFoundError(f"There are no CSV files in {folder}")
-    small_files = _as_deliveries(files.where(~is_large))
-    large_lines = _as_deliveries(lines.where(is_large), "_metadata.file_block_start AS block")
-    if large_lines.isEmpty():
-        return parse_deliveries(small_files)
-    return parse_records(split_deliveries(small_files).unionByName(split_lines(large_lines)))
+    return parse_files(spark, [folder], empty, any_order)
+
+
+def parse_files(spark: SparkSession, paths: list[str], empty: DataFrame, any_order: bool = False) -> DataFrame:
+    """``parse_records`` for the files at or under ``paths``, and a refusal for each of the ``empty`` files.
+
+    A compressed file may hold any amount of text, so it is read line by line like a large one.
+    """
+    records = split_deliveries(empty.withColumn("csv_text", F.lit("")), any_order)
+    if paths:
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        is_large = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) | F.col("_metadata.file_name").endswith(".gz")
+        small = spark.read.text(paths, wholetext=True, **_CSV_FILES).where(~is_large)
+        records = spread_if_small(records.union(split_deliveries(_described(small, "value AS csv_text"), any_order)))
+        large = _described(spark.read.load(paths, "binaryFile", **_CSV_FILES).where(is_large))
+        if not large.isEmpty():
+            lines = spark.read.text(paths, lineSep="\n", **_CSV_FILES).where(is_large)
+            lines = _described(lines, "value AS csv_text", "_metadata.file_block_start AS block")
+            records = records.unionByName(split_lines(large, lines, any_order))
+    return parse_records(records)
+
+
+def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The failed uploads under ``folder``, which Spark's readers skip without a word.
+
+    Their ids differ from those that the same paths get once they have content.
+    """
+    root = Location(spark, folder)
+    prefix = root.qualified()
+    files = [
+        (path, modified)
+        for path, modified in root.empty_files()
+        if _CSV_PATH.fullmatch(path.removeprefix(prefix) or path[path.rindex("/") :])
+    ]
+    return small_table(spark, files, "path STRING, modified BIGINT").selectExpr(
+        "xxhash64(path, 0) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "timestamp_millis(modified) AS delivered_at",
+    )
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream with one delivery for each CSV file that is or arrives in ``folder``, read whole."""
+    """A stream with the ``path``, but not the content, of each CSV file that is or arrives in ``folder``."""
     require_input(spark, folder)
-    reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
-    return _as_deliveries(reader.text(folder, wholetext=True, **_CSV_FILES))
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    files = spark.readStream.load(folder, "binaryFile", schema, maxBytesPerTrigger=BATCH_BYTES, **_CSV_FILES)
+    return _described(files, "path")
 
 
-def _as_deliveries(texts: DataFrame, *also: str) -> DataFrame:
-    return texts.selectExpr(
+def _described(files: DataFrame, *also: str) -> DataFrame:
+    return files.selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",
         "_metadata.file_name AS file_name",
         "_metadata.file_modification_time AS delivered_at",
-        "value AS csv_text",
         *also,
     )

@@ -43,14 +43,17 @@ _NUMBERS = {
 }
 
 
-def split_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One ``record`` of text per record after a file's header; a refused file is one record, whole."""
+def split_deliveries(deliveries: DataFrame, any_order: bool = False) -> DataFrame:
+    """One ``record`` of text per record after a file's header; a refused file is one record, in one ``piece``.
+
+    With ``any_order`` each record carries the ``layout`` of its file's header.
+    """
     text = F.col("csv_text")
     body = csv_syntax.records(csv_syntax.without_header(text))
     records = F.when(F.isnull("file_reason"), body).otherwise(F.array(text))
-    return deliveries.withColumn("file_reason", csv_syntax.file_refusal(text)).select(
-        "file_id", "file_name", "file_reason", F.explode(records).alias("record")
-    )
+    of_file = {"file_reason": csv_syntax.file_refusal(text, any_order), "piece": F.lit(0)}
+    of_file |= {"layout": csv_syntax.header_layout(text)} if any_order else {}
+    return deliveries.withColumns(of_file).select("file_id", "file_name", *of_file, F.explode(records).alias("record"))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.when(F.expr(unreadable), "bad_number"),
     )
     return (
-        records.select("*", _fields())
+        records.select("*", _fields("layout" in records.columns))
         .select("*", _numbers())
         .withColumn("reason", reason)
         .selectExpr(
@@ -73,14 +76,15 @@ def parse_records(records: DataFrame) -> DataFrame:
             "file_name",
             *(name if name in _NUMBERS else f"{text} AS {name}" for name, text in _TEXTS.items()),
             "reason",
+            "piece",
             "IF(reason IS NULL, NULL, record) AS content",
         )
     )
 
 
-def parse_deliveries(deliveries: DataFrame) -> DataFrame:
+def parse_deliveries(deliveries: DataFrame, any_order: bool = False) -> DataFrame:
     """``parse_records`` for a table that holds one whole file per row."""
-    return parse_records(spread_if_small(split_deliveries(deliveries)))
+    return parse_records(spread_if_small(split_deliveries(deliveries, any_order)))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -89,14 +93,32 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 
 def refused(parsed: DataFrame) -> DataFrame:
-    """The files and records that their office has to send again."""
-    return parsed.where("reason IS NOT NULL").select("file_id", "file_name", "property_id", "reason", "content")
+    """The files and records that their office has to send again, one row for each."""
+    return parsed.where("reason IS NOT NULL AND piece = 0").select("file_id", "file_name", "property_id", "reason")
+
+
+def refused_content(parsed: DataFrame) -> DataFrame:
+    """The same with their whole ``content``, which for a large file takes a row per ``piece``, numbered from 0."""
+    return parsed.dropna(subset="reason").select("file_id", "file_name", "property_id", "reason", "piece", "content")
 
 
 @cache
-def _fields() -> Column:
-    """The ``fields`` of a record, unquoted and null where missing; a refused file has none."""
+def _fields(by_layout: bool) -> Column:
+    """A record's ``fields`` in the export's order, unquoted and null where missing; a refused file has none.
+
+    A record with more fields than its header has more than 18 here.
+    """
+
+    def in_order(stated: Column) -> Column:
+        def picked(place: Column, at: Column) -> Column:
+            return F.when(at < len(RAW_SCHEMA), F.get(stated, place - 1))
+
+        has_surplus = F.size(stated) > F.col("layout")[len(RAW_SCHEMA)]
+        return F.slice(F.transform("layout", picked), 1, len(RAW_SCHEMA) + has_surplus.cast("int"))
+
     fields = csv_syntax.fields(F.col("record"))
+    if by_layout:
+        fields = F.transform(F.array(fields), in_order)[0]
     present = F.transform(fields, lambda field: F.when(~field.isin(*MISSING_WORDS), field))
     return computed_once(fields=F.when(F.isnull("file_reason"), present))
 

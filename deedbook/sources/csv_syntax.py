@@ -20,17 +20,33 @@ _NEXT_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 _PREAMBLE = r"\A\x{FEFF}?+(?:\r?\n)*+"
 _NAMES = ",".join(f'(?:{name}|"{name}")' for name in RAW_SCHEMA.names)
 _HEADER = rf"{_PREAMBLE}(?i:{_NAMES})(?:\r?\n|\z)"
+_FIRST_LINE = rf"{_PREAMBLE}([^\r\n]*+)\r?\n?"
 
 
-def file_refusal(text: Column) -> Column:
-    """Why a file that starts with ``text`` is refused, empty_file or bad_header; null if it is not."""
+def header_layout(text: Column) -> Column:
+    """Where the header has each of the 18 columns, counted from 1 and 0 if nowhere, and last its own width."""
+    header = F.lower(F.regexp_extract(text, _FIRST_LINE, 1))
+
+    def places(names: Column) -> Column:
+        found = F.transform(F.lit(RAW_SCHEMA.names), lambda name: F.array_position(names, name).cast("int"))
+        return F.array_append(found, F.size(names))
+
+    return F.transform(F.array(fields(header)), places)[0]
+
+
+def file_refusal(text: Column, any_order: bool = False) -> Column:
+    """Why a file that starts with ``text`` is refused, empty_file or bad_header; null if it is not.
+
+    Its header must be the 18 names in order or, with ``any_order``, have all of them somewhere.
+    """
+    is_bad = F.array_contains(header_layout(text), 0) if any_order else ~text.rlike(_HEADER)
     is_empty = text.isNull() | text.rlike(rf"{_PREAMBLE}\z")
-    return F.when(is_empty, "empty_file").when(~text.rlike(_HEADER), "bad_header")
+    return F.when(is_empty, "empty_file").when(is_bad, "bad_header")
 
 
 def without_header(text: Column) -> Column:
     """The text of a file after its header, and after any byte-order mark and empty lines before that."""
-    return F.regexp_replace(text, _HEADER, "")
+    return F.regexp_replace(text, _FIRST_LINE, "")
 
 
 def records(text: Column) -> Column:

@@ -22,4 +22,4 @@ def staged(store: Store) -> DataFrame:
 
 def quarantined(store: Store) -> DataFrame:
     """The refused files and records, each with its reason and its content."""
-    return csv_records.refused(store.read(RECORDS, [_QUARANTINED]))
+    return csv_records.refused_content(store.read(RECORDS, [_QUARANTINED]))

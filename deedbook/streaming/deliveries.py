@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deedbook.functions.dates import utc_day
-from deedbook.plans.file_loads import load_new_files
+from deedbook.plans.file_loads import load_new_files, load_new_paths
+from deedbook.sources.csv_folder import watch_folder, zero_byte_files
 from deedbook.sources.merging import accumulate
 from deedbook.sources.store import Commit, Store
 from deedbook.streaming.batches import start_stream
@@ -14,19 +15,29 @@ DAILY_ACCOUNT = "daily_account"
 
 
 def ingest_files(deliveries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Stage or quarantine each delivered file once, and keep a ``DAILY_ACCOUNT`` by UTC day of delivery.
-
-    ``deliveries`` is a stream of the deliveries table, or of a folder from ``csv_folder.watch_folder``.
-    """
+    """Stage or quarantine each file of the deliveries table once, and keep a ``DAILY_ACCOUNT`` by UTC day."""
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        files = load_new_files(commit, batch, skip_resent=False).select(
-            utc_day(F.col("delivered_at")).alias("delivery_day"),
-            F.lit(1).alias("files"),
-            F.expr("int(status = 'rejected')").alias("rejected_files"),
-            F.col("rows_loaded").alias("accepted_records"),
-            F.col("rows_refused").alias("rejected_records"),
-        )
-        accumulate(commit, DAILY_ACCOUNT, files, ["delivery_day"])
+        _account_for(commit, load_new_files(commit, batch, skip_resent=False))
 
     return start_stream(deliveries, store, apply, every)
+
+
+def ingest_folder(folder: str, store: Store, every: str | None = None) -> StreamingQuery:
+    """The same for the CSV files that are or arrive in a folder. Only their paths are streamed."""
+
+    def apply(commit: Commit, batch: DataFrame) -> None:
+        _account_for(commit, load_new_paths(commit, batch, zero_byte_files(batch.sparkSession, folder)))
+
+    return start_stream(watch_folder(store.spark, folder), store, apply, every)
+
+
+def _account_for(commit: Commit, log_entries: DataFrame) -> None:
+    files = log_entries.select(
+        utc_day(F.col("delivered_at")).alias("delivery_day"),
+        F.lit(1).alias("files"),
+        F.expr("int(status = 'rejected')").alias("rejected_files"),
+        F.col("rows_loaded").alias("accepted_records"),
+        F.col("rows_refused").alias("rejected_records"),
+    )
+    accumulate(commit, DAILY_ACCOUNT, files, ["delivery_day"])

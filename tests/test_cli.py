@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deedbook.catalog import FEED_JOBS, REPORTS, named_queries
 from deedbook.cli import main
-from deedbook.schema import FEED_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA
+from deedbook.schema import FEED_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA, VIEW_SCHEMA
 from deedbook.sources.database import DatabaseTable, embedded_database
 from deedbook.sources.scratch import shared_folder
 from deedbook.sources.warehouse import Warehouse
@@ -172,3 +172,22 @@ def test_a_table_that_holds_no_sales_is_refused(spark, feed_file):
 
 def test_every_report_goes_by_the_name_of_its_query():
     assert REPORTS.keys() <= named_queries().keys()
+
+
+def test_the_dashboard_and_the_pack_follow_the_slicers(ask, warehouse, tmp_path):
+    store, slicers = tmp_path / "published", ("--builders", "Acme", "--quarters", "Q1-2024")
+    write_parquet(views := tmp_path / "views.parquet", VIEW_SCHEMA, [{"view_id": 1, "builders": ["Zed"]}])
+
+    assert ("total_records", 1) in ask("pack", warehouse, store, *slicers, columns="report units")
+    assert ("kpis", 1, 6.0) in ask("dashboard", warehouse, store, *slicers, columns="dataset units revenue_cr")
+    call("dashboard", warehouse, store, "--views", views)
+    assert ask("show", store, "sliced_dashboard", columns="view_id units revenue_cr") == [(1, 1, 9.0)] * 13
+
+
+def test_drift_history_and_mixed_layouts_have_commands(ask, warehouse, feed_file, tmp_path):
+    write_parquet(export := tmp_path / "export.parquet", RAW_SCHEMA, [record(developer_name="New")])
+    (typed := tmp_path / "export.csv").write_text(csv_text([record(purchase_quarter="31/12/2024")]))
+
+    assert ("builder", 1) in ask("drift", export, warehouse, columns="column_name unseen_rows")
+    assert ("B", 1) in ask("history", warehouse, feed_file, tmp_path / "history", columns="project_id version")
+    assert ask("gather", typed, warehouse, columns="date_format count") == [("dd/MM/yyyy", 1)]

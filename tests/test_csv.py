@@ -5,7 +5,6 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from deedbook.cleaning.sql import cleaned
 from deedbook.plans import csv_load, file_loads, queries
@@ -122,8 +121,12 @@ def test_any_text_splits_the_same_whole_or_in_chunks(spark, tmp_path, monkeypatc
     folder = write_files(tmp_path, texts)
 
     def parsed():
-        of_file = F.col("reason").isin(*FILE_REASONS)
-        return rows_of(csv_folder.parse_folder(spark, folder).withColumn("content", F.when(~of_file, F.col("content"))))
+        rows = rows_of(csv_folder.parse_folder(spark, folder).orderBy("piece"))
+        files = {}
+        for *file, reason, _, content in rows:
+            if reason in FILE_REASONS:
+                files[(*file, reason)] = files.get((*file, reason), "") + content
+        return [row for row in rows if row[-3] not in FILE_REASONS] + [(*file, 0, text) for file, text in files.items()]
 
     whole = parsed()
     monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", 0)
@@ -201,3 +204,28 @@ def test_backup_files_are_plain_csv(spark, tmp_path):
     [folder] = Store(spark, str(tmp_path)).folders(backup.TABLE)
     [file] = Path(folder).glob("*.csv")
     assert file.read_text() == ",".join(SALES_SCHEMA.names) + '\n A\\,,"x,""y""\nz"' + "," * 23 + "\n"
+
+
+def test_a_large_refused_file_is_quarantined_whole_and_listed_once(spark, tmp_path, monkeypatch):
+    text = "no header\n" + "".join(f"line {number}\n" for number in range(30_000))
+    monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", 1000)
+
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        parsed = csv_folder.parse_folder(spark, write_files(tmp_path, [text]))
+
+    pieces = csv_records.refused_content(parsed).orderBy("piece").collect()
+    assert len(pieces) > 5 and "".join(piece.content for piece in pieces) == text
+    assert rows_of(csv_records.refused(parsed).select("reason")) == [("bad_header",)]
+
+
+def test_files_without_content_are_listed_as_empty(spark, tmp_path):
+    for name in ("failed upload.csv", "_hidden.csv", "other.txt"):
+        (tmp_path / name).touch()
+    (tmp_path / "nothing.csv.gz").write_bytes(gzip.compress(b""))
+
+    def refused(path):
+        parsed = csv_folder.parse_folder(spark, str(path))
+        return sorted(rows_of(csv_records.refused(parsed).select("file_name", "reason")))
+
+    assert refused(tmp_path) == [("failed upload.csv", "empty_file"), ("nothing.csv.gz", "empty_file")]
+    assert refused(tmp_path / "failed upload.csv") == [("failed upload.csv", "empty_file")]

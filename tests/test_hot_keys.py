@@ -50,6 +50,7 @@ def hot_dir(spark, tmp_path_factory):
         "constrained_load",
         "clustered_layout",
         "incremental_builder_summary",
+        "sale_history",
         "duplicate_ids",
         "price_outliers",
         "price_benchmarks",

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from deedbook.cleaning import sql as cleaning_sql
@@ -13,6 +14,7 @@ from deedbook.cleaning.steps import clean_sales
 from deedbook.operators import components, quantiles, sizing
 from deedbook.operators.concurrency import side_by_side
 from deedbook.operators.months import split_by_month
+from deedbook.operators.running import running_totals
 from deedbook.operators.shaping import small_table, top_per_group
 from deedbook.operators.versions import latest_versions
 from deedbook.sources.scratch import materialize
@@ -134,3 +136,15 @@ def test_side_by_side_keeps_order_and_raises_errors(spark):
     assert side_by_side(spark, spark.range(5).count, lambda: "second") == [5, "second"]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_running_totals_equal_a_window_even_where_a_group_spans_many_ranges(spark):
+    columns = "nullif(id % 9 DIV 4, 2) AS key", "id", "id % 5 AS n", "nullif(id % 3, 0) AS tag"
+    rows = spark.range(3000).selectExpr(*columns)
+    in_order = Window.partitionBy("key").orderBy("id")
+    before, whole = F.sum("n").over(in_order) - F.col("n"), F.sum("n").over(Window.partitionBy("key"))
+
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        totals = running_totals(rows, ["key"], ["id"], ["n"], following="tag")
+
+    assert_same_rows(rows_of(totals), rows_of(rows.select("*", before, whole, F.lead("tag").over(in_order))))

@@ -8,13 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from deedbook.plans.summaries import read_summary
-from deedbook.sources import staging
-from deedbook.sources.csv_folder import watch_folder
+from deedbook.sources import csv_folder, staging
 from deedbook.sources.filesystem import Location
 from deedbook.sources.store import Store
 from deedbook.sources.tables import DELIVERIES, FEED, LEDGER
 from deedbook.streaming import deliveries, feed, queries, sql
 from deedbook.streaming.batches import EVENTS
+from tests.event_log import tasks_of
 from tests.odd_tables import csv_text
 from tests.plain_csv import FILE_REASONS, read_file
 from tests.support import (
@@ -25,6 +25,7 @@ from tests.support import (
     record,
     rows_of,
     run_sql,
+    spark_settings,
     stopping,
     utc,
     write_parquet,
@@ -101,7 +102,7 @@ def test_file_ingest_takes_each_file_id_once_despite_stops(spark, odd_dir, tmp_p
 def test_a_watched_folder_is_loaded_while_the_job_keeps_running(spark, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
     store = Store(spark, str(tmp_path / "store"))
-    job = deliveries.ingest_files(watch_folder(spark, str(inbox)), store, every="0 seconds")
+    job = deliveries.ingest_folder(str(inbox), store, every="0 seconds")
     try:
         for count in (1, 2):
             (arriving := inbox / f"{count}.partial").write_text(csv_text([record()]))
@@ -121,3 +122,17 @@ def test_figures_are_published_per_batch_and_an_emptied_group_vanishes(spark, tm
         write_parquet(Path(FEED.path(tmp_path)) / f"{number}.parquet", FEED.schema, [arriving])
         feed.keep_market_conversion(FEED.stream(spark, str(tmp_path)), store).awaitTermination()
         assert rows_of(read_summary(store, feed.MARKET_QUARTER)) == [(market, "Q1-2024", 1, 1, 6.0)]
+
+
+def test_a_watched_folder_shares_a_large_file_among_tasks_and_reports_an_empty_one(spark, tmp_path, monkeypatch):
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "large [1].csv").write_text(csv_text([record(buyer_comments="one\ntwo")] * 10_000))
+    (inbox / "failed.csv").touch()
+    store = Store(spark, str(tmp_path / "store"))
+    monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", 1000)
+
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 100_000}):
+        tasks = tasks_of(spark, lambda: deliveries.ingest_folder(str(inbox), store).awaitTermination())
+
+    assert rows_of(store.read(deliveries.DAILY_ACCOUNT).drop("delivery_day").groupBy().sum()) == [(2, 1, 10_000, 0)]
+    assert max(task["Input Metrics"]["Bytes Read"] for task in tasks) < (inbox / "large [1].csv").stat().st_size / 3
