@@ -8,12 +8,15 @@ A deterministic state is the set of guesses that are still alive. Tokens on whic
 so a state holds only the undecided bytes. The vocabulary bounds that lookahead; the input does not.
 """
 
+import marshal
 from functools import lru_cache
 
 # Tokens that are complete but not yet emitted, and the start of the next one.
 Guess = tuple[tuple[int, ...], bytes]
 
 _START = 0
+# The last version of the format in which equal values are always packed alike.
+_PLAIN_PACKING = 2
 
 
 class Transducer:
@@ -30,8 +33,9 @@ class Transducer:
         self._most_arcs = most_arcs
         self._is_stable = lru_cache(1 << 16)(self._survives_merging)
         self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self._states: list[tuple[Guess, ...]] = []
-        self._numbers: dict[tuple[Guess, ...], int] = {}
+        # States are kept packed; as tuples they would take several times the memory.
+        self._states: list[bytes] = []
+        self._numbers: dict[bytes, int] = {}
         self._forget()
 
     def encode(self, piece: bytes) -> list[int]:
@@ -42,15 +46,19 @@ class Transducer:
         for byte in piece:
             state, emitted = arcs.get(state << 8 | byte) or self._new_arc(state, byte)
             tokens += emitted
-        undecided, _ = self._states[state][-1]
-        return [*tokens, *undecided]
+        return [*tokens, *self._undecided(state)]
 
     def longest_lookahead(self) -> int:
         """The most bytes that any state built so far holds back."""
-        return max(sum(len(self._spellings[token]) for token in guesses[-1][0]) for guesses in self._states)
+        held = map(self._undecided, range(len(self._states)))
+        return max(sum(len(self._spellings[token]) for token in tokens) for tokens in held)
+
+    def _undecided(self, state: int) -> tuple[int, ...]:
+        """What is still to be emitted if the piece ends in this state."""
+        return marshal.loads(self._states[state])[-1][0]
 
     def _new_arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        guesses = self._states[state]
+        guesses = marshal.loads(self._states[state])
         if len(self._arcs) >= self._most_arcs:
             self._forget()
             state = self._number(guesses)
@@ -88,9 +96,10 @@ class Transducer:
         return parts == spellings
 
     def _number(self, guesses: tuple[Guess, ...]) -> int:
-        number = self._numbers.setdefault(guesses, len(self._states))
+        packed = marshal.dumps(guesses, _PLAIN_PACKING)
+        number = self._numbers.setdefault(packed, len(self._states))
         if number == len(self._states):
-            self._states.append(guesses)
+            self._states.append(packed)
         return number
 
     def _forget(self) -> None:

@@ -50,10 +50,10 @@ def followers(postings: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(crowded.groupBy("key").agg(leader.alias("leader"), F.max("size").alias("size")), "followers")
 
 
-def in_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``family`` and ``cell`` to followers that are marked as ``settled`` or not."""
+def in_cells(members: DataFrame, texts: int, shingles: int) -> DataFrame:
+    """Add ``family`` and ``cell`` to followers marked as ``settled`` or not; cells average at most these sizes."""
     members = members.withColumn("family", F.xxhash64("leader", "settled"))
-    load = F.greatest(F.count("*") / similarity.cell_texts, F.sum("size") / similarity.cell_shingles)
+    load = F.greatest(F.count("*") / texts, F.sum("size") / shingles)
     parts = as_lookup(members.groupBy("family").agg(F.ceil(load).alias("parts")), "family-sizes")
     return members.join(parts, "family").withColumn("cell", F.xxhash64("family", F.pmod("key", "parts")))
 

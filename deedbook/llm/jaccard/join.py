@@ -32,8 +32,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Pai
     The links of n near copies number n squared; if only their groups matter, use ``similarity_classes``.
     """
     index = _Index(docs, similarity)
-    cells = candidates.in_cells(index.followers.withColumn("settled", F.lit(False)), similarity)
-    links = index.links(candidates.open_slots(index.postings, cells), every_link=True)
+    links = index.open_links(index.followers, every_link=True)
     ends = F.least("node", "neighbour").alias("text_id"), F.greatest("node", "neighbour").alias("other_text_id")
     return Pairs(links.select(*ends).distinct(), index.profiles.select("doc_id", "text_id"))
 
@@ -79,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 class _Index:
-    """The prefixes and postings of a table, from which any set of slots can be verified."""
+    """The prefixes and postings of a table, from which its links are found."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity) -> None:
         self._similarity = similarity
@@ -87,9 +86,18 @@ class _Index:
         orders = GlobalOrders.count(self._texts, similarity)
         self.profiles = materialize(with_prefixes(self._texts, orders, similarity), "prefixes")
         self.postings = candidates.shared_postings(self.profiles, orders.heavy_token, similarity)
-        self.followers = candidates.followers(self.postings, similarity)
+        self.followers = candidates.followers(self.postings, similarity).withColumn("settled", F.lit(False))
 
-    def links(self, slots: DataFrame, every_link: bool = False) -> DataFrame:
+    def links_with_leaders(self) -> DataFrame:
+        # Here a cell meets a single text, so small cells cost nothing more and spread better.
+        cells = candidates.in_cells(self.followers, self._similarity.crowd, self._similarity.cell_shingles)
+        return self._links(candidates.slots_with_leaders(cells), every_link=True)
+
+    def open_links(self, followers: DataFrame, every_link: bool = False) -> DataFrame:
+        cells = candidates.in_cells(followers, self._similarity.cell_texts, self._similarity.cell_shingles)
+        return self._links(candidates.open_slots(self.postings, cells), every_link)
+
+    def _links(self, slots: DataFrame, every_link: bool) -> DataFrame:
         slots = passing_all_orders(slots, self.profiles, self._similarity)
         return verified_links(slots, self._texts, self._similarity, every_link)
 
@@ -101,14 +109,13 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     each other, so a group of near copies costs its size and not the square of it. All else is then compared.
     """
     index = _Index(docs, similarity)
-    cells = candidates.in_cells(index.followers.withColumn("settled", F.lit(False)), similarity)
-    to_leaders = index.links(candidates.slots_with_leaders(cells))
+    to_leaders = index.links_with_leaders()
 
     linked = to_leaders.select(candidates.key_of("node"), candidates.key_of("neighbour"), F.lit(True))
     linked = broadcast_if_small(linked.toDF("leader", "key", "linked"))
     followers = index.followers.join(linked, ["leader", "key"], "left")
     followers = followers.withColumn("settled", F.coalesce("linked", F.col("key") == F.col("leader")))
-    others = index.links(candidates.open_slots(index.postings, candidates.in_cells(followers, similarity)))
+    others = index.open_links(followers)
 
     components = as_lookup(connected_components(to_leaders.union(others)).toDF("text_id", "component"), "components")
     members = index.profiles.select("doc_id", "text_id", "size").join(components, "text_id", "left")

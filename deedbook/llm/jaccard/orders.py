@@ -40,16 +40,17 @@ class GlobalOrders(NamedTuple):
             for batch in batches:
                 for _, block in blocks(batch["text"]):
                     np.add.at(counts, _counter_of(distinct_shingles(block, similarity.width)[0], size), np.uint32(1))
-            return counts.astype(np.min_scalar_type(counts.max()))
+            return counts
 
         counts = summed_over_tasks(texts.select("text"), counted, (size,))
         least, usual = counts.min(), np.median(counts)
 
         def level(count):
-            return np.minimum(_LEVELS_PER_DOUBLING * np.log2(1 + count - least), 255).astype(np.uint8)
+            return np.minimum(_LEVELS_PER_DOUBLING * np.log2(1 + count - least, dtype=np.float32), 255).astype(np.uint8)
 
         heavy_token = int(level(2 * usual + _HEAVY_MARGIN)) << _HASH_BITS
-        return cls(level(counts), int(level(usual + 1)) + _LEVELS_PER_DOUBLING, heavy_token)
+        levels = np.concatenate([level(part) for part in np.array_split(counts, 64)])
+        return cls(levels, int(level(usual + 1)) + _LEVELS_PER_DOUBLING, heavy_token)
 
     def tokens(self, shingles: np.ndarray, orders: int) -> list[np.ndarray]:
         """The shingles' places in each order.

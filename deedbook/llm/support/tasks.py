@@ -18,6 +18,10 @@ from deedbook.sources.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# Spark's default suits narrow rows. Of whole texts, a task holds a batch several times over.
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = "deedbook"
 # A summed array is cut into this many slices, so that as many tasks can share the adding.
 _SLICES = 1024
@@ -26,8 +30,10 @@ _shipping = threading.Lock()
 _served_applications: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application."""
+def prepare_session(spark: SparkSession) -> None:
+    """Bound the batches that tasks get, unless the user has, and make this package importable on the executors."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _served_applications:
@@ -44,7 +50,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def in_tasks(spark: SparkSession, function: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
     """A function of Arrow arrays as a function of columns."""
-    ship_package(spark)
+    prepare_session(spark)
 
     def apply(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)
@@ -57,13 +63,13 @@ def summed_over_tasks(rows: DataFrame, measure: Callable[[Batches], np.ndarray],
 
     The executors add them up slice by slice, so only one array comes back however many partitions there are.
     """
-    ship_package(rows.sparkSession)
-    total = np.zeros(shape)
-    cuts = np.unique(np.linspace(0, total.size, _SLICES + 1).astype(np.int64))
+    prepare_session(rows.sparkSession)
+    cuts = np.unique(np.linspace(0, np.prod(shape), _SLICES + 1).astype(np.int64))
     schema = "slice long, kind string, content binary"
 
     def as_batch(slices: dict[int, np.ndarray]) -> Batches:
-        filled = [{"slice": at, "kind": part.dtype.str, "content": part.tobytes()} for at, part in slices.items()]
+        narrowed = ((at, _narrowed(part)) for at, part in slices.items())
+        filled = [{"slice": at, "kind": part.dtype.str, "content": part.tobytes()} for at, part in narrowed]
         if filled:
             yield pa.RecordBatch.from_pylist(filled)
 
@@ -75,14 +81,22 @@ def summed_over_tasks(rows: DataFrame, measure: Callable[[Batches], np.ndarray],
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, kind, content in zip(batch["slice"].to_pylist(), batch["kind"].to_pylist(), batch["content"]):
-                sums[at] = sums.get(at, 0) + np.frombuffer(content.as_buffer(), kind).astype(np.float64)
+                part = np.frombuffer(content.as_buffer(), kind)
+                sums[at] = sums.get(at, 0) + part.astype(f"{part.dtype.kind}8")
         return as_batch(sums)
 
-    for at, kind, content in rows.mapInArrow(sliced, schema).repartition("slice").mapInArrow(added, schema).collect():
+    summed = rows.mapInArrow(sliced, schema).repartition("slice").mapInArrow(added, schema).collect()
+    total = np.zeros(shape, np.result_type(np.uint32, *{row.kind for row in summed}))
+    for at, kind, content in summed:
         total.ravel()[cuts[at] : cuts[at + 1]] = np.frombuffer(content, kind)
     return total
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Counts travel in as few bytes as they need."""
+    return values.astype(np.min_scalar_type(values.max())) if values.dtype.kind == "u" else values
+
+
 def _sources(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
