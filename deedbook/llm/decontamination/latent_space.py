@@ -10,6 +10,7 @@ the executors add the products up.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -42,25 +43,25 @@ class TermMatrix(NamedTuple):
 
     def weighted(self, basis: np.ndarray) -> np.ndarray:
         """``basis`` with each term's row multiplied by its weight."""
-        return (basis * self.idf[self.vocabulary, None]).astype(np.float32)
+        return np.ascontiguousarray(basis * self.idf[self.vocabulary, None], np.float32)
 
     def project(self, terms: np.ndarray, weighted_basis: np.ndarray) -> np.ndarray:
         """The rows of these passages times the basis."""
-        columns = self.columns.take(terms)
-        known = columns >= 0
-        return _run_sums(weighted_basis, columns[known], known.sum(axis=1)) / self._lengths(terms)
-
-    def gram_product(self, terms: np.ndarray, weighted_basis: np.ndarray) -> np.ndarray:
-        """The same, multiplied once more by the transposed rows."""
-        projected = self.project(terms, weighted_basis) / self._lengths(terms)
-        columns = self.columns.take(terms)
-        rows, columns = np.nonzero(columns >= 0)[0], columns[columns >= 0]
-        by_column = rows[np.argsort(columns)], np.bincount(columns, minlength=len(self.vocabulary))
-        return self.weighted(_run_sums(projected, *by_column))
-
-    def _lengths(self, terms: np.ndarray) -> np.ndarray:
+        columns, projected = self.columns.take(terms), np.zeros((len(terms), weighted_basis.shape[1]), np.float32)
+        _add_run_sums(projected, weighted_basis, columns[columns >= 0], np.count_nonzero(columns >= 0, axis=1))
+        projected *= self._inverse_lengths(terms)
+        return projected
+
+    def add_back_projection(self, total: np.ndarray, terms: np.ndarray, projected: np.ndarray) -> None:
+        """Add the transposed rows, still without the terms' weights, times ``projected``."""
+        columns = self.columns.take(terms).ravel()
+        known = np.flatnonzero(columns >= 0)
+        by_column = np.sort(columns[known].astype(np.int64) << 32 | known // terms.shape[1]) & 0xFFFFFFFF
+        _add_run_sums(total, projected * self._inverse_lengths(terms), by_column, np.bincount(columns[known]))
+
+    def _inverse_lengths(self, terms: np.ndarray) -> np.ndarray:
         weights = self.idf.take(terms)
-        return np.sqrt(np.einsum("ij,ij->i", weights, weights))[:, None]
+        return 1 / np.sqrt(np.einsum("ij,ij->i", weights, weights))[:, None]
 
 
 def right_singular_vectors(
@@ -68,39 +69,46 @@ def right_singular_vectors(
 ) -> np.ndarray:
     """Up to ``rank`` orthonormal columns, the leading one first, from ``power_passes + 1`` passes over the corpus."""
 
-    def gram_product(basis: np.ndarray) -> np.ndarray:
-        of_corpus = _corpus_product(corpus, matrix, matrix.weighted(basis)) / max(passages, 1)
-        return of_corpus + matrix.gram_product(benchmark, matrix.weighted(basis)) / len(benchmark)
+    def over_all_rows(basis: np.ndarray, add: Callable, height: int) -> np.ndarray:
+        weighted, of_benchmark = matrix.weighted(basis), np.zeros((height, basis.shape[1]), np.float32)
+        add(matrix, of_benchmark, benchmark, matrix.project(benchmark, weighted))
+        return _over_corpus(corpus, matrix, weighted, add, height) / max(passages, 1) + of_benchmark / len(benchmark)
 
     size = len(matrix.vocabulary)
     basis = np.linalg.qr(np.random.default_rng(0).standard_normal((size, min(size, rank + _OVERSAMPLING))))[0]
     for _ in range(power_passes):
-        basis = np.linalg.qr(gram_product(basis))[0]
-    _, rotation = np.linalg.eigh(basis.T @ gram_product(basis))
+        product = over_all_rows(basis, TermMatrix.add_back_projection, size)
+        basis = np.linalg.qr(product * matrix.idf[matrix.vocabulary, None])[0]
+    _, rotation = np.linalg.eigh(over_all_rows(basis, _add_covariance, basis.shape[1]))
     return basis @ rotation[:, ::-1][:, :rank]
 
 
-def _corpus_product(corpus: DataFrame, matrix: TermMatrix, weighted_basis: np.ndarray) -> np.ndarray:
-    shared, shape = corpus.sparkSession.sparkContext.broadcast((matrix, weighted_basis)), weighted_basis.shape
+def _add_covariance(matrix: TermMatrix, total: np.ndarray, terms: np.ndarray, projected: np.ndarray) -> None:
+    total += projected.T @ projected
+
+
+def _over_corpus(corpus: DataFrame, matrix: TermMatrix, weighted: np.ndarray, add: Callable, height: int) -> np.ndarray:
+    """What ``add`` totals over all passages of the corpus and their projections."""
+    shared, shape = corpus.sparkSession.sparkContext.broadcast((matrix, weighted)), (height, weighted.shape[1])
 
     def multiplied(batches: Batches) -> np.ndarray:
-        (rows, basis), product = shared.value, np.zeros(shape, np.float32)
+        (rows, basis), total = shared.value, np.zeros(shape, np.float32)
         for batch in batches:
             for _, block in blocks(batch["codes"]):
-                product += rows.gram_product(cut_passages(block.to_pylist()).terms, basis)
-        return product
+                terms = cut_passages(block.to_pylist()).terms
+                add(rows, total, terms, rows.project(terms, basis))
+        return total
 
-    total = summed_over_tasks(corpus.select("codes"), multiplied, shape)
+    summed = summed_over_tasks(corpus.select("codes"), multiplied, shape)
     shared.unpersist()
-    return total
+    return summed
 
 
-def _run_sums(table: np.ndarray, picks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A sparse matrix of ones times ``table``: the sum of the picked rows, for each run of ``picks``."""
-    starts, sums = offsets_of(lengths), np.zeros((len(lengths), table.shape[1]), np.float32)
-    for length in np.unique(lengths[lengths > 0]).tolist():
+def _add_run_sums(total: np.ndarray, table: np.ndarray, picks: np.ndarray, lengths: np.ndarray) -> None:
+    """A sparse matrix of ones times ``table``: row i gains the rows that the i-th run of ``picks`` names."""
+    starts = offsets_of(lengths)
+    for length in np.flatnonzero(np.bincount(lengths)[1:]) + 1:
         alike, step = np.flatnonzero(lengths == length), max(_ROWS_GATHERED_AT_ONCE // length, 1)
         chosen = picks[starts[alike] + np.arange(length)[:, None]]
         for first in range(0, len(alike), step):
-            sums[alike[first : first + step]] = table.take(chosen[:, first : first + step], axis=0).sum(axis=0)
-    return sums
+            total[alike[first : first + step]] += table.take(chosen[:, first : first + step], axis=0).sum(axis=0)
