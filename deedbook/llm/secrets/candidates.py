@@ -56,7 +56,7 @@ _GENERATORS = (
         "token",
         _UNLIKE_A_WORD,
         r"(?<![\w+/-])([\w+/-]{16,}+(?:\.[\w-]{8,}+)*+={0,2})",
-        re.compile(_UNLIKE_A_WORD).search,
+        lambda value: not value.isdigit() and re.search(_UNLIKE_A_WORD, value),
     ),
 )
 
