@@ -1,17 +1,20 @@
 """What the quality rules need to know of a text, computed within its row by Spark's own functions."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.llm.support.columns import let, whole_text
 
-REPEAT_WINDOW = 8
+_DOUBLINGS = 3
+REPEAT_WINDOW = 1 << _DOUBLINGS
 
-_SPACE = r"\x20\x09-\x0D"
+_SPACE = " \t\n\v\f\r"
 _SYMBOL = "[#*$%&|<>]"
 _BULLET_LINE = r"^\s*+[-*•‣◦▪]\s"
-_ELLIPSIS_LINE = r"(?:\.\.\.|…)\s*+\z"
-_FINISHED_LINE = r"""[.!?。！？।؟"'”»]\s*+\z"""
+_ELLIPSIS = r"(?:\.\.\.|…)\z"
+_SENTENCE_END = r"""[.!?。！？।؟"'”»]\z"""
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -28,10 +31,10 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
     def characters(pattern: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"{pattern}+", ""))
+        return F.regexp_count(text, F.lit(pattern))
 
-    def lines_like(pattern: str) -> Column:
-        return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+    def lines_ending_in(pattern: str) -> Column:
+        return F.size(F.filter(lines, lambda line: F.substring(F.rtrim(line, F.lit(_SPACE)), -3, 3).rlike(pattern)))
 
     def total_length(strings: Column) -> Column:
         return F.length(F.array_join(strings, ""))
@@ -49,15 +52,21 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_lines": F.size(lines),
         "line_chars": total_length(lines),
         "dup_line_chars": total_length(lines) - total_length(F.array_distinct(lines)),
-        "n_bullet_lines": lines_like(_BULLET_LINE),
-        "n_ellipsis_lines": lines_like(_ELLIPSIS_LINE),
-        "n_finished_lines": lines_like(_FINISHED_LINE),
+        "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET_LINE))),
+        "n_ellipsis_lines": lines_ending_in(_ELLIPSIS),
+        "n_finished_lines": lines_ending_in(_SENTENCE_END),
     }
     return parts.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting brings equal windows together."""
+    """How many words lie in a window that occurs twice or more.
+
+    A window stands as a 64-bit hash, made of the hashes of its two halves. Sorting brings equal ones together.
+    """
+
+    def doubled(halves: Column, width: int) -> Column:
+        return let(halves, lambda own: F.transform(own, lambda half, at: F.xxhash64(half, F.get(own, at + width))))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -74,6 +83,6 @@ def _repeated_words(words: Column) -> Column:
         any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(any_repeat, let(let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
+    windows = reduce(doubled, (1 << power for power in range(_DOUBLINGS)), words)
+    windows = F.slice(windows, 1, F.size(words) - REPEAT_WINDOW + 1)
     return F.when(F.size(words) > REPEAT_WINDOW, let(windows, counted)).otherwise(0)
