@@ -13,12 +13,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+from deedbook.llm.bpe.arcs import ArcTable
 from deedbook.llm.bpe.transducer import Transducer
 from deedbook.llm.bpe.utf8 import Utf8Stream
-from deedbook.llm.support.arrays import list_array, offsets_of, ranges
+from deedbook.llm.support.arrays import offsets_of, ranges
 from deedbook.llm.support.columns import whole_text
 from deedbook.llm.support.tasks import in_tasks
 
@@ -27,8 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 MOST_TOKENS = 1 << 20
 
-_REMEMBERED_PIECES = 400_000
-_LONGEST_REMEMBERED_PIECE = 64
+_IDS = pa.list_(pa.int32())
+_LONGEST_SHORT_PIECE = 32
+_PIECES_AT_ONCE = 1 << 14
 _IDS_PER_STEP = 1 << 16
 
 
@@ -75,24 +78,34 @@ class Vocabulary:
         return np.frombuffer(b"".join(spellings), np.uint8), offsets_of([len(token) for token in spellings])
 
 
-class Encoder(dict):
-    """Encodes texts, and remembers the packed ids of a bounded number of short pieces."""
+class Encoder:
+    """Encodes texts batch by batch, each distinct piece of a batch once."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        super().__init__()
         self._split = regex.compile(vocabulary.pattern)
+        self._tokens = pa.array(vocabulary.tokens, pa.binary())
         self._transducer = Transducer({token: rank for rank, token in enumerate(vocabulary.tokens) if token})
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self._split.findall(text, concurrent=False))), np.int32)
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", self._transducer.encode(piece.encode())).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            self[piece] = packed
-        return packed
+        self._table = ArcTable(self._transducer)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        split = [pa.array(self._split.findall(text.as_py(), concurrent=False), pa.string()) for text in texts]
+        pieces = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
+        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(offsets_of([len(own) for own in split])), ids.values)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """A piece that is a token stays one, even if no merges lead to it."""
+        own_ids = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
+        is_long = pc.binary_length(pieces).to_numpy() > _LONGEST_SHORT_PIECE
+        whole, long, short = map(np.flatnonzero, (own_ids >= 0, (own_ids < 0) & is_long, (own_ids < 0) & ~is_long))
+        groups = np.array_split(short, len(short) // _PIECES_AT_ONCE + 1)
+        encoded = [
+            pa.ListArray.from_arrays(np.arange(len(whole) + 1, dtype=np.int32), own_ids[whole]),
+            pa.array(map(self._transducer.encode, pieces.take(long).to_pylist()), _IDS),
+            *(self._table.encode(pieces.take(group).to_pylist()) for group in groups),
+        ]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([whole, long, short])))
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -104,10 +117,9 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder_of(shared.value)
-        return list_array([encoder.encode(text.as_py()) for text in texts], np.int32)
+        return _encoder_of(shared.value).encode(texts)
 
-    return docs.withColumn("token_ids", in_tasks(docs.sparkSession, encode, pa.list_(pa.int32()))(whole_text()))
+    return docs.withColumn("token_ids", in_tasks(docs.sparkSession, encode, _IDS)(whole_text()))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

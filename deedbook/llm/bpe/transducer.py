@@ -9,71 +9,56 @@ so a state holds only the undecided bytes. The vocabulary bounds that lookahead;
 """
 
 import marshal
+from collections.abc import Iterable
 from functools import lru_cache
 
 # Tokens that are complete but not yet emitted, and the start of the next one.
 Guess = tuple[tuple[int, ...], bytes]
 
-_START = 0
-# The last version of the format in which equal values are always packed alike.
-_PLAIN_PACKING = 2
+# The symbol that follows the bytes of a piece.
+END = 256
 
 
-class Transducer:
-    """Encodes pieces of text by ``ranks``, which must hold every single byte.
+def _packed(guesses: Iterable[Guess]) -> bytes:
+    """A state in few bytes; in version 2 of the format, equal values are always packed alike."""
+    return marshal.dumps(tuple(guesses), 2)
+
 
-    States and arcs are built at their first use. Beyond ``most_arcs`` they are forgotten and built anew, which
-    bounds memory and changes no result.
-    """
+START = _packed([((), b"")])
 
-    def __init__(self, ranks: dict[bytes, int], most_arcs: int = 300_000) -> None:
+
+class Transducer:
+    """The states and arcs for ``ranks``, which must hold every single byte."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
         self._spellings = {rank: token for token, rank in ranks.items()}
-        self._beginnings = {token[:end]: token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self._most_arcs = most_arcs
+        self._beginnings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
         self._is_stable = lru_cache(1 << 16)(self._survives_merging)
-        self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
-        # States are kept packed; as tuples they would take several times the memory.
-        self._states: list[bytes] = []
-        self._numbers: dict[bytes, int] = {}
-        self._forget()
 
-    def encode(self, piece: bytes) -> list[int]:
-        """The tokens of one piece, in one pass over its bytes. A piece that is a token stays one."""
-        if piece in self._ranks:
-            return [self._ranks[piece]]
-        arcs, state, tokens = self._arcs, _START, []
-        for byte in piece:
-            state, emitted = arcs.get(state << 8 | byte) or self._new_arc(state, byte)
-            tokens += emitted
-        return [*tokens, *self._undecided(state)]
-
-    def longest_lookahead(self) -> int:
-        """The most bytes that any state built so far holds back."""
-        held = map(self._undecided, range(len(self._states)))
-        return max(sum(len(self._spellings[token]) for token in tokens) for tokens in held)
-
-    def _undecided(self, state: int) -> tuple[int, ...]:
-        """What is still to be emitted if the piece ends in this state."""
-        return marshal.loads(self._states[state])[-1][0]
-
-    def _new_arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        guesses = marshal.loads(self._states[state])
-        if len(self._arcs) >= self._most_arcs:
-            self._forget()
-            state = self._number(guesses)
-        alive = self._advanced(guesses, bytes([byte]))
+    def step(self, state: bytes, symbol: int) -> tuple[bytes, tuple[int, ...]]:
+        """The next state, and the tokens that are emitted on the way."""
+        guesses = marshal.loads(state)
+        if symbol == END:
+            return START, guesses[-1][0]
+        alive = self._advanced(guesses, bytes([symbol]))
         first, last = min(alive)[0], max(alive)[0]
         agreed = 0
         while agreed < len(first) and first[agreed] == last[agreed]:
             agreed += 1
-        target = self._number(tuple((tokens[agreed:], begun) for tokens, begun in alive))
-        arc = self._arcs[state << 8 | byte] = target, first[:agreed]
-        return arc
+        return _packed([(tokens[agreed:], begun) for tokens, begun in alive]), first[:agreed]
+
+    def encode(self, piece: bytes) -> list[int]:
+        """The tokens of one piece of any length, in one pass over its bytes."""
+        step, state, tokens = lru_cache(1 << 15)(self.step), START, []
+        for byte in piece:
+            state, emitted = step(state, byte)
+            tokens += emitted
+        return [*tokens, *step(state, END)[1]]
 
     def _advanced(self, guesses: tuple[Guess, ...], byte: bytes) -> list[Guess]:
         """The guesses that can spell on, and last the only one in which a token ends with this byte."""
-        alive = [(tokens, longer) for tokens, begun in guesses if (longer := self._beginnings.get(begun + byte))]
+        alive = [(tokens, longer) for tokens, begun in guesses if (longer := begun + byte) in self._beginnings]
         for tokens, begun in alive:
             token = self._ranks.get(begun)
             if token is not None and self._is_stable(*tokens[-1:], token):
@@ -94,15 +79,3 @@ class Transducer:
             for gap in range(max(at - 1, 0), min(at + 1, len(merges))):
                 merges[gap] = rank_of(parts[gap] + parts[gap + 1], never)
         return parts == spellings
-
-    def _number(self, guesses: tuple[Guess, ...]) -> int:
-        packed = marshal.dumps(guesses, _PLAIN_PACKING)
-        number = self._numbers.setdefault(packed, len(self._states))
-        if number == len(self._states):
-            self._states.append(packed)
-        return number
-
-    def _forget(self) -> None:
-        for table in (self._arcs, self._states, self._numbers):
-            table.clear()
-        self._number((((), b""),))

@@ -19,7 +19,7 @@ from deedbook.sources.scratch import shared_folder
 Batches = Iterator[pa.RecordBatch]
 
 # Spark's default suits narrow rows. Of whole texts, a task holds a batch several times over.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = "deedbook"

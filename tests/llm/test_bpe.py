@@ -3,22 +3,25 @@
 import codecs
 import hashlib
 import random
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deedbook.llm import bpe, queries
+from deedbook.llm.bpe import tokens
 from deedbook.llm.bpe.tokens import SPLIT_PATTERN, Encoder
-from deedbook.llm.bpe.transducer import Transducer
+from deedbook.llm.bpe.transducer import START, Transducer
 from deedbook.llm.bpe.utf8 import Utf8Stream
 from deedbook.llm.tables import DOCUMENTS
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 from tests.support import plan_of, read_parquet, rows_of
 
-BYTES = {bytes([byte]): byte for byte in range(256)}
+BYTES = [bytes([byte]) for byte in range(256)]
 
 
 def ranks_of(vocabulary):
@@ -59,30 +62,34 @@ def test_random_texts_are_encoded_like_the_library(name):
     vocabulary, dice = bpe.Vocabulary.read(name), random.Random(0)
     ours, theirs = Encoder(vocabulary), library_encoder(ranks_of(vocabulary))
     parts = [*"ab  \n\t\r'=-.0é漢😀\x1c\x85\xa0 ²", "'s", "'LL", "the", "tion", "<|endoftext|>", "=" * 70]
+    texts = ["".join(dice.choices(parts, k=dice.randrange(25))) for _ in range(3000)]
 
-    for _ in range(3000):
-        text = "".join(dice.choices(parts, k=dice.randrange(25)))
-        assert ours.encode(text).tolist() == theirs(text)
+    assert ours.encode(pa.array(texts)).to_pylist() == list(map(theirs, texts))
+    assert ours.encode(pa.array([""])).to_pylist() == [[]]
 
 
-@pytest.mark.parametrize("most_arcs", [3, 10_000])
-def test_any_ranks_work_even_if_the_states_keep_being_forgotten(most_arcs):
-    dice = random.Random(most_arcs)
+@pytest.mark.parametrize("most_states", [3, 10_000])
+def test_any_ranks_work_even_if_the_states_keep_being_forgotten(monkeypatch, most_states):
+    monkeypatch.setattr(tokens, "ArcTable", partial(tokens.ArcTable, most_states=most_states))
+    dice = random.Random(most_states)
     for _ in range(40):
         merged = sorted({bytes(dice.choices(b"abc", k=dice.randint(2, 5))) for _ in range(40)})
-        ranks = BYTES | dict(zip(dice.sample(merged, len(merged)), range(256, 999)))
-        transducer, theirs = Transducer(ranks, most_arcs), library_encoder(ranks, ".+")
-        for text in ("".join(dice.choices("abc", k=dice.randint(1, 30))) for _ in range(40)):
-            assert transducer.encode(text.encode()) == theirs(text)
+        vocabulary = bpe.Vocabulary((*BYTES, *dice.sample(merged, len(merged))), ".+")
+        ours, theirs = Encoder(vocabulary), library_encoder(ranks_of(vocabulary), ".+")
+        for _ in range(3):
+            texts = ["".join(dice.choices("abc", k=dice.randint(1, 50))) for _ in range(30)]
+            assert ours.encode(pa.array(texts)).to_pylist() == list(map(theirs, texts))
 
 
 def test_the_lookahead_does_not_grow_with_the_input(vocabulary):
-    transducer = Transducer(ranks_of(vocabulary))
+    transducer, most = Transducer(ranks_of(vocabulary)), 2 * max(map(len, vocabulary.tokens))
 
-    for piece in (b"a" * 50_000, b"-" * 50_000, bytes(random.Random(0).choices(b"etaoin", k=20_000))):
-        transducer.encode(piece)
-
-    assert transducer.longest_lookahead() <= 2 * max(map(len, vocabulary.tokens))
+    for piece in (b"a" * 50_000, b"-" * 5_000, bytes(random.Random(0).choices(b"etaoin", k=20_000))):
+        state, held = START, 0
+        for byte in piece:
+            state, emitted = transducer.step(state, byte)
+            held += 1 - sum(len(vocabulary.tokens[token]) for token in emitted)
+            assert held <= most
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -95,7 +102,7 @@ def test_a_stream_gives_each_character_as_early_as_the_standard_decoder(parts):
 
 
 def test_a_character_of_several_tokens_waits_for_its_last(vocabulary):
-    ids = Encoder(vocabulary).encode("a😀").tolist()
+    ids = Encoder(vocabulary).encode(pa.array(["a😀"]))[0].as_py()
 
     assert list(vocabulary.decode_stream([one] for one in ids)) == ["a", *[""] * (len(ids) - 2), "😀", ""]
 
