@@ -45,8 +45,9 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float
     slots = in_tasks(spark, _slots, pa.list_(pa.int64()))("shape", "reference")
     blocks = outlines.join(hosts, "host").withColumn("slots", slots).select("*", F.inline("blocks"))
     sums = [F.sum(name).alias(name) for name in ("chars", "link_chars", "opens")]
-    texts = blocks.groupBy("host", "host_pages", F.expr("slots[node] AS slot"), "text")
-    texts = texts.agg(F.count("*").alias("pages"), *sums)
+    # Grouped by the bare host, the counts would stay in the partitions of the join, and a hot one could not be split.
+    texts = blocks.groupBy(F.expr("struct(host, host_pages, slots[node] AS slot, text) AS placed"))
+    texts = texts.agg(F.count("*").alias("pages"), *sums).select("placed.*", "*")
 
     often = _LEAST_SHARE * F.col("host_pages")
     recurring = F.when(F.col("pages") >= F.greatest(often, F.lit(min_pages)), F.struct("text", "pages", "chars"))

@@ -43,13 +43,11 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     The id of a component is the least ``doc_id`` that links reach, and null only if all of them are null.
     Repeated rows each keep their row, other columns are ignored, and an empty table gives an empty result.
     """
-    members = _members(docs, similarity)
-    totals = F.min("doc_id").alias("least_id"), F.count("*").alias("rows")
-    groups = members.where("size > 0").groupBy("component").agg(*totals).where("rows > 1")
-    return members.join(as_lookup(groups, "classes"), "component", "left").select(
+    index = _Index(docs, similarity)
+    return index.profiles.join(broadcast_if_small(_grouped_texts(index)), "text_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.coalesce("least_id", "doc_id").alias("component_id"),
+        F.coalesce("first_id", "doc_id").alias("component_id"),
         F.coalesce("rows", F.lit(1)).alias("component_size"),
     )
 
@@ -59,13 +57,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Null ids come last, the texts' hashes decide between equal ids, and of repeated rows one stays.
     """
-    members = _members(docs, similarity).where("size > 0")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")).alias("first")
-    groups = members.groupBy("component").agg(first, F.count("*").alias("rows")).where("rows > 1")
-    grouped = members.join(as_lookup(groups, "classes"), "component").selectExpr(
-        "text_id", "first.doc_id AS first_id", "text_id = first.text_id AS stays"
-    )
-    grouped = materialize(grouped.distinct(), "grouped-texts")
+    grouped = _grouped_texts(_Index(docs, similarity))
 
     def lookup(rows: DataFrame) -> DataFrame:
         return broadcast_if_small(rows).alias("grouped")
@@ -102,13 +94,12 @@ class _Index:
         return verified_links(slots, self._texts, self._similarity, every_link)
 
 
-def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``doc_id``, ``text_id``, ``size`` and ``component``.
+def _grouped_texts(index: _Index) -> DataFrame:
+    """Each text of a class with several ``rows``, the class's ``first_id``, and whether it is the one that ``stays``.
 
     Followers are first compared with their leader. Those that link are connected through it and need not meet
     each other, so a group of near copies costs its size and not the square of it. All else is then compared.
     """
-    index = _Index(docs, similarity)
     to_leaders = index.links_with_leaders()
 
     linked = to_leaders.select(candidates.key_of("node"), candidates.key_of("neighbour"), F.lit(True))
@@ -116,7 +107,15 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     followers = index.followers.join(linked, ["leader", "key"], "left")
     followers = followers.withColumn("settled", F.coalesce("linked", F.col("key") == F.col("leader")))
     others = index.open_links(followers)
+    components = connected_components(to_leaders.union(others)).toDF("text_id", "component")
 
-    components = as_lookup(connected_components(to_leaders.union(others)).toDF("text_id", "component"), "components")
-    members = index.profiles.select("doc_id", "text_id", "size").join(components, "text_id", "left")
-    return members.withColumn("component", F.coalesce("component", "text_id"))
+    copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    texts = index.profiles.where("size > 0").groupBy("text_id").agg(*copies).join(components, "text_id", "left")
+    texts = texts.where("copies > 1 OR component IS NOT NULL")
+    texts = materialize(texts.withColumn("component", F.coalesce("component", "text_id")), "linked-texts")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")).alias("first")
+    classes = as_lookup(texts.groupBy("component").agg(first, F.sum("copies").alias("rows")), "classes")
+    grouped = texts.join(classes, "component").selectExpr(
+        "text_id", "first.doc_id AS first_id", "rows", "text_id = first.text_id AS stays"
+    )
+    return materialize(grouped, "grouped-texts")

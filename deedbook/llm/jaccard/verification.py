@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from deedbook.llm.jaccard.candidates import key_of
 from deedbook.llm.jaccard.shingles import Similarity, shingle_sets
 from deedbook.llm.support.tasks import Batches
-from deedbook.operators.sizing import as_lookup
+from deedbook.operators.membership import possibly_among
 from deedbook.sources.scratch import materialize
 
 
@@ -62,9 +62,8 @@ def verified_links(slots: DataFrame, texts: DataFrame, similarity: Similarity, e
 def _gathered(slots: DataFrame, rows: DataFrame) -> DataFrame:
     """Per comparison, the ``rows`` of its two sides as ``lefts`` and ``rights``, each distinct text once."""
     slots = materialize(slots, "slots")
-    wanted = as_lookup(slots.select("key").distinct(), "wanted")
-    rows = rows.withColumn("key", key_of()).join(wanted, "key", "left_semi")
-    # Merging copies by key leaves the texts where the join needs them.
+    rows = possibly_among(rows.withColumn("key", key_of()), slots, "key")
+    # Copies are merged in the tasks that read them, and that one shuffle leaves the texts where the join needs them.
     rows = rows.groupBy("key").agg(F.collect_set(F.struct(*rows.columns)).alias("members"))
     sides = [F.flatten(F.collect_list(F.when(F.col("side") == side, F.col("members")))) for side in (0, 1)]
     return slots.join(rows, "key").groupBy("left", "right").agg(*sides).toDF("left", "right", "lefts", "rights")

@@ -12,11 +12,12 @@ from deedbook.llm.sharding.curve import hilbert_index
 from deedbook.llm.support.tasks import in_tasks
 from deedbook.operators.concurrency import side_by_side
 from deedbook.operators.running import running_totals
-from deedbook.operators.sizing import as_lookup
 from deedbook.sources.scratch import materialize
 
 PLACEMENT = ("curve_index", "shard", "slot")
 MOST_BITS = 10
+# One number per shard goes to every executor.
+MOST_SHARDS = 1 << 20
 
 
 def assign_shards(
@@ -32,8 +33,10 @@ def assign_shards(
     group of copies unbalances neither shards nor tasks. Repeated rows get a slot each. An empty table stays
     empty. All columns are carried through the sort, so leave out the texts if only the placement is wanted.
     """
-    if shards < 1 or not 1 <= bits <= MOST_BITS or not 1 <= len(dimensions) * bits <= 62:
-        raise ValueError(f"Sharding needs a shard, a dimension, 1 to {MOST_BITS} bits each and at most 62 in all")
+    if not 1 <= shards <= MOST_SHARDS:
+        raise ValueError(f"The number of shards must be from 1 to {MOST_SHARDS}")
+    if not 1 <= bits <= MOST_BITS or not 1 <= len(dimensions) * bits <= 62:
+        raise ValueError(f"Sharding needs dimensions of 1 to {MOST_BITS} bits each, and at most 62 in all")
     spark = rows.sparkSession
     levels = side_by_side(spark, *(partial(_quantised, rows, name, bits) for name in dimensions))
 
@@ -52,7 +55,7 @@ def assign_shards(
     run = F.expr(f"cast(weight_before AS decimal(28, 0)) * {shards} DIV greatest(all_weight, weight_before + 1)")
     cut = materialize(ranked.select("row", "curve_index", run.cast("int").alias("shard"), "rows_before"), "runs")
 
-    starts = as_lookup(cut.groupBy("shard").agg(F.min("rows_before").alias("start")), "run-starts")
+    starts = F.broadcast(cut.groupBy("shard").agg(F.min("rows_before").alias("start")))
     row = F.col("row")
     for name, value in zip(PLACEMENT, (F.col("curve_index"), F.col("shard"), F.col("rows_before") - F.col("start"))):
         row = row.withField(name, value)

@@ -1,9 +1,12 @@
 """Small corpora for the tests. All of their prose is made up from syllables."""
 
 import random
+from unittest import mock
 
 from deedbook.llm.tables import DOCUMENTS
-from tests.support import frame
+from deedbook.operators import sizing
+from tests.event_log import tasks_of
+from tests.support import frame, spark_settings
 
 SYLLABLES = {
     "en": "th er on an re he in ed nd ha at en es st ing ly".split(),
@@ -42,3 +45,17 @@ def odd_rows():
 
 def by_id(result, column):
     return [row[column] for row in result.select("doc_id", column).orderBy("doc_id").collect()]
+
+
+def most_rows_in_a_task(spark, action):
+    """The most shuffled rows that a task of ``action`` reads if no table counts as small, as on a cluster."""
+    settings = {
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    with spark_settings(spark, settings), mock.patch.object(sizing, "BROADCAST_BYTES", -1):
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks_of(spark, action))

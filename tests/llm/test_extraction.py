@@ -11,7 +11,7 @@ from deedbook.llm.extraction.matching import align
 from deedbook.llm.extraction.pages import Page
 from deedbook.llm.tables import PAGES
 from deedbook.operators import sizing
-from tests.llm.corpus import LONG_TEXT, paragraph
+from tests.llm.corpus import LONG_TEXT, most_rows_in_a_task, paragraph
 from tests.support import frame, read_parquet, rows_of
 
 # No tag or name on these sites tells what an element is for; only the other pages do.
@@ -78,6 +78,18 @@ def test_copies_and_frequent_lines_do_not_become_template(spark):
     assert extracted(spark, pages) == [text for *_, text in pages]
 
 
+def test_a_host_with_a_third_of_all_pages_crowds_no_task(spark):
+    pages = spark.range(0, 9000, numPartitions=8).selectExpr(
+        "concat('https://', IF(id % 3 = 0, 'hot', string(id % 500)), '/', id) AS url",
+        "concat('<p>', md5(string(id))) AS html",
+    )
+
+    def run():
+        assert len(set(rows_of(extraction.extract_main_text(pages, extraction.induce_wrappers(pages))))) == 9000
+
+    assert most_rows_in_a_task(spark, run) < 9000 / 6
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [

@@ -1,16 +1,15 @@
 """The join against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from deedbook.llm import jaccard, queries, sql
 from deedbook.llm.jaccard import verification
-from deedbook.operators import sizing
-from tests.event_log import tasks_of
-from tests.llm.corpus import LONG_TEXT, documents, odd_rows, paragraph, prose
-from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql, spark_settings
+from tests.llm.corpus import LONG_TEXT, documents, most_rows_in_a_task, odd_rows, paragraph, prose
+from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql
 
 # Small enough for a few hundred texts to form crowds, families and cells, and to collide in the counters.
 CRAMPED = {"counters": 64, "crowd": 3, "cell_texts": 4}
@@ -110,22 +109,10 @@ def test_large_groups_of_copies_cost_their_size_and_crowd_no_task(spark, monkeyp
     texts = [*near, *[paragraph("copied", 20)] * size, *(paragraph(number, 20) for number in range(size))]
     slots, verify = [], verification._gathered
     monkeypatch.setattr(verification, "_gathered", lambda wanted, rows: slots.append(wanted) or verify(wanted, rows))
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
-    settings = {
-        "spark.sql.shuffle.partitions": 32,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
-    }
 
     def run():
         classes = jaccard.similarity_classes(documents(spark, texts).repartition(8), jaccard.Similarity(3, 90))
-        assert dict(rows_of(classes.groupBy("component_size").count())) == {size: 2 * size, 1: size}
-
-    with spark_settings(spark, settings):
-        tasks = tasks_of(spark, run)
+        assert Counter(row.component_size for row in classes.collect()) == {size: 2 * size, 1: size}
 
-    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < size
+    assert most_rows_in_a_task(spark, run) < size
     assert max(wanted.count() for wanted in slots) < 2 * size

@@ -12,8 +12,8 @@ from deedbook.llm import queries, sharding
 from deedbook.llm.sharding.curve import hilbert_index
 from deedbook.llm.tables import DOCUMENTS
 from tests.event_log import tasks_of
-from tests.llm.corpus import odd_rows
-from tests.support import assert_same_rows, read_parquet, rows_of, spark_settings, write_parquet
+from tests.llm.corpus import most_rows_in_a_task, odd_rows
+from tests.support import assert_same_rows, read_parquet, rows_of, write_parquet
 
 
 def assert_runs_of_the_curve(rows):
@@ -84,15 +84,11 @@ def test_a_filter_on_any_dimension_skips_most_files(spark, tmp_path):
 def test_a_third_of_the_rows_being_one_row_crowds_no_task(spark):
     rows = spark.range(0, 30_000, numPartitions=12).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id")
     rows = rows.selectExpr("doc_id", "doc_id % 50 AS source", "doc_id % 999 AS size")
-    settings = {"spark.sql.shuffle.partitions": 24, "spark.sql.adaptive.coalescePartitions.enabled": False}
 
     def run():
         assert set(assert_runs_of_the_curve(sharding.assign_shards(rows, ["source", "size"], 4).collect())) == {7500}
 
-    with spark_settings(spark, settings):
-        tasks = tasks_of(spark, run)
-
-    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 30_000 / 6
+    assert most_rows_in_a_task(spark, run) < 30_000 / 6
 
 
 def test_fewer_rows_than_shards_and_impossible_grids(spark):
