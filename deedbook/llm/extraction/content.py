@@ -33,8 +33,8 @@ def main_text(html: str, wrapper: str | None) -> str:
     blocks = [block for block in page.blocks if not page.furniture[block.node]]
     slots = own = _own_slots(blocks)
     if wrapper:
-        reference, known = _parsed(wrapper)
-        names = slots_of(page.shape(), reference)
+        exemplar, known = _parsed(wrapper)
+        names = slots_of(page.shape(), exemplar)
         slots = {node: known.get(names[node], slot) for node, slot in own.items()}
 
     region = _region(page, slots)
@@ -64,7 +64,7 @@ def main_text(html: str, wrapper: str | None) -> str:
 @lru_cache(1024)
 def _parsed(wrapper: str) -> tuple[str, dict[int, Slot]]:
     fields = json.loads(wrapper)
-    return fields["reference"], {
+    return fields["exemplar"], {
         one["slot"]: Slot(one["varying"], one["link_share"], frozenset(one["constants"])) for one in fields["slots"]
     }
 

@@ -23,18 +23,18 @@ def digest(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) >> 1
 
 
-def align(shape: str, reference: str) -> dict[int, int]:
+def align(shape: str, exemplar: str) -> dict[int, int]:
     """For the nodes of one ``Page.shape`` that have a counterpart in another, that counterpart."""
-    return dict(_matched(_Tree(shape), 0, _Tree(reference), 0)[1])
+    return dict(_matched(_Tree(shape), 0, _Tree(exemplar), 0)[1])
 
 
 @lru_cache(1024)
-def slots_of(shape: str, reference: str) -> tuple[int, ...]:
+def slots_of(shape: str, exemplar: str) -> tuple[int, ...]:
     """Names for a page's nodes that hold across its host: the counterpart, or else the path from the nearest one."""
     tree, slots = _Tree(shape), []
-    if shape == reference:
+    if shape == exemplar:
         return tuple(range(len(tree.labels)))
-    counterparts = align(shape, reference)
+    counterparts = align(shape, exemplar)
     for node, (parent, label) in enumerate(zip(tree.parents, tree.labels)):
         slots.append(counterparts[node] if node in counterparts else digest(f"{slots[parent]}/{label}"))
     return tuple(slots)

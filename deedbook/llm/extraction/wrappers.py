@@ -38,11 +38,11 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float
     outlines = outlines.select("host", in_tasks(spark, _outlines, _OUTLINE)(whole_text("html")).alias("outline"))
     outlines = materialize(outlines.select("host", "outline.*").distinct(), "outlines")
 
-    usual = F.max_by("shape", F.struct("count", F.length("shape"), "shape")).alias("reference")
+    usual = F.max_by("shape", F.struct("count", F.length("shape"), "shape")).alias("exemplar")
     hosts = outlines.groupBy("host", "shape").count().groupBy("host").agg(usual, F.sum("count").alias("host_pages"))
-    hosts = as_lookup(hosts, "references")
+    hosts = as_lookup(hosts, "exemplars")
 
-    slots = in_tasks(spark, _slots, pa.list_(pa.int64()))("shape", "reference")
+    slots = in_tasks(spark, _slots, pa.list_(pa.int64()))("shape", "exemplar")
     blocks = outlines.join(hosts, "host").withColumn("slots", slots).select("*", F.inline("blocks"))
     sums = [F.sum(name).alias(name) for name in ("chars", "link_chars", "opens")]
     # Grouped by the bare host, the counts would stay in the partitions of the join, and a hot one could not be split.
@@ -54,7 +54,7 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float
     per_slot = texts.groupBy("host", "host_pages", "slot").agg(F.collect_list(recurring).alias("recurring"), *sums)
     per_host = per_slot.where(F.col("opens") >= often).groupBy("host")
     per_host = per_host.agg(F.sort_array(F.collect_list(_slot(constant_share))).alias("slots"))
-    wrapper = F.to_json(F.struct("reference", "slots")).alias("wrapper")
+    wrapper = F.to_json(F.struct("exemplar", "slots")).alias("wrapper")
     return materialize(per_host.join(hosts, "host").select("host", wrapper), "wrappers")
 
 
@@ -107,8 +107,8 @@ def _outline(page: Page) -> tuple[str, list[tuple[int, ...]]]:
     return page.shape(), blocks
 
 
-def _slots(shapes: pa.Array, references: pa.Array) -> pa.Array:
-    return pa.array(map(slots_of, shapes.to_pylist(), references.to_pylist()), pa.list_(pa.int64()))
+def _slots(shapes: pa.Array, exemplars: pa.Array) -> pa.Array:
+    return pa.array(map(slots_of, shapes.to_pylist(), exemplars.to_pylist()), pa.list_(pa.int64()))
 
 
 def _main_texts(pages: pa.Array, wrappers: pa.Array) -> pa.Array:

@@ -55,6 +55,7 @@ def in_tasks(spark: SparkSession, function: Callable[..., pa.Array], result: pa.
     def apply(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)
 
+    apply.__name__ = function.__name__
     return F.arrow_udf(apply, from_arrow_type(result))
 
 

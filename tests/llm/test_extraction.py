@@ -117,7 +117,7 @@ def test_a_page_on_its_own(markup, text):
 
 
 def test_tree_matching_skips_an_inserted_node_and_keeps_the_order():
-    reference = Page("<div><ul><li></ul></div><div><h1></h1><p></div><footer>")
+    exemplar = Page("<div><ul><li></ul></div><div><h1></h1><p></div><footer>")
     other = Page("<div><ul><li></ul></div><div><p></div><div><h1></h1><pre></pre><p></div><footer>")
 
-    assert align(other.shape(), reference.shape()) == {0: 0, 1: 1, 2: 2, 3: 3, 6: 4, 7: 5, 9: 6, 10: 7}
+    assert align(other.shape(), exemplar.shape()) == {0: 0, 1: 1, 2: 2, 3: 3, 6: 4, 7: 5, 9: 6, 10: 7}
