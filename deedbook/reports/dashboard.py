@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.numbers import rounded
+from deedbook.operators.shaping import union_all
 from deedbook.reports.totals import (
     breakdowns,
     conversion_pct,
@@ -41,12 +42,16 @@ DETAIL_DATASETS = {
 # The quarters that the revenue matrix shows unless it is given others.
 MATRIX_QUARTERS = (*(f"Q{number}-{year}" for year in (2023, 2024) for number in (1, 2, 3, 4)), "Q1-2025")
 
+_WHERE_AND_WHEN = {"builder", "micro_market", "quarter_label"}
 _STATUS_COLUMNS = {"primary_units": "Primary", "secondary_units": "Secondary"}
 
 
 def datasets(sales: DataFrame) -> DataFrame:
-    """All of the dashboard's datasets in one long table, from a single pass over the sales."""
-    return breakdowns(sales, DATASETS).select(*dataset_figures())
+    """All of the dashboard's datasets in one long table. The sales are rolled up before they are broken down."""
+    where_and_when = {name: keys for name, keys in DATASETS.items() if set(keys) <= _WHERE_AND_WHEN}
+    others = {name: keys for name, keys in DATASETS.items() if name not in where_and_when}
+    parts = (breakdowns(totals(sales, *sorted(set().union(*own.values()))), own) for own in (where_and_when, others))
+    return union_all(parts).select(*dataset_figures())
 
 
 def dataset_figures() -> list[Column]:

@@ -20,6 +20,11 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config(map=event_log_settings(tmp_path_factory.mktemp("events")))
+        # These only save time between the many small jobs.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         # Far from UTC, so that any result that depends on the session's time zone shows it.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()
