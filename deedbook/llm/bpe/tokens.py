@@ -7,7 +7,7 @@ import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -114,9 +114,13 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Repeated rows are encoded alike, an empty table stays empty, and an earlier ``token_ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    of_this_task: list[Encoder] = []
 
+    # Each task gets its own copy of this function, so its encoder's memory is free again when it ends.
     def encode(texts: pa.Array) -> pa.Array:
-        return _encoder_of(shared.value).encode(texts)
+        if not of_this_task:
+            of_this_task.append(Encoder(shared.value))
+        return of_this_task[0].encode(texts)
 
     return docs.withColumn("token_ids", in_tasks(docs.sparkSession, encode, _IDS)(whole_text()))
 
@@ -153,12 +157,6 @@ def audit_round_trip(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("round_trip", in_tasks(encoded.sparkSession, audit, result)("token_ids"))
 
 
-@lru_cache(1)
-def _encoder_of(vocabulary: Vocabulary) -> Encoder:
-    """One encoder per process, so that a task finds the states that earlier tasks have built."""
-    return Encoder(vocabulary)
-
-
 def _id_lists(rows: pa.Array) -> list[np.ndarray]:
     lengths = rows.value_lengths().fill_null(0).to_numpy()
     return np.split(rows.flatten().fill_null(-1).to_numpy(), np.cumsum(lengths))[:-1]

@@ -10,7 +10,7 @@ so a state holds only the undecided bytes. The vocabulary bounds that lookahead;
 
 import marshal
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import lru_cache, partial
 
 # Tokens that are complete but not yet emitted, and the start of the next one.
 Guess = tuple[tuple[int, ...], bytes]
@@ -32,9 +32,9 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
-        self._spellings = {rank: token for token, rank in ranks.items()}
+        by_rank = {rank: token for token, rank in ranks.items()}
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self._is_stable = lru_cache(1 << 16)(self._survives_merging)
+        self._is_stable = lru_cache(1 << 16)(partial(_survives_merging, ranks, by_rank))
 
     def step(self, state: bytes, symbol: int) -> tuple[bytes, tuple[int, ...]]:
         """The next state, and the tokens that are emitted on the way."""
@@ -65,17 +65,18 @@ class Transducer:
                 return [*alive, ((*tokens, token), b"")]
         raise ValueError(f"The vocabulary has no token for the byte {byte!r}")
 
-    def _survives_merging(self, *tokens: int) -> bool:
-        """Whether the merges, lowest rank first, turn the bytes of one or two tokens into just these."""
-        spellings = [self._spellings[token] for token in tokens]
-        joined = b"".join(spellings)
-        parts = [joined[at : at + 1] for at in range(len(joined))]
-        rank_of, never = self._ranks.get, float("inf")
-        merges = [rank_of(joined[at : at + 2], never) for at in range(len(joined) - 1)]
-        while merges and (lowest := min(merges)) != never:
-            at = merges.index(lowest)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del merges[at]
-            for gap in range(max(at - 1, 0), min(at + 1, len(merges))):
-                merges[gap] = rank_of(parts[gap] + parts[gap + 1], never)
-        return parts == spellings
+
+def _survives_merging(ranks: dict[bytes, int], by_rank: dict[int, bytes], *tokens: int) -> bool:
+    """Whether the merges, lowest rank first, turn the bytes of one or two tokens into just these."""
+    spellings = [by_rank[token] for token in tokens]
+    joined = b"".join(spellings)
+    parts = [joined[at : at + 1] for at in range(len(joined))]
+    rank_of, never = ranks.get, float("inf")
+    merges = [rank_of(joined[at : at + 2], never) for at in range(len(joined) - 1)]
+    while merges and (lowest := min(merges)) != never:
+        at = merges.index(lowest)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        del merges[at]
+        for gap in range(max(at - 1, 0), min(at + 1, len(merges))):
+            merges[gap] = rank_of(parts[gap] + parts[gap + 1], never)
+    return parts == spellings

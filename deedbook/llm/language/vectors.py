@@ -13,7 +13,7 @@ FEATURES = 1 << _FEATURE_BITS
 LONGEST_GRAM = 4
 
 _ODD = np.uint32(0x9E3779B1)
-_ROWS_PER_BLOCK = 128
+_ROWS_PER_BLOCK = 24
 _CHARACTERS_AT_ONCE = 1 << 16
 
 

@@ -51,8 +51,13 @@ def prepare_session(spark: SparkSession) -> None:
 def in_tasks(spark: SparkSession, function: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
     """A function of Arrow arrays as a function of columns."""
     prepare_session(spark)
+    task_has_begun = False
 
     def apply(*arrays: pa.Array) -> pa.Array:
+        nonlocal task_has_begun
+        if not task_has_begun:
+            _return_free_memory()
+            task_has_begun = True
         return function(*arrays)
 
     apply.__name__ = function.__name__
@@ -75,6 +80,7 @@ def summed_over_tasks(rows: DataFrame, measure: Callable[[Batches], np.ndarray],
             yield pa.RecordBatch.from_pylist(filled)
 
     def sliced(batches: Batches) -> Batches:
+        _return_free_memory()
         parts = np.split(measure(batches).ravel(), cuts[1:-1])
         return as_batch({at: part for at, part in enumerate(parts) if part.any()})
 
@@ -93,6 +99,12 @@ def summed_over_tasks(rows: DataFrame, measure: Callable[[Batches], np.ndarray],
     return total
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most that any earlier task needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _narrowed(values: np.ndarray) -> np.ndarray:
     """Counts travel in as few bytes as they need."""
     return values.astype(np.min_scalar_type(values.max())) if values.dtype.kind == "u" else values
