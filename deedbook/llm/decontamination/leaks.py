@@ -86,7 +86,7 @@ def _leaks_of_block(corpus: DataFrame, counts: np.ndarray, items: list[Item], se
         return pa.array([found for _, part in blocks(codes) for found in shared.value.leaks(part.to_pylist())], _LEAKS)
 
     found = in_tasks(corpus.sparkSession, searched, _LEAKS)("codes")
-    leaks = materialize(corpus.select("doc_id", "text_id", F.inline(found)), "leaks")
+    leaks = materialize(corpus.select("doc_id", "text_id", F.inline(found)).hint("rebalance"), "leaks")
     shared.unpersist()
     return leaks
 

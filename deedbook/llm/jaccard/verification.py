@@ -56,7 +56,7 @@ def verified_links(slots: DataFrame, texts: DataFrame, similarity: Similarity, e
     both = F.concat("lefts", "rights")
     comparisons = _gathered(slots, texts.select("text_id", "text")).where("size(lefts) > 0 AND size(rights) > 0")
     comparisons = comparisons.select(both["text_id"], both["text"], F.size("lefts")).toDF("ids", "texts", "n_left")
-    return materialize(comparisons.mapInArrow(compared, "node binary, neighbour binary"), "links")
+    return materialize(comparisons.mapInArrow(compared, "node binary, neighbour binary").hint("rebalance"), "links")
 
 
 def _gathered(slots: DataFrame, rows: DataFrame) -> DataFrame:
