@@ -49,7 +49,7 @@ class TermMatrix(NamedTuple):
         """The rows of these passages times the basis."""
         columns, projected = self.columns.take(terms), np.zeros((len(terms), weighted_basis.shape[1]), np.float32)
         _add_run_sums(projected, weighted_basis, columns[columns >= 0], np.count_nonzero(columns >= 0, axis=1))
-        projected *= self._inverse_lengths(terms)
+        projected *= self.inverse_lengths(terms)
         return projected
 
     def add_back_projection(self, total: np.ndarray, terms: np.ndarray, projected: np.ndarray) -> None:
@@ -57,9 +57,10 @@ class TermMatrix(NamedTuple):
         columns = self.columns.take(terms).ravel()
         known = np.flatnonzero(columns >= 0)
         by_column = np.sort(columns[known].astype(np.int64) << 32 | known // terms.shape[1]) & 0xFFFFFFFF
-        _add_run_sums(total, projected * self._inverse_lengths(terms), by_column, np.bincount(columns[known]))
+        _add_run_sums(total, projected * self.inverse_lengths(terms), by_column, np.bincount(columns[known]))
 
-    def _inverse_lengths(self, terms: np.ndarray) -> np.ndarray:
+    def inverse_lengths(self, terms: np.ndarray) -> np.ndarray:
+        """A column of the factors that bring the rows of these passages to length 1."""
         weights = self.idf.take(terms)
         return 1 / np.sqrt(np.einsum("ij,ij->i", weights, weights))[:, None]
 

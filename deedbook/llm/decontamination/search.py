@@ -1,4 +1,4 @@
-"""Within a task: candidates by cosine in the latent space, confirmed by word order and by the answer."""
+"""Within a task: candidates from the latent space and from exact quotations, confirmed by word order and by the answer."""
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -10,6 +10,7 @@ import numpy as np
 
 from deedbook.llm.decontamination.latent_space import TermMatrix
 from deedbook.llm.decontamination.passages import PASSAGE_WORDS, Passages, cut_passages
+from deedbook.llm.decontamination.quotations import Phrase, PhraseIndex
 
 # A longer item is searched for in overlapping parts of this many words, since a text may quote only one of them.
 PART_WORDS = 96
@@ -21,7 +22,9 @@ _SCORES_AT_ONCE = 1 << 20
 class Search:
     """What counts as a leak, and how the latent space is fitted.
 
-    A passage is a candidate if its cosine with a passage of an item reaches ``min_cosine``. It is a leak if a
+    A passage is a candidate if its cosine with a passage of an item reaches ``min_cosine``. If it outweighs the
+    item's, their product is measured against the item's weight alone, so that surrounding words do not dilute a
+    short or widely quoted item. A word-for-word copy is a candidate whatever it scores. A candidate is a leak if a
     stretch of the text, half as long again as the item, has ``min_share`` of the item's words in their order,
     or ``min_share_with_answer`` of them and the item's answer nearby. Fewer than ``min_words`` words in order
     cannot be told from chance, so shorter items are never found. Each part of a long item counts as an item.
@@ -88,13 +91,25 @@ class BenchmarkIndex:
         vectors = matrix.project(pieces.terms, self._basis)
         # Scaled so that a copy scores 1 however much of the passage's length the projection has lost.
         self._queries = (vectors / np.maximum((vectors * vectors).sum(axis=1, keepdims=True), 1e-12)).T.copy()
+        self._inverse_lengths = matrix.inverse_lengths(pieces.terms).T
+        self._phrases = PhraseIndex(
+            Phrase(item.codes, number, 0) for number, item in enumerate(items) if len(item) >= search.min_words
+        )
 
     def leaks(self, encoded: list[bytes]) -> list[list[Leak]]:
         """For each text, the best match of every item that it leaks."""
         best: list[dict[int | None, Leak]] = [{} for _ in encoded]
-        for text, number, start, cosine in self.candidates(encoded):
-            if leak := self._confirmed(encoded[text], self._items[number], start, cosine):
+
+        def keep(text: int, leak: Leak | None) -> None:
+            if leak:
                 best[text][leak.item_id] = max(leak, best[text].get(leak.item_id, leak))
+
+        for text, number, start, cosine in self.candidates(encoded):
+            keep(text, self._confirmed(encoded[text], self._items[number], start, cosine))
+        for text, number, start in self._quotations(encoded):
+            codes, item = encoded[text], self._items[number]
+            if item.item_id not in best[text] or best[text][item.item_id].lcs_share < 1:
+                keep(text, self._confirmed(codes, item, start, self._cosine(codes, number, start)))
         return [list(found.values()) for found in best]
 
     def candidates(self, encoded: list[bytes]) -> Iterator[tuple[int, int, int, float]]:
@@ -102,12 +117,29 @@ class BenchmarkIndex:
         passages = cut_passages(encoded, PASSAGE_WORDS // 2)
         step = max(_SCORES_AT_ONCE // max(self._queries.shape), 1)
         for first in range(0, len(passages.terms), step):
-            cosines = self._matrix.project(passages.terms[first : first + step], self._basis) @ self._queries
-            rows, pieces = np.divmod(np.flatnonzero(cosines >= self._search.min_cosine), cosines.shape[1])
+            terms, least = passages.terms[first : first + step], self._search.min_cosine
+            cosines = self._matrix.project(terms, self._basis) @ self._queries
+            contained = cosines * self._inverse_lengths >= least * self._matrix.inverse_lengths(terms)
+            rows, pieces = np.divmod(np.flatnonzero(contained | (cosines >= least)), cosines.shape[1])
             starts = passages.starts[first + rows] - self._pieces.starts[pieces]
             found = passages.owners[first + rows], self._pieces.owners[pieces], starts, cosines[rows, pieces]
             yield from zip(*(column.tolist() for column in found))
 
+    def _quotations(self, encoded: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        """The text, the quoted item and the word at which it would begin, but for those that one check covers."""
+        latest: dict[tuple[int, int], int] = {}
+        for text, at, phrase in self._phrases.occurrences(encoded):
+            pair, start = (text, phrase.item), at - phrase.start
+            if pair not in latest or abs(start - latest[pair]) > PASSAGE_WORDS:
+                latest[pair] = start
+                yield text, phrase.item, start
+
+    def _cosine(self, codes: bytes, number: int, start: int) -> float:
+        """The best cosine of an item's passages with those of as many words of the text from ``start`` on."""
+        terms = cut_passages([codes[4 * max(start, 0) : 4 * (start + len(self._items[number]))]]).terms
+        first, end = self._pieces.owners.searchsorted([number, number + 1])
+        return float((self._matrix.project(terms, self._basis) @ self._queries[:, first:end]).max(initial=0))
+
     def _confirmed(self, codes: bytes, item: Item, start: int, cosine: float) -> Leak | None:
         margin = PASSAGE_WORDS + len(item) // 2
         first = max(start - margin, 0)

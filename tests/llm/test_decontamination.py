@@ -11,7 +11,7 @@ from deedbook.llm import decontamination, queries
 from deedbook.llm.decontamination import leaks
 from deedbook.llm.decontamination.latent_space import TermMatrix, right_singular_vectors
 from deedbook.llm.decontamination.passages import cut_passages, passage_counts, word_codes
-from deedbook.llm.decontamination.search import Item
+from deedbook.llm.decontamination.search import Item, Search
 from deedbook.llm.tables import BENCHMARK, DOCUMENTS
 from deedbook.operators.shaping import small_table
 from tests.llm.corpus import LONG_TEXT, by_id, documents, paragraph, prose
@@ -65,6 +65,24 @@ def test_paraphrases_are_recalled_and_clean_texts_left_alone(spark, monkeypatch,
     assert len(pairs) >= 0.95 * len(expected)
 
 
+@pytest.mark.parametrize(("changed", "rank"), [(0, 256), (0, 1), (1, 256)])
+def test_short_items_are_found_however_many_documents_quote_them(spark, changed, rank):
+    dice = random.Random(0)
+    # Made-up items of words that are frequent in the corpus, so that they weigh little beside their surroundings.
+    frequent = sorted(set(prose(dice, 40, "de")))
+    items = [dice.sample(frequent, size + changed) for size in (6, 8, 10)]
+    quotes = [item[:3] + ["autre"] * changed + item[3 + changed :] for item in items]
+    texts = [prose(dice, dice.randrange(60)) + quotes[at % 3] + prose(dice, dice.randrange(60)) for at in range(600)]
+    texts += [prose(dice, 30) + item[::-1] for item in items]
+
+    found = decontamination.find_leaks(
+        documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items)), Search(rank=rank)
+    )
+
+    pairs = sorted(rows_of(found.select("doc_id", "item_id")))
+    assert len(pairs) == 600 and pairs == [(at, at % 3) for at in range(600)]
+
+
 def test_the_same_words_in_another_order_are_no_leak_but_the_end_of_a_long_text_is(spark):
     item = paragraph("item", 30)
     texts = [" ".join(reversed(item.split())), f"{LONG_TEXT} {item.upper().replace(' ', ', ')}", None, "", "ab cd"]
