@@ -1,4 +1,4 @@
-"""Within a task: candidates from the latent space and from exact quotations, confirmed by word order and by the answer."""
+"""Within a task: exact quotations, and candidates from the latent space confirmed by word order and answer."""
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -24,10 +24,12 @@ class Search:
 
     A passage is a candidate if its cosine with a passage of an item reaches ``min_cosine``. If it outweighs the
     item's, their product is measured against the item's weight alone, so that surrounding words do not dilute a
-    short or widely quoted item. A word-for-word copy is a candidate whatever it scores. A candidate is a leak if a
-    stretch of the text, half as long again as the item, has ``min_share`` of the item's words in their order,
-    or ``min_share_with_answer`` of them and the item's answer nearby. Fewer than ``min_words`` words in order
-    cannot be told from chance, so shorter items are never found. Each part of a long item counts as an item.
+    short or widely quoted item. A candidate is a leak if a stretch of the text, half as long again as the item, has
+    ``min_share`` of the item's words in their order, or ``min_share_with_answer`` of them and the answer nearby.
+
+    A word-for-word copy of an item, or of ``min_run`` consecutive words of it, is a leak whatever its score and
+    share. Fewer than ``min_words`` words in order cannot be told from chance, so shorter items are never found.
+    Each part of a long item counts as an item.
     """
 
     min_cosine: float = 0.3
@@ -36,6 +38,7 @@ class Search:
     min_words: int = 6
     rank: int = 256
     power_passes: int = 1
+    min_run: int = 13
 
 
 class Leak(NamedTuple):
@@ -65,6 +68,10 @@ class Item:
         earlier = (self.codes[4 * start : 4 * (start + PART_WORDS)] for start in range(0, last, PART_WORDS // 2))
         return [*(Item(self.item_id, codes, b"") for codes in earlier), replace(self, codes=self.codes[4 * last :])]
 
+    def runs(self, words: int) -> dict[bytes, int]:
+        """Each distinct run of so many words, or the whole of a shorter item, and a word at which it begins."""
+        return {self.codes[4 * start : 4 * (start + words)]: start for start in range(max(len(self) - words, 0) + 1)}
+
     def common_subsequence(self, words: Sequence[int]) -> int:
         """The length of the longest subsequence shared with ``words``, bit-parallel (Hyyrö, 2004)."""
         everywhere = (1 << len(self)) - 1
@@ -93,7 +100,10 @@ class BenchmarkIndex:
         self._queries = (vectors / np.maximum((vectors * vectors).sum(axis=1, keepdims=True), 1e-12)).T.copy()
         self._inverse_lengths = matrix.inverse_lengths(pieces.terms).T
         self._phrases = PhraseIndex(
-            Phrase(item.codes, number, 0) for number, item in enumerate(items) if len(item) >= search.min_words
+            Phrase(codes, number, start)
+            for number, item in enumerate(items)
+            if len(item) >= search.min_words
+            for codes, start in item.runs(max(search.min_run, search.min_words)).items()
         )
 
     def leaks(self, encoded: list[bytes]) -> list[list[Leak]]:
@@ -109,7 +119,7 @@ class BenchmarkIndex:
         for text, number, start in self._quotations(encoded):
             codes, item = encoded[text], self._items[number]
             if item.item_id not in best[text] or best[text][item.item_id].lcs_share < 1:
-                keep(text, self._confirmed(codes, item, start, self._cosine(codes, number, start)))
+                keep(text, self._confirmed(codes, item, start, self._cosine(codes, number, start), quoted=True))
         return [list(found.values()) for found in best]
 
     def candidates(self, encoded: list[bytes]) -> Iterator[tuple[int, int, int, float]]:
@@ -140,13 +150,13 @@ class BenchmarkIndex:
         first, end = self._pieces.owners.searchsorted([number, number + 1])
         return float((self._matrix.project(terms, self._basis) @ self._queries[:, first:end]).max(initial=0))
 
-    def _confirmed(self, codes: bytes, item: Item, start: int, cosine: float) -> Leak | None:
+    def _confirmed(self, codes: bytes, item: Item, start: int, cosine: float, quoted: bool = False) -> Leak | None:
         margin = PASSAGE_WORDS + len(item) // 2
         first = max(start - margin, 0)
         near = codes[4 * first : 4 * (start + len(item) + margin) + len(item.answer)]
         answered = bool(item.answer) and item.answer in near
         share = self._search.min_share_with_answer if answered else self._search.min_share
-        needed, words = max(share * len(item), self._search.min_words), memoryview(near).cast("I")
+        needed, words = 0 if quoted else max(share * len(item), self._search.min_words), memoryview(near).cast("I")
         if item.common_subsequence(words) < needed:
             return None
 

@@ -115,6 +115,26 @@ def test_a_quotation_from_a_very_long_item_is_a_leak(spark):
     assert sorted(rows_of(found.select("doc_id", "item_id"))) == [(0, 0), (1, 0)]
 
 
+def test_thirteen_consecutive_words_are_a_leak_wherever_they_stand_in_an_item(spark):
+    dice = random.Random(0)
+    items = [prose(dice, size) for size in (40, 96, 250)]
+    runs = [
+        (number, item[start : start + size])
+        for number, item in enumerate(items)
+        for size in (12, 13, 57, 67)
+        for start in range(len(item) - size + 1)
+    ]
+    texts = [prose(dice, dice.randrange(40), "ru") + run + prose(dice, dice.randrange(40), "ru") for _, run in runs]
+    # Two texts in a row do not make one quotation.
+    texts += [items[0][:8], items[0][8:16]]
+
+    found = decontamination.find_leaks(documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items)))
+
+    pairs = sorted(rows_of(found.select("doc_id", "item_id")))
+    expected = [(at, number) for at, (number, run) in enumerate(runs) if len(run) >= 13]
+    assert len(pairs) == len(expected) and pairs == expected
+
+
 def test_without_a_benchmark_all_documents_are_clean(spark):
     report = decontamination.contamination_report(documents(spark, [paragraph(0, 50)]), benchmark(spark, []))
 
