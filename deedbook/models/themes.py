@@ -27,14 +27,13 @@ _RECURRING = 3
 # would have it, 1 if it meets no others.
 _LOYALTY = 0.5
 _WORDS_IN_NAME = 5
-# Two words of a sentence keep company if they are at most this many of its distinct words apart.
-_REACH = 15
 
 
 def discover_themes(sales: DataFrame) -> DataFrame:
     """Each ``word`` that stands for a ``theme``, which is named by its most telling words.
 
     The number of themes comes from the data. Words, pairs and themes stay in tables, however many there are.
+    Any two words of a sentence keep company, however far apart they stand.
     """
     sentences = _commented(sales).select(F.explode(F.split("buyer_comments", _SENTENCE_END)).alias("sentence"))
     different = sentences.select(F.lower(F.trim("sentence")).alias("sentence")).distinct()
@@ -42,12 +41,12 @@ def discover_themes(sales: DataFrame) -> DataFrame:
     uses = wordings.select(F.explode("words").alias("node")).groupBy("node").count()
     recurring = as_lookup(uses.where(F.col("count") >= _RECURRING).select("node"), "recurring-words")
 
-    company = f"inline(transform(words, (word, at) -> struct(word, slice(words, at + 2, {_REACH}) AS later)))"
-    pairs = wordings.selectExpr(company).selectExpr("word", "explode(later) AS other")
-    both_ways = pairs.selectExpr("stack(2, word, other, other, word) AS (node, neighbour)")
-    ties = both_ways.groupBy("node", "neighbour").count()
-    ties = ties.join(recurring, "node", "left_semi").join(recurring.toDF("neighbour"), "neighbour", "left_semi")
-    words = communities(materialize(ties.selectExpr("node", "neighbour", "count AS weight"), "word-ties"))
+    placed = wordings.selectExpr("words", "posexplode(words) AS (at, word)")
+    pairs = placed.selectExpr("word", "explode(slice(words, at + 2, size(words))) AS other")
+    counts = pairs.groupBy(F.least("word", "other").alias("node"), F.greatest("word", "other").alias("other")).count()
+    counts = counts.join(recurring, "node", "left_semi").join(recurring.toDF("other"), "other", "left_semi")
+    ties = counts.selectExpr("stack(2, node, other, other, node) AS (node, neighbour)", "count AS weight")
+    words = communities(materialize(ties, "word-ties"))
     loyal = materialize(words.where(F.round("loyalty", 9) >= _LOYALTY), "theme-words")
 
     leading = top_per_group(loyal, ["community"], [F.round("surplus", 9).desc(), F.asc("node")], _WORDS_IN_NAME)

@@ -243,6 +243,22 @@ def test_any_number_of_themes_is_found(spark):
     assert [row.comments for row in mix] == [30] * 150 and themes.NO_THEME not in {row.theme for row in mix}
 
 
+def test_words_keep_company_however_far_apart_they_stand_in_a_sentence(spark):
+    dice = random.Random(0)
+
+    def words(count):
+        return ["".join(dice.choices("bcdfghklmnp", k=9)) for _ in range(count)]
+
+    # Made-up comments without punctuation, where 40 words that never recur follow each word of a theme.
+    planted = [words(4) for _ in range(5)]
+    comments = [[word for own in theme for word in (own, *words(40))] for theme in planted for _ in range(6)]
+    sales = ledger(spark, *(sale(buyer_comments=" ".join(comment)) for comment in comments))
+
+    mix = themes.comment_themes(sales, ["builder"]).collect()
+
+    assert {frozenset(row.theme.split(", ")): row.comments for row in mix} == {frozenset(own): 6 for own in planted}
+
+
 def test_each_of_thousands_of_markets_gets_its_own_price_level(spark):
     markets = [{"micro_market": f"M{at}", "ticket_price_cr": str(2 + at / 200)} for at in range(4000)]
     rows = [record(property_id=str(at), **market) for at, market in enumerate(markets * 20)]
