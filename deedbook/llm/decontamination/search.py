@@ -98,7 +98,10 @@ class BenchmarkIndex:
         vectors = matrix.project(pieces.terms, self._basis)
         # Scaled so that a copy scores 1 however much of the passage's length the projection has lost.
         self._queries = (vectors / np.maximum((vectors * vectors).sum(axis=1, keepdims=True), 1e-12)).T.copy()
-        self._inverse_lengths = matrix.inverse_lengths(pieces.terms).T
+        if len(vectors) <= 2 * basis.shape[1]:
+            # With few passages, folding them into the basis once is cheaper than a second product for every text.
+            self._basis, self._queries = self._basis @ self._queries, None
+        self._inverse_lengths = matrix.inverse_lengths(pieces.terms).ravel()
         self._phrases = PhraseIndex(
             Phrase(codes, number, start)
             for number, item in enumerate(items)
@@ -119,22 +122,37 @@ class BenchmarkIndex:
         for text, number, start in self._quotations(encoded):
             codes, item = encoded[text], self._items[number]
             if item.item_id not in best[text] or best[text][item.item_id].lcs_share < 1:
-                keep(text, self._confirmed(codes, item, start, self._cosine(codes, number, start), quoted=True))
+                keep(text, self._confirmed(codes, item, start, self._best_cosine(codes, number, start), quoted=True))
         return [list(found.values()) for found in best]
 
     def candidates(self, encoded: list[bytes]) -> Iterator[tuple[int, int, int, float]]:
         """The text, the item, the word near which the item would begin, and the cosine; passages overlap by half."""
         passages = cut_passages(encoded, PASSAGE_WORDS // 2)
-        step = max(_SCORES_AT_ONCE // max(self._queries.shape), 1)
+        step = max(_SCORES_AT_ONCE // max(self._basis.shape[1], len(self._pieces.terms)), 1)
         for first in range(0, len(passages.terms), step):
-            terms, least = passages.terms[first : first + step], self._search.min_cosine
-            cosines = self._matrix.project(terms, self._basis) @ self._queries
-            contained = cosines * self._inverse_lengths >= least * self._matrix.inverse_lengths(terms)
-            rows, pieces = np.divmod(np.flatnonzero(contained | (cosines >= least)), cosines.shape[1])
+            terms = passages.terms[first : first + step]
+            cosines = self._cosines(terms)
+            rows, pieces = self._close_pairs(cosines, self._matrix.inverse_lengths(terms))
             starts = passages.starts[first + rows] - self._pieces.starts[pieces]
             found = passages.owners[first + rows], self._pieces.owners[pieces], starts, cosines[rows, pieces]
             yield from zip(*(column.tolist() for column in found))
 
+    def _cosines(self, terms: np.ndarray) -> np.ndarray:
+        """A row for each of these passages, with a column for each passage of the benchmark."""
+        projected = self._matrix.project(terms, self._basis)
+        return projected if self._queries is None else projected @ self._queries
+
+    def _close_pairs(self, cosines: np.ndarray, inverse_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and pieces that are candidates. The lightest piece needs the least, which rules most pairs out."""
+
+        def needed(of_passages: np.ndarray, of_pieces: np.ndarray) -> np.ndarray:
+            return self._search.min_cosine * np.minimum(of_passages / of_pieces, 1)
+
+        possible = np.flatnonzero(cosines >= needed(inverse_lengths, self._inverse_lengths.max()))
+        rows, pieces = np.divmod(possible, cosines.shape[1])
+        close = cosines[rows, pieces] >= needed(inverse_lengths[rows, 0], self._inverse_lengths[pieces])
+        return rows[close], pieces[close]
+
     def _quotations(self, encoded: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """The text, the quoted item and the word at which it would begin, but for those that one check covers."""
         latest: dict[tuple[int, int], int] = {}
@@ -144,11 +162,11 @@ class BenchmarkIndex:
                 latest[pair] = start
                 yield text, phrase.item, start
 
-    def _cosine(self, codes: bytes, number: int, start: int) -> float:
+    def _best_cosine(self, codes: bytes, number: int, start: int) -> float:
         """The best cosine of an item's passages with those of as many words of the text from ``start`` on."""
         terms = cut_passages([codes[4 * max(start, 0) : 4 * (start + len(self._items[number]))]]).terms
         first, end = self._pieces.owners.searchsorted([number, number + 1])
-        return float((self._matrix.project(terms, self._basis) @ self._queries[:, first:end]).max(initial=0))
+        return float(self._cosines(terms)[:, first:end].max(initial=0))
 
     def _confirmed(self, codes: bytes, item: Item, start: int, cosine: float, quoted: bool = False) -> Leak | None:
         margin = PASSAGE_WORDS + len(item) // 2
