@@ -14,6 +14,8 @@ from deedbook.llm.extraction.pages import Block, Page
 _REGION_SHARE = 0.6
 _PROSE_SHARE = 0.2
 _HEADLINE_BONUS = 3
+# Beside the region, this much varying text, about a sentence, continues the article; less is a label or a teaser.
+_RUNNING_CHARS = 80
 # Text in a series of like boxes, such as comments or teasers, counts for less than running text.
 _SERIES_WEIGHT = 0.25
 _MENU_LINK_SHARE = 0.7
@@ -58,7 +60,9 @@ def main_text(html: str, wrapper: str | None) -> str:
     headlines = [at for at, block in enumerate(blocks) if page.tags[block.node] == "h1"]
     # A headline ahead of the region belongs to the article, and so does the lead between the two.
     lead = range(headlines[-1], body[0]) if headlines and body else ()
-    return "\n".join(blocks[at].text for at in (*lead, *body))
+    continues = _continuations(page, slots, region)
+    rest = [at for at, block in enumerate(blocks) if continues[block.node]]
+    return "\n".join(blocks[at].text for at in sorted({*lead, *body, *rest}))
 
 
 @lru_cache(1024)
@@ -106,6 +110,30 @@ def _region(page: Page, slots: dict[int, Slot]) -> int:
     return region
 
 
+def _continuations(page: Page, slots: dict[int, Slot], region: int) -> list[bool]:
+    """Per node, whether it lies in a part beside the region, or beside an ancestor, that holds varying running text.
+
+    Menus and series of boxes are no running text, and a declared article does not go on outside its element.
+    """
+    continues, path = [False] * len(page.tags), [region]
+    while path[-1] and page.tags[path[-1]] not in ARTICLE_TAGS:
+        path.append(page.parents[path[-1]])
+    if not (ancestors := set(path[1:])):
+        return continues
+
+    running, weights = [0.0] * len(page.tags), _text_weights(page)
+    for node, slot in slots.items():
+        if weights[node] == 1 and slot.link_share <= _MENU_LINK_SHARE:
+            running[node] = slot.varying
+    totals = page.totals(running)
+    for node, parent in enumerate(page.parents):
+        if node in ancestors:
+            continues[node] = running[node] >= _RUNNING_CHARS
+        elif node != region:
+            continues[node] = totals[node] >= _RUNNING_CHARS if parent in ancestors else continues[parent]
+    return continues
+
+
 def _text_weights(page: Page) -> list[float]:
     weights = [1.0] * len(page.tags)
     for node, parent in enumerate(page.parents):

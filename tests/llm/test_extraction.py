@@ -65,6 +65,26 @@ def test_the_template_is_learned_from_the_other_pages_of_a_host(spark, monkeypat
     assert all(LEGAL in main_text(page(site, 4)[1], None) for site in SITES)
 
 
+def test_an_article_that_is_split_over_containers_is_kept_whole(spark):
+    layouts = [
+        "<div class=intro><h1>{0}</h1><p>{1}</div><div class=body><p>{2}<p>{3}</div>",
+        "<main><div class=intro><h1>{0}</h1><p>{1}</div><div><p>{2}</div><div><p>{3}</div></main><div>{other}</div>",
+        "<div><div class=intro><h1>{0}</h1><p>{1}</div><div class=body><p>{2}</div></div><section><p>{3}</section>",
+        "<div><div class=intro><h1>{0}</h1><p>{1}<p>{2}</div><p>{3}</div>",
+        "<div><div class=intro><h1>{0}</h1><p>{1}<p>{2}</div>{3}</div>",
+    ]
+    rest = """<div class=k>{legal}</div><aside><p>{other}</aside><div class=l><p><a href=/>{other}</a></div>
+        <div class=m><div class=n><p>{other}</div><div class=n><p>{other} too</div></div>"""
+    pages = []
+    for host, layout in enumerate(layouts):
+        for number in range(9):
+            blocks = [paragraph(f"{number}/{at}", words) for at, words in enumerate((5, 80, 45, 45))]
+            markup = (layout + rest).format(*blocks, other=paragraph(f"other {number}", 20), legal=LEGAL)
+            pages.append((f"https://site{host}.example.org/{number}", markup, "\n".join(blocks)))
+
+    assert extracted(spark, pages) == [text for *_, text in pages]
+
+
 def test_copies_and_frequent_lines_do_not_become_template(spark):
     def article(host, *blocks):
         body = "".join(f"<p>{block}" for block in blocks[1:])
