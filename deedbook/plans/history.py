@@ -1,12 +1,13 @@
 """Every version of each sale with the period in which it held, so that a correction erases nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.cleaning.steps import as_stated
-from deedbook.operators.membership import possibly_among
+from deedbook.operators.membership import possibly_among, split_by_keys
 from deedbook.operators.months import split_by_month
 from deedbook.operators.running import running_totals
+from deedbook.operators.shaping import union_all
 from deedbook.operators.sizing import as_lookup
 from deedbook.operators.versions import version
 from deedbook.schema import SALES_SCHEMA
@@ -18,6 +19,8 @@ from deedbook.sources.warehouse import KEY
 
 HISTORY = "sale_history"
 
+# What it takes to place an event among the versions of its sale.
+_EVENT = (KEY, "recorded_at", "event_id")
 _OPENING = {
     "event_id": "CAST(NULL AS BIGINT)",
     "valid_from": "CAST(NULL AS TIMESTAMP)",
@@ -32,38 +35,73 @@ def keep_history(sales: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
 
     Each distinct event is one version with its whole record as stated, valid from when it was recorded until the
     next one was. A late event takes its place among the stored ones, and one that is stored already adds nothing.
+
+    Sales that ``feed`` does not mention are kept in files of their own, so a call writes them once at most,
+    however many months it adds.
     """
+    events = feed.withColumnRenamed("property_id", KEY)
+    mentioned = materialize(events.select(KEY).distinct(), "mentioned-ids")
     if HISTORY not in store:
+        opening = as_sales(sales).withColumns({name: F.expr(sql) for name, sql in _OPENING.items()})
         with store.commit() as commit:
-            commit.replace(HISTORY, as_sales(sales).withColumns({name: F.expr(sql) for name, sql in _OPENING.items()}))
-    for month in split_by_month(feed, "received_at"):
+            commit.replace(HISTORY, _filed_apart(opening, mentioned))
+    for month in split_by_month(events, "received_at"):
         known = possibly_among(store.read(HISTORY).where("version > 0").select("event_id"), month, "event_id")
-        new = month.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti")
-        new = materialize(as_stated(new).select(*SALES_SCHEMA.names, "event_id", "recorded_at"), "new-versions")
+        new = month.select(*_EVENT).dropDuplicates(["event_id"]).join(known, "event_id", "left_anti")
         with store.commit() as commit:
-            _add_versions(commit, new)
+            _add_versions(commit, month, materialize(new, "new-versions"), mentioned)
     return store.read(HISTORY)
 
 
-def _add_versions(commit: Commit, new: DataFrame) -> None:
-    """Number the versions of the sales concerned anew, and write only the files that hold them again."""
+def _add_versions(commit: Commit, month: DataFrame, new: DataFrame, mentioned: DataFrame) -> None:
+    """Add the events of ``month`` that ``new`` names, and write only the files that hold their sales again.
+
+    Versions are numbered without their records, and the other sales in those files are copied without a shuffle.
+    """
     columns = commit.store.schema(HISTORY).names
     concerned = as_lookup(new.select(KEY).distinct(), "revised-ids")
-    stored = take_out_files(commit, HISTORY, KEY, concerned)
+    stored, unchanged = split_by_keys(take_out_files(commit, HISTORY, KEY, concerned), concerned, KEY)
     earlier = stored.where("version > 0").join(concerned, KEY, "left_semi")
-    earlier = earlier.withColumnRenamed("valid_from", "recorded_at").select(*new.columns)
-    events = materialize(earlier.union(new), "versions").withColumn("n", F.lit(1))
+    earlier = earlier.selectExpr(*SALES_SCHEMA.names, "event_id", "valid_from AS recorded_at")
+    events = earlier.selectExpr(*_EVENT, "false AS is_new").union(new.selectExpr(*_EVENT, "true AS is_new"))
+    events = materialize(events, "versions")
+
+    periods = materialize(_periods(events), "periods")
+    renumbered = _with_periods(earlier, periods.where("NOT is_new"))
+    added = as_stated(_with_periods(month, periods.where("is_new")))
 
-    numbered = running_totals(events, [KEY], ["recorded_at", "event_id"], ["n"], following="recorded_at")
-    numbered = numbered.selectExpr(
-        "*",
-        "recorded_at AS valid_from",
-        "next_recorded_at AS valid_to",
-        "int(n_before + 1) AS version",
-        "n_before + 1 = all_n AS is_current",
-    )
     firsts = as_lookup(events.groupBy(KEY).agg(F.min(version()).alias("first")), "first-versions")
     others = stored.join(firsts, KEY, "left").where("first IS NULL OR version = 0")
     ended = {"valid_to": "IF(first IS NULL, valid_to, first.recorded_at)", "is_current": "is_current AND first IS NULL"}
     others = others.withColumns({name: F.expr(sql) for name, sql in ended.items()})
-    commit.append(HISTORY, others.select(*columns).union(numbered.select(*columns)))
+    parts = _filed_apart(unchanged, mentioned), others, renumbered, added
+    commit.append(HISTORY, union_all(part.select(*columns) for part in parts))
+
+
+def _periods(events: DataFrame) -> DataFrame:
+    """The number of each ``event`` among those of its sale, and the period in which it held."""
+    counted = events.withColumn("n", F.lit(1))
+    numbered = running_totals(counted, [KEY], ["recorded_at", "event_id"], ["n"], following="recorded_at")
+    return numbered.withColumn("event", _event()).selectExpr(
+        "event",
+        "is_new",
+        "next_recorded_at AS valid_to",
+        "int(n_before + 1) AS version",
+        "n_before + 1 = all_n AS is_current",
+    )
+
+
+def _with_periods(records: DataFrame, periods: DataFrame) -> DataFrame:
+    """One of ``records`` for each of ``periods``; dropping copies and joining share one shuffle."""
+    distinct = records.withColumn("event", _event()).drop(*_EVENT).dropDuplicates(["event"])
+    return distinct.join(periods, "event").selectExpr("*", "event.*", "event.recorded_at AS valid_from")
+
+
+def _event() -> Column:
+    # Structs are equal also where both have a null, so an event without a time still finds its period.
+    return F.struct(*_EVENT)
+
+
+def _filed_apart(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All ``rows``, with those of ``ids`` in other tasks, and so in other files, than nearly all the rest."""
+    return union_all(split_by_keys(rows, ids, KEY))

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from deedbook.cli import main
 from deedbook.operators import sizing
-from deedbook.operators.membership import possibly_among
+from deedbook.operators.membership import possibly_among, split_by_keys
 from deedbook.plans import summaries
+from deedbook.plans.history import HISTORY, keep_history
 from deedbook.reports.slicers import Slicers
 from deedbook.sources import store as stores
 from deedbook.sources.merging import compact
 from deedbook.sources.store import Store
 from deedbook.sources.warehouse import Warehouse
 from tests.event_log import tasks_of
-from tests.support import event, feed, ledger, read_parquet, sale, spark_settings, utc
+from tests.support import assert_same_rows, event, feed, ledger, read_parquet, rows_of, sale, spark_settings, utc
 
 ROWS = 24_000
 MANY_FILES = {"spark.sql.shuffle.partitions": 24, "spark.sql.adaptive.enabled": False}
@@ -93,6 +94,22 @@ def test_a_small_batch_shuffles_neither_the_stored_versions_nor_the_sales(spark,
     assert summaries.read_summary(store, []).first().units == 2 * ROWS + 1
 
 
+@pytest.mark.parametrize("is_started", [False, True])
+def test_months_of_history_write_the_other_sales_once_and_never_shuffle_them(spark, tmp_path, monkeypatch, is_started):
+    store, sales = Store(spark, str(tmp_path)), many_sales(spark)
+    if is_started:
+        keep_history(sales, feed(spark), store)
+    events = feed(spark, *(event(month, utc(month, 1), property_id=f"P{month % 2}") for month in (1, 2, 3)))
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
+
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        tasks = tasks_of(spark, lambda: keep_history(sales, events, store))
+
+    assert total(tasks, "Shuffle Write Metrics", "Shuffle Records Written") < 300
+    assert total(tasks, "Output Metrics", "Records Written") < ROWS + 100
+    assert tuple(store.read(HISTORY).selectExpr("count(*)", "count_if(is_current)").first()) == (ROWS + 3, ROWS)
+
+
 def test_compaction_leaves_a_large_old_folder_alone(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     for size in (ROWS, 1, 1, 1, 1, 1):
@@ -111,3 +128,12 @@ def test_the_filter_of_keys_loses_none_and_passes_few_others(spark):
     passed = possibly_among(rows, keys, "id")
 
     assert keys.subtract(passed).isEmpty() and passed.count() < 20_100
+
+
+def test_a_split_by_keys_has_every_row_on_one_side(spark):
+    rows = spark.range(2_000).selectExpr("nullif(id % 1000, 0) AS id")
+
+    among, others = split_by_keys(rows, rows.where("id % 10 = 0 OR id IS NULL"), "id")
+
+    assert others.where("id % 10 = 0").isEmpty()
+    assert_same_rows(rows_of(among) + rows_of(others), rows_of(rows))
