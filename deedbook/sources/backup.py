@@ -7,6 +7,9 @@ from deedbook.sources.store import Store
 
 TABLE = "cleaned_sales"
 
+# A file whose fields may hold line breaks is read whole by one task, so none gets more rows than this.
+ROWS_PER_FILE = 100_000
+
 # Plain quoting with doubled quotes; by default Spark would escape with backslashes and trim on writing.
 _CSV = {
     "format": "csv",
@@ -17,6 +20,7 @@ _CSV = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "maxRecordsPerFile": str(ROWS_PER_FILE),
 }
 
 

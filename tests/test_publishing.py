@@ -76,3 +76,16 @@ def test_a_registered_view_follows_every_change(spark, tmp_path):
         change()
         assert sorted(rows_of(spark.table("followed_sales"))) == sorted(rows_of(warehouse().read()))
         assert spark.table("followed_sales").count() == rows
+
+
+def test_a_large_backup_from_one_task_is_read_back_by_several(spark, tmp_path):
+    comment = 'two "quoted"\nlines'
+    sales = spark.range(250_000, numPartitions=1).selectExpr(
+        "id", "DATE '2024-03-31' AS purchase_quarter", f"'{comment}' AS buyer_comments"
+    )
+
+    backup.write_backup(sales, str(tmp_path))
+
+    read = backup.read_backup(spark, str(tmp_path)).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert read.task.value_counts().max() <= 100_000
+    assert sorted(read.id) == list(range(250_000)) and set(read.buyer_comments) == {comment}
