@@ -15,7 +15,7 @@ from deedbook.quality.validation import post_load_validation
 from deedbook.sources import csv_records
 from deedbook.sources.backup import write_backup
 from deedbook.sources.csv_folder import parse_folder
-from deedbook.sources.scratch import materialize, scratch_scope
+from deedbook.sources.scratch import COMPACT, materialize, scratch_scope
 from deedbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def load_records(
 def _written(rows: DataFrame, purpose: str, counters: list[Column]) -> tuple[DataFrame, dict[str, int]]:
     """``rows`` as a written table, and what the ``counters`` came to as it was written."""
     observation = Observation()
-    return materialize(rows.observe(observation, *counters), purpose), observation.get
+    return materialize(rows.observe(observation, *counters), purpose, COMPACT), observation.get
 
 
 def _validated(warehouse: Warehouse) -> Warehouse:

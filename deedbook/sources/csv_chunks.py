@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from deedbook.operators.sizing import as_lookup
 from deedbook.sources import csv_syntax
-from deedbook.sources.scratch import materialize
+from deedbook.sources.scratch import COMPACT, materialize
 
 _BLOCK = ["file_id", "file_name", "block"]
 _CHUNK = ["file_id", "block", "line"]
 _IS_CUT = "coalesce(head_seam, tail_seam) IS NOT NULL"
+# A chunk has megabytes and a reader holds a row group of them at once, so row groups are kept short.
+_CHUNK_FILES = COMPACT | {"parquet.block.row.count.limit": "8"}
 
 
 def split_lines(files: DataFrame, lines: DataFrame, any_order: bool = False) -> DataFrame:
@@ -30,7 +32,7 @@ def split_lines(files: DataFrame, lines: DataFrame, any_order: bool = False) ->
     """
     # A compressed file may have no line at all, so each of the ``files`` ends in an empty chunk.
     ends = files.selectExpr("file_id", "file_name", f"{sys.maxsize}L AS block", "0L AS line", "'' AS csv_text")
-    chunks = materialize(_with_flags(_chunks(lines).union(ends), any_order), "csv-chunks")
+    chunks = materialize(_with_flags(_chunks(lines).union(ends), any_order), "csv-chunks", _CHUNK_FILES)
     chunks = chunks.join(as_lookup(_unusual_chunks(chunks), "csv-seams"), _CHUNK, "left").fillna({"piece": 0})
     of_file = ["file_id", "file_name", "file_reason", "piece"]
     if any_order:

@@ -4,12 +4,14 @@ import gzip
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from deedbook.cleaning.sql import cleaned
 from deedbook.plans import csv_load, file_loads, queries
 from deedbook.schema import DELIVERY_SCHEMA, RAW_SCHEMA, SALES_SCHEMA
 from deedbook.sources import backup, csv_folder, csv_records, staging
+from deedbook.sources.scratch import scratch_path, scratch_scope
 from deedbook.sources.store import Commit, Store
 from deedbook.sources.tables import DELIVERIES, RAW
 from deedbook.sources.warehouse import Warehouse
@@ -39,6 +41,12 @@ def write_files(folder, texts):
     return str(folder)
 
 
+def working_row_groups(spark, purpose):
+    folder = Path(scratch_path(spark, purpose).removeprefix("file:")).parent
+    files = [pq.read_metadata(path) for path in folder.glob(f"{purpose}-*/*.parquet")]
+    return [file.row_group(at) for file in files for at in range(file.num_row_groups)]
+
+
 def expected_log(files):
     seen, log = set(), []
     for file in sorted(files, key=lambda file: (file["delivered_at"], file["file_id"])):
@@ -196,6 +204,30 @@ def test_backup_survives_a_failed_load_and_a_rerun_replaces_the_table(spark, tmp
     assert warehouse.store.read(csv_load.VALIDATION).where("check_name = 'total'").first().row_count == 2
 
 
+def test_a_load_keeps_its_working_copies_compact(spark, tmp_path, monkeypatch):
+    text = csv_text([record(property_id=f"P{number}") for number in range(1_000)])
+    folders = write_files(tmp_path / "inbox", [text]), str(tmp_path / "backup"), str(tmp_path / "table")
+    monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", 1000)
+
+    with scratch_scope(spark):
+        warehouse = csv_load.load_records(csv_folder.parse_folder(spark, folders[0]), *folders[1:])
+        for purpose in ("csv-chunks", "parsed-records", "cleaned-sales"):
+            assert {group.column(0).compression for group in working_row_groups(spark, purpose)} == {"ZSTD"}
+
+    assert warehouse.read().count() == 1_000
+
+
+def test_the_text_of_a_compressed_file_is_not_read_back_in_one_piece(spark, tmp_path):
+    text = csv_text([record(buyer_comments="x" * 100)] * 150_000)
+    (tmp_path / "office.csv.gz").write_bytes(gzip.compress(text.encode(), 1))
+
+    with scratch_scope(spark):
+        csv_folder.parse_folder(spark, str(tmp_path))
+        chunks = [group.num_rows for group in working_row_groups(spark, "csv-chunks")]
+
+    assert max(chunks) <= 8 < sum(chunks)
+
+
 def test_backup_files_are_plain_csv(spark, tmp_path):
     row = dict.fromkeys(SALES_SCHEMA.names) | {"project_id": " A\\", "project_name": 'x,"y"\nz', "builder": ""}
 
